@@ -1,0 +1,97 @@
+"""Order-sensitive operators on streams: patterns, daily quotas and failure streaks.
+
+Events wait in Spark's state store until the watermark passes them, so each micro-batch continues
+exactly where the one before ended in event time. The batch operators then run on that slice and on
+the little that the previous batch handed on: open matches, used quotas, pending timers.
+
+A stateful Python function per key would take a hot key through one task and every event through
+a Python worker. This way state is keyed by event, hot keys are split, and live and backfilled
+results come from the same code.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickweir.functions.time import DAY, micros
+from clickweir.operators.patterns import Pattern
+from clickweir.operators.quota import DailyQuota
+from clickweir.operators.streaks import StreakRule
+from clickweir.storage import materialize
+from clickweir.streaming.job import EVENT_TIME, StreamJob, without_end_marks
+
+
+@dataclass(frozen=True)
+class Slice:
+    """All events after the previous slice and up to epoch microsecond ``now``."""
+
+    batch_id: int
+    now: int
+    events: DataFrame
+    carried: DataFrame | None
+
+
+SliceHandler = Callable[[DataFrame, Slice], None]
+
+
+def in_event_order(job: StreamJob, events: DataFrame, step: Callable[[Slice], DataFrame]) -> None:
+    """Pass ``step`` one slice of event time after the other; what it returns is carried on.
+
+    Events need a time. One that arrives behind the watermark is dropped, and events that are
+    equal in every column, ``seq`` included, are one event.
+    """
+    released = job.watermarked(events).groupBy(EVENT_TIME, *events.columns).count()
+    carried = job.snapshots("ordered")
+
+    def next_slice(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch, job.spark)
+        now = rows.selectExpr("unix_micros(max(ts))").first()[0]
+        if now is not None:
+            current = Slice(batch_id, now, without_end_marks(rows, "ts"), carried.before(batch_id))
+            carried.save(batch_id, step(current))
+
+    job.for_each_batch("ordered", released.select(*events.columns), next_slice)
+
+
+def on_outcomes(job: StreamJob, events: DataFrame, pattern: Pattern, handler: SliceHandler) -> None:
+    """Pass ``handler`` each of the pattern's outcomes once it has matched, failed or timed out."""
+
+    def step(current: Slice) -> DataFrame:
+        rows = current.events
+        if current.carried is not None:
+            rows = rows.unionByName(current.carried)
+        outcomes = materialize(pattern.outcomes(rows))
+        undecided = F.expr(f"next is null and unix_micros(deadline) > {current.now}")
+        handler(outcomes.where(~undecided), current)
+        return outcomes.where(undecided).select(*rows.columns)
+
+    relevant = events if pattern.adjacent else events.where(pattern.first | pattern.second)
+    in_event_order(job, relevant, step)
+
+
+def on_admitted(job: StreamJob, events: DataFrame, quota: DailyQuota, handler: SliceHandler) -> None:
+    """Pass ``handler`` the events that pass the quota or alert. Past days' counts are forgotten."""
+
+    def step(current: Slice) -> DataFrame:
+        admitted = materialize(quota.admit(current.events, used=current.carried))
+        handler(admitted, current)
+        used = admitted.select(*quota.account, "number")
+        if current.carried is not None:
+            used = used.unionByName(current.carried)
+        today = used.where(f"unix_date(day) = {current.now // micros(DAY)}")
+        return today.groupBy(*quota.account).agg(F.max("number").alias("number"))
+
+    in_event_order(job, quota.countable(events).drop("day"), step)
+
+
+def on_streaks(job: StreamJob, events: DataFrame, rule: StreakRule, handler: SliceHandler) -> None:
+    """Pass ``handler`` the rule's alerts. Any key's events move time on and so fire the timers."""
+
+    def step(current: Slice) -> DataFrame:
+        replayed = materialize(rule.replay(current.events, current.carried, current.now))
+        handler(rule.alerts_in(replayed), current)
+        return rule.pending_in(replayed)
+
+    in_event_order(job, events, step)
