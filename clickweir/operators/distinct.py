@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.bitmap import Bitmap, bits_set, word_number, word_of
+from clickweir.functions.nulls import known
 from clickweir.functions.time import HOUR, interval_text, window_end
 from clickweir.operators.timeline import Timeline, Total
 from clickweir.operators.windows import SPAN, Sliding, count_spans, sum_spans
@@ -54,7 +55,7 @@ def running_distinct(events: DataFrame, id_column: str, size: timedelta = HOUR)
     """``seq``, ``ts``, ``window_end`` and the window's distinct ``ids`` up to each event."""
     rows = events.withColumn("window_end", window_end("ts", size))
     debuts = (
-        rows.dropna(subset=id_column)
+        rows.where(known(id_column))
         .groupBy("window_end", id_column)
         .agg(F.expr("min(struct(ts, seq)).seq as seq"))
         .selectExpr("seq", "1 as debut")
@@ -70,7 +71,7 @@ def window_bitmaps(
     """Each tumbling window's bitmap as ``window_end``, ``word_no`` and ``word``; streams too."""
     bit = F.col("bit")
     return (
-        events.dropna(subset=id_column)
+        events.where(known(id_column))
         .withColumn("bit", bitmap.bit(id_column))
         .groupBy(F.window(time, interval_text(size)), word_number(bit).alias("word_no"))
         .agg(word_of(bit).alias("word"))

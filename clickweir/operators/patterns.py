@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.functions.nulls import known
 from clickweir.functions.time import shifted
 from clickweir.operators.timeline import EVENT_ORDER, Highest, Nearest, Timeline
 
@@ -27,6 +28,11 @@ class Pattern:
     adjacent: bool = False
     order: Sequence[str] = EVENT_ORDER
 
+    def relevant(self, events: DataFrame) -> DataFrame:
+        """The events that can have a bearing on an outcome."""
+        keyed = events.where(known(*self.keys, "ts"))
+        return keyed if self.adjacent else keyed.where(self.first | self.second)
+
     def outcomes(self, events: DataFrame) -> DataFrame:
         """Every first event with its ``deadline``, whether it ``matched``, and ``next``.
 
@@ -36,9 +42,9 @@ class Pattern:
         details = [name for name in events.columns if name not in self.keys]
         candidate = F.struct(*details, is_second.alias("is_second"))
         if not self.adjacent:
-            events, candidate = events.where(self.first | is_second), F.when(is_second, candidate)
+            candidate = F.when(is_second, candidate)
         return (
-            Timeline.of(events, self.keys, self.order)
+            Timeline.of(self.relevant(events), self.keys, self.order)
             .after(next=Nearest(candidate))
             .rows.where(self.first)
             .withColumn("deadline", shifted("ts", self.within))
@@ -81,6 +87,12 @@ def funnel_depth(
     return chained.groupBy(*keys).agg(F.max("step").alias("depth"))
 
 
+def funnel_counts(depths: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
+    """Per group, how many keys of ``funnel_depth`` took each step, under the steps' ``names``."""
+    took = (f"count_if(depth > {skipped}) as {name}" for skipped, name in enumerate(names))
+    return depths.groupBy(group).agg(*map(F.expr, took))
+
+
 def with_session_start(
     events: DataFrame, keys: Sequence[str], gap: timedelta, order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.functions.nulls import known
 from clickweir.functions.time import utc_day
 from clickweir.operators.ranking import top_n
 from clickweir.operators.timeline import EVENT_ORDER, Timeline, Total
@@ -35,13 +36,13 @@ class DailyQuota:
 
     def countable(self, events: DataFrame) -> DataFrame:
         """The events that have a key and a time, with their ``day``."""
-        return events.dropna(subset=[*self.keys, "ts"]).withColumn("day", utc_day("ts"))
+        return events.where(known(*self.keys, "ts")).withColumn("day", utc_day("ts"))
 
     def tag(self, events: DataFrame) -> DataFrame:
         """Every event with its ``number`` within its key's day and its ``status``."""
         timeline = Timeline.of(self.countable(events), self.account)
         numbered = timeline.before(earlier=Total(F.lit(1))).rows
-        uncountable = events.where(" or ".join(f"{name} is null" for name in (*self.keys, "ts")))
+        uncountable = events.where(~known(*self.keys, "ts"))
         return (
             numbered.select(*events.columns, F.expr("earlier + 1 as number"))
             .unionByName(uncountable, allowMissingColumns=True)

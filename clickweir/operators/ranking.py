@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweir.functions.nulls import known
 from clickweir.functions.text import fill
 from clickweir.functions.time import floor_div, utc_text
-from clickweir.operators.windows import Sliding, split_into_blocks, sum_blocks
+from clickweir.operators.skew import cores
+from clickweir.operators.windows import Sliding, count_spans, split_into_blocks, sum_blocks
 from clickweir.storage import materialize
 
 
@@ -18,12 +20,18 @@ def top_n(
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     Spark keeps only ``n`` rows per group and input task before it shuffles, so a huge group does
-    not end up in one task.
+    not end up in one task. Where ``n`` is too large for that, salted parts are ranked first.
     """
     if n < 1:
         raise ValueError("a ranking needs at least one place")
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("rank", rank).where(f"rank <= {n}")
+    spark = rows.sparkSession
+    partitionings = [groups]
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        partitionings.insert(0, [*groups, F.pmod(F.hash(*rows.columns), cores(spark))])
+    for partitioning in partitionings:
+        rank = F.row_number().over(Window.partitionBy(*partitioning).orderBy(*order))
+        rows = rows.withColumn("rank", rank).where(f"rank <= {n}")
+    return rows
 
 
 def top_n_per_window(counts: DataFrame, key: str, n: int = 3) -> DataFrame:
@@ -32,6 +40,12 @@ def top_n_per_window(counts: DataFrame, key: str, n: int = 3) -> DataFrame:
     return ranked.select("window_end", "rank", key, "cnt")
 
 
+def most_frequent(events: DataFrame, key: str, window: Sliding, n: int = 3) -> DataFrame:
+    """``top_n_per_window`` of the keys with the most events in each sliding window."""
+    spans = materialize(count_spans(events.where(known(key)), [key], window))
+    return sliding_top_n(spans, key, window, n)
+
+
 def sliding_top_n(spans: DataFrame, key: str, window: Sliding, n: int = 3) -> DataFrame:
     """``top_n_per_window`` of the counts in ``spans``, which are read twice. Keys are not null.
 

@@ -7,16 +7,18 @@ every row is processed, and no result depends on which rows were drawn.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.storage import runs_locally
+
 # At most one row in this many is drawn, so a small input has no hot keys.
 ROWS_PER_DRAW = 4000
 # A large input gives DRAWS_PER_CORE draws per core. A key is hot from HOT_DRAWS on, which is a
 # quarter of one core's fair share of the rows.
 DRAWS_PER_CORE = 32
 HOT_DRAWS = 8
-MAX_DRAWS = 16384
+MAX_DRAWS = 65536
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -24,45 +26,55 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once, also if the cluster has yet to grow to its full size."""
+    partitions = 0 if runs_locally(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
+
+
 def hot_key_draws(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> dict[int, list[str]]:
-    """For the ``key_hash`` of every hot key, the ``columns`` of its drawn rows as JSON objects.
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], value: Column
+) -> dict[int, list]:
+    """For the ``key_hash`` of every hot key, the ``value`` of each of its drawn rows.
 
-    Rows are drawn by a hash of key and columns into a fixed number of slots, each of which keeps
-    one. That bounds the draws by ``MAX_DRAWS`` in a single pass over an input of unknown size.
+    Rows are drawn by a hash of key and ``identity`` into a fixed number of slots, each of which
+    keeps one. That bounds the draws by ``MAX_DRAWS`` in a single pass over an input of any size.
     """
-    slots = min(DRAWS_PER_CORE * _cores(rows), MAX_DRAWS)
-    ticket = F.xxhash64(*keys, *columns)
-    draw = F.struct(key_hash(keys), F.to_json(F.struct(*columns)))
+    slots = min(DRAWS_PER_CORE * cores(rows.sparkSession), MAX_DRAWS)
+    ticket = F.xxhash64(*keys, *identity)
     drawn = (
         rows.where(ticket % ROWS_PER_DRAW == 0)
         .groupBy(F.pmod(F.hash(ticket), slots))
-        .agg(F.min_by(draw, ticket))
+        .agg(F.min_by(F.struct(key_hash(keys), value), ticket))
     )
     by_key = defaultdict(list)
-    for _, (hashed_key, values) in drawn.collect():
-        by_key[hashed_key].append(values)
+    for _, (hashed_key, drawn_value) in drawn.collect():
+        by_key[hashed_key].append(drawn_value)
     return {key: draws for key, draws in by_key.items() if len(draws) >= HOT_DRAWS or not keys}
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join distinct ``facts`` to a ``lookup`` with few rows per key, spreading hot keys out.
+class Salted:
+    """``facts``, ready to be joined on ``keys`` to tables with few rows per key.
 
-    The facts of a hot key get one of many salts, and only that key's lookup rows are copied.
+    The facts of a hot key get one of many salts, and only that key's rows on the other side are
+    copied. Without hot keys the joins are plain ones. The columns ``by``, or else all columns,
+    must tell a key's facts apart.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a salted join cannot be a {how} join")
-    hot_keys = list(hot_key_draws(facts, keys, facts.columns))
-    if not hot_keys:
-        return facts.join(lookup, list(keys), how)
-    salts = F.when(key_hash(keys).isin(hot_keys), 2 * _cores(facts)).otherwise(1)
-    spread = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "salt"], how).drop("salt")
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str], by: Sequence[str] = ()):
+        self._facts = facts
+        self._keys = list(keys)
+        self._by = by or facts.columns
+        self._hot_keys = list(hot_key_draws(facts, keys, self._by, F.lit(True)))
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The facts joined to ``lookup``."""
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"a salted join cannot be a {how} join")
+        if not self._hot_keys:
+            return self._facts.join(lookup, self._keys, how)
+        is_hot = key_hash(self._keys).isin(self._hot_keys)
+        salts = F.when(is_hot, 2 * cores(lookup.sparkSession)).otherwise(1)
+        spread = self._facts.withColumn("_salt", F.pmod(F.hash(*self._by), salts))
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")

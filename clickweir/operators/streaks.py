@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickweir.functions.nulls import known
 from clickweir.functions.time import micros
 from clickweir.operators import streak_timers
 from clickweir.operators.timeline import Highest, Nearest, Timeline, Total
@@ -87,7 +88,8 @@ class StreakRule:
         and ends with so many ``failures`` in a row.
         """
         failed = F.coalesce(self.is_failure, F.lit(False)).alias("failed")
-        attempts = Timeline.of(events.select(self.key, "ts", "seq", failed), [self.key]).before(
+        keyed = events.where(known(self.key, "ts")).select(self.key, "ts", "seq", failed)
+        attempts = Timeline.of(keyed, [self.key]).before(
             previous=Nearest(F.struct("ts", "failed")), earlier=Total(F.col("failed"))
         )
         last_run = "max(earlier + int(failed)) - nvl(max(if(failed, null, earlier)), min(earlier))"

@@ -19,6 +19,7 @@ from clickweir.storage import materialize
 EVENT_ORDER = ("ts", "seq")
 
 _STRETCH = "_stretch"
+_CUT_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class Timeline:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
     ) -> "Timeline":
         """Order ``rows``, which are read more than once and should be cheap to read."""
-        cuts = hot_key_draws(rows, keys, order)
+        cuts = hot_key_draws(rows, keys, order, F.to_json(F.struct(*order), _CUT_FORMAT))
         is_split = bool(cuts) or not keys
         if is_split:
             rows = rows.withColumn(_STRETCH, _stretch_number(rows, keys, order, cuts))
@@ -133,7 +134,7 @@ class Timeline:
             .groupBy(*self._keys, _STRETCH)
             .agg(*(m.summarize(position, nearest_by).alias(name) for name, m in measures.items()))
         )
-        frame = _preceding([key_hash(self._keys)], [_STRETCH], direction)
+        frame = _preceding([key_hash(self._keys), *self._keys], [_STRETCH], direction)
         beyond = (m.fold(F.col(name)).over(frame).alias(name) for name, m in measures.items())
         owner = F.struct(*self._keys, _STRETCH)
         return materialize(
@@ -153,7 +154,8 @@ def _stretch_number(
     position = F.struct(key_hash(keys).alias("key"), F.struct(*order).alias("at"))
     entries = [f'{{"key":{key},"at":{at}}}' for key, draws in cuts.items() for at in draws]
     array_type = ArrayType(rows.select(position).schema[0].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(entries)}]"), array_type))
+    as_json = F.lit(f"[{','.join(entries)}]")
+    sorted_cuts = F.sort_array(F.from_json(as_json, array_type, _CUT_FORMAT))
     strides = [2**power for power in range(len(entries).bit_length(), -1, -1)]
 
     def advance(passed: Column, stride: Column) -> Column:

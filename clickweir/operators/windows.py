@@ -20,6 +20,9 @@ from clickweir.functions.time import HOUR, MICROSECOND, floor_div, interval_text
 
 SPAN = ("first_window", "last_window")
 
+# Longer blocks cut fewer spans in two; shorter ones spread a key over more tasks.
+_OVERLAPS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -120,7 +123,24 @@ def sum_spans(
     spans: DataFrame, keys: Sequence[str], window: Sliding, counts: Sequence[str] = ("cnt",)
 ) -> DataFrame:
     """The totals of ``counts`` per window and key, where any of them is above 0."""
-    return sum_blocks(split_into_blocks(spans, 8 * window.overlap), keys, window, counts)
+    blocks = split_into_blocks(spans, _OVERLAPS_PER_BLOCK * window.overlap)
+    return sum_blocks(blocks, keys, window, counts)
+
+
+def totals_at(
+    spans: DataFrame, wanted: DataFrame, keys: Sequence[str], window: Sliding
+) -> DataFrame:
+    """The total ``cnt`` of just the ``wanted`` pairs of key and ``window_no``; 0 if there is none."""
+    length = _OVERLAPS_PER_BLOCK * window.overlap
+    block = floor_div(F.col("window_no"), length)
+    probes = wanted.withColumns({"block": block, "since": F.col("window_no"), "cnt": F.lit(0)})
+    so_far = Window.partitionBy(*keys, "block").orderBy("since")
+    return (
+        _changes(split_into_blocks(spans, length), keys, ["cnt"])
+        .unionByName(probes, allowMissingColumns=True)
+        .select(*keys, "window_no", F.sum("cnt").over(so_far).alias("cnt"))
+        .where("window_no is not null")
+    )
 
 
 def split_into_blocks(spans: DataFrame, length: int) -> DataFrame:
@@ -138,15 +158,9 @@ def sum_blocks(
     A task sorts one key and block at a time. Its rows are bounded by the number of panes in a
     block, whatever share of the events the key has.
     """
-    begins = ", ".join(f"{name} as {name}" for name in counts)
-    ends = ", ".join(f"-{name} as {name}" for name in counts)
-    changes = F.expr(
-        f"inline(array(struct(first_window as since, {begins}), "
-        f"struct(last_window + 1 as since, {ends})))"
-    )
     in_order = Window.partitionBy(*keys, "block").orderBy("since")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = spans.select(*keys, "block", changes).select(
+    levels = _changes(spans, keys, counts).select(
         *keys,
         "since",
         F.lead("since").over(in_order).alias("until"),
@@ -159,6 +173,14 @@ def sum_blocks(
     )
 
 
+def _changes(spans: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Two rows per span: its counts ``since`` its first window, their negatives after its last."""
+    begins = ", ".join(f"{name} as {name}" for name in counts)
+    ends = ", ".join(f"-{name} as {name}" for name in counts)
+    both = f"struct(first_window as since, {begins}), struct(last_window + 1 as since, {ends})"
+    return spans.selectExpr(*keys, "block", f"inline(array({both}))")
+
+
 def trailing_count(events: DataFrame, keys: Sequence[str], period: timedelta) -> DataFrame:
     """Per key and distinct ``ts``, its events ``cnt`` and the ``load`` of the period up to it.
 

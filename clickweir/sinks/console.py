@@ -1,4 +1,4 @@
-"""Printing results for a person who is watching a job."""
+"""Printing results for a person who is watching a job. Rows are fetched a partition at a time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,16 @@ from clickweir.functions.text import fill
 
 
 def print_rows(rows: DataFrame, label: Column | str) -> None:
-    """Print every row as ``label> {...}``. Rows are fetched one partition at a time."""
+    """Print every row as ``label> {...}``."""
     values = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
-    print_text(rows.select(fill("{label}> {values}", label=F.lit(label), values=values)))
+    _print(rows.select(fill("{label}> {values}", label=F.lit(label), values=values)))
 
 
-def print_text(texts: DataFrame) -> None:
-    """Print the single column of ``texts`` as it is."""
+def print_reports(reports: DataFrame) -> None:
+    """Print each window's ``report`` as it is, in the order of time."""
+    _print(reports.orderBy("window_end").select("report"))
+
+
+def _print(texts: DataFrame) -> None:
     for (text,) in texts.toLocalIterator():
         print(text, flush=True)

@@ -58,7 +58,7 @@ def replace_days(rows: DataFrame, path: str, day: Column, days: DayRange = ALL_D
         if stored := tables.stored_partitions(spark, path, "day"):
             rows = materialize(rows)
             filled = tables.partitions_of(rows, "day")
-            tables.empty_partitions(rows, path, "day", _outdated(stored, filled, days))
+            tables.write_empty_partitions(rows, path, "day", _outdated(stored, filled, days))
         tables.replace_partitions(rows, path, "day")
     return tables.read_table(spark, path, schema)
 

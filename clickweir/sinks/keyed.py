@@ -1,79 +1,80 @@
-"""Upserts into a Parquet table that holds one current row per key."""
+"""A Parquet table with one current row per key, which batches of changes revise.
 
-from collections.abc import Callable, Sequence
+Parquet files cannot be changed in place, and rewriting the table for every batch would cost as
+much as the table is large. A batch therefore only writes its changes, readers merge them in, and
+every so many batches they are folded into a new base.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickweir import storage
-from clickweir.sinks import tables
+from clickweir.sinks.tables import small_table
+from clickweir.storage import Snapshot, Snapshots
 
 
 class KeyedTable:
-    """A table partitioned by ``day``, of which each batch of changes rewrites only its own days.
+    """A table with one writer at a time, to which every numbered batch is applied exactly once.
 
-    The rewritten days are staged before they replace the stored ones. A batch that is cut short
-    is finished from its stage, and one that was finished is skipped, so it is applied exactly once.
-    There must be one writer at a time, and a key must always come with the same day.
+    A change replaces its key's row, unless ``combine`` gives for each other column the aggregate
+    that folds the stored and the new value into one, such as a sum.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], day: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: dict[str, Column] | None = None,
+        compact_every: int = 32,
     ):
         self._spark = spark
-        self._path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
-        self._day = day
-        self._stages = storage.Snapshots(spark, f"{path}/_stages")
+        self._combine = combine
+        self._compact_every = compact_every
+        self._bases = Snapshots(spark, f"{path}/base")
+        self._changes = Snapshots(spark, f"{path}/changes")
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return tables.read_table(self._spark, self._path, self._schema)
-
-    def read_with_day(self) -> DataFrame:
-        """The current rows and the ``day`` under which each is stored."""
-        return tables.read_table(self._spark, self._path, f"{self._schema}, day date")
+        """The current rows. Filters on the keys reach the files."""
+        parts = [self._rows_of(part) for part in self._parts()]
+        if not parts:
+            return small_table(self._spark, [], self._schema)
+        rows = reduce(DataFrame.union, parts)
+        if len(parts) > 1:
+            values = [name for name in self._schema.names if name not in self._keys]
+            combine = self._combine or {name: F.max_by(name, "_batch_id") for name in values}
+            rows = rows.groupBy(*self._keys).agg(*(combine[name].alias(name) for name in values))
+        return rows.select(*self._schema.names)
 
     def next_batch_id(self) -> int:
-        """The number after that of the last batch that was applied in full."""
-        staged = self._stages.batch_ids()
-        return max((n + 1 for n in staged if storage.exists(self._spark, self._mark(n))), default=0)
+        """The number after that of the last batch applied; 0 for a new table."""
+        return max((part.batch_id + 1 for part in self._parts()), default=0)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert rows with new keys and replace those with known ones. Keys are not null."""
-        self._apply(
-            changes,
-            batch_id,
-            lambda stored, new: stored.join(new, self._keys, "anti").unionByName(new),
-        )
-
-    def merge(self, changes: DataFrame, batch_id: int, **combine: Column) -> None:
-        """Insert rows with new keys, and fold the others into the stored ones by aggregates."""
-        aggregates = [aggregate.alias(name) for name, aggregate in combine.items()]
-        self._apply(
-            changes,
-            batch_id,
-            lambda stored, new: stored.unionByName(new).groupBy(*self._keys, "day").agg(*aggregates),
-        )
-
-    def _apply(
-        self,
-        changes: DataFrame,
-        batch_id: int,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
+        """Apply at most one change per key. A batch that was applied before is skipped."""
         if batch_id < self.next_batch_id():
             return
-        rewritten = changes.withColumn("day", self._day)
-        with storage.scratch_scope():
-            if tables.stored_partitions(self._spark, self._path, "day"):
-                new = storage.materialize(rewritten)
-                touched = F.col("day").cast("string").isin(tables.partitions_of(new, "day"))
-                rewritten = combine(self.read_with_day().where(touched), new)
-            staged = self._stages.save(batch_id, rewritten)
-        tables.replace_partitions(staged, self._path, "day")
-        storage.touch(self._spark, self._mark(batch_id))
+        self._changes.save(batch_id, changes.select(*self._schema.names))
+        if len(self._parts()) > self._compact_every:
+            self._compact(batch_id)
+
+    def _compact(self, batch_id: int) -> None:
+        """Write a new base. The one before and its changes stay for readers that are under way."""
+        self._bases.hand_on(batch_id, self.read().sortWithinPartitions(*self._keys))
+        if previous := self._bases.before(batch_id):
+            self._changes.release_before(previous.batch_id + 1)
+
+    def _parts(self) -> list[Snapshot]:
+        base = self._bases.all()[-1:]
+        folded = base[0].batch_id if base else -1
+        return base + [change for change in self._changes.all() if change.batch_id > folded]
 
-    def _mark(self, batch_id: int) -> str:
-        return f"{self._stages.path(batch_id)}/_APPLIED"
+    def _rows_of(self, part: Snapshot) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(part.path)
+        return rows.selectExpr("*", f"{part.batch_id}L as _batch_id")

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from clickweir.sinks.tables import insert_missing
 from clickweir.sources.lines import LineFeed
 
-QUARANTINE_SCHEMA = "feed string, seq bigint, reason string, line string"
+
+def origin_columns(lines: DataFrame) -> list[str]:
+    """Those of the columns that tell where a line came from."""
+    return [name for name in ("file_name", "seq") if name in lines.columns]
 
 
 def malformed_lines(feed: LineFeed, parsed: DataFrame) -> DataFrame:
     """The rejected ones among a feed's parsed lines, as rows of a quarantine table."""
     name = F.lit(feed.table.name).alias("feed")
-    return feed.rejected(parsed).select(name, "seq", "reason", "line")
+    return feed.rejected(parsed).select(name, *origin_columns(parsed), "reason", "line")
 
 
 def quarantine(malformed: DataFrame, path: str) -> None:
     """Add lines to a quarantine table unless it already holds them."""
-    insert_missing(malformed, path, ["feed", "seq"], partition="feed")
+    insert_missing(malformed, path, origin_columns(malformed), partition="feed")
 
 
 def screen(feed: LineFeed, lines: DataFrame, path: str, strict: bool = False) -> DataFrame:

@@ -2,18 +2,27 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickweir import storage
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. Passed as Arrow, they need no Python workers to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The given columns of a table; empty if nothing has been written to it yet."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -29,14 +38,22 @@ def partitions_of(rows: DataFrame, column: str) -> list[str]:
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions for which there are rows, and leave the others as they are."""
+    """Replace the partitions for which there are rows, and leave the others as they are.
+
+    Rebalancing gives files of a good size: it merges small partitions and splits large ones.
+    """
     _overwriting_partitions(rows.hint("rebalance", column), column).parquet(path)
 
 
-def empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
-    """Replace the named partitions of a table with the columns of ``like`` by empty ones."""
+def write_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
+    """Make ``rows``, even if there are none, the content of one partition."""
+    rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def write_empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
+    """Record that a result with the columns of ``like`` has no rows in the named partitions."""
     for value in values:
-        like.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+        write_partition(like.limit(0), path, column, value)
 
 
 def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> DataFrame:
@@ -49,8 +66,9 @@ def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> Dat
     with storage.scratch_scope():
         if earlier:
             rows = storage.materialize(rows)
-            empty_partitions(rows, path, column, earlier.difference(partitions_of(rows, column)))
-        replace_partitions(rows, path, column)
+            unfilled = earlier.difference(partitions_of(rows, column))
+            write_empty_partitions(rows, path, column, unfilled)
+        _overwriting_partitions(rows, column).parquet(path)
     return read_table(spark, path, rows.schema)
 
 
@@ -60,17 +78,17 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
-    """Append the rows whose keys the table lacks. Equal keys must mean an equal ``partition``.
+    """Append the rows whose keys their ``partition`` of the table lacks.
 
     Only the keys of the partitions concerned are read. A stored null equals no key.
     """
-    spark = rows.sparkSession
+    spark, identity = rows.sparkSession, [*keys, partition]
     with storage.scratch_scope():
         if stored_partitions(spark, path, partition):
             rows = storage.materialize(rows)
             concerned = F.col(partition).cast("string").isin(partitions_of(rows, partition))
-            held = read_table(spark, path, rows.schema).where(concerned).select(*keys).distinct()
-            rows = rows.join(held, list(keys), "anti").select(*rows.columns)
+            held = read_table(spark, path, rows.schema).where(concerned).select(*identity)
+            rows = rows.join(held.distinct(), identity, "anti").select(*rows.columns)
         rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
 
 

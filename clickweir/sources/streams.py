@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir import storage
+from clickweir.sources.text import numbered_lines
 
 _PARTITION_BITS = 16
-_LINE_NUMBER_BITS = 20
 
 
 class Source(Protocol):
@@ -40,11 +40,7 @@ class ParquetFolder:
 
 @dataclass(frozen=True)
 class TextFolder:
-    """Small text files, such as a till's hourly delivery, each read once when it appears.
-
-    ``seq`` orders lines by their file's arrival and then by line number. Spark's streams know no
-    line numbers, so a file is read as one value and split; large archives belong to ``text_lines``.
-    """
+    """Text files, such as a till's hourly deliveries, each read once when it appears."""
 
     path: str
     batch_limit: int | None = None
@@ -53,15 +49,7 @@ class TextFolder:
         if "line" not in StructType.fromDDL(schema).names:
             raise ValueError("text files can only feed jobs that read raw lines")
         options = _given(maxFilesPerTrigger=self.batch_limit)
-        files = spark.readStream.options(**options).text(self.path, wholetext=True)
-        body = F.regexp_replace("value", r"\A\x{FEFF}|(\r\n|\r|\n)\z", "")
-        lines = files.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("line_number", "line"),
-        )
-        seq = F.shiftleft(F.unix_millis("received_at"), _LINE_NUMBER_BITS) + F.col("line_number")
-        return lines.select(seq.alias("seq"), "received_at", "file_name", "line")
+        return numbered_lines(spark.readStream.options(**options).text(self.path))
 
 
 @dataclass(frozen=True)
@@ -106,12 +94,5 @@ def decode_records(records: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files of any size as a table of ``file_name`` and ``line``."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
-
-
 def _given(**options) -> dict[str, str]:
     return {name: str(value) for name, value in options.items() if value is not None}

@@ -2,16 +2,24 @@
 
 Intermediate results are written as Parquet below ``spark.checkpoint.dir``. They outlive any
 executor, and the optimizer knows their true size when it chooses how to join them.
+
+This module holds the library's only deletions. Each concerns a folder with a random name that the
+same process made.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WORKSPACE = f"clickweir-{uuid.uuid4().hex}"
+_SNAPSHOT_MARK = re.compile(r"_(?P<folder>(?P<batch_id>\d+)_(?P<as_of>-?\d+)_[0-9a-f]+)\.complete")
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -21,15 +29,25 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickweir-"))
     return context.getCheckpointDir()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path below the shared root that nothing else uses."""
-    return f"{shared_root(spark)}/clickweir/{purpose}-{uuid.uuid4().hex}"
+    """An unused path below the shared root. What is written there lasts until the process ends."""
+    workspace = f"{shared_root(spark)}/{_WORKSPACE}"
+    file_system, location = _locate(spark, workspace)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{workspace}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -62,6 +80,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds ``path``, such as ``file`` or ``hdfs``."""
+    return _locate(spark, path)[0].getUri().getScheme()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -82,45 +105,72 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@dataclass(frozen=True, order=True)
+class Snapshot:
+    """The rows that one batch stored. ``as_of`` is how far event time had come, in microseconds."""
+
+    batch_id: int
+    as_of: int
+    path: str
+
+
 class Snapshots:
-    """Versions of a table, numbered by the micro-batch that wrote them.
+    """Parquet tables that are written once per micro-batch and count only when complete.
 
-    A batch that is run again after a failure starts from the same earlier version as the first
-    time, so whatever it derives from the table comes out the same.
+    A batch that is run again after a failure finds the same earlier snapshots as the first time,
+    so whatever it derives from them comes out the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._written_here: list[str] = []
-
-    def path(self, batch_id: int) -> str:
-        """Where the version of this batch lies."""
-        return f"{self._folder}/{batch_id}"
-
-    def batch_ids(self) -> list[int]:
-        """The batches whose version is complete, oldest first."""
-        found = (int(name) for name in names_in(self._spark, self._folder) if name.isdigit())
-        return sorted(n for n in found if exists(self._spark, f"{self.path(n)}/_SUCCESS"))
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The newest version that an earlier batch wrote, if any did."""
-        earlier = [n for n in self.batch_ids() if n < batch_id]
-        return self._spark.read.parquet(self.path(earlier[-1])) if earlier else None
-
-    def save(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the batch's version, unless an earlier attempt did, and read it back."""
-        path = self.path(batch_id)
-        if not exists(self._spark, f"{path}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(path)
-            self._written_here.append(path)
-        while len(self._written_here) > 2:
-            _remove_own_folder(self._spark, self._written_here.pop(0))
-        return self._spark.read.schema(rows.schema).parquet(path)
+        self._written_here: list[Snapshot] = []
+
+    def all(self) -> list[Snapshot]:
+        """The complete snapshots, oldest first."""
+        marks = filter(None, map(_SNAPSHOT_MARK.fullmatch, names_in(self._spark, self._folder)))
+        return sorted(
+            Snapshot(int(mark["batch_id"]), int(mark["as_of"]), f"{self._folder}/{mark['folder']}")
+            for mark in marks
+        )
+
+    def before(self, batch_id: int) -> Snapshot | None:
+        """The newest snapshot of an earlier batch, if there is one."""
+        return max((found for found in self.all() if found.batch_id < batch_id), default=None)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The rows of a snapshot."""
+        return self._spark.read.parquet(snapshot.path)
+
+    def save(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
+        """Store the batch's snapshot, unless an earlier attempt completed it."""
+        if any(found.batch_id == batch_id for found in self.all()):
+            return
+        path = f"{self._folder}/{batch_id}_{as_of}_{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        touch(self._spark, _mark_of(path))
+        self._written_here.append(Snapshot(batch_id, as_of, path))
+
+    def hand_on(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
+        """``save``, and free all older snapshots but the one that this batch started from."""
+        self.save(batch_id, rows, as_of)
+        if previous := self.before(batch_id):
+            self.release_before(previous.batch_id)
+
+    def release_before(self, batch_id: int) -> None:
+        """Free the snapshots of earlier batches, as far as this object wrote them."""
+        while self._written_here and self._written_here[0].batch_id < batch_id:
+            path = self._written_here.pop(0).path
+            _remove_own_folder(self._spark, _mark_of(path))
+            _remove_own_folder(self._spark, path)
+
+
+def _mark_of(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_{name}.complete"
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder or snapshot that this process named and wrote itself."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickweir.functions.time import shifted
-from clickweir.sinks.tables import read_table
+from clickweir.functions.time import MINUTE, shifted
+from clickweir.sinks.tables import read_table, small_table
 
 logger = logging.getLogger(__name__)
 
+PATIENCE = 5 * MINUTE
 HEALTH_SCHEMA = (
     "job string, step string, batch_id bigint, observed_at timestamp, input_rows bigint, "
     "rows_per_second double, watermark timestamp, state_rows bigint, state_bytes bigint, "
@@ -45,7 +46,7 @@ class HealthMonitor:
                     entry,
                 )
         if entries and self._path:
-            log = self._spark.createDataFrame(entries, HEALTH_SCHEMA)
+            log = small_table(self._spark, (entry.values() for entry in entries), HEALTH_SCHEMA)
             log.coalesce(1).write.mode("append").parquet(f"{self._path}/job={self._job}")
 
     def _entry(self, step: str, progress: dict) -> dict:
@@ -75,7 +76,7 @@ def _watermark(progress: dict) -> datetime | None:
     return watermark if watermark.timestamp() > 0 else None
 
 
-def read_health_log(spark: SparkSession, path: str, patience: timedelta) -> DataFrame:
+def read_health_log(spark: SparkSession, path: str, patience: timedelta = PATIENCE) -> DataFrame:
     """The log, with ``stalled`` set where a query had then seen no input for ``patience``."""
     so_far = Window.partitionBy("job", "step").orderBy("observed_at")
     last_input = F.max(F.expr("if(input_rows > 0, observed_at, null)")).over(so_far)

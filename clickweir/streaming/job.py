@@ -5,8 +5,9 @@ folders starting with an underscore that hold its position and state. A job that
 with the same folder carries on where it stopped.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,13 @@ from clickweir import storage
 from clickweir.functions.time import interval_text, micros
 from clickweir.sinks.console import print_rows
 from clickweir.sinks.quarantine import malformed_lines
-from clickweir.sinks.tables import append_batch
+from clickweir.sinks.tables import append_batch, read_table
 from clickweir.sources.lines import LineFeed
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import Table
 from clickweir.streaming.health import HealthMonitor
 from clickweir.streaming.options import FOREVER, StreamOptions, Until
+from clickweir.streaming.settings import query_defaults
 
 EVENT_TIME = "event_time"
 
@@ -31,18 +33,18 @@ EVENT_TIME = "event_time"
 END_OF_FEED = micros(3 * FOREVER)
 _END_MARKS = (END_OF_FEED, 2 * END_OF_FEED)
 
-_STREAMING_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
 _POLL_SECONDS = 10
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@dataclass(frozen=True)
+class _Step:
+    name: str
+    writer: DataStreamWriter
+    mode: str = "append"
+
+
 class StreamJob:
     """The streaming queries that together turn one source into a job's outputs."""
 
@@ -53,7 +55,7 @@ class StreamJob:
         self.options = options
         self._output = output.rstrip("/")
         self._sources = [source]
-        self._stages: list[dict[str, DataStreamWriter]] = [{}]
+        self._stages: list[list[_Step]] = [[]]
         self._monitor = HealthMonitor(spark, name, options.health_log)
 
     def path(self, label: str) -> str:
@@ -66,25 +68,22 @@ class StreamJob:
             self._sources.append(source)
         return (source or self._sources[0]).stream(self.spark, table.schema)
 
-    def read_lines(self, feed: LineFeed, land_first: bool = False) -> DataFrame:
+    def read_lines(self, feed: LineFeed, single_consumer: bool = False) -> DataFrame:
         """The typed events of a source of raw lines, with malformed ones set aside.
 
-        The quarantine is a query of its own. With ``land_first`` the source is still consumed
-        only once: its lines are copied to the job's folder, and both queries read them there.
+        The quarantine is a query of its own. With ``single_consumer`` the source is still read
+        only once: its parsed lines land in the job's folder, and both queries read them there.
         """
-        lines = self.read(feed.table)
-        if land_first:
-            self.write_files("landed", lines)
-            self._stages.append({})
-            storage.make_folder(self.spark, self.path("landed"))
-            lines = self.spark.readStream.schema(lines.schema).parquet(self.path("landed"))
-        parsed = feed.parse(lines)
-        if not self.options.strict:
-            self.write_files("quarantine", malformed_lines(feed, parsed))
-        return feed.accepted(parsed, self.options.strict)
+        parsed = feed.parse(self.read(feed.table))
+        if self.options.strict:
+            return feed.accepted(parsed, strict=True)
+        if single_consumer:
+            parsed = self._land(parsed.withColumn("line", F.expr("nvl2(reason, line, null)")))
+        self.write_files("quarantine", malformed_lines(feed, parsed))
+        return feed.accepted(parsed)
 
     def watermarked(self, events: DataFrame, longer_by: timedelta = timedelta(0)) -> DataFrame:
-        """The events and the feed's end marks, with the watermarked column ``event_time``.
+        """The events that have a time and the feed's end marks, watermarked on ``event_time``.
 
         It equals ``ts``, except that it is never as early as Spark's first watermark, the epoch.
         An end mark is null in all other columns, so filter before this step and not after it.
@@ -92,7 +91,8 @@ class StreamJob:
         storage.make_folder(self.spark, self.path("_end"))
         marks = self.spark.readStream.schema("at bigint").parquet(self.path("_end"))
         return (
-            events.unionByName(marks.selectExpr("timestamp_micros(at) as ts"), True)
+            events.where("ts is not null")
+            .unionByName(marks.selectExpr("timestamp_micros(at) as ts"), allowMissingColumns=True)
             .withColumn(EVENT_TIME, F.expr("greatest(ts, timestamp_millis(1))"))
             .withWatermark(EVENT_TIME, interval_text(self.options.delay + longer_by))
         )
@@ -104,18 +104,24 @@ class StreamJob:
     def write_files(self, label: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Append a stream to the labelled output through Spark's exactly-once file sink."""
         writer = rows.writeStream.format("parquet").option("path", self.path(label))
-        self._stages[-1][label] = writer.partitionBy(*partition_by)
+        self._stages[-1].append(_Step(label, writer.partitionBy(*partition_by)))
+
+    def append_closed_windows(
+        self, label: str, windows: DataFrame, time: str = "window_end"
+    ) -> None:
+        """``emit`` the rows of a windowed aggregate once the watermark has closed them."""
+
+        def emit(closed: DataFrame, batch_id: int) -> None:
+            self.emit(label, without_end_marks(closed, time), batch_id)
 
-    def append(self, label: str, rows: DataFrame) -> None:
-        """``emit`` every batch of a stream of final rows."""
-        self.for_each_batch(label, rows, lambda batch, batch_id: self.emit(label, batch, batch_id))
+        self.for_each_batch(label, windows, emit)
 
     def for_each_batch(
         self, step: str, rows: DataFrame, handler: BatchHandler, mode: str = "append"
     ) -> None:
-        """Pass every micro-batch to a handler that can bear seeing a batch twice."""
-        in_scope = storage.scratch_scope()(handler)
-        self._stages[-1][step] = rows.writeStream.outputMode(mode).foreachBatch(in_scope)
+        """Pass every micro-batch to a handler that reads all of it and can bear seeing it twice."""
+        writer = rows.writeStream.outputMode(mode).foreachBatch(storage.scratch_scope()(handler))
+        self._stages[-1].append(_Step(step, writer, mode))
 
     def emit(self, label: str, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's results to the labelled output, exactly once."""
@@ -129,11 +135,15 @@ class StreamJob:
         if self.options.console:
             print_rows(rows, label)
 
+    def result(self, label: str, schema: str) -> DataFrame:
+        """All that has been appended to the labelled output so far."""
+        return read_table(self.spark, self.path(label), schema)
+
     def run(self) -> None:
         """Run all queries for as long as the options say. If one fails, the others are stopped."""
         if self.options.until is Until.STOPPED:
-            writers = {step: writer for stage in self._stages for step, writer in stage.items()}
-            self._run(writers, processingTime=interval_text(self.options.every))
+            steps = [step for stage in self._stages for step in stage]
+            self._run(steps, processingTime=interval_text(self.options.every))
             return
         if self.options.until is Until.END:
             # The end marks must not overtake events that a batch limit holds back.
@@ -142,9 +152,15 @@ class StreamJob:
             self._mark_end()
         self._catch_up()
 
+    def _land(self, rows: DataFrame) -> DataFrame:
+        self.write_files("landed", rows)
+        self._stages.append([])
+        storage.make_folder(self.spark, self.path("landed"))
+        return self.spark.readStream.schema(rows.schema).parquet(self.path("landed"))
+
     def _catch_up(self) -> None:
-        for writers in self._stages:
-            self._run(writers, availableNow=True)
+        for steps in self._stages:
+            self._run(steps, availableNow=True)
 
     def _mark_end(self) -> None:
         folder = self.path("_end")
@@ -153,14 +169,15 @@ class StreamJob:
             marks = self.spark.sql(f"select explode(array{_END_MARKS}) as at")
             marks.write.mode("append").parquet(folder)
 
-    def _run(self, writers: dict[str, DataStreamWriter], **trigger) -> None:
+    def _run(self, steps: list[_Step], **trigger) -> None:
         queries: dict[str, StreamingQuery] = {}
         with ExitStack() as running:
-            with _streaming_defaults(self.spark):
-                for step, writer in writers.items():
-                    checkpoint = self.path(f"_checkpoints/{step}")
-                    queries[step] = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-                    running.callback(queries[step].stop)
+            for step in steps:
+                checkpoint = self.path(f"_checkpoints/{step.name}")
+                with query_defaults(self.spark, checkpoint, step.mode):
+                    query = step.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+                running.callback(query.stop)
+                queries[step.name] = query
             is_over = any if self.options.until is Until.STOPPED else all
             while True:
                 ended = [query.awaitTermination(_POLL_SECONDS) for query in queries.values()]
@@ -169,21 +186,6 @@ class StreamJob:
                     return
 
 
-def without_end_marks(rows: DataFrame, time: str) -> DataFrame:
+def without_end_marks(rows: DataFrame, time: str = "window_end") -> DataFrame:
     """The rows of a micro-batch that stem from real events, judged by a time column."""
     return rows.where(f"unix_micros({time}) < {END_OF_FEED}")
-
-
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the queries started in the block, wherever the session has none of its own.
-
-    State keeps the partitioning that it was first given, so that follows the cluster's size.
-    """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with ExitStack() as restore:
-        for name, value in (_STREAMING_DEFAULTS | partitions).items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
-        yield

@@ -9,8 +9,9 @@ a Python worker. This way state is keyed by event, hot keys are split, and live
 results come from the same code.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,26 +37,35 @@ class Slice:
 SliceHandler = Callable[[DataFrame, Slice], None]
 
 
-def in_event_order(job: StreamJob, events: DataFrame, step: Callable[[Slice], DataFrame]) -> None:
+def in_event_order(
+    job: StreamJob, feeds: Sequence[DataFrame], step: Callable[[Slice], DataFrame]
+) -> None:
     """Pass ``step`` one slice of event time after the other; what it returns is carried on.
 
-    Events need a time. One that arrives behind the watermark is dropped, and events that are
-    equal in every column, ``seq`` included, are one event.
+    The feeds have the same columns, and time moves with the slowest of them. An event that arrives
+    behind the watermark is dropped. Events that are equal in every column are one event.
     """
-    released = job.watermarked(events).groupBy(EVENT_TIME, *events.columns).count()
-    carried = job.snapshots("ordered")
+    columns = feeds[0].columns
+    events = reduce(DataFrame.unionByName, map(job.watermarked, feeds))
+    released = events.groupBy(EVENT_TIME, *columns).count().select(*columns)
+    snapshots = job.snapshots("ordered")
 
     def next_slice(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch, job.spark)
         now = rows.selectExpr("unix_micros(max(ts))").first()[0]
-        if now is not None:
-            current = Slice(batch_id, now, without_end_marks(rows, "ts"), carried.before(batch_id))
-            carried.save(batch_id, step(current))
+        if now is None:
+            return
+        previous = snapshots.before(batch_id)
+        carried = snapshots.read(previous) if previous else None
+        current = Slice(batch_id, now, without_end_marks(rows, "ts"), carried)
+        snapshots.hand_on(batch_id, step(current), now)
 
-    job.for_each_batch("ordered", released.select(*events.columns), next_slice)
+    job.for_each_batch("ordered", released, next_slice)
 
 
-def on_outcomes(job: StreamJob, events: DataFrame, pattern: Pattern, handler: SliceHandler) -> None:
+def on_outcomes(
+    job: StreamJob, feeds: Sequence[DataFrame], pattern: Pattern, handler: SliceHandler
+) -> None:
     """Pass ``handler`` each of the pattern's outcomes once it has matched, failed or timed out."""
 
     def step(current: Slice) -> DataFrame:
@@ -67,11 +77,12 @@ def on_outcomes(job: StreamJob, events: DataFrame, pattern: Pattern, handler: Sl
         handler(outcomes.where(~undecided), current)
         return outcomes.where(undecided).select(*rows.columns)
 
-    relevant = events if pattern.adjacent else events.where(pattern.first | pattern.second)
-    in_event_order(job, relevant, step)
+    in_event_order(job, [pattern.relevant(feed) for feed in feeds], step)
 
 
-def on_admitted(job: StreamJob, events: DataFrame, quota: DailyQuota, handler: SliceHandler) -> None:
+def on_admitted(
+    job: StreamJob, events: DataFrame, quota: DailyQuota, handler: SliceHandler
+) -> None:
     """Pass ``handler`` the events that pass the quota or alert. Past days' counts are forgotten."""
 
     def step(current: Slice) -> DataFrame:
@@ -83,7 +94,7 @@ def on_admitted(job: StreamJob, events: DataFrame, quota: DailyQuota, handler: S
         today = used.where(f"unix_date(day) = {current.now // micros(DAY)}")
         return today.groupBy(*quota.account).agg(F.max("number").alias("number"))
 
-    in_event_order(job, quota.countable(events).drop("day"), step)
+    in_event_order(job, [quota.countable(events).drop("day")], step)
 
 
 def on_streaks(job: StreamJob, events: DataFrame, rule: StreakRule, handler: SliceHandler) -> None:
@@ -94,4 +105,4 @@ def on_streaks(job: StreamJob, events: DataFrame, rule: StreakRule, handler: Sli
         handler(rule.alerts_in(replayed), current)
         return rule.pending_in(replayed)
 
-    in_event_order(job, events, step)
+    in_event_order(job, [events], step)

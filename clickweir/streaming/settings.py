@@ -1,0 +1,44 @@
+"""The Spark settings with which streaming queries start, wherever the session has none."""
+
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from threading import Lock
+
+from pyspark.sql import SparkSession
+
+from clickweir import storage
+from clickweir.operators.skew import cores
+
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+_starting = Lock()
+
+
+@contextmanager
+def query_defaults(spark: SparkSession, checkpoint: str, mode: str) -> Iterator[None]:
+    """Apply the defaults while a query starts, which copies the settings that it finds."""
+    with _starting, ExitStack() as restore:
+        for name, value in _defaults(spark, checkpoint, mode).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        yield
+
+
+def _defaults(spark: SparkSession, checkpoint: str, mode: str) -> dict[str, str | bool | int]:
+    defaults = {
+        # State keeps the partitioning that it was first given, and must be able to outgrow the heap.
+        "spark.sql.shuffle.partitions": cores(spark),
+        f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+        f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # A busy key's events become partial sessions before they are shuffled.
+        f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": True,
+        # A batch without input can only give output in append mode.
+        f"{_STREAMING}.noDataMicroBatches.enabled": mode == "append",
+    }
+    if storage.scheme(spark, checkpoint) == "file":
+        # On mounted file systems the default manager starts several processes for every rename.
+        manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
+    return defaults

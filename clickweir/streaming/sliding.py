@@ -45,15 +45,13 @@ class OpenWindows:
         first that the batch corrects.
         """
         spans, first_due = new_spans.select(*self._pane, "cnt"), None
-        held = self._carried.before(batch_id)
-        if held is not None and (previous := held.select("now").first()):
-            now = max(now, previous.now)
-            first_due = self._first_due(new_spans, previous.now)
-            both = held.drop("now").unionByName(spans)
+        if held := self._carried.before(batch_id):
+            now = max(now, held.as_of)
+            first_due = self._first_due(new_spans, held.as_of)
+            both = self._carried.read(held).unionByName(spans)
             spans = materialize(both.groupBy(*self._pane).agg(self._combine("cnt").alias("cnt")))
         last_expired = self._window.last_ended_by(now - self._lateness)
-        needed = spans.where(f"last_window > {last_expired}")
-        self._carried.save(batch_id, needed.selectExpr("*", f"{now}L as now"))
+        self._carried.hand_on(batch_id, spans.where(f"last_window > {last_expired}"), now)
         return clip_spans(spans, first_due, self._window.last_ended_by(now))
 
     def _first_due(self, new_spans: DataFrame, before: int) -> int:
@@ -80,7 +78,7 @@ def on_closed_windows(
     """
     pane = F.window(EVENT_TIME, interval_text(window.pane))
     panes = (
-        job.watermarked(events.select(*keys, "ts").dropna(subset="ts"), window.size + lateness)
+        job.watermarked(events.select(*keys, "ts"), window.size + lateness)
         .groupBy(pane, *keys, *window.span())
         .agg(F.count("*").alias("cnt"), F.max("ts").alias("latest"))
         .drop("window")
