@@ -11,7 +11,6 @@ WHITE_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 # Times are plausible from 1970 up to this instant, 2100-01-01, in epoch seconds.
 PLAUSIBLE_UNTIL = 4_102_444_800
 
-_INTEGER = r"\A[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
 _LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _ZONE_OFFSET = r"\A[+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)\z"
 
@@ -23,7 +22,8 @@ def trimmed(text: Column) -> Column:
 
 def integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit the type, with any white space around them."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    # The cast accepts just that, except that it also takes the delete character for white space.
+    return F.when(~text.contains("\x7f"), text.try_cast(data_type))
 
 
 def epoch_time(text: Column) -> Column:

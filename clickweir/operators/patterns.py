@@ -75,7 +75,7 @@ def funnel_depth(
     """
     step = F.array_position(F.lit(list(steps)), F.col(column))
     taken = events.where(F.col(column).isin(*steps)).select(*keys, "ts", step.alias("step"))
-    timeline = Timeline.of(taken.distinct(), keys, ["ts", "step"])
+    timeline = Timeline.of(taken, keys, ["ts", "step"], merge_ties=DataFrame.distinct)
     timeline = timeline.with_columns(started=F.expr("if(step = 1, ts, null)"))
     for number in range(2, len(steps) + 1):
         reached = Highest(F.expr(f"if(step = {number - 1}, started, null)"))
@@ -93,15 +93,12 @@ def funnel_counts(depths: DataFrame, group: str, names: Sequence[str]) -> DataFr
     return depths.groupBy(group).agg(*map(F.expr, took))
 
 
-def with_session_start(
-    events: DataFrame, keys: Sequence[str], gap: timedelta, order: Sequence[str] = EVENT_ORDER
-) -> DataFrame:
+def with_session_start(events: Timeline, gap: timedelta) -> DataFrame:
     """Add ``session_start``, the time of the first event after the last pause of over ``gap``."""
     continues = F.col("ts") <= shifted("previous_ts", gap)
     return (
-        Timeline.of(events, keys, order)
-        .before(previous_ts=Highest(F.col("ts")))
+        events.before(previous_ts=Highest(F.col("ts")))
         .with_columns(opens=F.when(continues, None).otherwise(F.col("ts")))
         .before(opened=Highest(F.col("opens")))
-        .rows.select(*events.columns, F.coalesce("opens", "opened").alias("session_start"))
+        .rows.select(*events.rows.columns, F.coalesce("opens", "opened").alias("session_start"))
     )

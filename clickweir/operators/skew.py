@@ -20,6 +20,8 @@ DRAWS_PER_CORE = 32
 HOT_DRAWS = 8
 MAX_DRAWS = 65536
 
+POSITION_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key; the same for all rows if there are no key columns."""
@@ -32,27 +34,43 @@ def cores(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, partitions)
 
 
-def hot_key_draws(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], value: Column
-) -> dict[int, list]:
-    """For the ``key_hash`` of every hot key, the ``value`` of each of its drawn rows.
+def position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A struct by which rows sort key by key, and in ``order`` within each key."""
+    return F.struct(key_hash(keys).alias("_key"), *order)
+
 
-    Rows are drawn by a hash of key and ``identity`` into a fixed number of slots, each of which
-    keeps one. That bounds the draws by ``MAX_DRAWS`` in a single pass over an input of any size.
+def hot_key_draws(
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[Column | str],
+    order: Sequence[str] = (),
+) -> dict[int, list[str]]:
+    """For the ``key_hash`` of every hot key, the ``position`` of its drawn rows as JSON, ascending.
+
+    Rows are drawn by a hash of their ``identity`` into a fixed number of slots, each of which keeps
+    one. That bounds the draws by ``MAX_DRAWS`` in a single pass over an input of any size.
     """
     slots = min(DRAWS_PER_CORE * cores(rows.sparkSession), MAX_DRAWS)
-    ticket = F.xxhash64(*keys, *identity)
     drawn = (
-        rows.where(ticket % ROWS_PER_DRAW == 0)
-        .groupBy(F.pmod(F.hash(ticket), slots))
-        .agg(F.min_by(F.struct(key_hash(keys), value), ticket))
+        rows.select(F.xxhash64(*identity).alias("ticket"), position(keys, order).alias("position"))
+        .where(f"ticket % {ROWS_PER_DRAW} = 0")
+        .groupBy(F.expr(f"pmod(hash(ticket), {slots})"))
+        .agg(F.expr("min_by(position, ticket) as position"))
+        .orderBy("position")
+        .select("position._key", F.to_json("position", POSITION_FORMAT))
     )
     by_key = defaultdict(list)
-    for _, (hashed_key, drawn_value) in drawn.collect():
-        by_key[hashed_key].append(drawn_value)
+    for hashed_key, place in drawn.take(slots):
+        by_key[hashed_key].append(place)
     return {key: draws for key, draws in by_key.items() if len(draws) >= HOT_DRAWS or not keys}
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Column | None:
+    """A condition that is true for the rows of hot keys, if there are any."""
+    found = list(hot_key_draws(rows, keys, identity))
+    return key_hash(keys).isin(found) if found else None
+
+
 class Salted:
     """``facts``, ready to be joined on ``keys`` to tables with few rows per key.
 
@@ -65,16 +83,15 @@ class Salted:
         self._facts = facts
         self._keys = list(keys)
         self._by = by or facts.columns
-        self._hot_keys = list(hot_key_draws(facts, keys, self._by, F.lit(True)))
+        self._is_hot = hot_keys(facts, keys, [*keys, *self._by])
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The facts joined to ``lookup``."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a salted join cannot be a {how} join")
-        if not self._hot_keys:
+        if self._is_hot is None:
             return self._facts.join(lookup, self._keys, how)
-        is_hot = key_hash(self._keys).isin(self._hot_keys)
-        salts = F.when(is_hot, 2 * cores(lookup.sparkSession)).otherwise(1)
+        salts = F.when(self._is_hot, 2 * cores(lookup.sparkSession)).otherwise(1)
         spread = self._facts.withColumn("_salt", F.pmod(F.hash(*self._by), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")

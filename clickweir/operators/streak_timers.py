@@ -1,71 +1,140 @@
-"""The one sequential step of the streak rule: which timers get set, and what they find.
+"""The sequential steps of the streak rule: which timers get set, and what they find.
 
-This runs inside Spark tasks on sorted Arrow batches. It holds one episode's counter and pending
-timers at a time, and imports nothing from the package, so executors need not have it installed.
+They run inside Spark tasks on sorted Arrow batches and hold no more than the pending timers. This
+module imports nothing from the package, so executors need not have it installed.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 
+# A condition ``n`` holds if a block's moment number ``n`` set a timer, and ``-n`` if it did not.
+_ALWAYS, _NEVER, _FIRST_NUMBER = 1, -1, 2
+_ROWS_PER_BATCH = 10_000
 
-class Episode:
-    """The counter and timers of one key. Times are epoch microseconds.
 
-    Results are tuples of key, alert time, failures, time and whether that time set a timer.
+class Moment(NamedTuple):
+    """All of a key's events at one epoch microsecond.
+
+    It ``opens`` with a failure, ``repeats`` one within the instant, ``resets`` the counter, and
+    ends with so many ``failures`` in a row.
     """
 
-    def __init__(self, key, max_failures: int, delay: int):
-        self._key = key
-        self._max_failures = max_failures
+    at: int
+    opens: bool
+    repeats: bool
+    resets: bool
+    failures: int
+
+
+class Streak:
+    """The counter and pending timers of one key."""
+
+    def __init__(self, delay: int):
         self._delay = delay
         self._failures = 0
         self._since = None
         self._timers_set_at = deque()
 
-    def add(self, at: int, opens: bool, repeats: bool, resets: bool, failures: int) -> None:
-        """Take in all attempts of one moment."""
-        if repeats or (opens and self._failures):
-            self._timers_set_at.append(at)
-        if resets or not self._failures:
-            self._failures, self._since = 0, at
-        self._failures += failures
+    def add(self, moment: Moment, running: bool | None = None) -> bool:
+        """Take in a moment and tell whether it set a timer. ``running`` overrules the counter."""
+        running = self._failures > 0 if running is None else running
+        sets_timer = moment.repeats or (moment.opens and running)
+        if sets_timer:
+            self._timers_set_at.append(moment.at)
+        if moment.resets or not running:
+            self._failures, self._since = 0, moment.at
+        self._failures += moment.failures
+        return sets_timer
 
-    def fire_until(self, now: float) -> Iterator[tuple]:
-        """Fire the timers that are due at or before ``now`` and give their alerts."""
+    def fire_until(self, now: float) -> tuple[int, int, int] | None:
+        """Fire the timers due by ``now``. Gives the first one's time, failures and their start."""
+        found = None
         while self._timers_set_at and self._timers_set_at[0] + self._delay <= now:
             due = self._timers_set_at.popleft() + self._delay
-            if self._failures > self._max_failures:
-                yield self._key, due, self._failures, self._since, False
-            self._failures = 0
+            found, self._failures = found or (due, self._failures, self._since), 0
+        return found
 
-    def close(self, now: float) -> Iterator[tuple]:
-        """The alerts up to ``now``, then the moments from which the rest can be resumed."""
-        yield from self.fire_until(now)
+    def as_moments(self) -> Iterator[Moment]:
+        """Moments that bring a new streak into this state."""
         timers = set(self._timers_set_at)
         counter = {self._since: self._failures} if self._failures else {}
         for at in timers | counter.keys():
-            yield self._key, None, counter.get(at, 0), at, at in timers
-
-
-def run_timers(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, max_failures: int, delay: int, now: float
-) -> Iterator[pa.RecordBatch]:
-    """Replay moments that are sorted by episode and time."""
-    episode = None
-    for batch in batches:
-        results = []
-        for key, begins, at, *moment in zip(*(column.to_pylist() for column in batch.columns)):
-            if begins:
-                results.extend(episode.close(now) if episode else ())
-                episode = Episode(key, max_failures, delay)
-            results.extend(episode.fire_until(at - 1))
-            episode.add(at, *moment)
-        yield from _as_batch(results, schema)
-    yield from _as_batch(list(episode.close(now)) if episode else [], schema)
-
-
-def _as_batch(results: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    if results:
-        yield pa.record_batch([list(column) for column in zip(*results)], schema=schema)
+            yield Moment(at, False, at in timers, False, counter.get(at, 0))
+
+
+def replay(rows: Iterable[tuple], max_failures: int, delay: int, now: float) -> Iterator[tuple]:
+    """Rows of block and moment give alerts and, for the null block, the state left at ``now``.
+
+    Results have the alert's time, failures, a moment's time and whether that set a timer.
+    """
+    for block, moments in groupby(rows, itemgetter(0)):
+        streak = Streak(delay)
+        for row in moments:
+            moment = Moment._make(row[1:])
+            if (found := streak.fire_until(moment.at - 1)) and found[1] > max_failures:
+                yield *found, False
+            streak.add(moment)
+        if block is None:
+            if (found := streak.fire_until(now)) and found[1] > max_failures:
+                yield *found, False
+            yield from ((None, left.failures, left.at, left.repeats) for left in streak.as_moments())
+
+
+def condense(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
+    """Reduce each block to the moments needed to carry any state from its start to its end.
+
+    Those are its head, on which earlier timers act, its tail, and the moments where several
+    uncertain timers meet. All but the head ``need`` some conditions to find the counter running.
+    """
+    for block, moments in groupby(rows, itemgetter(0)):
+        timers, failed_last = deque(), False
+        for number, (_, in_head, in_tail, *values) in enumerate(moments, _FIRST_NUMBER):
+            moment = Moment._make(values)
+            need = set() if failed_last else {_NEVER}
+            while timers and timers[0][0] < moment.at:
+                need.add(-timers.popleft()[1])
+            need = [_NEVER] if _NEVER in need else list(need - {_ALWAYS}) or [_ALWAYS]
+            if moment.repeats or not moment.opens:
+                sets_timer = _ALWAYS if moment.repeats else _NEVER
+            else:
+                sets_timer = number if in_head or len(need) > 1 else need[0]
+            if in_head or in_tail or sets_timer == number:
+                yield block, number, None if in_head else need, *moment
+            timers.append((moment.at + delay, sets_timer))
+            failed_last = moment.failures > 0
+
+
+def link_blocks(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
+    """From condensed blocks, the state in which each begins. The last state goes to a null block."""
+    streak = Streak(delay)
+    for block, moments in groupby(rows, itemgetter(0)):
+        yield from ((block, *moment) for moment in streak.as_moments())
+        holding = {_ALWAYS}
+        for _, number, need, *values in moments:
+            moment = Moment._make(values)
+            streak.fire_until(moment.at - 1)
+            sets_timer = streak.add(moment, None if need is None else holding.issuperset(need))
+            holding.add(number if sets_timer else -number)
+    yield from ((None, *moment) for moment in streak.as_moments())
+
+
+def per_key(step: Callable[[Iterable[tuple]], Iterator[tuple]], schema: pa.Schema) -> Callable:
+    """One of the steps above as a function for ``mapInArrow``. The key is the first column."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_pylist() for column in batch.columns] for batch in batches)
+        rows = (pair for keys, *values in columns for pair in zip(keys, zip(*values)))
+        results = (
+            (key, *result)
+            for key, pairs in groupby(rows, itemgetter(0))
+            for result in step(map(itemgetter(1), pairs))
+        )
+        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+
+    return run

@@ -4,13 +4,15 @@ Each key has a counter. A failure adds 1, and sets a timer ``delay`` ahead if th
 already above 0. Any other event zeroes the counter but leaves the timers. A timer fires after the
 events at its own time, raises an alert if the counter exceeds ``max_failures``, and zeroes it.
 
-Whether a failure sets a timer depends on earlier timers, which no window function can express.
-Spark therefore shrinks and splits the history first: events that cannot matter are left out, those
-of one instant become one *moment*, and moments are cut into *episodes* wherever counter and timers
-are certain to be empty. Episodes are then replayed independently, each in constant memory.
+Whether a failure sets a timer depends on earlier timers, which no window function can express. The
+events of one instant are therefore merged into a *moment*, and a key's moments are replayed in
+order. A hot key is split into blocks of time, even if it never stops failing: the blocks are
+condensed side by side, a short pass over what remains finds the state in which each begins, and
+they are then replayed side by side.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -22,13 +24,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickweir.functions.nulls import known
-from clickweir.functions.time import micros
+from clickweir.functions.time import SECOND, floor_div, micros
 from clickweir.operators import streak_timers
-from clickweir.operators.timeline import Highest, Nearest, Timeline, Total
+from clickweir.operators.skew import hot_keys
+from clickweir.operators.timeline import Nearest, Timeline, Total
 from clickweir.storage import materialize
 
 cloudpickle.register_pickle_by_value(streak_timers)
 
+# A block lasts this many delays, of which about three remain when it is condensed.
+DELAYS_PER_BLOCK = 512
+
+_MOMENT = streak_timers.Moment._fields
+_MOMENT_SCHEMA = "at bigint, opens boolean, repeats boolean, resets boolean, failures bigint"
+
 
 @dataclass(frozen=True)
 class StreakRule:
@@ -47,23 +56,21 @@ class StreakRule:
         self, events: DataFrame, pending: DataFrame | None = None, now: float = math.inf
     ) -> DataFrame:
         """Continue from what was ``pending`` through ``events`` up to epoch microsecond ``now``."""
-        moments = self._moments(events, resumed=pending is not None)
-        moments = materialize(moments if pending is None else moments.unionByName(pending))
-        fields = StructType.fromDDL("alert_at bigint, failures bigint, at bigint, timer boolean")
-        schema = StructType([moments.schema[self.key], *fields])
-        run_timers = partial(
-            streak_timers.run_timers,
-            schema=to_arrow_schema(schema),
-            max_failures=self.max_failures,
-            delay=micros(self.delay),
-            now=now,
-        )
-        return (
-            self._episodes(moments)
-            .repartition(self.key, "episode")
-            .sortWithinPartitions(self.key, "at")
-            .select(self.key, "begins", "at", "opens", "repeats", "resets", "failures")
-            .mapInArrow(lambda batches: run_timers(batches), schema)
+        failed = F.coalesce(self.is_failure, F.lit(False)).alias("failed")
+        attempts = events.where(known(self.key, "ts")).select(self.key, "ts", "seq", failed)
+        is_hot = hot_keys(attempts, [self.key], ["seq"])
+        if is_hot is None:
+            instants = Timeline.unsplit(attempts.repartition(self.key), [self.key, "ts"], ["seq"])
+            blocks = self._moments(instants, pending).selectExpr("*", "bigint(null) as block")
+        else:
+            instants = Timeline.of(attempts, [self.key, "ts"], ["seq"])
+            blocks = self._in_blocks(materialize(self._moments(instants, pending)), is_hot)
+        zeroed = f"lag(resets and failures = 0, 1, true) {self._over_block} as zeroed"
+        effective = blocks.selectExpr("*", zeroed).where("repeats or failures > 0 or not zeroed")
+        return self._run(
+            partial(streak_timers.replay, max_failures=self.max_failures, now=now),
+            effective.select(self.key, "block", *_MOMENT),
+            "alert_at bigint, failures bigint, at bigint, timer boolean",
         )
 
     def alerts_in(self, replayed: DataFrame) -> DataFrame:
@@ -81,39 +88,47 @@ class StreakRule:
             self.key, "at", "false as opens", "timer as repeats", "false as resets", "failures"
         )
 
-    def _moments(self, events: DataFrame, resumed: bool) -> DataFrame:
-        """One row per key and instant ``at``.
+    @property
+    def _over_block(self) -> str:
+        return f"over (partition by {self.key}, block order by at)"
 
-        It ``opens`` with a failure, ``repeats`` one within the instant, ``resets`` the counter,
-        and ends with so many ``failures`` in a row.
-        """
-        failed = F.coalesce(self.is_failure, F.lit(False)).alias("failed")
-        keyed = events.where(known(self.key, "ts")).select(self.key, "ts", "seq", failed)
-        attempts = Timeline.of(keyed, [self.key]).before(
-            previous=Nearest(F.struct("ts", "failed")), earlier=Total(F.col("failed"))
-        )
-        last_run = "max(earlier + int(failed)) - nvl(max(if(failed, null, earlier)), min(earlier))"
-        return (
-            attempts.rows.where(f"failed or coalesce(previous.failed, {resumed})")
-            .groupBy(self.key, F.unix_micros("ts").alias("at"))
+    def _moments(self, instants: Timeline, pending: DataFrame | None) -> DataFrame:
+        """One ``streak_timers.Moment`` per key and instant, and the pending ones."""
+        ordered = instants.before(previous=Nearest(F.col("failed")), earlier=Total(F.col("failed")))
+        last_run = "max(earlier + int(failed)) - nvl(max(if(failed, null, earlier)), 0)"
+        moments = (
+            ordered.rows.groupBy(self.key, "ts")
             .agg(
-                F.expr("bool_or(failed and previous.ts is distinct from ts) as opens"),
-                F.expr("bool_or(failed and previous.ts <=> ts and previous.failed) as repeats"),
+                F.expr("bool_or(failed and previous is null) as opens"),
+                F.expr("bool_or(failed and previous is true) as repeats"),
                 F.expr("bool_or(not failed) as resets"),
                 F.expr(f"{last_run} as failures"),
             )
+            .withColumn("at", F.unix_micros("ts"))
+            .select(self.key, *_MOMENT)
         )
-
-    def _episodes(self, moments: DataFrame) -> DataFrame:
-        """Mark the moment that ``begins`` each episode, and name the ``episode`` by its time."""
-        timer_may_run = f"at <= last_timer_set + {micros(self.delay)}"
-        return (
-            Timeline.of(moments, [self.key], ["at"])
-            .before(
-                zeroed=Nearest(F.expr("resets and failures = 0")),
-                last_timer_set=Highest(F.expr("if(opens or repeats, at, null)")),
-            )
-            .with_columns(begins=F.expr(f"zeroed is not false and ({timer_may_run}) is not true"))
-            .before(began=Highest(F.expr("if(begins, at, null)")))
-            .rows.withColumn("episode", F.expr("if(begins, at, began)"))
+        return moments if pending is None else moments.unionByName(pending)
+
+    def _in_blocks(self, moments: DataFrame, is_hot: Column) -> DataFrame:
+        """Give hot keys' moments a ``block``, and add the moments that restore its first state."""
+        delay, over = micros(self.delay), self._over_block
+        block = floor_div(F.col("at"), DELAYS_PER_BLOCK * max(delay, micros(SECOND)))
+        moments = moments.withColumn("block", F.when(is_hot, block))
+        edged = moments.where(is_hot).selectExpr(
+            self.key,
+            "block",
+            f"(lag(at) {over} < first(at) {over} + {delay}) is not false as in_head",
+            f"(lead(at) {over} + {delay} >= max(at) over (partition by {self.key}, block))"
+            " is not false as in_tail",
+            *_MOMENT,
         )
+        kept_schema = f"block bigint, number bigint, need array<bigint>, {_MOMENT_SCHEMA}"
+        kept = self._run(streak_timers.condense, edged, kept_schema).repartition(self.key)
+        states = self._run(streak_timers.link_blocks, kept, f"block bigint, {_MOMENT_SCHEMA}")
+        return moments.unionByName(materialize(states))
+
+    def _run(self, step: Callable, rows: DataFrame, result: str) -> DataFrame:
+        """Apply a step of ``streak_timers`` to rows that are partitioned as it needs them."""
+        schema = StructType([rows.schema[self.key], *StructType.fromDDL(result)])
+        run = streak_timers.per_key(partial(step, delay=micros(self.delay)), to_arrow_schema(schema))
+        return rows.sortWithinPartitions(self.key, "block", "at").mapInArrow(run, schema)

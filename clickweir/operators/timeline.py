@@ -6,6 +6,7 @@ comes from one summary row per stretch, of which there are at most twice ``skew.
 Without hot keys this is a plain window function with a single shuffle.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,13 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickweir.operators.skew import hot_key_draws, key_hash
+from clickweir.operators.skew import POSITION_FORMAT, hot_key_draws, key_hash, position
 from clickweir.storage import materialize
 
 EVENT_ORDER = ("ts", "seq")
 
 _STRETCH = "_stretch"
-_CUT_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Measure:
         """Aggregate values that come in order, the farthest first."""
         raise NotImplementedError
 
-    def summarize(self, position: Column, nearest_by: Callable[[Column, Column], Column]) -> Column:
+    def summarize(self, place: Column, nearest_by: Callable[[Column, Column], Column]) -> Column:
         """Aggregate a whole stretch, whose rows come in any order."""
         return self.fold(self.value)
 
@@ -47,8 +47,8 @@ class Nearest(Measure):
     def fold(self, values):
         return F.last(values, ignorenulls=True)
 
-    def summarize(self, position, nearest_by):
-        return nearest_by(self.value, F.when(self.value.isNotNull(), position))
+    def summarize(self, place, nearest_by):
+        return nearest_by(self.value, F.when(self.value.isNotNull(), place))
 
     def merge(self, nearer, farther):
         return F.coalesce(nearer, farther)
@@ -76,23 +76,45 @@ class Total(Measure):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ``order`` within each key. The order must tell a key's rows apart."""
+    """Rows in ``order`` within each key."""
 
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _is_split: bool
+    _is_hot: Column | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = EVENT_ORDER,
+        merge_ties: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "Timeline":
-        """Order ``rows``, which are read more than once and should be cheap to read."""
-        cuts = hot_key_draws(rows, keys, order, F.to_json(F.struct(*order), _CUT_FORMAT))
-        is_split = bool(cuts) or not keys
-        if is_split:
-            rows = rows.withColumn(_STRETCH, _stretch_number(rows, keys, order, cuts))
-        return cls(rows, tuple(keys), tuple(order), is_split)
+        """Order ``rows``, which are read more than once and should be cheap to read.
+
+        No cut can separate rows that tie in the order. If there may be such, ``merge_ties`` must
+        fold them into one without changing the result. It is applied only where ties abound.
+        """
+        if merge_ties:
+            identity = [F.monotonically_increasing_id()]
+        else:
+            # Drawing by seq alone lets Spark discard lines before it parses them.
+            identity = ["seq"] if order == EVENT_ORDER else [*keys, *order]
+        draws = hot_key_draws(rows, keys, identity, order)
+        if keys and not draws:
+            return cls.unsplit(rows, keys, order)
+        cuts = Counter(cut for of_key in draws.values() for cut in of_key)
+        if merge_ties and cuts.total() > len(cuts):
+            rows = materialize(merge_ties(rows))
+        is_hot = key_hash(keys).isin(list(draws)) if keys else F.lit(True)
+        rows = _with_stretch(rows, F.when(is_hot, position(keys, order)), list(cuts))
+        return cls(rows, tuple(keys), tuple(order), is_hot)
+
+    @classmethod
+    def unsplit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Order rows that are known to have no hot key."""
+        return cls(rows, tuple(keys), tuple(order), None)
 
     @property
     def rows(self) -> DataFrame:
@@ -114,7 +136,7 @@ class Timeline:
     def _scan(self, measures: dict[str, Measure], direction: Callable, nearest_by: Callable):
         rows, partition = self._rows, self._keys
         beyond = dict.fromkeys(measures, F.lit(None))
-        if self._is_split:
+        if self._is_hot is not None:
             partition = (*self._keys, _STRETCH)
             summaries = F.broadcast(self._beyond_each_stretch(measures, direction, nearest_by))
             rows = rows.join(summaries, F.struct(*partition) == F.col("_owner"), "left")
@@ -128,11 +150,11 @@ class Timeline:
 
     def _beyond_each_stretch(self, measures, direction, nearest_by) -> DataFrame:
         """Per stretch of a hot key, the measures over all stretches on the scanned side of it."""
-        position = F.struct(*self._order)
+        place = F.struct(*self._order)
         stretches = (
-            self._rows.where(F.col(_STRETCH).isNotNull())
+            self._rows.where(self._is_hot)
             .groupBy(*self._keys, _STRETCH)
-            .agg(*(m.summarize(position, nearest_by).alias(name) for name, m in measures.items()))
+            .agg(*(m.summarize(place, nearest_by).alias(name) for name, m in measures.items()))
         )
         frame = _preceding([key_hash(self._keys), *self._keys], [_STRETCH], direction)
         beyond = (m.fold(F.col(name)).over(frame).alias(name) for name, m in measures.items())
@@ -147,20 +169,18 @@ def _preceding(partition: Sequence, order: Sequence[str], direction: Callable) -
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _stretch_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[int, list[str]]
-) -> Column:
-    """For rows of hot keys, the number of cuts at or before the row, found by binary search."""
-    position = F.struct(key_hash(keys).alias("key"), F.struct(*order).alias("at"))
-    entries = [f'{{"key":{key},"at":{at}}}' for key, draws in cuts.items() for at in draws]
-    array_type = ArrayType(rows.select(position).schema[0].dataType)
-    as_json = F.lit(f"[{','.join(entries)}]")
-    sorted_cuts = F.sort_array(F.from_json(as_json, array_type, _CUT_FORMAT))
-    strides = [2**power for power in range(len(entries).bit_length(), -1, -1)]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(sorted_cuts, passed + stride) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    number = F.aggregate(F.lit(strides), F.lit(0), advance)
-    return F.when(key_hash(keys).isin(list(cuts)), number) if keys else number
+def _with_stretch(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:
+    """Number each row's stretch: how many of the ascending ``cuts`` lie at or before its place.
+
+    This is a binary search with one projection per level. Unlike a search with higher-order
+    functions, Spark compiles it.
+    """
+    columns = rows.columns
+    rows = rows.select("*", place.alias("_place"), F.lit(0).alias(_STRETCH))
+    array_type = ArrayType(rows.schema["_place"].dataType)
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        pivots = F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]")
+        pivot = F.get(F.from_json(pivots, array_type, POSITION_FORMAT), _STRETCH)
+        descend = f"2 * {_STRETCH} + if(_pivot <= _place, 1, 0) as {_STRETCH}"
+        rows = rows.withColumn("_pivot", pivot).selectExpr(*columns, "_place", descend)
+    return rows.drop("_place")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.nulls import known
 from clickweir.functions.time import MINUTE
 from clickweir.operators.patterns import with_session_start
+from clickweir.operators.timeline import Timeline
 from clickweir.plans.clickstream import behavior_counts
 from clickweir.sources.tables import BEHAVIOR_EVENTS
 
@@ -16,17 +17,18 @@ LONGEST_PAUSE = 30 * MINUTE
 
 def visits(events: DataFrame, gap: timedelta = LONGEST_PAUSE) -> DataFrame:
     """One row per visit, which a pause of more than ``gap`` ends, with what the user did in it."""
-    actions = (
-        events.where(known("user_id", "ts"))
-        .groupBy("user_id", "ts", "item_id")
-        .agg(F.count("*").alias("events"), *behavior_counts())
+    order = ["ts", "item_id", "behavior"]
+    actions = events.where(known("user_id", "ts")).selectExpr("user_id", *order, "1L as count")
+    timeline = Timeline.of(
+        actions, ["user_id"], order, merge_ties=lambda rows: rows.groupBy("user_id", *order).count()
     )
     return (
-        with_session_start(actions, ["user_id"], gap, order=["ts", "item_id"])
+        with_session_start(timeline, gap)
         .groupBy("user_id", F.col("session_start").alias("first_ts"))
         .agg(
             F.max("ts").alias("last_ts"),
-            *(F.sum(name).alias(name) for name in ("events", "views", "carts", "buys")),
+            F.sum("count").alias("events"),
+            *behavior_counts(weight="count"),
             F.count_distinct("item_id").alias("distinct_items"),
         )
     )

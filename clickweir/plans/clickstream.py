@@ -13,7 +13,10 @@ def page_views(events: DataFrame, *required: str) -> DataFrame:
     return events.where(f"behavior = '{VIEW}'").where(known("ts", *required))
 
 
-def behavior_counts() -> list[Column]:
-    """Aggregates: the numbers of ``views``, ``carts`` and ``buys``."""
+def behavior_counts(weight: str = "1") -> list[Column]:
+    """Aggregates: the ``views``, ``carts`` and ``buys``, if a row stands for ``weight`` events."""
     counted = {"views": VIEW, "carts": CART, "buys": BUY}
-    return [F.expr(f"count_if(behavior = '{value}') as {name}") for name, value in counted.items()]
+    return [
+        F.expr(f"sum(if(behavior = '{behavior}', {weight}, 0)) as {name}")
+        for name, behavior in counted.items()
+    ]

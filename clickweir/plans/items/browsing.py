@@ -18,9 +18,9 @@ LONGEST_STEP = 30 * MINUTE
 
 def browse_steps(events: DataFrame, within: timedelta = LONGEST_STEP) -> DataFrame:
     """How often, as ``cnt``, a user's next view after ``item_id`` was of ``next_item_id``."""
-    views = page_views(events, "user_id", "item_id").select("user_id", "ts", "item_id").distinct()
+    views = page_views(events, "user_id", "item_id").select("user_id", "ts", "item_id")
     return (
-        Timeline.of(views, ["user_id"], ["ts", "item_id"])
+        Timeline.of(views, ["user_id"], ["ts", "item_id"], merge_ties=DataFrame.distinct)
         .after(next=Nearest(F.struct("ts", "item_id")))
         .rows.where("next.item_id != item_id")
         .where(F.col("next.ts") <= shifted("ts", within))

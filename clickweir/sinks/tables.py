@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,11 +38,9 @@ def partitions_of(rows: DataFrame, column: str) -> list[str]:
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions for which there are rows, and leave the others as they are.
-
-    Rebalancing gives files of a good size: it merges small partitions and splits large ones.
-    """
-    _overwriting_partitions(rows.hint("rebalance", column), column).parquet(path)
+    """Replace the partitions for which there are rows, and leave the others as they are."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
 
 
 def write_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
@@ -68,13 +66,13 @@ def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> Dat
             rows = storage.materialize(rows)
             unfilled = earlier.difference(partitions_of(rows, column))
             write_empty_partitions(rows, path, column, unfilled)
-        _overwriting_partitions(rows, column).parquet(path)
+        replace_partitions(rows, path, column)
     return read_table(spark, path, rows.schema)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch's rows. A second attempt at the batch takes the place of the first."""
-    _overwriting_partitions(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id").parquet(path)
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
 
 
 def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
@@ -89,9 +87,4 @@ def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: s
             concerned = F.col(partition).cast("string").isin(partitions_of(rows, partition))
             held = read_table(spark, path, rows.schema).where(concerned).select(*identity)
             rows = rows.join(held.distinct(), identity, "anti").select(*rows.columns)
-        rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
-
-
-def _overwriting_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(column)
+        rows.write.mode("append").partitionBy(partition).parquet(path)
