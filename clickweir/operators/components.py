@@ -66,4 +66,5 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
         .selectExpr("node", "other", f"xxhash64({seed}, node)", f"xxhash64({seed}, other)")
         .mapInPandas(merge_chunks, "node bigint, root bigint")
     )
-    return materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
+    smallest = F.min("root").over(Window.partitionBy("node"))
+    return materialize(roots.withColumn("component", smallest).distinct())

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,9 @@ HEALTH_SCHEMA = (
     "dropped_late bigint"
 )
 
+# Spark keeps a query's last 100 progress reports, which must cover this time.
+_SECONDS_BETWEEN_WRITES = 15
+
 
 class HealthMonitor:
     """Follows a job's queries, warns of dropped input and, given a ``path``, keeps the log."""
@@ -29,6 +33,13 @@ class HealthMonitor:
         self._job = job
         self._path = path
         self._seen_until: dict[str, str] = {}
+        self._due = time.monotonic() + _SECONDS_BETWEEN_WRITES
+
+    def observe_if_due(self, queries: dict[str, StreamingQuery]) -> None:
+        """``observe`` now and then, so that the log does not get a file for every batch."""
+        if time.monotonic() >= self._due:
+            self._due = time.monotonic() + _SECONDS_BETWEEN_WRITES
+            self.observe(queries)
 
     def observe(self, queries: dict[str, StreamingQuery]) -> None:
         """Take note of the progress that the named queries have made since the last call."""

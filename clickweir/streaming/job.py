@@ -33,7 +33,7 @@ EVENT_TIME = "event_time"
 END_OF_FEED = micros(3 * FOREVER)
 _END_MARKS = (END_OF_FEED, 2 * END_OF_FEED)
 
-_POLL_SECONDS = 10
+_POLL_SECONDS = 1
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -90,8 +90,11 @@ class StreamJob:
         """
         storage.make_folder(self.spark, self.path("_end"))
         marks = self.spark.readStream.schema("at bigint").parquet(self.path("_end"))
+        # Batches without marks must also lay their state out so that it can hold nulls.
+        nullable = (f"nvl2(ts, {name}, null) as {name}" for name in events.columns)
         return (
             events.where("ts is not null")
+            .selectExpr(*nullable)
             .unionByName(marks.selectExpr("timestamp_micros(at) as ts"), allowMissingColumns=True)
             .withColumn(EVENT_TIME, F.expr("greatest(ts, timestamp_millis(1))"))
             .withWatermark(EVENT_TIME, interval_text(self.options.delay + longer_by))
@@ -172,18 +175,16 @@ class StreamJob:
     def _run(self, steps: list[_Step], **trigger) -> None:
         queries: dict[str, StreamingQuery] = {}
         with ExitStack() as running:
+            running.callback(self._monitor.observe, queries)
             for step in steps:
                 checkpoint = self.path(f"_checkpoints/{step.name}")
-                with query_defaults(self.spark, checkpoint, step.mode):
+                with query_defaults(self.spark, self.options, checkpoint, step.mode):
                     query = step.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
                 running.callback(query.stop)
                 queries[step.name] = query
             is_over = any if self.options.until is Until.STOPPED else all
-            while True:
-                ended = [query.awaitTermination(_POLL_SECONDS) for query in queries.values()]
-                self._monitor.observe(queries)
-                if is_over(ended):
-                    return
+            while not is_over([query.awaitTermination(_POLL_SECONDS) for query in queries.values()]):
+                self._monitor.observe_if_due(queries)
 
 
 def without_end_marks(rows: DataFrame, time: str = "window_end") -> DataFrame:

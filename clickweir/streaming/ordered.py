@@ -42,8 +42,9 @@ def in_event_order(
 ) -> None:
     """Pass ``step`` one slice of event time after the other; what it returns is carried on.
 
-    The feeds have the same columns, and time moves with the slowest of them. An event that arrives
-    behind the watermark is dropped. Events that are equal in every column are one event.
+    The feeds have the same columns. Time moves with the slowest of them, and after a restart only
+    once each has sent something. An event that arrives behind the watermark is dropped. Events that
+    are equal in every column are one event.
     """
     columns = feeds[0].columns
     events = reduce(DataFrame.unionByName, map(job.watermarked, feeds))

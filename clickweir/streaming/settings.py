@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickweir import storage
 from clickweir.operators.skew import cores
+from clickweir.streaming.options import StreamOptions
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -16,22 +17,26 @@ _starting = Lock()
 
 
 @contextmanager
-def query_defaults(spark: SparkSession, checkpoint: str, mode: str) -> Iterator[None]:
+def query_defaults(
+    spark: SparkSession, options: StreamOptions, checkpoint: str, mode: str
+) -> Iterator[None]:
     """Apply the defaults while a query starts, which copies the settings that it finds."""
     with _starting, ExitStack() as restore:
-        for name, value in _defaults(spark, checkpoint, mode).items():
+        for name, value in _defaults(spark, options, checkpoint, mode).items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
                 restore.callback(spark.conf.unset, name)
         yield
 
 
-def _defaults(spark: SparkSession, checkpoint: str, mode: str) -> dict[str, str | bool | int]:
+def _defaults(spark: SparkSession, options: StreamOptions, checkpoint: str, mode: str) -> dict:
     defaults = {
         # State keeps the partitioning that it was first given, and must be able to outgrow the heap.
         "spark.sql.shuffle.partitions": cores(spark),
         f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
         f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # Counting the rows of state costs a lookup per write, and only the health log needs it.
+        f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": options.health_log is not None,
         # A busy key's events become partial sessions before they are shuffled.
         f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": True,
         # A batch without input can only give output in append mode.

@@ -8,10 +8,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickweir.definitions import definition
+from clickweir.sinks.tables import small_table
 from clickweir.sources import tables
 from clickweir.sources.streams import ParquetFolder
 from clickweir.sources.tables import Table
@@ -36,6 +37,21 @@ def at(seconds: float) -> datetime:
     return EPOCH + timedelta(seconds=seconds)
 
 
+def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame. Times without a zone are taken as UTC."""
+    return small_table(spark, values, schema)
+
+
+def attempts(spark: SparkSession, histories: Iterable[str]) -> DataFrame:
+    """Sign-ins of the users 0, 1, ... from texts like ``F0 S500``: outcome and millisecond."""
+    steps = [(user, step) for user, history in enumerate(histories) for step in history.split()]
+    logins = [
+        (seq, user, None, "fail" if step[0] == "F" else "success", at(int(step[1:]) / 1000))
+        for seq, (user, step) in enumerate(steps)
+    ]
+    return frame(spark, tables.LOGIN_EVENTS.schema, reversed(logins))
+
+
 def rows(result: DataFrame) -> list[tuple]:
     """A result's rows in ascending order, with times in UTC and without a zone."""
     table = result.toArrow().cast(to_arrow_schema(result.schema, timestamp_utc=False))
