@@ -1,4 +1,8 @@
-"""What a live job knew when each event arrived, reconstructed from an archive."""
+"""What a live job knew when each event arrived, reconstructed from an archive.
+
+Events arrive in the order of ``seq``. An event's watermark is the latest time among the arrivals
+before it, minus a delay. The first event has none.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,18 +10,44 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import shifted
-from clickweir.operators.timeline import Highest, Timeline
+from clickweir.functions.time import shifted, window_end, window_start
+from clickweir.operators.timeline import Highest, Lowest, Timeline
 from clickweir.storage import materialize
 
 
 def with_arrival_watermark(
     events: DataFrame, delay: timedelta, feeds: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``watermark``: the latest time among the feed's earlier arrivals, minus ``delay``.
-
-    Events arrive in the order of ``seq``, and the first has no watermark. The columns ``feeds``
-    tell several feeds in one DataFrame apart.
-    """
+    """Add ``watermark`` to every event. The columns ``feeds`` tell several feeds apart."""
     timeline = Timeline.of(materialize(events), feeds, ["seq"])
     return timeline.before(watermark=Highest(shifted("ts", -delay))).rows
+
+
+class ArrivalClock:
+    """A feed's watermark, kept as the first arrival of each of its distinct times.
+
+    Those are far fewer than its events, whose lateness so follows without putting them in order.
+    """
+
+    def __init__(self, feed: DataFrame, delay: timedelta):
+        self._delay = delay
+        self._ticks = materialize(feed.groupBy("ts").agg(F.min("seq").alias("seq")))
+
+    def with_lateness(self, events: DataFrame) -> DataFrame:
+        """Add the ``window_end`` of an event's hour, and whether it came too ``late`` for it."""
+        own = self._ticks.select(window_end("ts").alias("window_end"), F.lit(None).alias("seq"))
+        closed = self._ticks.select(window_start(shifted("ts", -self._delay)), "seq")
+        hours = own.union(closed).groupBy("window_end").agg(F.min("seq").alias("seq"))
+        hours = Timeline.of(hours, [], ["window_end"]).after(later=Lowest(F.col("seq"))).rows
+        closings = materialize(hours.selectExpr("window_end", "least(seq, later) as closed_by"))
+        return (
+            events.withColumn("window_end", window_end("ts"))
+            .join(closings, "window_end")
+            .selectExpr(*events.columns, "window_end", "(seq > closed_by) is true as late")
+        )
+
+    def late_among(self, events: DataFrame) -> DataFrame:
+        """The events that came too late for their hour, with ``window_end`` and ``watermark``."""
+        late = self.with_lateness(events).where("late")
+        both = late.unionByName(self._ticks, allowMissingColumns=True)
+        return with_arrival_watermark(both, self._delay).where("late").drop("late")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.bitmap import Bitmap, bits_set, word_number, word_of
 from clickweir.functions.nulls import known
 from clickweir.functions.time import HOUR, interval_text, window_end
-from clickweir.operators.timeline import Timeline, Total
+from clickweir.operators.timeline import EVENT_ORDER, Timeline, Total
 from clickweir.operators.windows import SPAN, Sliding, count_spans, sum_spans
 from clickweir.storage import materialize
 
@@ -51,17 +51,22 @@ def sliding_distinct(
     return sum_spans(spans, keys, window, ["cnt", "ids"])
 
 
-def running_distinct(events: DataFrame, id_column: str, size: timedelta = HOUR) -> DataFrame:
-    """``seq``, ``ts``, ``window_end`` and the window's distinct ``ids`` up to each event."""
+def running_distinct(
+    events: DataFrame, id_column: str, size: timedelta = HOUR, order: Sequence[str] = EVENT_ORDER
+) -> DataFrame:
+    """``seq``, ``ts``, ``window_end`` and the window's distinct ``ids`` up to each event.
+
+    The ``order`` is by time, or with ``seq`` alone by arrival.
+    """
     rows = events.withColumn("window_end", window_end("ts", size))
     debuts = (
         rows.where(known(id_column))
         .groupBy("window_end", id_column)
-        .agg(F.expr("min(struct(ts, seq)).seq as seq"))
+        .agg(F.min(F.struct(*order))["seq"].alias("seq"))
         .selectExpr("seq", "1 as debut")
     )
     marked = materialize(rows.select("seq", "ts", "window_end").join(debuts, "seq", "left"))
-    counted = Timeline.of(marked, ["window_end"]).before(earlier=Total(F.col("debut"))).rows
+    counted = Timeline.of(marked, ["window_end"], order).before(earlier=Total(F.col("debut"))).rows
     return counted.selectExpr("seq", "ts", "window_end", "earlier + zeroifnull(debut) as ids")
 
 

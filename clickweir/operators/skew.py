@@ -62,7 +62,7 @@ def hot_key_draws(
     by_key = defaultdict(list)
     for hashed_key, place in drawn.take(slots):
         by_key[hashed_key].append(place)
-    return {key: draws for key, draws in by_key.items() if len(draws) >= HOT_DRAWS or not keys}
+    return {key: draws for key, draws in by_key.items() if len(draws) >= HOT_DRAWS}
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Column | None:

@@ -64,6 +64,16 @@ class Highest(Measure):
         return F.greatest(nearer, farther)
 
 
+class Lowest(Measure):
+    """The smallest value."""
+
+    def fold(self, values):
+        return F.min(values)
+
+    def merge(self, nearer, farther):
+        return F.least(nearer, farther)
+
+
 class Total(Measure):
     """The sum of whole numbers, or the number of true values; 0 if there are none."""
 
@@ -102,12 +112,12 @@ class Timeline:
             # Drawing by seq alone lets Spark discard lines before it parses them.
             identity = ["seq"] if order == EVENT_ORDER else [*keys, *order]
         draws = hot_key_draws(rows, keys, identity, order)
-        if keys and not draws:
+        if not draws:
             return cls.unsplit(rows, keys, order)
         cuts = Counter(cut for of_key in draws.values() for cut in of_key)
         if merge_ties and cuts.total() > len(cuts):
             rows = materialize(merge_ties(rows))
-        is_hot = key_hash(keys).isin(list(draws)) if keys else F.lit(True)
+        is_hot = key_hash(keys).isin(list(draws))
         rows = _with_stretch(rows, F.when(is_hot, position(keys, order)), list(cuts))
         return cls(rows, tuple(keys), tuple(order), is_hot)
 

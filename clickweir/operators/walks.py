@@ -1,6 +1,4 @@
-"""Random walks over a graph whose moves lead from ``node`` to ``target`` and were seen ``cnt`` times."""
-
-from collections.abc import Sequence
+"""Random walks over moves that lead from ``node`` to ``target`` and were seen ``cnt`` times."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +6,7 @@ from pyspark.sql import functions as F
 from clickweir.operators.skew import Salted
 from clickweir.storage import materialize
 
-# Steps are chained into one plan, and only every so many is the result stored and checked.
+# Steps are chained into one plan, and only after so many is the result stored and checked.
 _STEPS_PER_CHECK = 8
 
 
@@ -21,26 +19,26 @@ def move_chances(moves: DataFrame) -> DataFrame:
 class Walk:
     """Walkers who take each move with its ``chance``, and stop with the chance that is left.
 
-    ``starts`` tells how many ``visits`` begin at each node. Further columns of it label walks that
-    are followed separately.
+    ``starts`` tells how many ``visits`` begin at each ``node``. Further columns of it label walks
+    that are followed separately.
     """
 
     def __init__(self, chances: DataFrame, starts: DataFrame):
         self._moves = Salted(materialize(chances.select("node", "target", "chance")), ["node"])
-        self._starts = starts
-        self._labels: Sequence[str] = [c for c in starts.columns if c not in ("node", "visits")]
+        self._labels = [name for name in starts.columns if name not in ("node", "visits")]
+        self._columns = [*self._labels, "node", "visits"]
+        self._starts = starts.select(*self._columns)
 
     def advance(self, estimate: DataFrame) -> DataFrame:
-        """A better estimate of every node's expected ``visits``, and their ``change``."""
-        visits = estimate.select(*self._starts.columns)
-        undone = visits.selectExpr(*self._labels, "node", "-visits as change")
+        """A better estimate of the expected ``visits``, with their ``change``; other columns stay."""
+        visits = estimate.select(*self._columns)
         for _ in range(_STEPS_PER_CHECK - 1):
-            visits = self._total(self._arrivals(visits), "visits")
-        last = self._arrivals(visits).withColumn("change", F.col("visits"))
-        both = last.unionByName(undone, allowMissingColumns=True)
-        return materialize(self._total(both, "visits", "change"))
+            visits = self._summed(self._arrivals(visits))
+        arrivals = self._arrivals(visits).withColumn("change", F.col("visits"))
+        before = estimate.withColumn("change", -F.col("visits")).drop("visits")
+        return materialize(self._summed(arrivals.unionByName(before, allowMissingColumns=True)))
 
-    def expected_visits(self, tolerance: float = 1e-12) -> DataFrame:
+    def expected_visits(self, tolerance: float = 1e-10) -> DataFrame:
         """``advance`` until no node's visits change by more than ``tolerance``."""
         estimate = self.advance(self._starts)
         while not estimate.where(F.abs("change") > tolerance).isEmpty():
@@ -48,38 +46,46 @@ class Walk:
         return estimate.drop("change")
 
     def _arrivals(self, visits: DataFrame) -> DataFrame:
-        moved = self._moves.join(visits)
+        # The moves are shuffled once per plan, and a hash join spares sorting them at every step.
+        moved = self._moves.join(visits.hint("shuffle_hash"))
         arrived = moved.selectExpr(*self._labels, "target as node", "visits * chance as visits")
-        return arrived.unionByName(self._starts)
+        return arrived.union(self._starts)
 
-    def _total(self, rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.groupBy(*self._labels, "node").agg(*(F.sum(c).alias(c) for c in columns))
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        keys = [*self._labels, "node"]
+        sums = (F.expr(f"sum({name}) as {name}") for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*sums)
 
 
 def page_rank(
     nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
-    """Every node's ``score``: its share of the time of a walker who now and then jumps anywhere.
+    """Every node's ``score`` and the number of moves to it, ``moves_in``. Nodes may repeat.
+
+    The score is the node's share of the time of a walker who follows a move with the chance
+    ``damping``, and who otherwise, or if there is none, jumps anywhere. It is proportional to the
+    visits of walkers who start once at each node and stop instead of jumping. As many must stop as
+    start, and scaling each estimate to that speeds up convergence.
 
-    The walker follows a move with the chance ``damping``, and always jumps if there is none. That
-    share is proportional to the visits of walkers who start once at each node and stop instead of
-    jumping. As many must stop as start, and scaling each estimate to that speeds up convergence.
-    It ends when several steps have changed the scores by less than ``tolerance`` in total.
+    The iteration ends when the scores' total error, judged by how fast their changes shrink, is
+    below ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and less than 1")
-    estimate = nodes.selectExpr("node", "1D as visits")
-    walk = Walk(move_chances(moves).withColumn("chance", F.col("chance") * damping), estimate)
-    leading_on = materialize(moves.select("node", F.lit(damping).alias("goes_on")).distinct())
+    ends = moves.selectExpr(f"stack(2, node, {1 - damping}D, 0L, target, 1D, cnt)")
+    estimate = materialize(
+        nodes.selectExpr("node", "1D as stops", "0L as cnt")
+        .union(ends)
+        .groupBy("node")
+        .agg(F.min("stops").alias("stops"), F.sum("cnt").alias("moves_in"))
+    ).withColumns({"visits": F.lit(1.0), "change": F.lit(1.0)})
+    chances = move_chances(moves).withColumn("chance", F.col("chance") * damping)
+    walk, last_change = Walk(chances, estimate.select("node", "visits")), 1.0
     while True:
-        estimate = walk.advance(estimate)
-        total, change, started, stopped = (
-            estimate.join(leading_on, "node", "left")
-            .selectExpr(
-                "sum(visits)", "sum(abs(change))", "count(*)", "sum(visits * (1 - nvl(goes_on, 0)))"
-            )
-            .first()
-        )
-        if not started or change <= tolerance * total:
-            return estimate.select("node", (F.col("visits") / F.lit(total)).alias("score"))
-        estimate = estimate.withColumn("visits", F.col("visits") * (started / stopped))
+        total, change, scale = estimate.selectExpr(
+            "sum(visits)", "sum(abs(change)) / sum(visits)", "count(*) / sum(visits * stops)"
+        ).first()
+        if total is None or change * (change / last_change) <= tolerance:
+            return estimate.select("node", (F.col("visits") / total).alias("score"), "moves_in")
+        estimate = walk.advance(estimate.withColumn("visits", F.col("visits") * scale))
+        last_change = change

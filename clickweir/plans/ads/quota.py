@@ -1,11 +1,15 @@
 """The daily quota of clicks per user and ad, and the blacklist of those who exceed it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.text import fill
+from clickweir.functions.time import utc_day
 from clickweir.operators.quota import ALERT, STATUSES, DailyQuota
 from clickweir.plans.wording import DAILY_LIMIT_EXCEEDED
+from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.tables import route
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import AD_CLICK_EVENTS
@@ -61,6 +65,18 @@ def ad_blacklist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_ad_blacklist, spark, AD_CLICK_EVENTS, data_dir)
 
 
+def ad_blacklist_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    days: DayRange = ALL_DAYS,
+    limit: int = DAILY_LIMIT,
+) -> DataFrame:
+    """Recompute the blacklist warnings of some days from the stored clicks."""
+    warnings = blacklist(days.events(AD_CLICK_EVENTS.read(spark, data_dir)), limit)
+    return replace_days(warnings, output or new_folder(spark, "blacklist"), utc_day("ts"), days)
+
+
 def ad_click_quota_routing(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DAILY_LIMIT
 ) -> DataFrame:
@@ -72,11 +88,8 @@ def ad_click_quota_routing(
 
 def quota_losses(clicks: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Per day and ad, the clicks that pass and that are blocked. Counts need no ordering."""
-    quota = click_quota(limit)
     return (
-        quota.countable(clicks)
-        .groupBy(*quota.account)
-        .agg(F.count("*").alias("clicks"))
+        _daily_clicks(clicks)
         .withColumn("excess", F.expr(f"greatest(clicks - {limit}, 0)"))
         .groupBy("day", "ad_id")
         .agg(
@@ -94,3 +107,29 @@ def ad_invalid_click_report(
 ) -> DataFrame:
     """Tell advertisers per ad and day what the quota passed and blocked, and whom it blacklisted."""
     return quota_losses(AD_CLICK_EVENTS.read(spark, data_dir), limit)
+
+
+def losses_per_limit(clicks: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Per day and ``daily_limit``, the clicks that would pass and be blocked, and the warnings."""
+    return (
+        _daily_clicks(clicks)
+        .withColumn("daily_limit", F.explode(F.lit(sorted(set(limits)))))
+        .groupBy("day", "daily_limit")
+        .agg(
+            F.expr("sum(least(clicks, daily_limit)) as passed"),
+            F.expr("sum(greatest(clicks - daily_limit, 0)) as blocked"),
+            F.expr("count_if(clicks > daily_limit) as warnings"),
+        )
+    )
+
+
+def click_limit_tradeoff(
+    spark: SparkSession, data_dir: str, limits: Sequence[int] = (5, 10, 20, 50, 100, 200)
+) -> DataFrame:
+    """Show what each candidate daily limit would have done to the stored clicks."""
+    return losses_per_limit(AD_CLICK_EVENTS.read(spark, data_dir), limits)
+
+
+def _daily_clicks(clicks: DataFrame) -> DataFrame:
+    quota = click_quota()
+    return quota.countable(clicks).groupBy(*quota.account).agg(F.count("*").alias("clicks"))

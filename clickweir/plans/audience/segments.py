@@ -1,6 +1,6 @@
 """Clustering users by how much they view, cart, buy and return."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from clickweir.storage import materialize, new_folder
 HABITS = ("views", "carts", "buys", "active_days")
 
 
-def segment_users(events: DataFrame, run: Run, segments: int = 5, attempts: int = 3) -> DataFrame:
+def segment_users(events: DataFrame, run: Run, segments: int = 5) -> DataFrame:
     """Every user's habits and ``segment``. Centres and sizes go to the run's table ``segments``.
 
     K-means works on ``ln(1 + x)`` of the habits, so that a crawler does not get a segment to itself.
@@ -29,7 +29,8 @@ def segment_users(events: DataFrame, run: Run, segments: int = 5, attempts: int
     points = materialize(users.groupBy(*HABITS).agg(F.count("*").alias("users")))
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    model = _best_clustering(_with_features(points), segments, attempts)
+    k_means = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=0.01, seed=0)
+    model = k_means.fit(_with_features(points))
     segmented = model.transform(_with_features(users)).drop("features")
     centre = (F.avg(F.log1p(habit)).alias(f"log_{habit}") for habit in HABITS)
     run.store("segments", segmented.groupBy("segment").agg(F.count("*").alias("users"), *centre))
@@ -46,10 +47,3 @@ def visitor_segments(
 
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*map(F.log1p, HABITS))))
-
-
-def _best_clustering(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
-    """The tightest of several clusterings, as one alone may end in a poor local optimum."""
-    k_means = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=0.01)
-    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
-    return min(models, key=lambda model: model.summary.trainingCost)

@@ -40,16 +40,9 @@ def items_viewed_next(
 
 def browse_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Every viewed item's PageRank ``score`` and the number of steps that lead to it."""
-    steps = materialize(browse_steps(events))
-    viewed = page_views(events, "user_id", "item_id").selectExpr("item_id as node", "0L as cnt")
-    items = materialize(
-        viewed.union(steps.select("next_item_id", "cnt"))
-        .groupBy("node")
-        .agg(F.sum("cnt").alias("steps_in"))
-    )
-    moves = steps.selectExpr("item_id as node", "next_item_id as target", "cnt")
-    scores = page_rank(items.select("node"), moves, damping)
-    return scores.join(items, "node").selectExpr("node as item_id", "score", "steps_in")
+    items = page_views(events, "user_id", "item_id").selectExpr("item_id as node")
+    moves = materialize(browse_steps(events).toDF("node", "target", "cnt"))
+    return page_rank(items, moves, damping).toDF("item_id", "score", "steps_in")
 
 
 def item_browse_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

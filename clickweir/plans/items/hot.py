@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.functions.time import HOUR, MINUTE, window_day
 from clickweir.operators.ranking import Leaderboard, most_frequent, sliding_top_n
-from clickweir.operators.windows import Sliding
+from clickweir.operators.windows import Sliding, window_count
 from clickweir.plans.clickstream import page_views
 from clickweir.plans.wording import ITEM_LEADERBOARD
 from clickweir.sinks.console import print_reports
@@ -71,6 +71,14 @@ def hot_items_backfill(
     return replace_days(hot_items(events, window, top), output, window_day(), days)
 
 
+def item_window_counts(
+    spark: SparkSession, data_dir: str, window: Sliding = LAST_HOUR
+) -> DataFrame:
+    """Every item's views in every sliding window of the stored clickstream, ranked or not."""
+    views = page_views(BEHAVIOR_EVENTS.read(spark, data_dir), "item_id")
+    return window_count(views, ["item_id"], window).drop("window_start")
+
+
 def hot_items_leaderboard_text(
     spark: SparkSession,
     data_dir: str,

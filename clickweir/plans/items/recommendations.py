@@ -2,7 +2,8 @@
 
 The model has a user first choose a category and then an item of it. Categories are chosen as in
 the user's own history, to which a few views of the average visitor are added. Items are chosen in
-proportion to their viewers.
+proportion to their viewers. So a user's best items are among the first unseen ones on the *charts*
+that list items by viewers: those of the user's categories, and the overall one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,75 +12,31 @@ from pyspark.sql import functions as F
 from clickweir.operators.holdout import start_of_last_days
 from clickweir.operators.ranking import top_n
 from clickweir.operators.skew import Salted
-from clickweir.operators.timeline import Timeline, Total
+from clickweir.operators.timeline import Highest, Timeline, Total
 from clickweir.plans.clickstream import page_views
 from clickweir.sinks.runs import Run
 from clickweir.sources.tables import BEHAVIOR_EVENTS
 from clickweir.storage import materialize, new_folder
 
-AVERAGE_VIEWS = 2.0
+AVERAGE_VIEWS = 2
 
-# A chart lists the items of one category by their viewers. These two lie outside all category ids.
-_ALL_ITEMS, _NO_CATEGORY = 2**32, 2**32 + 1
-
-
-class Recommender:
-    """What is learned from some page views: the charts, and who has seen how much of each."""
-
-    def __init__(self, views: DataFrame):
-        home = F.expr(f"nvl(max(category_id), {_NO_CATEGORY}) as chart")
-        self._seen = materialize(views.groupBy("user_id", "item_id").agg(home))
-        items = materialize(
-            self._seen.groupBy("item_id").agg(
-                F.mode("chart", deterministic=True).alias("chart"), F.count("*").alias("viewers")
-            )
-        )
-        self._charts = materialize(_charts(items))
-        placed = Salted(self._seen.drop("chart"), ["item_id"]).join(items)
-        self._tastes = materialize(
-            _also_in_overall_chart(placed).groupBy("user_id", "chart").agg(F.count("*").alias("seen"))
-        )
-
-    def personal(self, top: int) -> DataFrame:
-        """Each user's most likely unseen items, as ``user_id``, ``rank`` and ``item_id``."""
-        own = f"if(chart = {_ALL_ITEMS}, 0, seen * share)"
-        return self._best_unseen(self._tastes, f"{own} + {AVERAGE_VIEWS} * overall_share", top)
-
-    def popular(self, top: int) -> DataFrame:
-        """Each user's unseen items with the most viewers, which personal lists have to beat."""
-        return self._best_unseen(self._tastes.where(f"chart = {_ALL_ITEMS}"), "share", top)
-
-    def _best_unseen(self, tastes: DataFrame, score: str, top: int) -> DataFrame:
-        """Exact, as a chart's first ``seen + top`` places always hold its best unseen items."""
-        places = tastes.withColumn("place", F.expr(f"explode(sequence(0, seen + {top - 1}))"))
-        candidates = (
-            Salted(places, ["chart", "place"], by=["user_id"])
-            .join(self._charts)
-            .groupBy("user_id", "item_id")
-            .agg(F.expr(f"max({score}) as score"))
-            .join(self._seen, ["user_id", "item_id"], "anti")
-        )
-        ranked = top_n(candidates, ["user_id"], [F.desc("score"), "item_id"], top)
-        return ranked.select("user_id", "rank", "item_id")
-
-
-def hit_rate(lists: DataFrame, later_views: DataFrame) -> float | None:
-    """Among the users with a list and later views, the share who viewed an item on their list."""
-    viewed = later_views.select("user_id", "item_id").distinct()
-    hits = lists.join(viewed, ["user_id", "item_id"]).select("user_id").distinct().count()
-    returned = lists.where("rank = 1").join(viewed.select("user_id").distinct(), "user_id").count()
-    return hits / returned if returned else None
+# A category's chart is named by its id. These two lie outside the range of such ids.
+_OVERALL, _UNCATEGORIZED = 2**32, 2**32 + 1
 
 
 def recommend(events: DataFrame, run: Run, top: int = 10, test_days: int = 7) -> DataFrame:
-    """Store the ``lists`` learned from all but the last days, and report how they do on those."""
+    """Store the ``lists`` learned from all but the last days, and report how they do on those.
+
+    The report also has the hit rate of simply offering the unseen items with the most viewers.
+    """
     views = page_views(events, "user_id", "item_id")
     is_held_out = F.col("ts") >= start_of_last_days(views, test_days)
-    recommender = Recommender(views.where(~is_held_out))
-    lists = run.store("lists", recommender.personal(top))
-    later = views.where(is_held_out)
-    popular = materialize(recommender.popular(top))
-    run.report({"hit_rate": hit_rate(lists, later), "popular_hit_rate": hit_rate(popular, later)})
+    candidates = materialize(_candidates(views.where(~is_held_out), top))
+    scored = candidates.repartition("user_id").groupBy("user_id", "item_id").max("score")
+    best = top_n(scored, ["user_id"], [F.desc("max(score)"), "item_id"], top)
+    lists = run.store("lists", best.select("user_id", "rank", "item_id"))
+    offers = {"hit_rate": lists, "popular_hit_rate": candidates.where(f"chart = {_OVERALL}")}
+    run.report(hit_rates(offers, views.where(is_held_out)))
     return lists
 
 
@@ -95,17 +52,79 @@ def item_recommendations(
     return recommend(BEHAVIOR_EVENTS.read(spark, data_dir), run, top, test_days)
 
 
-def _also_in_overall_chart(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("chart", F.expr(f"explode(array(chart, {_ALL_ITEMS}))"))
+def hit_rates(offers: dict[str, DataFrame], later_views: DataFrame) -> dict[str, float | None]:
+    """Per named set of lists, the share of its returning users who viewed an item on their list."""
+    pairs = later_views.selectExpr("user_id", "item_id", "true as viewed")
+    for name, lists in offers.items():
+        listed = lists.selectExpr("user_id", "item_id", f"true as {name}")
+        pairs = pairs.unionByName(listed, allowMissingColumns=True)
+    return (
+        pairs.groupBy("user_id", "item_id")
+        .agg(F.expr("count(viewed) > 0 as viewed"), *(F.max(name).alias(name) for name in offers))
+        .groupBy("user_id")
+        .agg(
+            F.max("viewed").alias("returned"),
+            *(F.expr(f"max(viewed) filter (where {name}) as {name}") for name in offers),
+        )
+        .where("returned")
+        .selectExpr(*(f"avg(int({name})) as {name}" for name in offers))
+        .first()
+        .asDict()
+    )
+
+
+def _candidates(views: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` unseen items on each of a user's charts, with their ``score``."""
+    chart = F.expr(f"nvl(max(category_id), {_UNCATEGORIZED}) as chart")
+    seen = materialize(views.groupBy("user_id", "item_id").agg(chart))
+    charts = materialize(_charts(seen))
+    taken = Salted(seen.drop("chart"), ["item_id"]).join(charts).select("user_id", "chart", "place")
+    free = materialize(_first_free_places(taken, top))
+    places = free.selectExpr("user_id", "chart", "seen", "explode(places) as place")
+    score = f"if(chart = {_OVERALL}, 0, seen * share) + {AVERAGE_VIEWS} * overall_share"
+    return (
+        Salted(places, ["chart", "place"], by=["user_id"])
+        .join(charts)
+        .selectExpr("user_id", "item_id", "chart", f"{score} as score")
+    )
+
+
+def _charts(seen: DataFrame) -> DataFrame:
+    """Each item's ``place`` from 0 and ``share`` of viewers, overall and in its usual category."""
+    items = materialize(
+        seen.groupBy("item_id", "chart")
+        .count()
+        .groupBy("item_id")
+        .agg(F.expr("max(struct(count, chart)).chart as chart"), F.sum("count").alias("viewers"))
+    )
+    entries = items.selectExpr(
+        f"explode(array(chart, {_OVERALL})) as chart",
+        "item_id",
+        "viewers",
+        "-viewers as standing",
+        f"viewers / {seen.count()} as overall_share",
+    )
+    viewers = Total(F.col("viewers"))
+    return (
+        Timeline.of(entries, ["chart"], ["standing", "item_id"])
+        .before(place=Total(F.lit(1)), above=viewers)
+        .after(below=viewers)
+        .rows.withColumn("share", F.expr("viewers / (above + viewers + below)"))
+        .select("chart", "place", "item_id", "share", "overall_share")
+    )
 
 
-def _charts(items: DataFrame) -> DataFrame:
-    """Each item's ``place`` from 0 and its ``share`` of the viewers, in its own and the overall chart."""
-    entries = _also_in_overall_chart(items).withColumn("standing", -F.col("viewers"))
-    totals = entries.groupBy("chart").agg(F.sum("viewers").alias("total"))
-    all_viewers = F.lit(items.agg(F.sum("viewers")).first()[0])
-    shares = Salted(entries, ["chart"]).join(totals).withColumns(
-        {"share": F.col("viewers") / F.col("total"), "overall_share": F.col("viewers") / all_viewers}
+def _first_free_places(taken: DataFrame, top: int) -> DataFrame:
+    """Per user and chart, the number of items ``seen`` and the first ``top`` other ``places``."""
+    # Only gaps with fewer than ``top`` free places before them are kept, so the lists stay short.
+    gap = f"""if(free < place and free - earlier < {top},
+                 sequence(free, least(place, free + {top}) - 1), null)"""
+    beyond = f"sequence(max(place) + 1, max(place) + {top})"
+    places = f"slice(sort_array(flatten(collect_list({gap})) || {beyond}), 1, {top})"
+    return (
+        Timeline.of(taken, ["user_id", "chart"], ["place"])
+        .before(free=Highest(F.expr("place + 1")), earlier=Total(F.lit(1)))
+        .rows.fillna(0, "free")
+        .groupBy("user_id", "chart")
+        .agg(F.count("*").alias("seen"), F.expr(places).alias("places"))
     )
-    placed = Timeline.of(shares, ["chart"], ["standing", "item_id"]).before(place=Total(F.lit(1)))
-    return placed.rows.select("chart", "place", "item_id", "share", "overall_share")

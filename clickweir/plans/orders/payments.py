@@ -68,6 +68,19 @@ def order_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_order_payments, spark, ORDER_FILES.table, data_dir)
 
 
+def order_payments_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    days: DayRange = ALL_DAYS,
+    within: timedelta = PAYMENT_LIMIT,
+) -> DataFrame:
+    """Recompute for the orders created on some days whether each was paid in time or timed out."""
+    events = days.events(ORDER_FILES.read(spark, data_dir).drop("file_name"), after=within)
+    status = payment_status(payment(within).outcomes(events))
+    return replace_days(status, output or new_folder(spark, "payments"), utc_day("create_ts"), days)
+
+
 def timed_out_orders(events: DataFrame, within: timedelta = PAYMENT_LIMIT) -> DataFrame:
     """The orders that were not paid in time, with ``late_pay_ts`` if a payment still came."""
     return (

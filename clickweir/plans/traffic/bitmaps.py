@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.bitmap import Bitmap
 from clickweir.functions.time import HOUR, utc_day, window_day
-from clickweir.operators.distinct import count_bits, merge_bitmaps, window_bitmaps
+from clickweir.operators.distinct import count_bits, merge_bitmaps, running_distinct, window_bitmaps
 from clickweir.plans.clickstream import page_views
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.keyed import KeyedTable
@@ -62,6 +62,14 @@ def unique_visitors_bitmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_bitmap_visitors, spark, CLICKSTREAM.table, data_dir)
 
 
+def running_bitmap_visitors(
+    spark: SparkSession, data_dir: str, size: timedelta = HOUR, bitmap: Bitmap = VISITOR_BITMAP
+) -> DataFrame:
+    """For every page view, the bitmap count of its window right after that view arrived."""
+    views = page_views(CLICKSTREAM.read(spark, data_dir)).withColumn("bit", bitmap.bit("user_id"))
+    return running_distinct(views, "bit", size, order=["seq"]).withColumnRenamed("ids", "uv")
+
+
 def roll_up_bitmaps(hourly: DataFrame) -> DataFrame:
     """``uv_day`` and ``uv_7d`` for every day with a bitmap. Repeated bitmaps change nothing."""
     daily = merge_bitmaps(hourly.withColumn("day", window_day()), ["day"])

@@ -1,44 +1,64 @@
-"""The page views that arrived after their hour had closed, and repairing the counts without them."""
+"""The page views that arrive after their hour has closed, and repairing the counts they miss."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import utc_day, window_end
-from clickweir.operators.arrival import with_arrival_watermark
-from clickweir.plans.clickstream import VIEW, page_views
+from clickweir.functions.time import HOUR, MINUTE, SECOND, micros, utc_day, window_end
+from clickweir.operators.arrival import ArrivalClock
+from clickweir.plans.clickstream import page_views
 from clickweir.sinks.days import replace_days
 from clickweir.sinks.keyed import KeyedTable
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.storage import materialize, new_folder
 from clickweir.streaming.options import LIVE
 
+CANDIDATE_DELAYS = (0 * SECOND, SECOND, MINUTE, 10 * MINUTE, HOUR, 12 * HOUR)
 HOURLY_COUNTS_SCHEMA = (
     "window_end timestamp, live_pv bigint, live_uv bigint, pv bigint, uv bigint, repaired boolean"
 )
 
 
-def views_as_arrived(events: DataFrame, delay: timedelta = LIVE.delay) -> DataFrame:
-    """Page views with their ``window_end``, ``watermark`` and whether that made them ``late``.
-
-    Events of every behavior move the watermark.
-    """
-    arrivals = events.selectExpr("seq", "user_id", "item_id", "ts", f"behavior = '{VIEW}' as is_view")
-    views = with_arrival_watermark(arrivals, delay).where("is_view")
-    return views.select(
-        "seq", "user_id", "item_id", "ts", window_end("ts").alias("window_end"), "watermark"
-    ).withColumn("late", F.expr("(watermark >= window_end) is true"))
+def late_views(events: DataFrame, delay: timedelta = LIVE.delay) -> DataFrame:
+    """The views whose ``watermark`` had reached their ``window_end``. Any behavior moves it."""
+    views = page_views(events).select("seq", "user_id", "item_id", "ts")
+    return ArrivalClock(events, delay).late_among(views)
 
 
 def late_page_views(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: timedelta = LIVE.delay
 ) -> DataFrame:
     """Store the views that hourly jobs with this watermark delay would drop as late."""
-    late = views_as_arrived(CLICKSTREAM.read(spark, data_dir), delay).where("late").drop("late")
+    late = late_views(CLICKSTREAM.read(spark, data_dir), delay)
     return replace_days(late, output or new_folder(spark, "late_views"), utc_day("ts"))
 
 
+def views_lost_per_delay(events: DataFrame, delays: Sequence[timedelta]) -> DataFrame:
+    """For each watermark delay, how many of all ``views`` are ``dropped``, and in how many hours."""
+    overdue = F.expr("unix_micros(watermark) - unix_micros(window_end) as overdue")
+    late = late_views(events, timedelta(0)).groupBy("window_end", overdue).count()
+    return (
+        late.unionByName(page_views(events).selectExpr("count(*) as views"), allowMissingColumns=True)
+        .withColumn("delay", F.explode(F.lit(sorted(set(map(micros, delays))))))
+        .groupBy((F.col("delay") / micros(SECOND)).alias("delay_s"))
+        .agg(
+            F.sum("views").alias("views"),
+            F.expr("sum(if(overdue >= delay, count, 0)) as dropped"),
+            F.expr("count(distinct if(overdue >= delay, window_end, null)) as hours_affected"),
+        )
+        .where("views > 0")
+    )
+
+
+def watermark_delay_tradeoff(
+    spark: SparkSession, data_dir: str, delays: Sequence[timedelta] = CANDIDATE_DELAYS
+) -> DataFrame:
+    """Show how many archived page views the hourly jobs would drop with each watermark delay."""
+    return views_lost_per_delay(CLICKSTREAM.read(spark, data_dir), delays)
+
+
 def hourly_counts(views: DataFrame) -> DataFrame:
     """``pv`` and ``uv`` per hour."""
     return views.groupBy(window_end("ts").alias("window_end")).agg(
@@ -74,10 +94,11 @@ def repair_counts(table: KeyedTable, archive: DataFrame) -> None:
 def hourly_counts_repair(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: timedelta = LIVE.delay
 ) -> DataFrame:
-    """Repair the stored hourly counts from the archive. A new table starts as a live run left it."""
+    """Repair stored hourly counts from the archive. A new table starts as a live run left it."""
     table = hourly_counts_table(spark, output or new_folder(spark, "hourly_counts"))
     archive = CLICKSTREAM.read(spark, data_dir)
     if not table.next_batch_id():
-        record_live_counts(table, hourly_counts(views_as_arrived(archive, delay).where("not late")))
+        views = ArrivalClock(archive, delay).with_lateness(page_views(archive))
+        record_live_counts(table, hourly_counts(views.where("not late")))
     repair_counts(table, archive)
     return table.read()

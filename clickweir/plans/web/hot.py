@@ -9,7 +9,7 @@ from clickweir.operators.ranking import Leaderboard, most_frequent, sliding_top_
 from clickweir.operators.windows import Sliding
 from clickweir.plans.wording import URL_LEADERBOARD
 from clickweir.sinks.console import print_reports
-from clickweir.sinks.days import replace_days
+from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.keyed import KeyedTable
 from clickweir.sources.lines import WEB_LOG
 from clickweir.sources.streams import Source
@@ -67,6 +67,20 @@ def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_hot_urls, spark, WEB_LOG.table, data_dir)
 
 
+def hot_urls_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    days: DayRange = ALL_DAYS,
+    window: Sliding = LAST_TEN_MINUTES,
+    top: int = 3,
+) -> DataFrame:
+    """Recompute the hot URLs of the windows that end on some days, from the archived web log."""
+    requests = days.events(WEB_LOG.read(spark, data_dir), before=window.size)
+    output = output or new_folder(spark, "hot_urls")
+    return replace_days(hot_urls(requests, window, top), output, window_day(), days)
+
+
 def hot_urls_leaderboard_text(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import DAY
 from clickweir.sinks import tables
-from clickweir.storage import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -45,30 +44,18 @@ ALL_DAYS = DayRange()
 def replace_days(rows: DataFrame, path: str, day: Column, days: DayRange = ALL_DAYS) -> DataFrame:
     """Store the rows whose ``day`` is in the range in place of those days; return the table.
 
-    A stored day in the range that no longer has rows is emptied. An open end of the range reaches
-    only as far as the rows do, so results outlive the events that they were computed from.
+    If the range has a first day, its days without rows are stored as empty. Otherwise they are
+    left as they are, so that results outlive the events that they were computed from.
     """
-    spark, schema = rows.sparkSession, rows.schema
-    rows = rows.withColumn("day", day)
-    if days.first:
-        rows = rows.where(F.col("day") >= days.first)
+    spark, dated, named = rows.sparkSession, rows.withColumn("day", day), []
     if days.last:
-        rows = rows.where(F.col("day") <= days.last)
-    with scratch_scope():
-        if stored := tables.stored_partitions(spark, path, "day"):
-            rows = materialize(rows)
-            filled = tables.partitions_of(rows, "day")
-            tables.write_empty_partitions(rows, path, "day", _outdated(stored, filled, days))
-        tables.replace_partitions(rows, path, "day")
-    return tables.read_table(spark, path, schema)
-
-
-def _outdated(stored: list[str], filled: list[str], days: DayRange) -> list[str]:
-    computed = filled + [end.isoformat() for end in (days.first, days.last) if end]
-    if not computed:
-        return []
-    first, last = min(computed), max(computed)
-    return [day for day in set(stored).difference(filled) if first <= day <= last]
+        dated = dated.where(F.col("day") <= days.last)
+    if days.first:
+        dated = dated.where(F.col("day") >= days.first)
+        first, last = days.first.isoformat(), (days.last or date.max).isoformat()
+        named = [day for day in tables.stored_partitions(spark, path, "day") if first <= day <= last]
+    tables.replace_partitions(dated, path, "day", named)
+    return tables.read_table(spark, path, rows.schema)
 
 
 def _midnight(day: date) -> datetime:

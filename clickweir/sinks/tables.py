@@ -1,6 +1,6 @@
 """Plain Parquet tables that are written by partition, by micro-batch or by missing key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,21 +37,22 @@ def partitions_of(rows: DataFrame, column: str) -> list[str]:
     return [value for (value,) in rows.selectExpr(f"string({column})").distinct().collect()]
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions for which there are rows, and leave the others as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
-
-
 def write_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
     """Make ``rows``, even if there are none, the content of one partition."""
     rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
-def write_empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
-    """Record that a result with the columns of ``like`` has no rows in the named partitions."""
-    for value in values:
-        write_partition(like.limit(0), path, column, value)
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, recomputed: Collection[str] = ()
+) -> None:
+    """Replace the partitions that there are rows for, and the ``recomputed`` ones in any case."""
+    with storage.scratch_scope():
+        if recomputed:
+            rows = storage.materialize(rows)
+            for value in set(recomputed).difference(partitions_of(rows, column)):
+                write_partition(rows.limit(0), path, column, value)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(path)
 
 
 def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> DataFrame:
@@ -60,13 +61,7 @@ def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> Dat
     A rerun replaces the outputs of the given labels, also those for which it has no rows.
     """
     spark = rows.sparkSession
-    earlier = set(labels).intersection(stored_partitions(spark, path, column))
-    with storage.scratch_scope():
-        if earlier:
-            rows = storage.materialize(rows)
-            unfilled = earlier.difference(partitions_of(rows, column))
-            write_empty_partitions(rows, path, column, unfilled)
-        replace_partitions(rows, path, column)
+    replace_partitions(rows, path, column, set(labels) & set(stored_partitions(spark, path, column)))
     return read_table(spark, path, rows.schema)
 
 

@@ -82,7 +82,12 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     """Check columns and rows against the SQL file of this name."""
-    cursor = _connect(data_dir).execute(definition(name))
+    assert_same_rows(result, definition(name), data_dir)
+
+
+def assert_same_rows(result: DataFrame, sql: str, data_dir: str) -> None:
+    """Check columns and rows against a DuckDB query."""
+    cursor = _connect(data_dir).execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     found, wanted = _as_bag(rows(result)), _as_bag(cursor.fetchall())
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
