@@ -5,37 +5,45 @@ over the cluster, merges with a plain ``bit_or`` and stays small while it is spa
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MAX_ID_LENGTH = len(str(-(2**63)))
 _MAX_BITS = 2**52
+_FALLBACK_BITS = 2**27
 
 
 @dataclass(frozen=True)
 class Bitmap:
-    """A bitmap's size and hash. Ids that share a bit count once, so counts never overshoot."""
+    """A bitmap's size and hash. Ids that share a bit count once, so counts never overshoot.
+
+    A size of 0 or less stands for 2^27 bits.
+    """
 
     bits: int = 2**29
     multiplier: int = 71
 
     def __post_init__(self):
-        if not 0 < self.bits <= _MAX_BITS:
-            raise ValueError(f"a bitmap needs between 1 and {_MAX_BITS} bits, not {self.bits}")
+        if self.bits > _MAX_BITS:
+            raise ValueError(f"a bitmap can have at most {_MAX_BITS} bits, not {self.bits}")
 
     def bit(self, id_column: str) -> Column:
-        """The id's bit: its decimal characters as a polynomial in the multiplier.
+        """The id's bit: the codes of its decimal characters as a polynomial in the multiplier.
 
-        The powers are reduced beforehand, so the sum is one flat expression that cannot overflow.
+        That is the hash of as many zeros, plus what each digit and a minus sign differ from a zero.
+        With the powers reduced beforehand, it is plain arithmetic that cannot overflow.
         """
-        backwards = f"reverse(cast(`{id_column}` as string))"
-        powers = (pow(self.multiplier, place, self.bits) for place in range(_MAX_ID_LENGTH))
-        terms = (
-            f"ascii(substr({backwards}, {place}, 1)) * {power}L"
-            for place, power in enumerate(powers, start=1)
-        )
-        return F.expr(f"({' + '.join(terms)}) % {self.bits}L")
+        size, number = self.bits if self.bits > 0 else _FALLBACK_BITS, f"`{id_column}`"
+        powers = [pow(self.multiplier, place, size) for place in range(_MAX_ID_LENGTH)]
+        leftmost = f"length(string({number})) - 1"
+        terms = [
+            f"{ord('0')}L * get(array{tuple(accumulate(powers))}, {leftmost})",
+            f"if({number} < 0, {ord('-') - ord('0')}L, 0) * get(array{tuple(powers)}, {leftmost})",
+            *(f"abs({number} div {10**n} % 10) * {power}L" for n, power in enumerate(powers[:-1])),
+        ]
+        return F.expr(f"({' + '.join(terms)}) % {size}L")
 
 
 def word_number(bit: Column) -> Column:

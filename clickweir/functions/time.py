@@ -14,7 +14,6 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
-WEEK = timedelta(weeks=1)
 
 
 def micros(duration: timedelta) -> int:
@@ -68,11 +67,6 @@ def window_day(end: Column | str = "window_end") -> Column:
     return utc_day(shifted(end, -MICROSECOND))
 
 
-def day_start(day: Column | str) -> Column:
-    """The UTC midnight at which a date begins."""
-    return F.timestamp_micros(F.unix_date(day).cast("long") * micros(DAY))
-
-
 def utc_text(ts: Column | str) -> Column:
     """An instant as UTC text with at least one decimal, such as ``2025-03-30 02:00:00.0``."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -38,7 +38,8 @@ class ArrivalClock:
         own = self._ticks.select(window_end("ts").alias("window_end"), F.lit(None).alias("seq"))
         closed = self._ticks.select(window_start(shifted("ts", -self._delay)), "seq")
         hours = own.union(closed).groupBy("window_end").agg(F.min("seq").alias("seq"))
-        hours = Timeline.of(hours, [], ["window_end"]).after(later=Lowest(F.col("seq"))).rows
+        # There is one row per hour of the calendar, too few to be worth splitting.
+        hours = Timeline.unsplit(hours, [], ["window_end"]).after(later=Lowest(F.col("seq"))).rows
         closings = materialize(hours.selectExpr("window_end", "least(seq, later) as closed_by"))
         return (
             events.withColumn("window_end", window_end("ts"))

@@ -58,16 +58,18 @@ def running_distinct(
 
     The ``order`` is by time, or with ``seq`` alone by arrival.
     """
-    rows = events.withColumn("window_end", window_end("ts", size))
+    rows = events.select("seq", "ts", window_end("ts", size).alias("window_end"), id_column)
     debuts = (
         rows.where(known(id_column))
         .groupBy("window_end", id_column)
-        .agg(F.min(F.struct(*order))["seq"].alias("seq"))
-        .selectExpr("seq", "1 as debut")
+        .agg(F.min(F.struct(*order)).alias("first"))
+        .selectExpr("window_end", "first.*", "false as is_event")
     )
-    marked = materialize(rows.select("seq", "ts", "window_end").join(debuts, "seq", "left"))
-    counted = Timeline.of(marked, ["window_end"], order).before(earlier=Total(F.col("debut"))).rows
-    return counted.selectExpr("seq", "ts", "window_end", "earlier + zeroifnull(debut) as ids")
+    # A debut is a row of its own that sorts just before its event, which spares a join.
+    marked = rows.drop(id_column).withColumn("is_event", F.lit(True))
+    both = materialize(marked.unionByName(debuts, allowMissingColumns=True))
+    timeline = Timeline.of(both, ["window_end"], [*order, "is_event"])
+    return timeline.before(ids=Total(~F.col("is_event"))).rows.where("is_event").drop("is_event")
 
 
 def window_bitmaps(

@@ -13,6 +13,10 @@ from clickweir.operators.skew import cores
 from clickweir.operators.windows import Sliding, count_spans, split_into_blocks, sum_blocks
 from clickweir.storage import materialize
 
+# This bounds the broadcast of bars. In a block without a bar all keys are counted, so no result
+# depends on it.
+_MAX_BARS = 500_000
+
 
 def top_n(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int
@@ -67,7 +71,9 @@ def _contenders(spans: DataFrame, key: str, window: Sliding, n: int, length: int
     share of the bar in one of them.
     """
     touched = range(-1, (window.overlap - 1) // length + 1)
-    cell = floor_div(F.col("first_window") + (length - 1), length)
+    # Bars and contenders share one shuffle only if they ask the same of it. So the cell is declared
+    # not null, and a condition that always holds keeps both bounds from being pruned.
+    cell = F.zeroifnull(floor_div(F.col("first_window") + (length - 1), length))
     cells = (
         spans.withColumn("cell", cell)
         .groupBy(key, "cell")
@@ -81,11 +87,13 @@ def _contenders(spans: DataFrame, key: str, window: Sliding, n: int, length: int
         top_n(cells, ["cell"], [F.desc("at_least")], n)
         .where(f"rank = {n}")
         .selectExpr("cell as block", "at_least as bar")
+        .orderBy(F.desc("bar"), "block")
+        .limit(_MAX_BARS)
     )
     blocks = F.expr(f"explode(sequence(cell + {touched[0]}, cell + {touched[-1]}))")
     return (
         cells.withColumn("block", blocks)
-        .join(bars, "block", "left")
+        .join(F.broadcast(bars), "block", "left")
         .where(f"at_most * {len(touched)} >= coalesce(bar, 0)")
         .select(key, "block")
         .distinct()

@@ -46,7 +46,7 @@ class Walk:
         return estimate.drop("change")
 
     def _arrivals(self, visits: DataFrame) -> DataFrame:
-        # The moves are shuffled once per plan, and a hash join spares sorting them at every step.
+        # Steps share the shuffle of the moves, and a hash join spares sorting them each time.
         moved = self._moves.join(visits.hint("shuffle_hash"))
         arrived = moved.selectExpr(*self._labels, "target as node", "visits * chance as visits")
         return arrived.union(self._starts)

@@ -1,16 +1,19 @@
-"""The health log of jobs that follow the clickstream and the web log."""
+"""The health log of streaming jobs, and which of their feeds have stalled."""
 
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickweir.functions.time import shifted
 from clickweir.plans.traffic.views import stream_page_views
 from clickweir.plans.web.sessions import stream_web_sessions
+from clickweir.sinks.tables import read_table
 from clickweir.sources.tables import ACCESS_LINES, BEHAVIOR_LINES
 from clickweir.storage import new_folder
 from clickweir.streaming.archive import replay
-from clickweir.streaming.health import PATIENCE, read_health_log
+from clickweir.streaming.health import HEALTH_SCHEMA, PATIENCE, read_health_log
 from clickweir.streaming.options import LIVE
 
 
@@ -23,3 +26,22 @@ def stream_health_log(
     replay(stream_page_views, spark, BEHAVIOR_LINES, data_dir, options, deliveries=2)
     replay(stream_web_sessions, spark, ACCESS_LINES, data_dir, options, deliveries=2)
     return read_health_log(spark, log, patience)
+
+
+def feed_status(spark: SparkSession, log: str, patience: timedelta = PATIENCE) -> DataFrame:
+    """Each query's latest entry in a health log, and whether it is ``stalled`` as of now.
+
+    That also finds a job that has died and so writes no entries at all.
+    """
+    figures = ("observed_at", "batch_id", "rows_per_second", "watermark", "state_rows", "state_bytes")
+    last_input = "nvl(max(if(input_rows > 0, observed_at, null)), min(observed_at))"
+    return (
+        read_table(spark, log, HEALTH_SCHEMA)
+        .groupBy("job", "step")
+        .agg(
+            F.max(F.struct(*figures)).alias("latest"),
+            F.sum("dropped_late").alias("dropped_late"),
+            (F.current_timestamp() > shifted(F.expr(last_input), patience)).alias("stalled"),
+        )
+        .select("job", "step", "latest.*", "dropped_late", "stalled")
+    )

@@ -26,13 +26,14 @@ class Layout:
     fields: Column
     min_fields: int
     ids: dict[str, Column]
-    ts: Column
+    time_text: Column
+    read_time: Callable[[Column], Column]
     unchecked: dict[str, Column]
 
     @cached_property
     def checked(self) -> Column:
         """The values that must be valid, as one struct."""
-        values = self.ids | {"ts": self.ts}
+        values = self.ids | {"ts": self.read_time(F.col("time_text"))}
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
     @cached_property
@@ -63,6 +64,7 @@ class LineFeed:
         # Filters are not pushed through a generator, so these one-row generators keep the
         # optimizer from repeating the split and the casts in every later predicate.
         split = lines.select("*", F.explode(F.array(layout.fields)).alias("fields"))
+        split = split.withColumn("time_text", layout.time_text)
         typed = split.select("*", F.inline(F.array(layout.checked))).withColumns(layout.unchecked)
         return typed.select(*lines.columns, *self.columns, layout.reason.alias("reason"))
 
@@ -105,7 +107,8 @@ def _clickstream_layout() -> Layout:
             "item_id": integer(_field(1)),
             "category_id": integer(_field(2), "int"),
         },
-        ts=epoch_time(_field(4)),
+        time_text=_field(4),
+        read_time=epoch_time,
         unchecked={"behavior": trimmed(_field(3))},
     )
 
@@ -119,7 +122,8 @@ def _web_log_layout() -> Layout:
         fields=F.split(F.rtrim(F.col("line"), F.lit(WHITE_SPACE)), " ", 9),
         min_fields=7,
         ids={},
-        ts=log_time(trimmed(_field(3))),
+        time_text=trimmed(_field(3)),
+        read_time=log_time,
         unchecked={
             "ip": trimmed(_field(0)),
             "user_id": trimmed(_field(1)),
@@ -137,7 +141,8 @@ def _order_layout() -> Layout:
         fields=F.split("line", ",", 5),
         min_fields=4,
         ids={"order_id": integer(_field(0))},
-        ts=epoch_time(_field(3)),
+        time_text=_field(3),
+        read_time=epoch_time,
         unchecked={"event_type": trimmed(_field(1)), "tx_id": trimmed(_field(2))},
     )
 

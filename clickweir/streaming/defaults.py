@@ -1,9 +1,5 @@
 """The Spark settings with which streaming queries start, wherever the session has none."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from threading import Lock
-
 from pyspark.sql import SparkSession
 
 from clickweir import storage
@@ -13,25 +9,11 @@ from clickweir.streaming.options import StreamOptions
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
-_starting = Lock()
-
-
-@contextmanager
-def query_defaults(
-    spark: SparkSession, options: StreamOptions, checkpoint: str, mode: str
-) -> Iterator[None]:
-    """Apply the defaults while a query starts, which copies the settings that it finds."""
-    with _starting, ExitStack() as restore:
-        for name, value in _defaults(spark, options, checkpoint, mode).items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
-        yield
-
 
-def _defaults(spark: SparkSession, options: StreamOptions, checkpoint: str, mode: str) -> dict:
+def query_defaults(spark: SparkSession, options: StreamOptions, checkpoint: str, mode: str) -> dict:
+    """The settings for a query with this checkpoint folder and output mode."""
     defaults = {
-        # State keeps the partitioning that it was first given, and must be able to outgrow the heap.
+        # State keeps the partitioning that it is first given, and must be able to outgrow the heap.
         "spark.sql.shuffle.partitions": cores(spark),
         f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
         f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": True,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickweir import storage
+from clickweir import settings, storage
 from clickweir.functions.time import interval_text, micros
 from clickweir.sinks.console import print_rows
 from clickweir.sinks.quarantine import malformed_lines
@@ -22,9 +22,9 @@ from clickweir.sinks.tables import append_batch, read_table
 from clickweir.sources.lines import LineFeed
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import Table
+from clickweir.streaming.defaults import query_defaults
 from clickweir.streaming.health import HealthMonitor
 from clickweir.streaming.options import FOREVER, StreamOptions, Until
-from clickweir.streaming.settings import query_defaults
 
 EVENT_TIME = "event_time"
 
@@ -174,18 +174,21 @@ class StreamJob:
 
     def _run(self, steps: list[_Step], **trigger) -> None:
         queries: dict[str, StreamingQuery] = {}
+        is_over = any if self.options.until is Until.STOPPED else all
         with ExitStack() as running:
             running.callback(self._monitor.observe, queries)
             for step in steps:
-                checkpoint = self.path(f"_checkpoints/{step.name}")
-                with query_defaults(self.spark, self.options, checkpoint, step.mode):
-                    query = step.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-                running.callback(query.stop)
-                queries[step.name] = query
-            is_over = any if self.options.until is Until.STOPPED else all
-            while not is_over([query.awaitTermination(_POLL_SECONDS) for query in queries.values()]):
+                queries[step.name] = self._start(step, trigger)
+                running.callback(queries[step.name].stop)
+            while not is_over([q.awaitTermination(_POLL_SECONDS) for q in queries.values()]):
                 self._monitor.observe_if_due(queries)
 
+    def _start(self, step: _Step, trigger: dict) -> StreamingQuery:
+        checkpoint = self.path(f"_checkpoints/{step.name}")
+        defaults = query_defaults(self.spark, self.options, checkpoint, step.mode)
+        with settings.applied(self.spark, defaults, overrule=False):
+            return step.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
 
 def without_end_marks(rows: DataFrame, time: str = "window_end") -> DataFrame:
     """The rows of a micro-batch that stem from real events, judged by a time column."""

@@ -53,18 +53,18 @@ def test_times_are_printed_in_utc_with_at_least_one_decimal(spark):
 
 
 def test_known_bits_of_the_default_bitmap(spark):
-    ids = [3124, 108001, 360690, 2**63 - 1]
+    ids = [3124, 108001, 360690, 2**63 - 1, None]
     bits = apply(spark, lambda _: Bitmap().bit("value"), "bigint", ids)
-    assert bits == [18504072, 526715936, 526715936, 34652922]
+    assert bits == [18504072, 526715936, 526715936, 34652922, None]
 
 
-@pytest.mark.parametrize("bitmap", [Bitmap(2**52, 2**40 + 1), Bitmap(1000, 31), Bitmap(1)])
+@pytest.mark.parametrize("bitmap", [Bitmap(2**52, 2**40 + 1), Bitmap(1000, 31), Bitmap(0)])
 def test_bits_equal_the_hash_computed_character_by_character(spark, bitmap):
     def bit(number):
         value = 0
         for character in str(number):
             value = value * bitmap.multiplier + ord(character)
-        return value % bitmap.bits
+        return value % (bitmap.bits or 2**27)
 
     ids = [0, -1, 5_001_234_567, -(2**63), 2**63 - 1]
     assert apply(spark, lambda _: bitmap.bit("value"), "bigint", ids) == [bit(n) for n in ids]

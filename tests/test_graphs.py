@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from clickweir import settings
 from clickweir.definitions import definition
 from clickweir.operators import components, removal
 from clickweir.plans.items.browsing import item_browse_rank
@@ -18,9 +19,8 @@ from tests.support import at, frame, query, rows
 @pytest.fixture
 def tiny_chunks(spark, monkeypatch):
     monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 2)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with settings.applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 40}):
+        yield
 
 
 def test_components_of_a_long_chain_and_a_hub_that_span_many_chunks(spark, tiny_chunks, hot):

@@ -15,7 +15,7 @@ from clickweir.plans.ads.quota import stream_ad_blacklist
 from clickweir.plans.ingest.topics import stream_topic_tail
 from clickweir.plans.items.hot import stream_hot_items
 from clickweir.plans.logins.streaks import stream_login_fail_streaks
-from clickweir.plans.monitoring.health import stream_health_log
+from clickweir.plans.monitoring.health import feed_status, stream_health_log
 from clickweir.plans.traffic.bitmaps import stream_bitmap_visitors
 from clickweir.plans.traffic.views import page_views_live_watermark, stream_page_views
 from clickweir.plans.web.hot import stream_hot_urls
@@ -157,3 +157,5 @@ def test_a_feed_is_stalled_once_it_has_been_quiet_for_too_long(spark, tmp_path):
     frame(spark, HEALTH_SCHEMA, entries).write.parquet(f"{tmp_path}/log")
     log = read_health_log(spark, f"{tmp_path}/log", timedelta(minutes=5))
     assert rows(log.where("stalled").select("observed_at")) == [(at(400),)]
+    long_dead = feed_status(spark, f"{tmp_path}/log")
+    assert rows(long_dead.select("observed_at", "stalled")) == [(at(500), True)]

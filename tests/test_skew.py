@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweir import settings
 from clickweir.operators.skew import Salted
 from clickweir.operators.timeline import Highest, Nearest, Timeline, Total
 from tests.support import rows
@@ -14,12 +15,9 @@ ROWS = 300_000
 @pytest.fixture
 def unmerged_partitions(spark):
     """Keep Spark from merging or broadcasting what is small here and would be large on a cluster."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    as_if_large = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings.applied(spark, as_if_large):
+        yield
 
 
 def events(spark, count: int, hot_key: str = "0") -> DataFrame:

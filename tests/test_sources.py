@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from clickweir import settings
 from clickweir.plans.ingest.landing import ingest_behavior_lines, ingest_order_folder, land
 from clickweir.plans.ingest.order_files import load_new_order_files, load_order_lines
 from clickweir.plans.orders.payments import stream_order_payments
@@ -79,11 +80,8 @@ def test_streamed_text_files_keep_the_order_of_their_lines(spark, order_folder,
 def test_lines_of_a_file_that_several_tasks_read_are_numbered_in_order(spark, tmp_path):
     lines = [str(number) if number % 7 else "" for number in range(60_000)]
     (tmp_path / "long.txt").write_text("\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
-    try:
+    with settings.applied(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
         found = rows(numbered_lines(spark.read.text(str(tmp_path))).select("seq", "line"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert list(dict(found).values()) == lines
 
 
