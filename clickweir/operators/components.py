@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``root`` in every chunk that has it, and the smallest of them as ``component``."""
+    """Each node's ``root`` in every chunk that has it, and the smallest as ``component``."""
 
     def merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, BATCHES_PER_CHUNK)):

@@ -29,7 +29,8 @@ def chances_without_each(moves: DataFrame) -> DataFrame:
     size, nodes = moves.selectExpr("count(*)", "count(distinct node)").first()
     is_small = size <= MAX_MATRIX_MOVES and nodes <= MAX_MATRIX_NODES
     solved = _by_matrix(moves) if is_small else _by_joins(moves)
-    return solved.selectExpr("node", "chance", "greatest(round(chance - lost, 14), 0) chance_without")
+    remaining = "greatest(round(chance - lost, 14), 0)"
+    return solved.selectExpr("node", "chance", f"{remaining} as chance_without")
 
 
 def _by_matrix(moves: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def _by_matrix(moves: DataFrame) -> DataFrame:
 def _by_joins(moves: DataFrame) -> DataFrame:
     beginnings = moves.where("node is null")
     walks = beginnings.agg(F.sum("cnt")).first()[0]
-    starts = beginnings.select(F.col("target").alias("node"), (F.col("cnt") / walks).alias("visits"))
+    starts = beginnings.selectExpr("target as node", f"cnt / {walks} as visits")
     chances = materialize(move_chances(moves.where("node is not null")))
     onward = chances.where("target is not null")
     backward = onward.selectExpr("target as node", "node as target", "chance")

@@ -82,7 +82,8 @@ def replay(rows: Iterable[tuple], max_failures: int, delay: int, now: float) ->
         if block is None:
             if (found := streak.fire_until(now)) and found[1] > max_failures:
                 yield *found, False
-            yield from ((None, left.failures, left.at, left.repeats) for left in streak.as_moments())
+            for left in streak.as_moments():
+                yield None, left.failures, left.at, left.repeats
 
 
 def condense(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
@@ -110,7 +111,7 @@ def condense(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
 
 
 def link_blocks(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
-    """From condensed blocks, the state in which each begins. The last state goes to a null block."""
+    """From condensed blocks, the state in which each begins. The last goes to the null block."""
     streak = Streak(delay)
     for block, moments in groupby(rows, itemgetter(0)):
         yield from ((block, *moment) for moment in streak.as_moments())

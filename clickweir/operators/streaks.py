@@ -130,5 +130,6 @@ class StreakRule:
     def _run(self, step: Callable, rows: DataFrame, result: str) -> DataFrame:
         """Apply a step of ``streak_timers`` to rows that are partitioned as it needs them."""
         schema = StructType([rows.schema[self.key], *StructType.fromDDL(result)])
-        run = streak_timers.per_key(partial(step, delay=micros(self.delay)), to_arrow_schema(schema))
+        with_delay = partial(step, delay=micros(self.delay))
+        run = streak_timers.per_key(with_delay, to_arrow_schema(schema))
         return rows.sortWithinPartitions(self.key, "block", "at").mapInArrow(run, schema)

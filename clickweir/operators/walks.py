@@ -30,7 +30,7 @@ class Walk:
         self._starts = starts.select(*self._columns)
 
     def advance(self, estimate: DataFrame) -> DataFrame:
-        """A better estimate of the expected ``visits``, with their ``change``; other columns stay."""
+        """A better estimate of the expected ``visits``, and its ``change``. Other columns stay."""
         visits = estimate.select(*self._columns)
         for _ in range(_STEPS_PER_CHECK - 1):
             visits = self._summed(self._arrivals(visits))

@@ -130,7 +130,7 @@ def sum_spans(
 def totals_at(
     spans: DataFrame, wanted: DataFrame, keys: Sequence[str], window: Sliding
 ) -> DataFrame:
-    """The total ``cnt`` of just the ``wanted`` pairs of key and ``window_no``; 0 if there is none."""
+    """The total ``cnt``, possibly 0, of just the ``wanted`` pairs of key and ``window_no``."""
     length = _OVERLAPS_PER_BLOCK * window.overlap
     block = floor_div(F.col("window_no"), length)
     probes = wanted.withColumns({"block": block, "since": F.col("window_no"), "cnt": F.lit(0)})

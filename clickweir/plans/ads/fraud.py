@@ -36,7 +36,7 @@ def click_habits(clicks: DataFrame) -> DataFrame:
 
 
 def score_clickers(clicks: DataFrame, verdicts: DataFrame, run: Run) -> DataFrame:
-    """Every clicker's chance of fraud. Held-out verdicts only serve to report the model's quality."""
+    """Every clicker's chance of fraud. Held-out verdicts only serve to judge the model."""
     habits = materialize(click_habits(clicks))
     examples = habits.join(verdicts.where("not holdout"), "user_id")
     model = Classifier.train(materialize(examples), FEATURES, "is_fraud", run.path("model"))

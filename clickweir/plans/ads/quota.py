@@ -105,7 +105,7 @@ def quota_losses(clicks: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
 def ad_invalid_click_report(
     spark: SparkSession, data_dir: str, limit: int = DAILY_LIMIT
 ) -> DataFrame:
-    """Tell advertisers per ad and day what the quota passed and blocked, and whom it blacklisted."""
+    """Tell advertisers per ad and day how many clicks and users the quota let pass or blocked."""
     return quota_losses(AD_CLICK_EVENTS.read(spark, data_dir), limit)
 
 

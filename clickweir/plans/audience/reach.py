@@ -24,9 +24,9 @@ def daily_audiences(events: DataFrame) -> DataFrame:
 
 def reach(audiences: DataFrame) -> DataFrame:
     """Each category's estimated viewers per day, per week from Monday, and over all days."""
-    periods = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', null) as (grain, period_start)"
+    periods = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', null)"
     return (
-        audiences.selectExpr("category_id", "sketch", periods)
+        audiences.selectExpr("category_id", "sketch", f"{periods} as (grain, period_start)")
         .groupBy("category_id", "grain", "period_start")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_uv"))
     )
@@ -35,7 +35,7 @@ def reach(audiences: DataFrame) -> DataFrame:
 def approx_category_reach(
     spark: SparkSession, data_dir: str, output: str | None = None, days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """Store the categories' audience sketches of some days, and answer reach from the store alone."""
+    """Store the audience sketches of some days, and answer each category's reach from the store."""
     audiences = daily_audiences(days.events(BEHAVIOR_EVENTS.read(spark, data_dir)))
     output = output or new_folder(spark, "audiences")
     return reach(replace_days(audiences, output, F.col("day"), days))

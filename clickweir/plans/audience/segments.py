@@ -18,7 +18,7 @@ HABITS = ("views", "carts", "buys", "active_days")
 def segment_users(events: DataFrame, run: Run, segments: int = 5) -> DataFrame:
     """Every user's habits and ``segment``. Centres and sizes go to the run's table ``segments``.
 
-    K-means works on ``ln(1 + x)`` of the habits, so that a crawler does not get a segment to itself.
+    K-means works on ``ln(1 + x)`` of the habits, so that a crawler gets no segment to itself.
     Most users share their habits with many others, so it learns from the distinct points, weighted.
     """
     users = materialize(

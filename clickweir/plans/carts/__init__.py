@@ -1 +1 @@
-"""From view to cart to purchase: the funnel, abandoned carts and the chance that a cart is bought."""
+"""From view to cart to purchase: the funnel, abandoned carts and a cart's chance to be bought."""

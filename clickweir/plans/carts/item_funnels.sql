@@ -3,7 +3,8 @@ WITH steps AS (
     SELECT DISTINCT user_id, item_id, behavior, ts FROM stored_clickstream
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
 )
-SELECT seen.item_id, count(DISTINCT seen.user_id) AS viewers, count(DISTINCT cart.user_id) AS carters,
+SELECT seen.item_id, count(DISTINCT seen.user_id) AS viewers,
+       count(DISTINCT cart.user_id) AS carters,
        count(DISTINCT buy.user_id) AS buyers
 FROM (SELECT * FROM steps WHERE behavior = 'pv') seen
 LEFT JOIN (SELECT * FROM steps WHERE behavior = 'cart') cart

@@ -52,7 +52,8 @@ def _load(lines: DataFrame, manifest: KeyedTable, output: str, strict: bool) ->
     with scratch_scope():
         parsed = materialize(ORDER_FILES.parse(lines))
         write_partition(ORDER_FILES.accepted(parsed, strict), f"{output}/events", "load", load_id)
-        write_partition(malformed_lines(ORDER_FILES, parsed), f"{output}/quarantine", "load", load_id)
+        malformed = malformed_lines(ORDER_FILES, parsed)
+        write_partition(malformed, f"{output}/quarantine", "load", load_id)
         contents = parsed.groupBy("file_name").agg(
             F.count("*").alias("lines"),
             F.expr("count_if(reason is null) as loaded"),

@@ -44,8 +44,8 @@ def archive_contents(archive: DataFrame) -> DataFrame:
 def topic_archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the clickstream and web log topics with a stop halfway, and describe the archive."""
     archives = (
-        replay(partial(stream_topic_archive, topic=topic.name), spark, topic, data_dir, deliveries=2)
-        for topic in (BEHAVIOR_LINES, ACCESS_LINES)
+        replay(partial(stream_topic_archive, topic=feed.name), spark, feed, data_dir, deliveries=2)
+        for feed in (BEHAVIOR_LINES, ACCESS_LINES)
     )
     return archive_contents(reduce(DataFrame.union, archives))
 

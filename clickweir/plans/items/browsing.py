@@ -46,5 +46,5 @@ def browse_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def item_browse_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Score the stored clickstream's items by the share of time that a browsing user spends there."""
+    """Score the stored clickstream's items by the share of time that browsing spends on them."""
     return browse_rank(BEHAVIOR_EVENTS.read(spark, data_dir), damping)

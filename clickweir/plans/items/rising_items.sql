@@ -1,6 +1,9 @@
 -- uses: stored_views
 WITH counts AS (
-    SELECT window_end, item_id, count(*) AS cnt FROM stored_views WHERE item_id IS NOT NULL GROUP BY ALL
+    SELECT window_end, item_id, count(*) AS cnt
+    FROM stored_views
+    WHERE item_id IS NOT NULL
+    GROUP BY ALL
 ), gains AS (
     SELECT this.*, coalesce(prev.cnt, 0) AS prev_cnt, this.cnt - prev_cnt AS gain
     FROM counts this

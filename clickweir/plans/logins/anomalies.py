@@ -21,7 +21,7 @@ PRIOR_ATTEMPTS = 5
 
 
 def anomaly_scores(logins: DataFrame) -> DataFrame:
-    """Every attempt with ``hour_bits``, ``address_bits``, ``failure_bits`` and their sum ``score``."""
+    """Every attempt with ``hour_bits``, ``address_bits``, ``failure_bits`` and their ``score``."""
     attempts = logins.where(known("user_id", "ts")).withColumns(
         {"succeeded": F.expr(SUCCEEDED), "part": (utc_hour("ts") * PARTS_OF_DAY / 24).cast("int")}
     )
@@ -31,6 +31,7 @@ def anomaly_scores(logins: DataFrame) -> DataFrame:
     history = Timeline.of(materialize(by_address.rows), ["user_id"]).before(
         tries=Total(F.lit(1)),
         successes=Total(succeeded),
+        failures=Total(~succeeded),
         addresses=Total(F.expr("succeeded and from_here = 0")),
         **parts,
     )
@@ -38,12 +39,13 @@ def anomaly_scores(logins: DataFrame) -> DataFrame:
         "hour_bits": f"log2((successes + {PARTS_OF_DAY}) / (array({', '.join(parts)})[part] + 1))",
         # A known address is no surprise. A new one is as likely as new ones have been so far.
         "address_bits": "if(from_here > 0, 0, log2((successes + 1) / (addresses + 0.5)))",
-        "failure_bits": f"if(succeeded, 0, log2((tries + {PRIOR_ATTEMPTS}) / (tries - successes + 1)))",
+        "failure_bits": f"if(succeeded, 0, log2((tries + {PRIOR_ATTEMPTS}) / (failures + 1)))",
     }
-    scored = history.rows.selectExpr(*logins.columns, *(f"{v} as {k}" for k, v in surprises.items()))
+    bits = (f"{surprise} as {name}" for name, surprise in surprises.items())
+    scored = history.rows.selectExpr(*logins.columns, *bits)
     return scored.withColumn("score", F.expr(" + ".join(surprises)))
 
 
 def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored sign-in attempts against their account's hours, addresses and failure rate."""
+    """Score the stored sign-ins against their account's usual hours, addresses and failure rate."""
     return anomaly_scores(LOGIN_EVENTS.read(spark, data_dir))

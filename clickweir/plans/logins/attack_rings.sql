@@ -6,7 +6,9 @@ WITH RECURSIVE failures AS (
     SELECT DISTINCT user_id, user_id FROM failures
     UNION ALL
     SELECT failures.user_id, min(offered.ring_id)
-    FROM (SELECT ip, min(ring_id) AS ring_id FROM labels JOIN failures USING (user_id) GROUP BY ip) offered
+    FROM (
+        SELECT ip, min(ring_id) AS ring_id FROM labels JOIN failures USING (user_id) GROUP BY ip
+    ) offered
     JOIN failures USING (ip)
     JOIN recurring.labels held ON held.user_id = failures.user_id
     WHERE offered.ring_id < held.ring_id
@@ -16,4 +18,6 @@ WITH RECURSIVE failures AS (
     FROM labels JOIN failures USING (user_id)
     GROUP BY ring_id
 )
-SELECT user_id, ring_id, ring_users, ring_ips FROM labels JOIN rings USING (ring_id) WHERE ring_users > 1
+SELECT user_id, ring_id, ring_users, ring_ips
+FROM labels JOIN rings USING (ring_id)
+WHERE ring_users > 1

@@ -17,7 +17,10 @@ WITH RECURSIVE steps AS (
         SELECT step.*, counter, since, if(timers[1] < ts, timers[1], NULL) AS due,
                [timer FOR timer IN timers IF timer >= ts] AS waiting,
                if(due IS NULL, counter, 0) AS kept
-        FROM walk JOIN steps step ON step.user_id = walk.user_id AND step.attempt_no = walk.attempt_no + 1
+        FROM walk
+        JOIN steps step ON step.user_id = walk.user_id AND step.attempt_no = walk.attempt_no + 1
     )
 )
-SELECT user_id, alert_ts, failures, first_fail_ts FROM walk WHERE alert_ts IS NOT NULL AND failures > 2
+SELECT user_id, alert_ts, failures, first_fail_ts
+FROM walk
+WHERE alert_ts IS NOT NULL AND failures > 2

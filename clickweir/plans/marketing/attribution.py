@@ -16,7 +16,7 @@ from clickweir.storage import materialize
 
 
 def last_click_attribution(events: DataFrame, lookback: timedelta = DAY) -> DataFrame:
-    """Each user's first install, with the last click in less than ``lookback`` before it, if any."""
+    """Each user's first install, with any last click in less than ``lookback`` before it."""
     installs = _first_installs(events)
     winners = (
         Salted(_clicks(events), ["user_id"])
@@ -42,7 +42,7 @@ def install_attribution(
 def click_path_moves(events: DataFrame) -> DataFrame:
     """How often users moved from channel ``node`` to channel ``target`` before their first install.
 
-    A path starts from a null node. It ends at a null target, with ``success`` if the user installed.
+    A path starts from a null node and ends at a null target, with ``success`` for an install.
     """
     clicks = materialize(
         Salted(_clicks(events), ["user_id"])

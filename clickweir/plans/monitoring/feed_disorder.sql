@@ -11,7 +11,8 @@ WITH timed AS (
     WHERE micros IS NOT NULL
 )
 SELECT feed, count(*) AS events, count(*) FILTER (behind > 0) AS out_of_order,
-       count(*) FILTER (behind > 1000000) AS over_1s, count(*) FILTER (behind > 61000000) AS over_61s,
+       count(*) FILTER (behind > 1000000) AS over_1s,
+       count(*) FILTER (behind > 61000000) AS over_61s,
        max(behind) // 1000 AS max_lag_ms
 FROM lags
 GROUP BY ALL

@@ -33,7 +33,7 @@ def feed_status(spark: SparkSession, log: str, patience: timedelta = PATIENCE) -
 
     That also finds a job that has died and so writes no entries at all.
     """
-    figures = ("observed_at", "batch_id", "rows_per_second", "watermark", "state_rows", "state_bytes")
+    figures = ("observed_at", "rows_per_second", "watermark", "state_rows", "state_bytes")
     last_input = "nvl(max(if(input_rows > 0, observed_at, null)), min(observed_at))"
     return (
         read_table(spark, log, HEALTH_SCHEMA)

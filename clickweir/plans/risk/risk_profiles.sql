@@ -9,5 +9,6 @@ WITH alerted AS (
     GROUP BY ALL
 )
 SELECT *, (SELECT count(*) FROM stored_clickstream buy
-           WHERE buy.user_id = alerted.user_id AND behavior = 'buy' AND ts >= first_alert_ts) AS buys_after
+           WHERE buy.user_id = alerted.user_id AND behavior = 'buy' AND ts >= first_alert_ts
+          ) AS buys_after
 FROM alerted

@@ -24,7 +24,7 @@ _WEEKDAY_WEIGHT = f"if(age % 7 = 0, {_WEIGHT}, 0)"
 
 
 def forecast_last_day(events: DataFrame) -> DataFrame:
-    """``forecast_pv`` beside ``actual_pv`` for the latest day's hours, learned from earlier days."""
+    """``forecast_pv`` and ``actual_pv`` of the latest day's hours, learned from earlier days."""
     views = page_views(events, "category_id")
     hourly = materialize(tumbling_aggregate(views, ["category_id"], {"pv": F.count("*")}))
     midnight = start_of_last_days(hourly, 1, "window_start")
@@ -67,7 +67,8 @@ def _forecast(history: DataFrame) -> DataFrame:
     average_day = views / days
     factor = (weekday_views + prior * shop_factor) / (average_day * weekdays + prior)
     share = (F.col("views") + prior * F.get(F.lit(_shop_day(history)), "hour")) / (views + prior)
-    return per_hour.select("category_id", "hour", (average_day * factor * share).alias("forecast_pv"))
+    forecast = average_day * factor * share
+    return per_hour.select("category_id", "hour", forecast.alias("forecast_pv"))
 
 
 def _shop_week(history: DataFrame) -> tuple[float, float, float]:

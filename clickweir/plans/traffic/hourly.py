@@ -60,7 +60,7 @@ def stream_dashboard(
     bitmap: Bitmap = VISITOR_BITMAP,
     options: StreamOptions = LIVE,
 ) -> DataFrame:
-    """Append each closed hour's views, visitors and top item to ``dashboard``, from one consumer."""
+    """Append each closed hour's views, visitors and top item to ``dashboard``, as one consumer."""
     job = StreamJob("dashboard", spark, source, output, options)
     views = page_views(job.read_lines(CLICKSTREAM, single_consumer=True))
     # A view counts once for its user and once for its item, so one aggregate serves all figures.

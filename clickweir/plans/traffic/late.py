@@ -36,11 +36,13 @@ def late_page_views(
 
 
 def views_lost_per_delay(events: DataFrame, delays: Sequence[timedelta]) -> DataFrame:
-    """For each watermark delay, how many of all ``views`` are ``dropped``, and in how many hours."""
+    """Per watermark delay, how many of all ``views`` are ``dropped``, and in how many hours."""
     overdue = F.expr("unix_micros(watermark) - unix_micros(window_end) as overdue")
     late = late_views(events, timedelta(0)).groupBy("window_end", overdue).count()
     return (
-        late.unionByName(page_views(events).selectExpr("count(*) as views"), allowMissingColumns=True)
+        page_views(events)
+        .selectExpr("count(*) as views")
+        .unionByName(late, allowMissingColumns=True)
         .withColumn("delay", F.explode(F.lit(sorted(set(map(micros, delays))))))
         .groupBy((F.col("delay") / micros(SECOND)).alias("delay_s"))
         .agg(

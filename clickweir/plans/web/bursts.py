@@ -13,7 +13,7 @@ from clickweir.sources.lines import WEB_LOG
 def bursting_addresses(
     requests: DataFrame, limit: int = 30, period: timedelta = MINUTE
 ) -> DataFrame:
-    """One row per address and day on which it had sent over ``limit`` requests within ``period``."""
+    """One row per address and day on which it sent over ``limit`` requests within ``period``."""
     return (
         trailing_count(requests, ["ip"], period)
         .where(F.col("load") > limit)

@@ -1,4 +1,4 @@
-"""What late requests do to the URL counts of a run that takes requests one by one as they arrive."""
+"""What late requests do to the URL counts of a run that takes requests one by one on arrival."""
 
 from datetime import timedelta
 

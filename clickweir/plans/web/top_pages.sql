@@ -5,7 +5,8 @@ WITH pages AS (
     FROM web_requests
     GROUP BY ALL
 )
-SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, page)::INTEGER AS rank,
+SELECT window_end,
+       row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, page)::INTEGER AS rank,
        page, cnt, ips
 FROM pages
 WHERE NOT regexp_matches(translate(page, 'CGIJNOPS', 'cgijnops'), '\.(css|js|png|jpg|ico)$')

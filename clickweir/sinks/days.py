@@ -53,7 +53,8 @@ def replace_days(rows: DataFrame, path: str, day: Column, days: DayRange = ALL_D
     if days.first:
         dated = dated.where(F.col("day") >= days.first)
         first, last = days.first.isoformat(), (days.last or date.max).isoformat()
-        named = [day for day in tables.stored_partitions(spark, path, "day") if first <= day <= last]
+        stored = tables.stored_partitions(spark, path, "day")
+        named = [text for text in stored if first <= text <= last]
     tables.replace_partitions(dated, path, "day", named)
     return tables.read_table(spark, path, rows.schema)
 

@@ -61,7 +61,8 @@ def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> Dat
     A rerun replaces the outputs of the given labels, also those for which it has no rows.
     """
     spark = rows.sparkSession
-    replace_partitions(rows, path, column, set(labels) & set(stored_partitions(spark, path, column)))
+    written_before = set(labels).intersection(stored_partitions(spark, path, column))
+    replace_partitions(rows, path, column, written_before)
     return read_table(spark, path, rows.schema)
 
 

@@ -5,7 +5,7 @@ WITH split AS (
     FROM access_lines
 ), timed AS (
     SELECT *, try_strptime(fields[4], '%d/%m/%Y:%H:%M:%S') AS written,
-           if(regexp_full_match(fields[5], '[+-][0-9]{2}[0-5][0-9]'), fields[5]::INTEGER, NULL) AS hhmm
+           if(regexp_full_match(fields[5], '[+-][0-9]{2}[0-5][0-9]'), fields[5]::INT, NULL) AS hhmm
     FROM split
 )
 SELECT seq, received_at AT TIME ZONE 'UTC' AS received_at, line,

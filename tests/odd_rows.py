@@ -14,7 +14,7 @@ LOWEST, HIGHEST = -(2**63), 2**63 - 1
 # 108001 and 360690 share a bit of the visitor bitmap.
 USERS = [1] * 8 + [2, 2, 3, 4, 5, 6, -1, 108001, 360690, LOWEST, HIGHEST]
 ITEMS = [10] * 5 + [11, 11, 12, 13, 14, -3, LOWEST, HIGHEST]
-URLS = ["/"] * 4 + ["/a", "/A", "/a?x=1", "/a#top", "?q", "/x.PNG", "/x.js?v=2", "/￮", "/😀"]
+URLS = ["/"] * 4 + ["/a", "/A", "/a?x=1", "/a#top", "?q", "/x.PNG", "/x.js?v=2", "/\uffee", "/😀"]
 ADDRESSES = ["192.0.2.1"] * 6 + ["192.0.2.2", "192.0.2.3", "2001:db8::1", "-"]
 
 BAD_BEHAVIOR_LINES = [
@@ -24,7 +24,7 @@ BAD_BEHAVIOR_LINES = [
     "1,2,3,pv",
     "1;2;3;pv;100",
     "user,item,category,behavior,time",
-    "﻿1,2,3,pv,100",
+    "\ufeff1,2,3,pv,100",
     '"1",2,3,pv,100',
     "12.0,2,3,pv,100",
     "\x7f1,2,3,pv,100",
@@ -52,7 +52,7 @@ BAD_LOG_LINES = [
     "192.0.2.1 - - 01/01/2100:00:00:00 +0000 GET /",
     "192.0.2.1 - - 30/03/2025:00:00:01 +0000 GET  \r",
 ]
-BAD_ORDER_LINES = [None, "", "1,create,", "x,create,,100", "﻿1,create,,100", "1,pay,t,soon"]
+BAD_ORDER_LINES = [None, "", "1,create,", "x,create,,100", "\ufeff1,create,,100", "1,pay,t,soon"]
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -157,9 +157,9 @@ def _behavior_events(random: Random) -> list[tuple]:
 def _marketing_events(random: Random) -> list[tuple]:
     users = ["0"] * 15 + ["", "a", "A", *map(str, range(1, 30))]
     behaviors = ["click"] * 5 + ["download", "download", "install", "uninstall", "Uninstall"]
-    channels = ["store", "store", "store ", "mail", "", "a", "￮", "😀"]
+    channels = ["store", "store", "store ", "mail", "", "a", "\uffee", "😀"]
     events = [
-        tuple(_maybe(random, values) for values in (users, behaviors, channels)) + (_instant(random),)
+        (*(_maybe(random, values) for values in (users, behaviors, channels)), _instant(random))
         for _ in range(300)
     ]
     return _with_copies(random, events)
@@ -169,7 +169,9 @@ def _ad_clicks(random: Random) -> list[tuple]:
     def click(user, ad, ts):
         return user, ad, _maybe(random, ["北", "北 ", "南", ""]), _maybe(random, ["城", ""]), ts
 
-    clicks = [click(_maybe(random, USERS), _maybe(random, [5, 6]), _instant(random)) for _ in range(200)]
+    clicks = [
+        click(_maybe(random, USERS), _maybe(random, [5, 6]), _instant(random)) for _ in range(200)
+    ]
     clicks += [click(1, 5, _instant(random)) for _ in range(330)]
     clicks += [click(70 + extra, 5, at(MIDNIGHT)) for extra in (0, 1) for _ in range(100 + extra)]
     random.shuffle(clicks)
@@ -189,7 +191,7 @@ def _logins(random: Random) -> list[tuple]:
 
 def _generic_events(random: Random) -> list[tuple]:
     events = [
-        (n % 50, _instant(random), 1, _maybe(random, ["view", "View"]), _maybe(random, [0.25, -3.0]))
+        (n % 50, _instant(random), 1, _maybe(random, ["view", "View"]), _maybe(random, [0.25, -3]))
         for n in range(100)
     ]
     unusual = {"nan": [math.nan, 1.0], "infinite": [math.inf, 1.0], "none": [None]}

@@ -62,7 +62,8 @@ def rows(result: DataFrame) -> list[tuple]:
 def write_rows(path: Path, table: Table, values: Iterable[tuple]) -> None:
     """Write one Parquet file with a table's columns."""
     types = _ARROW_TYPES | ({"timestamp": pa.timestamp("us")} if table is tables.EVENTS else {})
-    schema = pa.schema((name, types[kind]) for name, kind in map(str.split, table.schema.split(",")))
+    columns = map(str.split, table.schema.split(","))
+    schema = pa.schema((name, types[kind]) for name, kind in columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in values]
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 

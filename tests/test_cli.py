@@ -33,7 +33,7 @@ def test_help_lists_every_command(capsys):
 def test_a_streaming_job_takes_its_window_and_options(spark, tmp_path):
     feed = Feed(tmp_path / "feed", BEHAVIOR_LINES)
     feed.deliver_lines([behavior_line(5, item=3), behavior_line(5, item=4)])
-    paths = ["--source", feed.source.path, "--output", f"{tmp_path}/job", "--save", f"{tmp_path}/top"]
+    paths = ["--source", feed.source.path, "--output", str(tmp_path), "--save", f"{tmp_path}/top"]
     settings = "--window-size 2m --window-slide 60s --top 1 --until end --delay forever --strict"
     cli.main(["stream-hot-items", *paths, *settings.split()])
     assert rows(spark.read.parquet(f"{tmp_path}/top")) == [(at(60), 1, 3, 1), (at(120), 1, 3, 1)]
@@ -41,7 +41,8 @@ def test_a_streaming_job_takes_its_window_and_options(spark, tmp_path):
 
 def test_a_report_takes_a_list(spark, odd_dir, tmp_path):
     sizes = "--sizes-log2 29 27 24 20 16".split()
-    cli.main(["visitor-bitmap-collisions", "--data-dir", odd_dir, "--save", f"{tmp_path}/out", *sizes])
+    paths = ["--data-dir", odd_dir, "--save", f"{tmp_path}/out"]
+    cli.main(["visitor-bitmap-collisions", *paths, *sizes])
     assert_as_defined(spark.read.parquet(f"{tmp_path}/out"), "bitmap_losses", odd_dir)
 
 

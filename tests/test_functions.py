@@ -23,7 +23,8 @@ def test_integers_are_a_sign_and_ascii_digits_that_fit(spark):
 
 
 def test_log_times_are_real_exactly_written_and_in_utc(spark):
-    written = ["01/01/1970:00:00:05", "29/02/2024:23:59:59", "29/02/2025:00:00:00", "1/01/2025:00:00:00"]
+    written = ["01/01/1970:00:00:05", "29/02/2024:23:59:59"]
+    written += ["29/02/2025:00:00:00", "1/01/2025:00:00:00"]
     assert apply(spark, text.log_time, "string", written) == [at(5), at(1_709_251_199), None, None]
 
 

@@ -39,7 +39,8 @@ def test_browse_rank_is_the_walkers_stationary_distribution(spark, request, tabl
     data_dir = request.getfixturevalue(tables)
     if tables == "odd_dir":
         request.getfixturevalue("hot")
-    viewed = f"FROM ({definition('stored_views')}) WHERE user_id IS NOT NULL AND item_id IS NOT NULL"
+    views = definition("stored_views")
+    viewed = f"FROM ({views}) WHERE user_id IS NOT NULL AND item_id IS NOT NULL"
     items = [item for (item,) in query(data_dir, f"SELECT DISTINCT item_id {viewed} ORDER BY 1")]
     steps = np.zeros((len(items), len(items)))
     for item, next_item, count in query(data_dir, definition("browse_steps")):
@@ -59,7 +60,8 @@ def click_paths(data_dir):
     for user in {event[0] for event in events}:
         own = [event[1:] for event in events if event[0] == user]
         install = min((ts for ts, _, behavior in own if behavior == "install"), default=np.inf)
-        clicks = [(ts, c) for ts, c, kind in own if kind == "click" and c is not None and ts <= install]
+        clicks = [(ts, channel) for ts, channel, kind in own if kind == "click" and ts <= install]
+        clicks = [click for click in clicks if click[1] is not None]
         if clicks:
             yield [None, *(channel for _, channel in sorted(clicks)), bool(install < np.inf)]
 

@@ -42,14 +42,16 @@ def test_fraud_scores_rank_held_out_users_and_ignore_their_verdicts(spark, mediu
     assert dict(stored(spark, tmp_path, "quality"))["area_under_roc"] == pytest.approx(area)
     assert list(tmp_path.glob("*/model/metadata"))
 
-    flipped = AD_USER_LABELS.read(spark, medium_dir).withColumn("is_fraud", F.expr("is_fraud != holdout"))
-    again = score_clickers(AD_CLICK_EVENTS.read(spark, medium_dir), flipped, Run(spark, str(tmp_path)))
+    clicks, verdicts = (t.read(spark, medium_dir) for t in (AD_CLICK_EVENTS, AD_USER_LABELS))
+    flipped = verdicts.withColumn("is_fraud", F.expr("is_fraud != holdout"))
+    again = score_clickers(clicks, flipped, Run(spark, str(tmp_path)))
     assert [row[2] for row in rows(again)] == pytest.approx([row[2] for row in found], abs=1e-12)
 
 
 def test_with_one_kind_of_verdict_all_clickers_score_the_same(spark, odd_dir, tmp_path):
     verdicts = AD_USER_LABELS.read(spark, odd_dir).where("is_fraud is not false")
-    found = score_clickers(AD_CLICK_EVENTS.read(spark, odd_dir), verdicts, Run(spark, str(tmp_path)))
+    clicks = AD_CLICK_EVENTS.read(spark, odd_dir)
+    found = score_clickers(clicks, verdicts, Run(spark, str(tmp_path)))
     assert len({score for _, _, score in rows(found)}) == 1
 
 
@@ -62,14 +64,15 @@ def test_cart_scores_rank_the_test_week_and_use_nothing_after_a_cart(spark, medi
     assert list(tmp_path.glob("*/model/metadata"))
 
     cut = MIDNIGHT - 3 * 86_400
-    events = BEHAVIOR_EVENTS.read(spark, medium_dir).where(f"behavior = 'cart' or bigint(ts) < {cut}")
+    only_carts_after_cut = f"behavior = 'cart' or bigint(ts) < {cut}"
+    events = BEHAVIOR_EVENTS.read(spark, medium_dir).where(only_carts_after_cut)
     again = rows(score_carts(events, Run(spark, str(tmp_path))))
     before, after = ([row[4] for row in scored if row[2] <= at(cut)] for scored in (found, again))
     assert after == pytest.approx(before, abs=1e-6)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_recommendations_are_unseen_items_and_beat_the_most_viewed(spark, request, tmp_path, tables):
+def test_recommendations_are_unseen_and_beat_the_most_viewed(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     if tables == "odd_dir":
         request.getfixturevalue("hot")
@@ -86,7 +89,8 @@ def test_recommendations_are_unseen_items_and_beat_the_most_viewed(spark, reques
     unseen = {user: [item for item in chart if item not in seen[user]] for user in seen}
     assert lists.keys() <= seen.keys()
     for user in seen:
-        assert len(set(lists[user]) & set(unseen[user])) == len(lists[user]) == len(unseen[user][:10])
+        assert len(lists[user]) == len(unseen[user][:10])
+        assert len(lists[user]) == len(set(lists[user]) & set(unseen[user]))
     if tables == "medium_dir":
         returned = seen.keys() & later.keys()
         personal, popular = (
@@ -100,7 +104,8 @@ def test_recommendations_are_unseen_items_and_beat_the_most_viewed(spark, reques
 
 def test_the_forecast_beats_last_weeks_mean_and_ignores_the_target_day(spark, medium_dir):
     found = rows(page_view_forecast(spark, medium_dir))
-    hourly = query(medium_dir, f"SELECT category_id, window_end, count(*) FROM {VIEWS} GROUP BY ALL")
+    per_hour = f"SELECT category_id, window_end, count(*) FROM {VIEWS} GROUP BY ALL"
+    hourly = query(medium_dir, per_hour)
     actual, mean = Counter(), Counter()
     for category, end, views in hourly:
         actual[category, end] = views

@@ -19,7 +19,6 @@ from clickweir.plans.monitoring.health import feed_status, stream_health_log
 from clickweir.plans.traffic.bitmaps import stream_bitmap_visitors
 from clickweir.plans.traffic.views import page_views_live_watermark, stream_page_views
 from clickweir.plans.web.hot import stream_hot_urls
-from clickweir.sinks.tables import read_table
 from clickweir.sources.tables import ACCESS_LINES, AD_CLICK_EVENTS, BEHAVIOR_LINES, LOGIN_EVENTS
 from clickweir.storage import Snapshots
 from clickweir.streaming.health import HEALTH_SCHEMA, read_health_log
@@ -57,7 +56,9 @@ def test_a_late_view_counts_in_those_of_its_sliding_windows_that_are_open(
     window, options = Sliding(20 * SECOND, 10 * SECOND), replace(CATCH_UP, console=True)
     for seconds in ([105, 111], [106, 121]):
         clickstream.deliver_lines(map(behavior_line, seconds))
-        ranking = stream_hot_items(spark, clickstream.source, str(tmp_path), window, options=options)
+        ranking = stream_hot_items(
+            spark, clickstream.source, str(tmp_path), window, options=options
+        )
     assert rows(ranking) == [(at(110), 1, 1, 1), (at(120), 1, 1, 3)]
     assert "时间:1970-01-01 00:02:00.0\nNo:0商品id:1浏览量:3\n=====" in capsys.readouterr().out
 
@@ -124,16 +125,19 @@ def test_a_new_consumer_group_starts_at_the_latest_message(spark, clickstream, t
     assert messages_seen_by("late") == 0
     clickstream.deliver_lines([behavior_line(3)] * 4)
     assert (messages_seen_by("early"), messages_seen_by("late")) == (6, 4)
-    assert [line.partition("> ")[0] for line in capsys.readouterr().out.splitlines()] == ["early", "late"]
+    printed = capsys.readouterr().out.splitlines()
+    assert [line.partition("> ")[0] for line in printed] == ["early", "late"]
 
 
 def test_a_job_follows_its_feed_until_it_is_stopped(spark, clickstream, tmp_path):
     options = replace(LIVE, every=100 * MILLISECOND)
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(stream_page_views, spark, clickstream.source, str(tmp_path), options=options)
+        job = pool.submit(
+            stream_page_views, spark, clickstream.source, str(tmp_path), options=options
+        )
         clickstream.deliver_lines([behavior_line(5), behavior_line(4000)])
         give_up = time.monotonic() + 120
-        while read_table(spark, f"{tmp_path}/pv", "pv bigint").isEmpty() and time.monotonic() < give_up:
+        while not list(tmp_path.glob("pv/batch_id=*")) and time.monotonic() < give_up:
             time.sleep(0.2)
         spark.streams.active[0].stop()
     assert rows(job.result()) == [(at(3600), 1)]
@@ -147,7 +151,8 @@ def test_the_health_log_accounts_for_every_message(spark, small_dir):
         "page_views": BEHAVIOR_LINES.read(spark, small_dir).count(),
         "web_sessions": ACCESS_LINES.read(spark, small_dir).count(),
     }
-    assert log.where("state_rows > 0 and watermark is not null").select("job").distinct().count() == 2
+    with_state = log.where("state_rows > 0 and watermark is not null")
+    assert with_state.select("job").distinct().count() == 2
     assert log.where("stalled").isEmpty()
 
 

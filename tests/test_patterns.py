@@ -40,7 +40,8 @@ FUNNELS = {
 
 
 def steps(history: str):
-    return [(kind, at(int(second))) for kind, second in (step.split("@") for step in history.split())]
+    pairs = (step.split("@") for step in history.split())
+    return [(kind, at(int(second))) for kind, second in pairs]
 
 
 def test_failure_pairs_are_direct_neighbours_less_than_two_seconds_apart(spark):

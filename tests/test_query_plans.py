@@ -11,7 +11,12 @@ from clickweir.plans.logins.pairs import failure_pairs
 from clickweir.plans.logins.streaks import failure_streak
 from clickweir.plans.marketing.channels import channel_counts
 from clickweir.sinks.days import DayRange
-from clickweir.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS, MARKETING_EVENTS
+from clickweir.sources.tables import (
+    AD_CLICK_EVENTS,
+    BEHAVIOR_EVENTS,
+    LOGIN_EVENTS,
+    MARKETING_EVENTS,
+)
 
 
 @pytest.fixture

@@ -60,7 +60,7 @@ def in_time_order(spark, table: Table, data_dir: str) -> list[list[tuple]]:
 
 @pytest.fixture
 def crash_once(monkeypatch):
-    """Break off one micro-batch after it has written all its outputs, and before it is committed."""
+    """Break off one micro-batch after it has written its outputs, and before it is committed."""
     armed, register = [], StreamJob.for_each_batch
 
     def for_each_batch(job, step, stream, handler, mode="append"):
@@ -108,7 +108,8 @@ def test_a_batch_that_is_run_twice_doubles_nothing(
     with pytest.raises(StreamingQueryException, match="lost the cluster"):
         job(spark, feed.source, output, options=LIVE.for_delivery(False))
     feed.deliver(third)
-    assert_as_defined(job(spark, feed.source, output, options=LIVE.for_delivery(True)), name, odd_dir)
+    result = job(spark, feed.source, output, options=LIVE.for_delivery(True))
+    assert_as_defined(result, name, odd_dir)
     assert not spark.streams.active
 
     if command == "stream-ad-clicks-by-province":

@@ -80,7 +80,8 @@ def test_a_rerun_replaces_its_days_also_those_that_have_become_empty(spark, tmp_
     def store(days_with_rows, value, days):
         result = [(at(86_400 * day), value) for day in days_with_rows]
         table = frame(spark, "ts timestamp, value string", result)
-        return [(ts.day, v) for ts, v in rows(replace_days(table, str(tmp_path), utc_day("ts"), days))]
+        stored = replace_days(table, str(tmp_path), utc_day("ts"), days)
+        return [(ts.day, text) for ts, text in rows(stored)]
 
     store(range(4), "old", DayRange())
     middle = DayRange(date(1970, 1, 2), date(1970, 1, 3))
@@ -88,7 +89,8 @@ def test_a_rerun_replaces_its_days_also_those_that_have_become_empty(spark, tmp_
 
 
 def test_routing_again_replaces_the_named_outputs_only(spark, tmp_path):
-    route(frame(spark, SCHEMA, [("a", 1), ("b", 1), ("c", 1)]), str(tmp_path), "key", ["a", "b", "c"])
+    earlier = frame(spark, SCHEMA, [("a", 1), ("b", 1), ("c", 1)])
+    route(earlier, str(tmp_path), "key", ["a", "b", "c"])
     routed = route(frame(spark, SCHEMA, [("a", 2)]), str(tmp_path), "key", ["a", "b"])
     assert rows(routed) == [("a", 2), ("c", 1)]
 
@@ -118,7 +120,8 @@ def test_a_second_repair_writes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_a_bitmap_that_is_stored_twice_counts_once(spark, odd_dir):
-    hourly = window_bitmaps(page_views(BEHAVIOR_EVENTS.read(spark, odd_dir)), "user_id", VISITOR_BITMAP)
+    views = page_views(BEHAVIOR_EVENTS.read(spark, odd_dir))
+    hourly = window_bitmaps(views, "user_id", VISITOR_BITMAP)
     assert_as_defined(roll_up_bitmaps(hourly.union(hourly)), "daily_bitmap_visitors", odd_dir)
 
 
@@ -127,7 +130,8 @@ def test_detectors_can_be_run_by_name_and_again(spark, odd_dir, tmp_path, capsys
     printed = [line.partition("> ")[0] for line in capsys.readouterr().out.splitlines()]
     assert sorted(printed) == [label for label, _, _ in rows(feed)]
     assert set(printed) == {"black", "timeout"}
-    feed = labelled_alert_feed(spark, odd_dir, str(tmp_path), ["black", "login_pair", "login_streak"])
+    others = ["black", "login_pair", "login_streak"]
+    feed = labelled_alert_feed(spark, odd_dir, str(tmp_path), others)
     assert_as_defined(feed, "labelled_alerts", odd_dir)
     with pytest.raises(ValueError, match="choose detectors"):
         labelled_alert_feed(spark, odd_dir, labels=["unknown"])

@@ -80,19 +80,22 @@ def test_heavy_urls_per_day(spark, data_dir):
 def test_heavy_urls_among_far_more_urls_than_the_sketch_tracks(spark):
     url = "case when id % 200 = 0 then 'heavy' when id % 400 = 1 then 'light' else string(id) end"
     requests = spark.range(400_000).selectExpr(f"{url} as url", "timestamp_seconds(0) as ts")
-    assert rows(heavy_urls(requests).drop("day")) == [("heavy", pytest.approx(2000, abs=200), 400_000)]
+    found = rows(heavy_urls(requests).drop("day"))
+    assert found == [("heavy", pytest.approx(2000, abs=200), 400_000)]
 
 
 def test_arrival_delay_percentiles_hold_their_rank(spark, data_dir):
     delays = {}
-    for topic, parsed in {"behavior_lines": "parsed_clickstream", "access_lines": "parsed_web_log"}.items():
+    topics = {"behavior_lines": "parsed_clickstream", "access_lines": "parsed_web_log"}
+    for topic, parsed in topics.items():
         per_day = f"""
             SELECT received_at::DATE, list(epoch_us(received_at) - epoch_us(ts))
             FROM ({definition(parsed)}) WHERE reason IS NULL GROUP BY ALL"""
         for day, micros in query(data_dir, per_day):
             delays[topic, day] = sorted(delay // 1000 for delay in micros)
     found = rows(approx_arrival_delay_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(*key, p) for key in sorted(delays) for p in (50, 90, 95, 99)]
+    keys = [(*key, percentile) for key in sorted(delays) for percentile in (50, 90, 95, 99)]
+    assert [row[:3] for row in found] == keys
     for topic, day, percentile, events, delay in found:
         exact, slack = delays[topic, day], 0.002 * events + 1
         first, last = bisect_left(exact, delay) + 1, bisect_right(exact, delay)

@@ -14,7 +14,7 @@ ROWS = 300_000
 
 @pytest.fixture
 def unmerged_partitions(spark):
-    """Keep Spark from merging or broadcasting what is small here and would be large on a cluster."""
+    """Keep Spark from merging or broadcasting what is small here and large on a cluster."""
     as_if_large = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings.applied(spark, as_if_large):
         yield
@@ -31,7 +31,8 @@ def events(spark, count: int, hot_key: str = "0") -> DataFrame:
 
 
 def largest_task_share(result: DataFrame) -> float:
-    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.hash("*"))).collect()
+    tasks = result.groupBy(F.spark_partition_id())
+    per_task = tasks.agg(F.count("*"), F.sum(F.hash("*"))).collect()
     sizes = [size for _, size, _ in per_task]
     return max(sizes) / sum(sizes)
 
@@ -69,7 +70,8 @@ def test_a_flood_of_copies_is_merged_before_it_is_sorted(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, hot, how):
-    facts, lookup = events(spark, 3000), spark.range(0, 500, 2).selectExpr("id as key", "-id as note")
+    facts = events(spark, 3000)
+    lookup = spark.range(0, 500, 2).selectExpr("id as key", "-id as note")
     assert rows(Salted(facts, ["key"]).join(lookup, how)) == rows(facts.join(lookup, "key", how))
 
 

@@ -1,5 +1,7 @@
 """Raw lines, text files and broker records become the right rows."""
 
+from codecs import BOM_UTF8
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -25,7 +27,7 @@ def order_folder(tmp_path):
     """Made-up order files, one of them with a corrupted line."""
     folder = tmp_path / "tills"
     folder.mkdir()
-    (folder / "till 1.txt").write_bytes(b"\xef\xbb\xbf7,create,,100\r\n7,pay,t1,100\r\n8,create,,101")
+    (folder / "till 1.txt").write_bytes(BOM_UTF8 + b"7,create,,100\r\n7,pay,t1,100\r8,create,,101")
     (folder / "till 2.txt").write_text("9,pay,t2,102\n9,create,,102\n9,create\n")
     return folder
 

@@ -86,7 +86,7 @@ def test_long_histories_also_if_the_failures_never_stop(spark, request, split):
     block_length=st.integers(1, 80),
     max_failures=st.integers(0, 3),
 )
-def test_blocks_replayed_apart_give_the_alerts_of_the_whole(steps, delay, block_length, max_failures):
+def test_blocks_replayed_apart_give_all_alerts(steps, delay, block_length, max_failures):
     history = list(zip(accumulate(gap for gap, _ in steps), (kind < 11 for _, kind in steps)))
     grouped = groupby(moments_of(history), lambda moment: moment.at // block_length)
     blocks = {block: list(moments) for block, moments in grouped}

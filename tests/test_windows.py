@@ -19,9 +19,9 @@ each_shape = pytest.mark.parametrize(("size", "slide"), [(60, 5), (10, 10), (25,
 
 @pytest.fixture(scope="module")
 def events():
-    random = Random(1)
+    random, users = Random(1), [None, *range(9)]
     return [
-        (int(random.paretovariate(0.9)), random.choice([None, *range(9)]), random.randint(-300, 700))
+        (int(random.paretovariate(0.9)), random.choice(users), random.randint(-300, 700))
         for _ in range(3000)
     ]
 
@@ -43,7 +43,8 @@ def users_by_window(events, size, slide):
 @each_shape
 def test_sliding_counts(table, events, size, slide):
     wanted = [(*group, len(users)) for group, users in users_by_window(events, size, slide).items()]
-    assert rows(window_count(table, ["key"], Sliding(size * SECOND, slide * SECOND))) == sorted(wanted)
+    found = window_count(table, ["key"], Sliding(size * SECOND, slide * SECOND))
+    assert rows(found) == sorted(wanted)
 
 
 @each_shape
