@@ -60,11 +60,16 @@ class Streak:
         return found
 
     def as_moments(self) -> Iterator[Moment]:
-        """Moments that bring a new streak into this state."""
-        timers = set(self._timers_set_at)
-        counter = {self._since: self._failures} if self._failures else {}
-        for at in timers | counter.keys():
-            yield Moment(at, False, at in timers, False, counter.get(at, 0))
+        """Moments that bring a new streak into this state.
+
+        Like real ones, all from the streak's start on end with a failure; ``condense`` needs that.
+        """
+        timers, failures = set(self._timers_set_at), {}
+        if self._failures:
+            failures = {at: 1 for at in timers if at > self._since}
+            failures[self._since] = self._failures - len(failures)
+        for at in timers | failures.keys():
+            yield Moment(at, False, at in timers, False, failures.get(at, 0))
 
 
 def replay(rows: Iterable[tuple], max_failures: int, delay: int, now: float) -> Iterator[tuple]:

@@ -34,14 +34,15 @@ def stream_ad_clicks_by_province(
 ) -> DataFrame:
     """Append closed windows' passed clicks per province to ``count``, and warnings to ``black``."""
     job = StreamJob("ad_clicks_by_province", spark, source, output, options)
-    open_windows = OpenWindows(job.snapshots("panes"), ["province"], window, F.sum)
+    open_windows = OpenWindows(job.carried("panes"), ["province"], window, F.sum)
+
+    def publish_counts(spans: DataFrame, batch_id: int) -> None:
+        job.emit("count", sum_spans(spans, ["province"], window).drop("window_start"), batch_id)
 
     def publish(admitted: DataFrame, current: Slice) -> None:
         job.emit("black", warnings_among(admitted, limit, message), current.batch_id)
         passed = count_spans(admitted.where(_PASSED), ["province"], window)
-        closed = open_windows.advance(passed, current.now, current.batch_id)
-        counts = sum_spans(closed, ["province"], window).drop("window_start")
-        job.emit("count", counts, current.batch_id)
+        open_windows.advance(passed, current.now, current.batch_id, publish_counts)
 
     on_admitted(job, job.read(AD_CLICK_EVENTS).drop("city"), click_quota(limit), publish)
     job.run()

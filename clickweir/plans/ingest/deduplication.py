@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.storage import materialize
@@ -12,6 +12,13 @@ from clickweir.streaming.job import StreamJob, without_end_marks
 from clickweir.streaming.options import LIVE, StreamOptions
 from clickweir.streaming.repeats import first_sightings
 
+EVENT_COUNTS = KeyedLayout(
+    "counts",
+    "window_end timestamp, behavior string, cnt bigint",
+    keys=("window_end", "behavior"),
+    combine={"cnt": "sum"},
+)
+
 
 def stream_deduplicated_events(
     spark: SparkSession, source: Source, output: str, options: StreamOptions = LIVE
@@ -21,14 +28,12 @@ def stream_deduplicated_events(
     An event is remembered until its hour closes. After that, all events of the hour are late.
     """
     job = StreamJob("deduplicated_events", spark, source, output, options)
-    keys = ["window_end", "behavior"]
-    schema = "window_end timestamp, behavior string, cnt bigint"
-    counts = KeyedTable(spark, job.path("counts"), schema, keys, combine={"cnt": F.sum("cnt")})
+    counts = EVENT_COUNTS.open(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = materialize(without_end_marks(batch), spark)
         job.emit("clean", new.select(*CLICKSTREAM.columns), batch_id)
-        counts.upsert(new.groupBy(*keys).agg(F.count("*").alias("cnt")), batch_id)
+        counts.upsert(new.groupBy(*EVENT_COUNTS.keys).agg(F.count("*").alias("cnt")), batch_id)
 
     events = job.watermarked(job.read_lines(CLICKSTREAM))
     job.for_each_batch("distinct", first_sightings(events, CLICKSTREAM.columns), publish, "update")

@@ -4,38 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.operators.skew import Salted
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout, KeyedTable
 from clickweir.sinks.quarantine import malformed_lines
 from clickweir.sinks.tables import write_partition
 from clickweir.sources.lines import ORDER_FILES
 from clickweir.sources.text import text_files, text_lines
 from clickweir.storage import materialize, scratch_scope
 
-MANIFEST_SCHEMA = (
+MANIFEST = KeyedLayout(
+    "manifest",
     "file_name string, lines bigint, loaded bigint, rejected bigint, "
-    "first_ts timestamp, last_ts timestamp"
+    "first_ts timestamp, last_ts timestamp",
+    keys=("file_name",),
 )
 
 
-def manifest_of(spark: SparkSession, output: str) -> KeyedTable:
-    """The table with one row for every file that has been loaded into ``output``."""
-    return KeyedTable(spark, f"{output}/manifest", MANIFEST_SCHEMA, ["file_name"])
-
-
 def load_new_order_files(
     spark: SparkSession, folder: str, output: str, strict: bool = False
 ) -> DataFrame:
     """Load the folder's text files that the manifest lacks, without opening the others."""
-    manifest = manifest_of(spark, output)
+    manifest = MANIFEST.open(spark, output)
     # These are a part of the folder's listing, which Spark holds in this process in any case.
     new = text_files(spark, folder).join(manifest.read(), "file_name", "anti").collect()
     lines = text_lines(spark, folder).where(F.col("file_name").isin([name for (name,) in new]))
     return _load(lines, manifest, output, strict)
 
 
+def load_archived_order_files(
+    spark: SparkSession, data_dir: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Load those files in the table of archived order lines that the manifest lacks."""
+    return load_order_lines(ORDER_FILES.table.read(spark, data_dir), output, strict)
+
+
 def load_order_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Load files given as rows of ``file_name``, ``seq`` and ``line``, unless they were before."""
-    manifest = manifest_of(lines.sparkSession, output)
+    manifest = MANIFEST.open(lines.sparkSession, output)
     if manifest.next_batch_id():
         loaded = manifest.read().select("file_name")
         lines = Salted(lines, ["file_name"], by=["seq"]).join(loaded, "anti")

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import HOUR
 from clickweir.operators.windows import tumbling_aggregate
 from clickweir.plans.clickstream import page_views
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.streaming.archive import replay
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
 
-
-def item_counts_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``stream_item_counts`` keeps in ``output``."""
-    schema, keys = "window_end timestamp, item_id bigint, cnt bigint", ["window_end", "item_id"]
-    return KeyedTable(spark, f"{output}/counts", schema, keys, combine={"cnt": F.sum("cnt")})
+ITEM_COUNTS = KeyedLayout(
+    "counts",
+    "window_end timestamp, item_id bigint, cnt bigint",
+    keys=("window_end", "item_id"),
+    combine={"cnt": "sum"},
+)
 
 
 def stream_item_counts(
@@ -34,7 +35,7 @@ def stream_item_counts(
     The table is the only state, so no watermark is needed and no view is too late.
     """
     job = StreamJob("item_counts", spark, source, output, options)
-    table = item_counts_table(spark, output)
+    table = ITEM_COUNTS.open(spark, output)
 
     def add(views: DataFrame, batch_id: int) -> None:
         added = tumbling_aggregate(views, ["item_id"], {"cnt": F.count("*")}, size)

@@ -1,10 +1,10 @@
 """One current row per order, from events that arrive in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.plans.orders import CREATED, PAID
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sources.lines import ORDER_FILES
 from clickweir.sources.streams import Source
 from clickweir.streaming.archive import replay
@@ -12,9 +12,12 @@ from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
 
 # Events are stored with their position, so that one that arrives late can be put in its place.
-_STATE_SCHEMA = (
+ORDERS = KeyedLayout(
+    "orders",
     "order_id bigint, create_ts timestamp, payment struct<ts timestamp, seq bigint, tx_id string>, "
-    "latest struct<ts timestamp, seq bigint, event_type string>, events bigint"
+    "latest struct<ts timestamp, seq bigint, event_type string>, events bigint",
+    keys=("order_id",),
+    combine={"create_ts": "min", "payment": "min", "latest": "max", "events": "sum"},
 )
 
 
@@ -23,7 +26,7 @@ def stream_order_states(
 ) -> DataFrame:
     """Merge every batch of order events into the keyed table ``orders``, however late they are."""
     job = StreamJob("order_states", spark, source, output, options)
-    table = _table(spark, output)
+    table = ORDERS.open(spark, output)
 
     def merge(events: DataFrame, batch_id: int) -> None:
         states = events.selectExpr(
@@ -33,7 +36,8 @@ def stream_order_states(
             "struct(ts, seq, event_type) as latest",
             "1 as events",
         )
-        changes = states.groupBy("order_id").agg(*(f.alias(name) for name, f in _folds().items()))
+        folds = (F.expr(f"{fold}({name}) as {name}") for name, fold in ORDERS.combine.items())
+        changes = states.groupBy("order_id").agg(*folds)
         table.upsert(changes, batch_id)
         job.show("merged", changes)
 
@@ -45,7 +49,7 @@ def stream_order_states(
 def current_orders(spark: SparkSession, output: str) -> DataFrame:
     """Each order's creation, first payment, last event and number of events, as merged so far."""
     return (
-        _table(spark, output)
+        ORDERS.open(spark, output)
         .read()
         .selectExpr(
             "order_id",
@@ -62,16 +66,3 @@ def current_orders(spark: SparkSession, output: str) -> DataFrame:
 def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every order after the order files have arrived in batches."""
     return replay(stream_order_states, spark, ORDER_FILES.table, data_dir)
-
-
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/orders", _STATE_SCHEMA, ["order_id"], combine=_folds())
-
-
-def _folds() -> dict[str, Column]:
-    return {
-        "create_ts": F.min("create_ts"),
-        "payment": F.min("payment"),
-        "latest": F.max("latest"),
-        "events": F.sum("events"),
-    }

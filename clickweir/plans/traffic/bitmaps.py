@@ -11,7 +11,7 @@ from clickweir.functions.time import HOUR, utc_day, window_day
 from clickweir.operators.distinct import count_bits, merge_bitmaps, running_distinct, window_bitmaps
 from clickweir.plans.clickstream import page_views
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import BEHAVIOR_EVENTS
@@ -22,6 +22,11 @@ from clickweir.streaming.options import LIVE, StreamOptions
 
 VISITOR_BITMAP = Bitmap()
 
+VISITOR_COUNTS = KeyedLayout("count", "window_end timestamp, uv bigint", keys=("window_end",))
+BITMAP_WORDS = KeyedLayout(
+    "bitmap", "window_end timestamp, word_no bigint, word bigint", keys=("window_end", "word_no")
+)
+
 
 def stream_bitmap_visitors(
     spark: SparkSession,
@@ -36,9 +41,7 @@ def stream_bitmap_visitors(
     A window's state never exceeds the bitmap's size. Its words are also kept in ``bitmap``.
     """
     job = StreamJob("bitmap_visitors", spark, source, output, options)
-    word_schema = "window_end timestamp, word_no bigint, word bigint"
-    words = KeyedTable(spark, job.path("bitmap"), word_schema, ["window_end", "word_no"])
-    counts = KeyedTable(spark, job.path("count"), "window_end timestamp, uv bigint", ["window_end"])
+    words, counts = BITMAP_WORDS.open(spark, output), VISITOR_COUNTS.open(spark, output)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch, spark)

@@ -10,14 +10,18 @@ from clickweir.functions.time import HOUR, MINUTE, SECOND, micros, utc_day, wind
 from clickweir.operators.arrival import ArrivalClock
 from clickweir.plans.clickstream import page_views
 from clickweir.sinks.days import replace_days
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout, KeyedTable
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.storage import materialize, new_folder
 from clickweir.streaming.options import LIVE
 
 CANDIDATE_DELAYS = (0 * SECOND, SECOND, MINUTE, 10 * MINUTE, HOUR, 12 * HOUR)
-HOURLY_COUNTS_SCHEMA = (
-    "window_end timestamp, live_pv bigint, live_uv bigint, pv bigint, uv bigint, repaired boolean"
+
+# Each hour's current counts, next to those that the live jobs gave.
+HOURLY_COUNTS = KeyedLayout(
+    "hourly_counts",
+    "window_end timestamp, live_pv bigint, live_uv bigint, pv bigint, uv bigint, repaired boolean",
+    keys=("window_end",),
 )
 
 
@@ -68,11 +72,6 @@ def hourly_counts(views: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of each hour's current counts, next to those that the live jobs gave."""
-    return KeyedTable(spark, path, HOURLY_COUNTS_SCHEMA, ["window_end"])
-
-
 def record_live_counts(table: KeyedTable, live: DataFrame) -> None:
     """Enter the live jobs' ``pv`` and ``uv`` of some hours in the table."""
     rows = live.selectExpr("*", "pv as live_pv", "uv as live_uv", "false as repaired")
@@ -97,7 +96,7 @@ def hourly_counts_repair(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: timedelta = LIVE.delay
 ) -> DataFrame:
     """Repair stored hourly counts from the archive. A new table starts as a live run left it."""
-    table = hourly_counts_table(spark, output or new_folder(spark, "hourly_counts"))
+    table = HOURLY_COUNTS.open(spark, output or new_folder(spark, "repair"))
     archive = CLICKSTREAM.read(spark, data_dir)
     if not table.next_batch_id():
         views = ArrivalClock(archive, delay).with_lateness(page_views(archive))

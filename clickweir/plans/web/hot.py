@@ -10,7 +10,7 @@ from clickweir.operators.windows import Sliding
 from clickweir.plans.wording import URL_LEADERBOARD
 from clickweir.sinks.console import print_reports
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sources.lines import WEB_LOG
 from clickweir.sources.streams import Source
 from clickweir.storage import materialize, new_folder
@@ -22,8 +22,10 @@ from clickweir.streaming.sliding import on_closed_windows
 LAST_TEN_MINUTES = Sliding(10 * MINUTE, 5 * SECOND)
 ALLOWED_LATENESS = 60 * SECOND
 
-RANKING_SCHEMA = "window_end timestamp, rank int, url string, cnt bigint"
-REPORT_SCHEMA = "window_end timestamp, report string"
+URL_RANKING = KeyedLayout(
+    "ranking", "window_end timestamp, rank int, url string, cnt bigint", keys=("window_end", "rank")
+)
+URL_REPORTS = KeyedLayout("reports", "window_end timestamp, report string", keys=("window_end",))
 
 
 def hot_urls(requests: DataFrame, window: Sliding = LAST_TEN_MINUTES, top: int = 3) -> DataFrame:
@@ -46,8 +48,7 @@ def stream_hot_urls(
     For ``lateness`` after a window has closed, late requests have it ranked again from all counts.
     """
     job = StreamJob("hot_urls", spark, source, output, options)
-    rankings = KeyedTable(spark, job.path("ranking"), RANKING_SCHEMA, ["window_end", "rank"])
-    texts = KeyedTable(spark, job.path("reports"), REPORT_SCHEMA, ["window_end"])
+    rankings, texts = URL_RANKING.open(spark, output), URL_REPORTS.open(spark, output)
 
     def publish(spans: DataFrame, batch_id: int) -> None:
         ranking = materialize(sliding_top_n(spans, "url", window, top))

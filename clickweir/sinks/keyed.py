@@ -1,80 +1,75 @@
-"""A Parquet table with one current row per key, which batches of changes revise.
+"""Parquet tables with one current row per key, which batches of changes revise.
 
-Parquet files cannot be changed in place, and rewriting the table for every batch would cost as
-much as the table is large. A batch therefore only writes its changes, readers merge them in, and
-every so many batches they are folded into a new base.
+Parquet files cannot be changed in place, and rewriting a table for every batch would cost as much
+as the table is large. A batch therefore only writes its changes, readers merge them in, and every
+so many batches the merged table is written instead.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.sinks.tables import small_table
-from clickweir.storage import Snapshot, Snapshots
+from clickweir.storage import Version, VersionedTable
 
 
-class KeyedTable:
-    """A table with one writer at a time, to which every numbered batch is applied exactly once.
+@dataclass(frozen=True)
+class KeyedLayout:
+    """A keyed table's folder name, columns and keys.
 
-    A change replaces its key's row, unless ``combine`` gives for each other column the aggregate
-    that folds the stored and the new value into one, such as a sum.
+    A change replaces its key's values. For the columns in ``combine``, the named aggregate
+    function, such as ``sum``, instead folds the stored and the new value into one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        combine: dict[str, Column] | None = None,
-        compact_every: int = 32,
-    ):
+    name: str
+    schema: str
+    keys: Sequence[str]
+    combine: Mapping[str, str] = field(default_factory=dict)
+
+    def open(self, spark: SparkSession, output: str) -> "KeyedTable":
+        """The table of this layout in an output folder."""
+        return KeyedTable(spark, f"{output}/{self.name}", self)
+
+
+class KeyedTable:
+    """A table with one writer at a time, to which every numbered batch is applied exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: KeyedLayout):
         self._spark = spark
-        self._schema = StructType.fromDDL(schema)
-        self._keys = list(keys)
-        self._combine = combine
-        self._compact_every = compact_every
-        self._bases = Snapshots(spark, f"{path}/base")
-        self._changes = Snapshots(spark, f"{path}/changes")
+        self._layout = layout
+        self._columns = StructType.fromDDL(layout.schema).names
+        self._files = VersionedTable(spark, path)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
-        parts = [self._rows_of(part) for part in self._parts()]
-        if not parts:
-            return small_table(self._spark, [], self._schema)
-        rows = reduce(DataFrame.union, parts)
-        if len(parts) > 1:
-            values = [name for name in self._schema.names if name not in self._keys]
-            combine = self._combine or {name: F.max_by(name, "_batch_id") for name in values}
-            rows = rows.groupBy(*self._keys).agg(*(combine[name].alias(name) for name in values))
-        return rows.select(*self._schema.names)
+        if not (stored := self._files.version()):
+            return small_table(self._spark, [], self._layout.schema)
+        rows = self._rows_of(stored)
+        return (self._merged(rows) if len(stored.paths) > 1 else rows).select(*self._columns)
 
     def next_batch_id(self) -> int:
         """The number after that of the last batch applied; 0 for a new table."""
-        return max((part.batch_id + 1 for part in self._parts()), default=0)
+        stored = self._files.version()
+        return stored.batch_id + 1 if stored else 0
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply at most one change per key. A batch that was applied before is skipped."""
-        if batch_id < self.next_batch_id():
-            return
-        self._changes.save(batch_id, changes.select(*self._schema.names))
-        if len(self._parts()) > self._compact_every:
-            self._compact(batch_id)
-
-    def _compact(self, batch_id: int) -> None:
-        """Write a new base. The one before and its changes stay for readers that are under way."""
-        self._bases.hand_on(batch_id, self.read().sortWithinPartitions(*self._keys))
-        if previous := self._bases.before(batch_id):
-            self._changes.release_before(previous.batch_id + 1)
-
-    def _parts(self) -> list[Snapshot]:
-        base = self._bases.all()[-1:]
-        folded = base[0].batch_id if base else -1
-        return base + [change for change in self._changes.all() if change.batch_id > folded]
-
-    def _rows_of(self, part: Snapshot) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(part.path)
-        return rows.selectExpr("*", f"{part.batch_id}L as _batch_id")
+        changes = changes.selectExpr(*self._columns, f"{batch_id}L as _batch_id")
+        if (stored := self._files.version()) and stored.is_fragmented:
+            merged = self._merged(self._rows_of(stored).unionByName(changes))
+            self._files.replace(batch_id, merged.sortWithinPartitions(*self._layout.keys))
+        else:
+            self._files.append(batch_id, changes)
+
+    def _rows_of(self, stored: Version) -> DataFrame:
+        return stored.rows(f"{self._layout.schema}, _batch_id bigint")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        keys = self._layout.keys
+        latest = {name: f"max_by({name}, _batch_id)" for name in rows.columns if name not in keys}
+        combined = {name: f"{function}({name})" for name, function in self._layout.combine.items()}
+        values = (F.expr(value).alias(name) for name, value in (latest | combined).items())
+        return rows.groupBy(*keys).agg(*values)

@@ -1,4 +1,4 @@
-"""Folders on the cluster's shared file system: scratch space and numbered snapshots.
+"""Folders on the cluster's shared file system: scratch space and versioned tables.
 
 Intermediate results are written as Parquet below ``spark.checkpoint.dir``. They outlive any
 executor, and the optimizer knows their true size when it chooses how to join them.
@@ -7,6 +7,7 @@ This module holds the library's only deletions. Each concerns a folder with a ra
 same process made.
 """
 
+import math
 import re
 import tempfile
 import uuid
@@ -17,8 +18,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# From this many parts on, a versioned table is worth rewriting as one.
+MAX_PARTS = 32
+
 _WORKSPACE = f"clickweir-{uuid.uuid4().hex}"
-_SNAPSHOT_MARK = re.compile(r"_(?P<folder>(?P<batch_id>\d+)_(?P<as_of>-?\d+)_[0-9a-f]+)\.complete")
+_PART_MARK = re.compile(r"_((\d+)_(-?\d+)_(whole|added)_[0-9a-f]+)\.complete")
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -106,60 +110,84 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 @dataclass(frozen=True, order=True)
-class Snapshot:
-    """The rows that one batch stored. ``as_of`` is how far event time had come, in microseconds."""
-
+class _Part:
     batch_id: int
     as_of: int
+    is_whole: bool
     path: str
 
 
-class Snapshots:
-    """Parquet tables that are written once per micro-batch and count only when complete.
+@dataclass(frozen=True)
+class Version:
+    """A table as one batch left it. ``as_of`` is how far event time had come, in microseconds."""
+
+    spark: SparkSession
+    batch_id: int
+    as_of: int
+    paths: list[str]
+
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether the next batch should replace the table and not add to it."""
+        return len(self.paths) >= MAX_PARTS
+
+    def rows(self, schema: str | None = None) -> DataFrame:
+        """The table's rows."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*self.paths)
+
+
+class VersionedTable:
+    """A Parquet table that each numbered batch adds to or replaces, in full and at most once.
 
-    A batch that is run again after a failure finds the same earlier snapshots as the first time,
-    so whatever it derives from them comes out the same.
+    A batch that is run again after a failure finds the same earlier version as the first time, so
+    whatever it derives from the table comes out the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._written_here: list[Snapshot] = []
-
-    def all(self) -> list[Snapshot]:
-        """The complete snapshots, oldest first."""
-        marks = filter(None, map(_SNAPSHOT_MARK.fullmatch, names_in(self._spark, self._folder)))
-        return sorted(
-            Snapshot(int(mark["batch_id"]), int(mark["as_of"]), f"{self._folder}/{mark['folder']}")
-            for mark in marks
+        self._written_here: list[_Part] = []
+
+    def version(self, before: float = math.inf) -> Version | None:
+        """The table as the last batch ``before`` the given one left it, if any did."""
+        if not (parts := self._parts(before)):
+            return None
+        paths = [part.path for part in parts]
+        return Version(self._spark, parts[-1].batch_id, parts[-1].as_of, paths)
+
+    def append(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
+        """Add a batch's rows."""
+        self._write(batch_id, rows, as_of, is_whole=False)
+
+    def replace(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
+        """Make a batch's rows the whole table."""
+        self._write(batch_id, rows, as_of, is_whole=True)
+
+    def _parts(self, before: float) -> list[_Part]:
+        """The complete parts of earlier batches, from the last whole one on."""
+        marks = filter(None, map(_PART_MARK.fullmatch, names_in(self._spark, self._folder)))
+        parts = sorted(
+            _Part(int(batch_id), int(as_of), kind == "whole", f"{self._folder}/{name}")
+            for name, batch_id, as_of, kind in (mark.groups() for mark in marks)
+            if int(batch_id) < before
         )
+        return parts[max((n for n, part in enumerate(parts) if part.is_whole), default=0) :]
 
-    def before(self, batch_id: int) -> Snapshot | None:
-        """The newest snapshot of an earlier batch, if there is one."""
-        return max((found for found in self.all() if found.batch_id < batch_id), default=None)
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of a snapshot."""
-        return self._spark.read.parquet(snapshot.path)
-
-    def save(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
-        """Store the batch's snapshot, unless an earlier attempt completed it."""
-        if any(found.batch_id == batch_id for found in self.all()):
+    def _write(self, batch_id: int, rows: DataFrame, as_of: int, is_whole: bool) -> None:
+        if (latest := self.version()) and latest.batch_id >= batch_id:
             return
-        path = f"{self._folder}/{batch_id}_{as_of}_{uuid.uuid4().hex}"
+        kind = "whole" if is_whole else "added"
+        path = f"{self._folder}/{batch_id}_{as_of}_{kind}_{uuid.uuid4().hex}"
         rows.write.parquet(path)
         touch(self._spark, _mark_of(path))
-        self._written_here.append(Snapshot(batch_id, as_of, path))
-
-    def hand_on(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
-        """``save``, and free all older snapshots but the one that this batch started from."""
-        self.save(batch_id, rows, as_of)
-        if previous := self.before(batch_id):
-            self.release_before(previous.batch_id)
+        self._written_here.append(_Part(batch_id, as_of, is_whole, path))
+        if is_whole and (previous := self._parts(before=batch_id)):
+            self._free_older_than(previous[0])
 
-    def release_before(self, batch_id: int) -> None:
-        """Free the snapshots of earlier batches, as far as this object wrote them."""
-        while self._written_here and self._written_here[0].batch_id < batch_id:
+    def _free_older_than(self, kept: _Part) -> None:
+        """Remove superseded parts, as far as this object wrote them."""
+        while self._written_here[0] < kept:
             path = self._written_here.pop(0).path
             _remove_own_folder(self._spark, _mark_of(path))
             _remove_own_folder(self._spark, path)

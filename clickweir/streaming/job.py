@@ -100,9 +100,9 @@ class StreamJob:
             .withWatermark(EVENT_TIME, interval_text(self.options.delay + longer_by))
         )
 
-    def snapshots(self, name: str) -> storage.Snapshots:
+    def carried(self, name: str) -> storage.VersionedTable:
         """A table that one micro-batch hands on to the next."""
-        return storage.Snapshots(self.spark, self.path(f"_carried/{name}"))
+        return storage.VersionedTable(self.spark, self.path(f"_carried/{name}"))
 
     def write_files(self, label: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Append a stream to the labelled output through Spark's exactly-once file sink."""

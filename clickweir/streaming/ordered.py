@@ -31,16 +31,15 @@ class Slice:
     batch_id: int
     now: int
     events: DataFrame
-    carried: DataFrame | None
 
 
 SliceHandler = Callable[[DataFrame, Slice], None]
 
 
 def in_event_order(
-    job: StreamJob, feeds: Sequence[DataFrame], step: Callable[[Slice], DataFrame]
+    job: StreamJob, feeds: Sequence[DataFrame], step: Callable[[Slice], None]
 ) -> None:
-    """Pass ``step`` one slice of event time after the other; what it returns is carried on.
+    """Pass ``step`` one slice of event time after the other.
 
     The feeds have the same columns. Time moves with the slowest of them, and after a restart only
     once each has sent something. An event that arrives behind the watermark is dropped. Events that
@@ -49,17 +48,12 @@ def in_event_order(
     columns = feeds[0].columns
     events = reduce(DataFrame.unionByName, map(job.watermarked, feeds))
     released = events.groupBy(EVENT_TIME, *columns).count().select(*columns)
-    snapshots = job.snapshots("ordered")
 
     def next_slice(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch, job.spark)
         now = rows.selectExpr("unix_micros(max(ts))").first()[0]
-        if now is None:
-            return
-        previous = snapshots.before(batch_id)
-        carried = snapshots.read(previous) if previous else None
-        current = Slice(batch_id, now, without_end_marks(rows, "ts"), carried)
-        snapshots.hand_on(batch_id, step(current), now)
+        if now is not None:
+            step(Slice(batch_id, now, without_end_marks(rows, "ts")))
 
     job.for_each_batch("ordered", released, next_slice)
 
@@ -68,15 +62,17 @@ def on_outcomes(
     job: StreamJob, feeds: Sequence[DataFrame], pattern: Pattern, handler: SliceHandler
 ) -> None:
     """Pass ``handler`` each of the pattern's outcomes once it has matched, failed or timed out."""
+    open_matches = job.carried("open_matches")
 
-    def step(current: Slice) -> DataFrame:
+    def step(current: Slice) -> None:
         rows = current.events
-        if current.carried is not None:
-            rows = rows.unionByName(current.carried)
+        if held := open_matches.version(before=current.batch_id):
+            rows = rows.unionByName(held.rows())
         outcomes = materialize(pattern.outcomes(rows))
         undecided = F.expr(f"next is null and unix_micros(deadline) > {current.now}")
         handler(outcomes.where(~undecided), current)
-        return outcomes.where(undecided).select(*rows.columns)
+        still_open = outcomes.where(undecided).select(*rows.columns)
+        open_matches.replace(current.batch_id, still_open, current.now)
 
     in_event_order(job, [pattern.relevant(feed) for feed in feeds], step)
 
@@ -85,25 +81,29 @@ def on_admitted(
     job: StreamJob, events: DataFrame, quota: DailyQuota, handler: SliceHandler
 ) -> None:
     """Pass ``handler`` the events that pass the quota or alert. Past days' counts are forgotten."""
+    used = job.carried("used_quotas")
 
-    def step(current: Slice) -> DataFrame:
-        admitted = materialize(quota.admit(current.events, used=current.carried))
+    def step(current: Slice) -> None:
+        held, today = used.version(before=current.batch_id), current.now // micros(DAY)
+        admitted = materialize(quota.admit(current.events, held and held.rows()))
         handler(admitted, current)
-        used = admitted.select(*quota.account, "number")
-        if current.carried is not None:
-            used = used.unionByName(current.carried)
-        today = used.where(f"unix_date(day) = {current.now // micros(DAY)}")
-        return today.groupBy(*quota.account).agg(F.max("number").alias("number"))
+        numbers, store = admitted.select(*quota.account, "number"), used.append
+        if held and (held.is_fragmented or held.as_of // micros(DAY) < today):
+            numbers, store = numbers.unionByName(held.rows()), used.replace
+        reached = quota.reached(numbers.where(f"unix_date(day) = {today}"))
+        store(current.batch_id, reached, current.now)
 
     in_event_order(job, [quota.countable(events).drop("day")], step)
 
 
 def on_streaks(job: StreamJob, events: DataFrame, rule: StreakRule, handler: SliceHandler) -> None:
     """Pass ``handler`` the rule's alerts. Any key's events move time on and so fire the timers."""
+    pending = job.carried("streaks")
 
-    def step(current: Slice) -> DataFrame:
-        replayed = materialize(rule.replay(current.events, current.carried, current.now))
+    def step(current: Slice) -> None:
+        held = pending.version(before=current.batch_id)
+        replayed = materialize(rule.replay(current.events, held and held.rows(), current.now))
         handler(rule.alerts_in(replayed), current)
-        return rule.pending_in(replayed)
+        pending.replace(current.batch_id, rule.pending_in(replayed), current.now)
 
     in_event_order(job, [events], step)

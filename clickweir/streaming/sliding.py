@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import interval_text, micros
 from clickweir.operators.windows import SPAN, Sliding, clip_spans
-from clickweir.storage import Snapshots, materialize
+from clickweir.storage import VersionedTable, materialize
 from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob, without_end_marks
 
 
@@ -26,7 +26,7 @@ class OpenWindows:
 
     def __init__(
         self,
-        carried: Snapshots,
+        carried: VersionedTable,
         keys: Sequence[str],
         window: Sliding,
         combine: Callable[[str], Column],
@@ -38,21 +38,24 @@ class OpenWindows:
         self._combine = combine
         self._lateness = micros(lateness)
 
-    def advance(self, new_spans: DataFrame, now: int, batch_id: int) -> DataFrame:
-        """Add a batch's spans, move on to epoch microsecond ``now``, and return what is due.
+    def advance(self, new_spans: DataFrame, now: int, batch_id: int, handler: BatchHandler) -> None:
+        """Add a batch's spans, move on to epoch microsecond ``now``, and pass on what is due.
 
         Due are the spans of the windows that have just closed, and of the closed ones from the
-        first that the batch corrects.
+        first that the batch corrects. As long as none is, the held spans are not read.
         """
         spans, first_due = new_spans.select(*self._pane, "cnt"), None
-        if held := self._carried.before(batch_id):
+        if held := self._carried.version(before=batch_id):
             now = max(now, held.as_of)
             first_due = self._first_due(new_spans, held.as_of)
-            both = self._carried.read(held).unionByName(spans)
+            if first_due > self._window.last_ended_by(now) and not held.is_fragmented:
+                self._carried.append(batch_id, spans, now)
+                return
+            both = held.rows().unionByName(spans)
             spans = materialize(both.groupBy(*self._pane).agg(self._combine("cnt").alias("cnt")))
         last_expired = self._window.last_ended_by(now - self._lateness)
-        self._carried.hand_on(batch_id, spans.where(f"last_window > {last_expired}"), now)
-        return clip_spans(spans, first_due, self._window.last_ended_by(now))
+        self._carried.replace(batch_id, spans.where(f"last_window > {last_expired}"), now)
+        handler(clip_spans(spans, first_due, self._window.last_ended_by(now)), batch_id)
 
     def _first_due(self, new_spans: DataFrame, before: int) -> int:
         first_open = self._window.last_ended_by(before) + 1
@@ -83,14 +86,13 @@ def on_closed_windows(
         .agg(F.count("*").alias("cnt"), F.max("ts").alias("latest"))
         .drop("window")
     )
-    open_windows = OpenWindows(job.snapshots("panes"), keys, window, F.max, lateness)
+    open_windows = OpenWindows(job.carried("panes"), keys, window, F.max, lateness)
 
     def close_windows(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch, job.spark)
         latest = changed.selectExpr("unix_micros(max(latest))").first()[0]
         if latest is not None:
             now = latest - micros(job.options.delay)
-            due = open_windows.advance(without_end_marks(changed, "latest"), now, batch_id)
-            handler(due, batch_id)
+            open_windows.advance(without_end_marks(changed, "latest"), now, batch_id, handler)
 
     job.for_each_batch("panes", panes, close_windows, mode="update")

@@ -20,7 +20,7 @@ from clickweir.plans.traffic.bitmaps import stream_bitmap_visitors
 from clickweir.plans.traffic.views import page_views_live_watermark, stream_page_views
 from clickweir.plans.web.hot import stream_hot_urls
 from clickweir.sources.tables import ACCESS_LINES, AD_CLICK_EVENTS, BEHAVIOR_LINES, LOGIN_EVENTS
-from clickweir.storage import Snapshots
+from clickweir.storage import VersionedTable
 from clickweir.streaming.health import HEALTH_SCHEMA, read_health_log
 from clickweir.streaming.options import BACKLOG, LIVE, Until
 from tests.support import Feed, at, behavior_line, frame, log_line, query, rows
@@ -54,7 +54,7 @@ def test_a_late_view_counts_in_those_of_its_sliding_windows_that_are_open(
     spark, clickstream, tmp_path, capsys
 ):
     window, options = Sliding(20 * SECOND, 10 * SECOND), replace(CATCH_UP, console=True)
-    for seconds in ([105, 111], [106, 121]):
+    for seconds in ([105, 111], [106], [121]):
         clickstream.deliver_lines(map(behavior_line, seconds))
         ranking = stream_hot_items(
             spark, clickstream.source, str(tmp_path), window, options=options
@@ -95,11 +95,11 @@ def test_a_streak_alerts_although_its_account_sends_nothing_further(spark, tmp_p
 
 def test_quotas_are_forgotten_when_their_day_is_over(spark, tmp_path):
     feed = Feed(tmp_path / "feed", AD_CLICK_EVENTS)
-    carried = Snapshots(spark, f"{tmp_path}/_carried/ordered")
+    carried = VersionedTable(spark, f"{tmp_path}/_carried/used_quotas")
     for user, start in ((1, 1000), (2, 90_000)):
         feed.deliver((second, user, 5, None, None, at(second)) for second in (start, start + 60))
         stream_ad_blacklist(spark, feed.source, str(tmp_path), options=CATCH_UP)
-        assert rows(carried.read(carried.all()[-1]).select("user_id", "number")) == [(user, 1)]
+        assert rows(carried.version().rows().select("user_id", "number")) == [(user, 1)]
 
 
 def test_malformed_lines_go_to_quarantine_or_fail_a_strict_job(spark, clickstream, tmp_path):

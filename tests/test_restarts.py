@@ -76,7 +76,7 @@ def crash_once(monkeypatch):
 
 
 @pytest.mark.parametrize("command", JOBS)
-def test_a_live_run_with_stops_equals_the_definition(spark, odd_dir, tmp_path, command):
+def test_a_live_run_with_stops_equals_the_definition(spark, odd_dir, tmp_path, hot, command):
     table, name = JOBS[command]
     job, feed = commands()[command], Feed(tmp_path / "feed", table)
     for number, delivery in enumerate(in_time_order(spark, table, odd_dir)):

@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickweir import storage
 from clickweir.cli import commands
@@ -16,7 +15,7 @@ from clickweir.plans.risk.alerts import labelled_alert_feed
 from clickweir.plans.traffic.bitmaps import VISITOR_BITMAP, roll_up_bitmaps
 from clickweir.plans.traffic.late import hourly_counts_repair
 from clickweir.sinks.days import DayRange, replace_days
-from clickweir.sinks.keyed import KeyedTable
+from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sinks.tables import route
 from clickweir.sources.tables import BEHAVIOR_EVENTS
 from tests.support import assert_as_defined, at, frame, rows
@@ -30,7 +29,7 @@ def files_in(folder: Path) -> set[Path]:
 
 
 def test_a_keyed_table_shows_only_the_latest_row_of_a_key(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table = KeyedLayout("latest", SCHEMA, ["key"]).open(spark, str(tmp_path))
     assert rows(table.read()) == []
     table.upsert(frame(spark, SCHEMA, [("a", 5), ("b", 5), (None, 5)]), 0)
     table.upsert(frame(spark, SCHEMA, [("b", None), (None, 1)]), 1)
@@ -38,26 +37,27 @@ def test_a_keyed_table_shows_only_the_latest_row_of_a_key(spark, tmp_path):
     assert rows(table.read()) == [(None, 1), ("a", 5), ("b", None)]
 
 
-def test_compaction_keeps_the_sums_and_frees_only_this_writers_files(spark, tmp_path):
-    def open_table():
-        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], {"value": F.sum("value")}, 2)
-
-    open_table().upsert(frame(spark, SCHEMA, [("a", 100)]), 0)
-    from_earlier_run, table = files_in(tmp_path), open_table()
-    for batch_id in range(1, 9):
+def test_compaction_keeps_the_sums_and_frees_only_this_writers_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PARTS", 2)
+    sums = KeyedLayout("sums", SCHEMA, ["key"], combine={"value": "sum"})
+    sums.open(spark, str(tmp_path)).upsert(frame(spark, SCHEMA, [("a", 100)]), 0)
+    from_earlier_run, table = files_in(tmp_path), sums.open(spark, str(tmp_path))
+    for batch_id in range(1, 10):
         for _ in range(2):
             table.upsert(frame(spark, SCHEMA, [("a", 1)]), batch_id)
-    assert rows(open_table().read()) == [("a", 108)]
+    assert rows(table.read()) == [("a", 109)]
     assert from_earlier_run < files_in(tmp_path)
-    assert len({path.parent for path in files_in(tmp_path)}) == 5
+    assert sorted({path.parent.name[0] for path in files_in(tmp_path)}) == list("06789")
 
 
-def test_a_snapshot_that_was_cut_short_does_not_count(spark, tmp_path):
-    snapshots = storage.Snapshots(spark, str(tmp_path))
-    snapshots.save(0, spark.range(1), as_of=-5)
-    spark.range(2).write.parquet(f"{tmp_path}/1_0_abc")
-    assert (snapshots.before(2).batch_id, snapshots.before(2).as_of) == (0, -5)
-    assert snapshots.before(0) is None
+def test_a_version_that_was_cut_short_does_not_count(spark, tmp_path):
+    table = storage.VersionedTable(spark, str(tmp_path))
+    table.replace(0, spark.range(1), as_of=-5)
+    spark.range(2).write.parquet(f"{tmp_path}/1_0_whole_abc")
+    table.append(1, spark.range(7, 8), as_of=3)
+    assert (table.version().as_of, rows(table.version().rows())) == (3, [(0,), (7,)])
+    assert table.version(before=1).as_of == -5
+    assert table.version(before=0) is None
 
 
 def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark):

@@ -7,7 +7,11 @@ from pyspark.errors import PySparkException
 
 from clickweir import settings
 from clickweir.plans.ingest.landing import ingest_behavior_lines, ingest_order_folder, land
-from clickweir.plans.ingest.order_files import load_new_order_files, load_order_lines
+from clickweir.plans.ingest.order_files import (
+    load_archived_order_files,
+    load_new_order_files,
+    load_order_lines,
+)
 from clickweir.plans.orders.payments import stream_order_payments
 from clickweir.sinks.keyed import KeyedTable
 from clickweir.sinks.tables import read_table
@@ -112,7 +116,8 @@ def test_a_load_that_stops_before_its_manifest_can_be_repeated(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop)
         load_order_lines(lines.where("file_name < 'b'"), str(tmp_path))
-    assert_as_defined(load_order_lines(lines, str(tmp_path)), "order_file_manifest", odd_dir)
+    manifest = load_archived_order_files(spark, odd_dir, str(tmp_path))
+    assert_as_defined(manifest, "order_file_manifest", odd_dir)
     events = read_table(spark, f"{tmp_path}/events", ORDER_EVENT_SCHEMA)
     assert_as_defined(events, "order_events", odd_dir)
 

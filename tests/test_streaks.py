@@ -79,26 +79,35 @@ def test_long_histories_also_if_the_failures_never_stop(spark, request, split):
     ]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+def replay_in_blocks(moments, block_length, max_failures, delay, now):
+    grouped = groupby(moments, lambda moment: moment.at // block_length)
+    blocks = {block: list(members) for block, members in grouped}
+    states = list(link_blocks(condense(with_edges(blocks, delay), delay), delay))
+    for block in [*blocks, None]:
+        restoring = sorted(state[1:] for state in states if state[0] == block)
+        own = [(block, *moment) for moment in restoring + blocks.get(block, [])]
+        yield from replay(own, max_failures, delay, now)
+
+
+@settings(max_examples=1000, deadline=None, database=None)
 @given(
-    steps=st.lists(st.tuples(st.integers(0, 4), st.integers(0, 11)), min_size=30, max_size=120),
+    steps=st.lists(st.tuples(st.integers(0, 5), st.integers(0, 11)), min_size=30, max_size=90),
     delay=st.integers(0, 8),
     block_length=st.integers(1, 80),
+    batch_length=st.integers(1, 200),
     max_failures=st.integers(0, 3),
 )
-def test_blocks_replayed_apart_give_all_alerts(steps, delay, block_length, max_failures):
+def test_blocks_and_batches_change_no_alert(steps, delay, block_length, batch_length, max_failures):
     history = list(zip(accumulate(gap for gap, _ in steps), (kind < 11 for _, kind in steps)))
-    grouped = groupby(moments_of(history), lambda moment: moment.at // block_length)
-    blocks = {block: list(moments) for block, moments in grouped}
-    states = list(link_blocks(condense(with_edges(blocks, delay), delay), delay))
-    alerts = []
-    for block in [*blocks, None]:
-        restoring = sorted(state[1:] for state in states if state[0] == block)
-        own = [(block, *moment) for moment in restoring + blocks.get(block, [])]
-        alerts += [found[:3] for found in replay(own, max_failures, delay, math.inf)]
-    assert [alert for alert in alerts if alert[0] is not None] == one_by_one(
-        history, max_failures, delay
-    )
+    ends = [*range(0, history[-1][0], batch_length), math.inf]
+    alerts, pending = [], []
+    for since, now in pairwise([-1, *ends]):
+        batch = [moment for moment in moments_of(history) if since < moment.at <= now]
+        results = list(replay_in_blocks(pending + batch, block_length, max_failures, delay, now))
+        alerts += [result[:3] for result in results if result[0] is not None]
+        left = (result[1:] for result in results if result[0] is None)
+        pending = sorted(Moment(time, False, timer, False, count) for count, time, timer in left)
+    assert alerts == one_by_one(history, max_failures, delay)
 
 
 def test_a_block_of_unbroken_failures_condenses_to_its_edges():
