@@ -18,10 +18,11 @@ from enum import Enum
 from types import UnionType
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from clickweir import plans
 from clickweir.functions.time import DAY, HOUR, MILLISECOND, MINUTE, SECOND
+from clickweir.settings import session_builder
 from clickweir.sources.streams import KafkaTopic, ParquetFolder, Source, TextFolder
 from clickweir.streaming.options import FOREVER
 
@@ -73,11 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     function = commands()[given["command"]]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickweir").setLevel(logging.INFO)
-    spark = (
-        SparkSession.builder.appName(f"clickweir {given['command']}")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+    spark = session_builder().appName(f"clickweir {given['command']}").getOrCreate()
     arguments = {parameter.name: _value(parameter, given) for parameter in _parameters(function)}
     result = function(spark, **arguments)
     if given["save"]:

@@ -5,7 +5,7 @@ WITH marked AS (
     FROM stored_clickstream
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY ts) AS visit
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY user_id ORDER BY ts) AS visit
     FROM marked
 )
 SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events,

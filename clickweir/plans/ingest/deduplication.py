@@ -8,7 +8,7 @@ from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.storage import materialize
 from clickweir.streaming.archive import work_off
-from clickweir.streaming.job import StreamJob, without_end_marks
+from clickweir.streaming.job import StreamJob, without_end_mark
 from clickweir.streaming.options import LIVE, StreamOptions
 from clickweir.streaming.repeats import first_sightings
 
@@ -31,7 +31,7 @@ def stream_deduplicated_events(
     counts = EVENT_COUNTS.open(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(without_end_marks(batch), spark)
+        new = materialize(without_end_mark(batch), spark)
         job.emit("clean", new.select(*CLICKSTREAM.columns), batch_id)
         counts.upsert(new.groupBy(*EVENT_COUNTS.keys).agg(F.count("*").alias("cnt")), batch_id)
 

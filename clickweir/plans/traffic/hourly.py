@@ -15,7 +15,7 @@ from clickweir.sources.streams import Source
 from clickweir.sources.tables import BEHAVIOR_EVENTS
 from clickweir.storage import materialize, new_folder
 from clickweir.streaming.archive import work_off
-from clickweir.streaming.job import EVENT_TIME, StreamJob, without_end_marks
+from clickweir.streaming.job import EVENT_TIME, StreamJob, without_end_mark
 from clickweir.streaming.options import LIVE, StreamOptions
 
 DASHBOARD_SCHEMA = (
@@ -70,7 +70,7 @@ def stream_dashboard(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        closed = materialize(without_end_marks(batch), spark)
+        closed = materialize(without_end_mark(batch), spark)
         if closed.isEmpty():
             return
         traffic = traffic_figures(closed.where("user_id is not null"), bitmap)

@@ -4,7 +4,7 @@ WITH marked AS (
            ts > lag(ts) OVER (PARTITION BY ip ORDER BY ts, seq) + INTERVAL 30 MINUTE AS after_pause
     FROM web_requests
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY ip ORDER BY ts, seq) AS visit
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY ip ORDER BY ts, seq) AS visit
     FROM marked
 )
 SELECT ip, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS requests,

@@ -1,4 +1,4 @@
-"""Changing a session's settings for the length of a block."""
+"""Session settings: those that the jobs run best with, and changing some for a while."""
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -6,9 +6,21 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED = {
+    # Unlike the default type, this one has statistics, so filters on time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Micro-batches and iterations repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+}
+
 _changing = RLock()
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings. The jobs work in any other session too."""
+    return SparkSession.builder.config(map=RECOMMENDED)
+
+
 @contextmanager
 def applied(spark: SparkSession, settings: dict, overrule: bool = True) -> Iterator[None]:
     """Apply the settings within the block; without ``overrule``, only those that are unset."""

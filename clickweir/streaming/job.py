@@ -5,6 +5,7 @@ folders starting with an underscore that hold its position and state. A job that
 with the same folder carries on where it stopped.
 """
 
+import json
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweir import settings, storage
-from clickweir.functions.time import interval_text, micros
+from clickweir.functions.time import MILLISECOND, interval_text, micros
 from clickweir.sinks.console import print_rows
 from clickweir.sinks.quarantine import malformed_lines
 from clickweir.sinks.tables import append_batch, read_table
@@ -28,10 +29,9 @@ from clickweir.streaming.options import FOREVER, StreamOptions, Until
 
 EVENT_TIME = "event_time"
 
-# A stream has no end of its own, so the end of a feed is announced by two marks that lie beyond
-# any real time, in epoch microseconds. The second moves the watermark past the first.
+# A stream has no end of its own, so the end of a feed is announced by a mark. Its time, in epoch
+# microseconds, lies so far ahead that it moves any watermark past all real times.
 END_OF_FEED = micros(3 * FOREVER)
-_END_MARKS = (END_OF_FEED, 2 * END_OF_FEED)
 
 _POLL_SECONDS = 1
 
@@ -83,14 +83,14 @@ class StreamJob:
         return feed.accepted(parsed)
 
     def watermarked(self, events: DataFrame, longer_by: timedelta = timedelta(0)) -> DataFrame:
-        """The events that have a time and the feed's end marks, watermarked on ``event_time``.
+        """The events that have a time and the feed's end mark, watermarked on ``event_time``.
 
         It equals ``ts``, except that it is never as early as Spark's first watermark, the epoch.
-        An end mark is null in all other columns, so filter before this step and not after it.
+        The end mark is null in all other columns, so filter before this step and not after it.
         """
         storage.make_folder(self.spark, self.path("_end"))
         marks = self.spark.readStream.schema("at bigint").parquet(self.path("_end"))
-        # Batches without marks must also lay their state out so that it can hold nulls.
+        # Batches without the mark must also lay their state out so that it can hold nulls.
         nullable = (f"nvl2(ts, {name}, null) as {name}" for name in events.columns)
         return (
             events.where("ts is not null")
@@ -100,6 +100,16 @@ class StreamJob:
             .withWatermark(EVENT_TIME, interval_text(self.options.delay + longer_by))
         )
 
+    def watermark(self, step: str, batch_id: int) -> int:
+        """The watermark with which a step's batch runs, in epoch microseconds; at first 0.
+
+        Spark tells a handler only the batch's number, but logs its watermark before it starts.
+        """
+        if batch_id < 0:
+            return 0
+        entry = storage.read_text(self.spark, f"{self._checkpoint(step)}/offsets/{batch_id}")
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * micros(MILLISECOND)
+
     def carried(self, name: str) -> storage.VersionedTable:
         """A table that one micro-batch hands on to the next."""
         return storage.VersionedTable(self.spark, self.path(f"_carried/{name}"))
@@ -115,7 +125,7 @@ class StreamJob:
         """``emit`` the rows of a windowed aggregate once the watermark has closed them."""
 
         def emit(closed: DataFrame, batch_id: int) -> None:
-            self.emit(label, without_end_marks(closed, time), batch_id)
+            self.emit(label, without_end_mark(closed, time), batch_id)
 
         self.for_each_batch(label, windows, emit)
 
@@ -149,12 +159,15 @@ class StreamJob:
             self._run(steps, processingTime=interval_text(self.options.every))
             return
         if self.options.until is Until.END:
-            # The end marks must not overtake events that a batch limit holds back.
+            # The end mark must not overtake events that a batch limit holds back.
             if any(source.batch_limit for source in self._sources):
                 self._catch_up()
             self._mark_end()
         self._catch_up()
 
+    def _checkpoint(self, step: str) -> str:
+        return self.path(f"_checkpoints/{step}")
+
     def _land(self, rows: DataFrame) -> DataFrame:
         self.write_files("landed", rows)
         self._stages.append([])
@@ -169,8 +182,7 @@ class StreamJob:
         folder = self.path("_end")
         awaited = storage.exists(self.spark, folder)
         if awaited and not storage.exists(self.spark, f"{folder}/_SUCCESS"):
-            marks = self.spark.sql(f"select explode(array{_END_MARKS}) as at")
-            marks.write.mode("append").parquet(folder)
+            self.spark.sql(f"select {END_OF_FEED} as at").write.mode("append").parquet(folder)
 
     def _run(self, steps: list[_Step], **trigger) -> None:
         queries: dict[str, StreamingQuery] = {}
@@ -184,12 +196,12 @@ class StreamJob:
                 self._monitor.observe_if_due(queries)
 
     def _start(self, step: _Step, trigger: dict) -> StreamingQuery:
-        checkpoint = self.path(f"_checkpoints/{step.name}")
+        checkpoint = self._checkpoint(step.name)
         defaults = query_defaults(self.spark, self.options, checkpoint, step.mode)
         with settings.applied(self.spark, defaults, overrule=False):
             return step.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def without_end_marks(rows: DataFrame, time: str = "window_end") -> DataFrame:
+def without_end_mark(rows: DataFrame, time: str = "window_end") -> DataFrame:
     """The rows of a micro-batch that stem from real events, judged by a time column."""
     return rows.where(f"unix_micros({time}) < {END_OF_FEED}")

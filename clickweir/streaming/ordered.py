@@ -21,7 +21,7 @@ from clickweir.operators.patterns import Pattern
 from clickweir.operators.quota import DailyQuota
 from clickweir.operators.streaks import StreakRule
 from clickweir.storage import materialize
-from clickweir.streaming.job import EVENT_TIME, StreamJob, without_end_marks
+from clickweir.streaming.job import EVENT_TIME, StreamJob, without_end_mark
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,9 @@ def in_event_order(
 
     def next_slice(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch, job.spark)
-        now = rows.selectExpr("unix_micros(max(ts))").first()[0]
-        if now is not None:
-            step(Slice(batch_id, now, without_end_marks(rows, "ts")))
+        now = job.watermark("ordered", batch_id)
+        if now > job.watermark("ordered", batch_id - 1):
+            step(Slice(batch_id, now, without_end_mark(rows, "ts")))
 
     job.for_each_batch("ordered", released, next_slice)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import interval_text, micros
 from clickweir.operators.windows import SPAN, Sliding, clip_spans
 from clickweir.storage import VersionedTable, materialize
-from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob, without_end_marks
+from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob, without_end_mark
 
 
 class OpenWindows:
@@ -93,6 +93,6 @@ def on_closed_windows(
         latest = changed.selectExpr("unix_micros(max(latest))").first()[0]
         if latest is not None:
             now = latest - micros(job.options.delay)
-            open_windows.advance(without_end_marks(changed, "latest"), now, batch_id, handler)
+            open_windows.advance(without_end_mark(changed, "latest"), now, batch_id, handler)
 
     job.for_each_batch("panes", panes, close_windows, mode="update")

@@ -86,7 +86,7 @@ def test_the_bitmap_count_is_current_before_its_hour_closes(spark, clickstream,
 def test_a_streak_alerts_although_its_account_sends_nothing_further(spark, tmp_path):
     feed = Feed(tmp_path / "feed", LOGIN_EVENTS)
     failures = [(seq, 1, None, "fail", at(10 + seq / 10)) for seq in range(3)]
-    others = [(second, 2, None, "success", at(second)) for second in (12, 13, 15)]
+    others = [(second, 2, None, "success", at(second)) for second in (13, 14)]
     for delivery, alerts in ((failures + others[:1], []), (others[1:], [(1, at(12.1))])):
         feed.deliver(delivery)
         found = stream_login_fail_streaks(spark, feed.source, str(tmp_path), options=CATCH_UP)
