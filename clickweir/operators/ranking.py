@@ -10,9 +10,18 @@ from clickweir.functions.nulls import known
 from clickweir.functions.text import fill
 from clickweir.functions.time import floor_div, utc_text
 from clickweir.operators.skew import cores
-from clickweir.operators.windows import Sliding, count_spans, split_into_blocks, sum_blocks
+from clickweir.operators.windows import (
+    Sliding,
+    count_spans,
+    split_into_blocks,
+    sum_blocks,
+    sum_spans,
+)
 from clickweir.storage import materialize
 
+# Ruling keys out takes several stages. It pays once spans reach so many windows beyond their first,
+# which they do not in a micro-batch that closes a single window.
+RULE_OUT_FROM = 10_000_000
 # This bounds the broadcast of bars. In a block without a bar all keys are counted, so no result
 # depends on it.
 _MAX_BARS = 500_000
@@ -51,11 +60,14 @@ def most_frequent(events: DataFrame, key: str, window: Sliding, n: int = 3) -> D
 
 
 def sliding_top_n(spans: DataFrame, key: str, window: Sliding, n: int = 3) -> DataFrame:
-    """``top_n_per_window`` of the counts in ``spans``, which are read twice. Keys are not null.
+    """``top_n_per_window`` of the counts in ``spans``, which are read repeatedly. No key is null.
 
     Most keys are too rare ever to lead. They are ruled out for a whole block of windows at a time,
     and only the rest is counted window by window. The result is exact.
     """
+    further_windows = spans.selectExpr("nvl(sum(last_window - first_window), 0)").first()[0]
+    if further_windows < RULE_OUT_FROM:
+        return top_n_per_window(sum_spans(spans, [key], window), key, n)
     length = max(1, (window.size // window.slide + 1) // 2)
     contenders = materialize(_contenders(spans, key, window, n, length))
     in_the_race = split_into_blocks(spans, length).join(contenders, [key, "block"], "semi")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import HOUR, MICROSECOND, floor_div, interval_text, micros
+from clickweir.operators.skew import cores
 
 SPAN = ("first_window", "last_window")
 
@@ -160,7 +161,9 @@ def sum_blocks(
     """
     in_order = Window.partitionBy(*keys, "block").orderBy("since")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = _changes(spans, keys, counts).select(
+    # Few changes may stand for many windows, so their size must not decide the number of tasks.
+    changes = _changes(spans, keys, counts).repartition(cores(spans.sparkSession), *keys, "block")
+    levels = changes.select(
         *keys,
         "since",
         F.lead("since").over(in_order).alias("until"),

@@ -5,13 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from clickweir.operators import skew, streaks
+from clickweir.operators import ranking, skew, streaks
 from clickweir.settings import session_builder
 from tests.odd_rows import odd_tables
 from tests.support import write_tables
 
-_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +18,6 @@ def spark():
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -56,7 +52,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def hot(monkeypatch):
-    """Have frequent keys count as hot, and be split, however few rows there are."""
+    """Have few rows treated like very many: frequent keys are split and rare ones ruled out."""
+    monkeypatch.setattr(ranking, "RULE_OUT_FROM", 0)
     monkeypatch.setattr(skew, "ROWS_PER_DRAW", 1)
     monkeypatch.setattr(skew, "MAX_DRAWS", 32)
     monkeypatch.setattr(skew, "HOT_DRAWS", 3)

@@ -58,7 +58,7 @@ def test_sliding_distinct_counts(table, events, size, slide):
 
 
 @each_shape
-def test_ruling_out_rare_keys_changes_no_ranking(table, events, size, slide):
+def test_ruling_out_rare_keys_changes_no_ranking(table, events, hot, size, slide):
     standings = defaultdict(list)
     for (_, end, key), users in users_by_window(events, size, slide).items():
         standings[end].append((-len(users), key))
