@@ -53,6 +53,7 @@ def source(text: str) -> Source:
 
 
 _CONVERTERS = {timedelta: duration, date: date.fromisoformat, Source: source}
+_PLACEHOLDERS = {timedelta: "DURATION", date: "YYYY-MM-DD", Source: "SOURCE", int: "N", str: "TEXT"}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -86,9 +87,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickweir", description="Event analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    notation = f"DURATION: {duration.__doc__} SOURCE: {source.__doc__}".replace("``", "")
     for name, function in commands().items():
         text = inspect.getdoc(function).replace("``", "")
-        command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0]
+        command = subparsers.add_parser(name, help=summary, description=text, epilog=notation)
         for parameter in _parameters(function):
             for option, (kind, default) in _options(parameter).items():
                 command.add_argument(f"--{option.replace('_', '-')}", **_settings(kind, default))
@@ -125,10 +128,21 @@ def _settings(kind: type, default: object) -> dict:
     if default is inspect.Parameter.empty:
         settings = {"required": True}
     else:
-        shown = default.value if isinstance(default, Enum) else default
-        settings = {"default": default, "help": None if default is None else f"default: {shown}"}
+        settings = {"default": default, "help": f"default: {_as_argument(default)}"}
     if typing.get_origin(kind) is Sequence:
         settings["nargs"] = "+"
     if typing.get_origin(kind) in (Sequence, UnionType):
         kind = typing.get_args(kind)[0]
-    return settings | {"type": _CONVERTERS.get(kind, kind)}
+    if isinstance(default, Enum):
+        settings["metavar"] = "|".join(choice.value for choice in kind)
+    return {"type": _CONVERTERS.get(kind, kind), "metavar": _PLACEHOLDERS.get(kind)} | settings
+
+
+def _as_argument(value: object) -> str:
+    """A value as it would be written on the command line."""
+    if isinstance(value, tuple):
+        return " ".join(map(_as_argument, value))
+    if isinstance(value, timedelta):
+        unit = next(name for name in reversed(_UNITS) if not value % _UNITS[name])
+        return f"{value // _UNITS[unit]}{unit}"
+    return value.value if isinstance(value, Enum) else str(value)

@@ -49,6 +49,7 @@ def hot_key_draws(
 
     Rows are drawn by a hash of their ``identity`` into a fixed number of slots, each of which keeps
     one. That bounds the draws by ``MAX_DRAWS`` in a single pass over an input of any size.
+    Without key columns, all rows belong to one key that always counts as hot.
     """
     slots = min(DRAWS_PER_CORE * cores(rows.sparkSession), MAX_DRAWS)
     drawn = (
@@ -62,7 +63,7 @@ def hot_key_draws(
     by_key = defaultdict(list)
     for hashed_key, place in drawn.take(slots):
         by_key[hashed_key].append(place)
-    return {key: draws for key, draws in by_key.items() if len(draws) >= HOT_DRAWS}
+    return {key: draws for key, draws in by_key.items() if len(draws) >= HOT_DRAWS or not keys}
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Column | None:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from clickweir.functions.nulls import known
 from clickweir.functions.time import SECOND, floor_div, micros
 from clickweir.operators import streak_timers
-from clickweir.operators.skew import hot_keys
+from clickweir.operators.skew import cores, hot_keys
 from clickweir.operators.timeline import Nearest, Timeline, Total
 from clickweir.storage import materialize
 
@@ -50,12 +50,24 @@ class StreakRule:
 
     def alerts(self, events: DataFrame) -> DataFrame:
         """The key, ``alert_ts``, ``failures`` and ``first_fail_ts`` of a whole history's alerts."""
-        return self.alerts_in(self.replay(events))
-
-    def replay(
-        self, events: DataFrame, pending: DataFrame | None = None, now: float = math.inf
-    ) -> DataFrame:
-        """Continue from what was ``pending`` through ``events`` up to epoch microsecond ``now``."""
+        return self._alerts_in(self._replay(events, None, math.inf))
+
+    def advance(
+        self, events: DataFrame, pending: DataFrame | None, now: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Continue from what was ``pending`` through ``events`` up to epoch microsecond ``now``.
+
+        Returns the alerts and what is pending then. Keys without events or timers are passed by.
+        """
+        if pending is None:
+            replayed = materialize(self._replay(events, None, now))
+            return self._alerts_in(replayed), self._pending_in(replayed)
+        active = events.select(self.key).union(pending.where("repeats").select(self.key)).distinct()
+        replayed = materialize(self._replay(events, pending.join(active, self.key, "semi"), now))
+        idle = pending.join(active, self.key, "anti")
+        return self._alerts_in(replayed), self._pending_in(replayed).unionByName(idle)
+
+    def _replay(self, events: DataFrame, pending: DataFrame | None, now: float) -> DataFrame:
         failed = F.coalesce(self.is_failure, F.lit(False)).alias("failed")
         attempts = events.where(known(self.key, "ts")).select(self.key, "ts", "seq", failed)
         is_hot = hot_keys(attempts, [self.key], ["seq"])
@@ -73,8 +85,7 @@ class StreakRule:
             "alert_at bigint, failures bigint, at bigint, timer boolean",
         )
 
-    def alerts_in(self, replayed: DataFrame) -> DataFrame:
-        """The alerts of a ``replay``."""
+    def _alerts_in(self, replayed: DataFrame) -> DataFrame:
         return replayed.where("alert_at is not null").selectExpr(
             self.key,
             "timestamp_micros(alert_at) as alert_ts",
@@ -82,8 +93,8 @@ class StreakRule:
             "timestamp_micros(at) as first_fail_ts",
         )
 
-    def pending_in(self, replayed: DataFrame) -> DataFrame:
-        """The counters and timers that a ``replay`` left, as moments that restore them."""
+    def _pending_in(self, replayed: DataFrame) -> DataFrame:
+        """The counters and timers that a replay left, as moments that restore them."""
         return replayed.where("alert_at is null").selectExpr(
             self.key, "at", "false as opens", "timer as repeats", "false as resets", "failures"
         )
@@ -114,7 +125,8 @@ class StreakRule:
         delay, over = micros(self.delay), self._over_block
         block = floor_div(F.col("at"), DELAYS_PER_BLOCK * max(delay, micros(SECOND)))
         moments = moments.withColumn("block", F.when(is_hot, block))
-        edged = moments.where(is_hot).selectExpr(
+        hot = moments.where(is_hot).repartition(cores(moments.sparkSession), self.key, "block")
+        edged = hot.selectExpr(
             self.key,
             "block",
             f"(lag(at) {over} < first(at) {over} + {delay}) is not false as in_head",

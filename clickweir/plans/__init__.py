@@ -1,7 +1,7 @@
 """The jobs and reports, by subject.
 
 Functions come in three kinds. Those that take DataFrames hold the logic and work on any table with
-the right columns. Those named ``stream_...`` take a source and an output folder and run as
+the right columns. Those that take a source and an output folder, named ``stream_...``, run as
 streaming jobs. Those that take ``(spark, data_dir)`` apply either kind to the shop's stored tables.
 Where their ``output`` is left out, they write to scratch space that lasts until the process ends.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.nulls import known
 from clickweir.functions.sketches import distinct_sketch, set_sketch
 from clickweir.functions.time import utc_day
-from clickweir.operators.timeline import Timeline, Total
+from clickweir.operators.skew import cores
 from clickweir.plans.clickstream import VIEW, page_views
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sources.tables import BEHAVIOR_EVENTS
@@ -53,16 +53,24 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .groupBy("category_id")
         .agg(set_sketch("user_id").alias("sketch"))
     )
-    numbered = Timeline.of(audiences, [], ["category_id"]).before(number=Total(F.lit(1))).rows
-    smaller = numbered.selectExpr("number", "category_id as category_a", "sketch as sketch_a")
-    larger = numbered.where("number > 0").selectExpr(
-        "explode(sequence(0, number - 1)) as number", "category_id as category_b", "sketch"
-    )
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch"))
-    pairs = smaller.hint("shuffle_hash").join(larger, "number")
+    pairs = _category_pairs(audiences.select("category_id"))
+    for side in ("a", "b"):
+        sketches = audiences.toDF(f"category_{side}", f"sketch_{side}")
+        pairs = pairs.join(sketches, f"category_{side}")
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select("category_a", "category_b", shared.alias("approx_shared"))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every two categories of the stored clickstream how many users viewed both."""
     return audience_overlap(BEHAVIOR_EVENTS.read(spark, data_dir))
+
+
+def _category_pairs(categories: DataFrame) -> DataFrame:
+    """The result's keys, spread evenly. The list of ids is tiny beside the pairs that it gives."""
+    return (
+        categories.selectExpr("sort_array(collect_list(category_id)) as ids")
+        .selectExpr("ids", "posexplode(ids) as (smaller, category_b)")
+        .selectExpr("explode(slice(ids, 1, smaller)) as category_a", "category_b")
+        .repartition(cores(categories.sparkSession), "category_a", "category_b")
+    )

@@ -102,8 +102,8 @@ def on_streaks(job: StreamJob, events: DataFrame, rule: StreakRule, handler: Sli
 
     def step(current: Slice) -> None:
         held = pending.version(before=current.batch_id)
-        replayed = materialize(rule.replay(current.events, held and held.rows(), current.now))
-        handler(rule.alerts_in(replayed), current)
-        pending.replace(current.batch_id, rule.pending_in(replayed), current.now)
+        alerts, left = rule.advance(current.events, held and held.rows(), current.now)
+        handler(alerts, current)
+        pending.replace(current.batch_id, left, current.now)
 
     in_event_order(job, [events], step)

@@ -30,6 +30,12 @@ def test_help_lists_every_command(capsys):
     assert set(cli.commands()) <= set(capsys.readouterr().out.split())
 
 
+def test_help_shows_defaults_as_they_would_be_typed(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["stream-hot-urls", "--help"])
+    assert {"10m", "5s", "stopped|idle|end"} <= set(capsys.readouterr().out.split())
+
+
 def test_a_streaming_job_takes_its_window_and_options(spark, tmp_path):
     feed = Feed(tmp_path / "feed", BEHAVIOR_LINES)
     feed.deliver_lines([behavior_line(5, item=3), behavior_line(5, item=4)])
