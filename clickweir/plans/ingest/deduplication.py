@@ -8,7 +8,8 @@ from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.storage import materialize
 from clickweir.streaming.archive import work_off
-from clickweir.streaming.job import StreamJob, without_end_mark
+from clickweir.streaming.end_mark import without_end_mark
+from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
 from clickweir.streaming.repeats import first_sightings
 

@@ -77,10 +77,10 @@ def stream_topic_tail(
 
     job.for_each_batch("tail", job.read(BEHAVIOR_LINES), report)
     job.run()
-    counts = ("messages", "malformed", "views")
-    reports = job.result(group, f"hour_start timestamp, {' bigint, '.join(counts)} bigint")
-    return reports.groupBy(F.lit(group).alias("label"), "hour_start").agg(
-        *(F.sum(name).alias(name) for name in counts)
+    return (
+        job.result(group, "hour_start timestamp, messages bigint, malformed bigint, views bigint")
+        .groupBy(F.lit(group).alias("label"), "hour_start")
+        .agg(*(F.sum(name).alias(name) for name in ("messages", "malformed", "views")))
     )
 
 

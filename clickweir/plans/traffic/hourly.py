@@ -15,7 +15,8 @@ from clickweir.sources.streams import Source
 from clickweir.sources.tables import BEHAVIOR_EVENTS
 from clickweir.storage import materialize, new_folder
 from clickweir.streaming.archive import work_off
-from clickweir.streaming.job import EVENT_TIME, StreamJob, without_end_mark
+from clickweir.streaming.end_mark import without_end_mark
+from clickweir.streaming.job import EVENT_TIME, StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
 
 DASHBOARD_SCHEMA = (

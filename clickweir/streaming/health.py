@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.functions.time import MINUTE, shifted
 from clickweir.sinks.tables import read_table, small_table
+from clickweir.streaming.end_mark import END_FOLDER
 
 logger = logging.getLogger(__name__)
 
@@ -62,12 +63,13 @@ class HealthMonitor:
 
     def _entry(self, step: str, progress: dict) -> dict:
         states = progress["stateOperators"]
+        feeds = (s for s in progress["sources"] if not s["description"].endswith(f"/{END_FOLDER}]"))
         return {
             "job": self._job,
             "step": step,
             "batch_id": progress["batchId"],
             "observed_at": datetime.fromisoformat(progress["timestamp"]),
-            "input_rows": sum(source["numInputRows"] for source in progress["sources"]),
+            "input_rows": sum(feed["numInputRows"] for feed in feeds),
             "rows_per_second": float(
                 progress.get("inputRowsPerSecond") or progress.get("processedRowsPerSecond") or 0
             ),

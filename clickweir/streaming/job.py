@@ -24,15 +24,12 @@ from clickweir.sources.lines import LineFeed
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import Table
 from clickweir.streaming.defaults import query_defaults
+from clickweir.streaming.end_mark import await_end_mark, send_end_mark, without_end_mark
 from clickweir.streaming.health import HealthMonitor
-from clickweir.streaming.options import FOREVER, StreamOptions, Until
+from clickweir.streaming.options import StreamOptions, Until
 
 EVENT_TIME = "event_time"
 
-# A stream has no end of its own, so the end of a feed is announced by a mark. Its time, in epoch
-# microseconds, lies so far ahead that it moves any watermark past all real times.
-END_OF_FEED = micros(3 * FOREVER)
-
 _POLL_SECONDS = 1
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -88,14 +85,12 @@ class StreamJob:
         It equals ``ts``, except that it is never as early as Spark's first watermark, the epoch.
         The end mark is null in all other columns, so filter before this step and not after it.
         """
-        storage.make_folder(self.spark, self.path("_end"))
-        marks = self.spark.readStream.schema("at bigint").parquet(self.path("_end"))
         # Batches without the mark must also lay their state out so that it can hold nulls.
         nullable = (f"nvl2(ts, {name}, null) as {name}" for name in events.columns)
         return (
             events.where("ts is not null")
             .selectExpr(*nullable)
-            .unionByName(marks.selectExpr("timestamp_micros(at) as ts"), allowMissingColumns=True)
+            .unionByName(await_end_mark(self.spark, self._output), allowMissingColumns=True)
             .withColumn(EVENT_TIME, F.expr("greatest(ts, timestamp_millis(1))"))
             .withWatermark(EVENT_TIME, interval_text(self.options.delay + longer_by))
         )
@@ -162,7 +157,7 @@ class StreamJob:
             # The end mark must not overtake events that a batch limit holds back.
             if any(source.batch_limit for source in self._sources):
                 self._catch_up()
-            self._mark_end()
+            send_end_mark(self.spark, self._output)
         self._catch_up()
 
     def _checkpoint(self, step: str) -> str:
@@ -178,12 +173,6 @@ class StreamJob:
         for steps in self._stages:
             self._run(steps, availableNow=True)
 
-    def _mark_end(self) -> None:
-        folder = self.path("_end")
-        awaited = storage.exists(self.spark, folder)
-        if awaited and not storage.exists(self.spark, f"{folder}/_SUCCESS"):
-            self.spark.sql(f"select {END_OF_FEED} as at").write.mode("append").parquet(folder)
-
     def _run(self, steps: list[_Step], **trigger) -> None:
         queries: dict[str, StreamingQuery] = {}
         is_over = any if self.options.until is Until.STOPPED else all
@@ -200,8 +189,3 @@ class StreamJob:
         defaults = query_defaults(self.spark, self.options, checkpoint, step.mode)
         with settings.applied(self.spark, defaults, overrule=False):
             return step.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-
-
-def without_end_mark(rows: DataFrame, time: str = "window_end") -> DataFrame:
-    """The rows of a micro-batch that stem from real events, judged by a time column."""
-    return rows.where(f"unix_micros({time}) < {END_OF_FEED}")

@@ -21,7 +21,8 @@ from clickweir.operators.patterns import Pattern
 from clickweir.operators.quota import DailyQuota
 from clickweir.operators.streaks import StreakRule
 from clickweir.storage import materialize
-from clickweir.streaming.job import EVENT_TIME, StreamJob, without_end_mark
+from clickweir.streaming.end_mark import without_end_mark
+from clickweir.streaming.job import EVENT_TIME, StreamJob
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import interval_text, micros
 from clickweir.operators.windows import SPAN, Sliding, clip_spans
 from clickweir.storage import VersionedTable, materialize
-from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob, without_end_mark
+from clickweir.streaming.end_mark import without_end_mark
+from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob
 
 
 class OpenWindows:

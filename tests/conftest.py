@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from clickweir.operators import ranking, skew, streaks
 from clickweir.settings import session_builder
 from tests.odd_rows import odd_tables
-from tests.support import write_tables
+from tests.support import as_if_huge, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,10 +50,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def hot(monkeypatch):
-    """Have few rows treated like very many: frequent keys are split and rare ones ruled out."""
-    monkeypatch.setattr(ranking, "RULE_OUT_FROM", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_DRAW", 1)
-    monkeypatch.setattr(skew, "MAX_DRAWS", 32)
-    monkeypatch.setattr(skew, "HOT_DRAWS", 3)
-    monkeypatch.setattr(streaks, "DELAYS_PER_BLOCK", 8)
+def hot():
+    with as_if_huge():
+        yield

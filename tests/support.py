@@ -1,17 +1,20 @@
 """Building small inputs, and comparing results as plain rows."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickweir.definitions import definition
+from clickweir.operators import ranking, skew, streaks
 from clickweir.sinks.tables import small_table
 from clickweir.sources import tables
 from clickweir.sources.streams import ParquetFolder
@@ -32,6 +35,18 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def as_if_huge() -> Iterator[None]:
+    """Have few rows treated like very many: frequent keys are split and rare ones ruled out."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ranking, "RULE_OUT_FROM", 0)
+        patch.setattr(skew, "ROWS_PER_DRAW", 1)
+        patch.setattr(skew, "MAX_DRAWS", 32)
+        patch.setattr(skew, "HOT_DRAWS", 3)
+        patch.setattr(streaks, "DELAYS_PER_BLOCK", 8)
+        yield
+
+
 def at(seconds: float) -> datetime:
     """The UTC time so many seconds after the epoch."""
     return EPOCH + timedelta(seconds=seconds)

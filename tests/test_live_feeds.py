@@ -146,7 +146,7 @@ def test_a_job_follows_its_feed_until_it_is_stopped(spark, clickstream, tmp_path
 
 def test_the_health_log_accounts_for_every_message(spark, small_dir):
     log = stream_health_log(spark, small_dir)
-    read = dict(rows(log.where("step = 'quarantine'").groupBy("job").sum("input_rows")))
+    read = dict(rows(log.where("step != 'quarantine'").groupBy("job").sum("input_rows")))
     assert read == {
         "page_views": BEHAVIOR_LINES.read(spark, small_dir).count(),
         "web_sessions": ACCESS_LINES.read(spark, small_dir).count(),
