@@ -23,7 +23,9 @@ def trimmed(text: Column) -> Column:
 def integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit the type, with any white space around them."""
     # The cast accepts just that, except that it also takes the delete character for white space.
-    return F.when(~text.contains("\x7f"), text.try_cast(data_type))
+    # As it is slow to fail, empty fields and words, which sort after all digits, do not get to it.
+    plausible = (text > "") & (text < ":") & ~text.contains("\x7f")
+    return F.when(plausible, text.try_cast(data_type))
 
 
 def epoch_time(text: Column) -> Column:
