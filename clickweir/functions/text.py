@@ -11,6 +11,7 @@ WHITE_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 # Times are plausible from 1970 up to this instant, 2100-01-01, in epoch seconds.
 PLAUSIBLE_UNTIL = 4_102_444_800
 
+_EPOCH_MILLIS = r"\A-?[0-9]{1,14}\z"
 _LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _ZONE_OFFSET = r"\A[+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)\z"
 
@@ -34,6 +35,11 @@ def epoch_time(text: Column) -> Column:
     return F.when((seconds >= 0) & (seconds < PLAUSIBLE_UNTIL), F.timestamp_seconds(seconds))
 
 
+def epoch_millis_time(text: Column) -> Column:
+    """A time written in whole epoch milliseconds."""
+    return F.when(text.rlike(_EPOCH_MILLIS), F.timestamp_millis(text.try_cast("bigint")))
+
+
 def log_time(text: Column) -> Column:
     """A plausible, real time written exactly as ``dd/MM/yyyy:HH:mm:ss``, read as UTC."""
     day, month, hour, minute, second = (

@@ -1,3 +1,4 @@
 """The app's promotion channels: their activity, their funnels and their share in installs."""
 
-CLICK, DOWNLOAD, INSTALL, UNINSTALL = STEPS = ("click", "download", "install", "uninstall")
+CLICK, DOWNLOAD, INSTALL, UNINSTALL = "click", "download", "install", "uninstall"
+STEPS = (CLICK, DOWNLOAD, INSTALL, UNINSTALL)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir import storage
+from clickweir.functions.text import epoch_millis_time
 from clickweir.sources.text import numbered_lines
 
 _PARTITION_BITS = 16
@@ -82,6 +83,7 @@ def decode_records(records: DataFrame, schema: str) -> DataFrame:
     """Kafka records as raw lines if the schema has a ``line``, and as JSON events otherwise.
 
     ``seq`` combines offset and partition: it is unique in the topic and rises in each partition.
+    An event's ``ts`` is ISO 8601 text, in UTC unless it names a zone, or else epoch milliseconds.
     """
     seq = (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq")
     text = F.col("value").cast("string")
@@ -89,9 +91,9 @@ def decode_records(records: DataFrame, schema: str) -> DataFrame:
     if "line" in fields.names:
         return records.select(seq, F.col("timestamp").alias("received_at"), text.alias("line"))
     event = F.from_json(text, fields, {"timeZone": "UTC"})
-    return records.select(
-        *(seq if name == "seq" else event[name].alias(name) for name in fields.names)
-    )
+    ts = F.coalesce(epoch_millis_time(F.get_json_object(text, "$.ts")), event["ts"])
+    values = {name: event[name] for name in fields.names} | {"seq": seq, "ts": ts}
+    return records.select(*(values[name].alias(name) for name in fields.names))
 
 
 def _given(**options) -> dict[str, str]:

@@ -138,7 +138,12 @@ def test_records_of_all_partitions_become_lines_with_their_own_seq(spark):
     assert rows(messages) == [(1, at(8), "first"), (65_536, at(9), "ü"), (65_537, at(9), None)]
 
 
-def test_records_of_typed_feeds_are_read_as_json(spark):
-    record = (b'{"user_id": 4, "event_type": "fail", "ts": "1970-01-01T00:00:05"}', 3, 0, at(9))
-    events = decode_records(frame(spark, RECORD_SCHEMA, [record]), LOGIN_EVENTS.schema)
-    assert rows(events) == [(3, 4, None, "fail", at(5))]
+def test_records_of_typed_feeds_are_json_with_a_written_or_a_millisecond_time(spark):
+    values = [b'{"user_id": 4, "ts": "1970-01-01T00:00:05"}', b'{"ts": 1743292800250}', b"no json"]
+    records = [(value, partition, 0, at(9)) for partition, value in enumerate(values)]
+    events = decode_records(frame(spark, RECORD_SCHEMA, records), LOGIN_EVENTS.schema)
+    assert rows(events.select("seq", "user_id", "ts")) == [
+        (0, 4, at(5)),
+        (1, None, at(1_743_292_800.25)),
+        (2, None, None),
+    ]
