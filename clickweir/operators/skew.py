@@ -75,24 +75,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> C
 class Salted:
     """``facts``, ready to be joined on ``keys`` to tables with few rows per key.
 
-    The facts of a hot key get one of many salts, and only that key's rows on the other side are
-    copied. Without hot keys the joins are plain ones. The columns ``by``, or else all columns,
-    must tell a key's facts apart.
+    A hot key's facts are spread over about as many salts as it has draws, and only such keys' rows
+    on the other side are copied. Without hot keys the joins are plain ones. The columns ``by``, or
+    else all columns, must tell a key's facts apart.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], by: Sequence[str] = ()):
         self._facts = facts
         self._keys = list(keys)
         self._by = by or facts.columns
-        self._is_hot = hot_keys(facts, keys, [*keys, *self._by])
+        self._keys_by_salts = defaultdict(list)
+        for hashed_key, draws in hot_key_draws(facts, keys, [*keys, *self._by]).items():
+            self._keys_by_salts[2 ** len(draws).bit_length()].append(hashed_key)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The facts joined to ``lookup``."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a salted join cannot be a {how} join")
-        if self._is_hot is None:
+        if not self._keys_by_salts:
             return self._facts.join(lookup, self._keys, how)
-        salts = F.when(self._is_hot, 2 * cores(lookup.sparkSession)).otherwise(1)
+        salts = F.lit(1)
+        for number, hashed_keys in self._keys_by_salts.items():
+            salts = F.when(key_hash(self._keys).isin(hashed_keys), number).otherwise(salts)
         spread = self._facts.withColumn("_salt", F.pmod(F.hash(*self._by), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
