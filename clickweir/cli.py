@@ -64,7 +64,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             types = function.__annotations__
             is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and next(iter(types)) == "spark" and types["return"] is DataFrame:
+            if is_own and "spark" in types and types.get("return") is DataFrame:
                 found[name.replace("_", "-")] = function
     return dict(sorted(found.items()))
 

@@ -76,6 +76,16 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_a_temporary_folder_once():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    local = SimpleNamespace(sparkContext=context, conf={})
+    assert storage.shared_root(local) == storage.shared_root(local)
+    assert len(folders) == 2 and Path(folders[1]).is_dir()
+
+
 def test_a_rerun_replaces_its_days_also_those_that_have_become_empty(spark, tmp_path):
     def store(days_with_rows, value, days):
         result = [(at(86_400 * day), value) for day in days_with_rows]
