@@ -7,7 +7,7 @@ from clickweir.functions.time import window_start
 from clickweir.operators.classifier import Classifier, quality
 from clickweir.sinks.runs import Run
 from clickweir.sources.tables import AD_CLICK_EVENTS, AD_USER_LABELS
-from clickweir.storage import materialize, new_folder
+from clickweir.storage import materialize, new_folder, scratch_scope
 
 # Bots return to the same ads, click in bursts, and come from more places than a person visits.
 FEATURES = {
@@ -35,6 +35,7 @@ def click_habits(clicks: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def score_clickers(clicks: DataFrame, verdicts: DataFrame, run: Run) -> DataFrame:
     """Every clicker's chance of fraud. Held-out verdicts only serve to judge the model."""
     habits = materialize(click_habits(clicks))

@@ -13,7 +13,7 @@ from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.tables import route
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import AD_CLICK_EVENTS
-from clickweir.storage import new_folder
+from clickweir.storage import new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
@@ -77,6 +77,7 @@ def ad_blacklist_backfill(
     return replace_days(warnings, output or new_folder(spark, "blacklist"), utc_day("ts"), days)
 
 
+@scratch_scope()
 def ad_click_quota_routing(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DAILY_LIMIT
 ) -> DataFrame:

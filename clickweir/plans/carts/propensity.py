@@ -12,7 +12,7 @@ from clickweir.plans.carts.conversion import cart_outcomes
 from clickweir.plans.clickstream import behavior_counts
 from clickweir.sinks.runs import Run
 from clickweir.sources.tables import BEHAVIOR_EVENTS
-from clickweir.storage import materialize, new_folder
+from clickweir.storage import materialize, new_folder, scratch_scope
 
 # What the user had done before the cart. Rates start from ten imaginary views or three carts, so
 # that a short history says little.
@@ -37,6 +37,7 @@ def carts_with_history(events: DataFrame) -> DataFrame:
     return Salted(materialize(cart_outcomes(complete)), ["user_id", "cart_ts"]).join(history)
 
 
+@scratch_scope()
 def score_carts(events: DataFrame, run: Run, test_days: int = 7) -> DataFrame:
     """The carts of the last days, scored by a model of the carts that were decided before them."""
     carts = materialize(carts_with_history(events))

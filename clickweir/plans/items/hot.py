@@ -13,7 +13,7 @@ from clickweir.sinks.tables import append_batch
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import BEHAVIOR_EVENTS
-from clickweir.storage import materialize, new_folder
+from clickweir.storage import materialize, new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
@@ -57,6 +57,7 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_hot_items, spark, CLICKSTREAM.table, data_dir)
 
 
+@scratch_scope()
 def hot_items_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +80,7 @@ def item_window_counts(
     return window_count(views, ["item_id"], window).drop("window_start")
 
 
+@scratch_scope()
 def hot_items_leaderboard_text(
     spark: SparkSession,
     data_dir: str,

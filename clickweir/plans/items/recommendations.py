@@ -16,7 +16,7 @@ from clickweir.operators.timeline import Highest, Timeline, Total
 from clickweir.plans.clickstream import page_views
 from clickweir.sinks.runs import Run
 from clickweir.sources.tables import BEHAVIOR_EVENTS
-from clickweir.storage import materialize, new_folder
+from clickweir.storage import materialize, new_folder, scratch_scope
 
 AVERAGE_VIEWS = 2
 
@@ -24,6 +24,7 @@ AVERAGE_VIEWS = 2
 _OVERALL, _UNCATEGORIZED = 2**32, 2**32 + 1
 
 
+@scratch_scope()
 def recommend(events: DataFrame, run: Run, top: int = 10, test_days: int = 7) -> DataFrame:
     """Store the ``lists`` learned from all but the last days, and report how they do on those.
 

@@ -12,7 +12,7 @@ from clickweir.plans.wording import FAILURE_STREAK
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import LOGIN_EVENTS
-from clickweir.storage import new_folder
+from clickweir.storage import new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
@@ -53,6 +53,7 @@ def login_fail_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_login_fail_streaks, spark, LOGIN_EVENTS, data_dir)
 
 
+@scratch_scope()
 def login_fail_streaks_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.quarantine import screen
 from clickweir.sources.lines import ORDER_FILES
 from clickweir.sources.streams import Source
-from clickweir.storage import new_folder
+from clickweir.storage import new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
@@ -68,6 +68,7 @@ def order_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_order_payments, spark, ORDER_FILES.table, data_dir)
 
 
+@scratch_scope()
 def order_payments_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -92,6 +93,7 @@ def timed_out_orders(events: DataFrame, within: timedelta = PAYMENT_LIMIT) -> Da
     )
 
 
+@scratch_scope()
 def order_timeouts_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -14,7 +14,7 @@ from clickweir.sinks.console import print_rows
 from clickweir.sinks.tables import route
 from clickweir.sources.lines import ORDER_FILES
 from clickweir.sources.tables import AD_CLICK_EVENTS, LOGIN_EVENTS
-from clickweir.storage import new_folder
+from clickweir.storage import new_folder, scratch_scope
 
 
 def _blacklistings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,7 @@ DETECTORS = {
 }
 
 
+@scratch_scope()
 def labelled_alert_feed(
     spark: SparkSession,
     data_dir: str,

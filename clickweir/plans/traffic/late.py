@@ -12,7 +12,7 @@ from clickweir.plans.clickstream import page_views
 from clickweir.sinks.days import replace_days
 from clickweir.sinks.keyed import KeyedLayout, KeyedTable
 from clickweir.sources.lines import CLICKSTREAM
-from clickweir.storage import materialize, new_folder
+from clickweir.storage import materialize, new_folder, scratch_scope
 from clickweir.streaming.options import LIVE
 
 CANDIDATE_DELAYS = (0 * SECOND, SECOND, MINUTE, 10 * MINUTE, HOUR, 12 * HOUR)
@@ -31,6 +31,7 @@ def late_views(events: DataFrame, delay: timedelta = LIVE.delay) -> DataFrame:
     return ArrivalClock(events, delay).late_among(views)
 
 
+@scratch_scope()
 def late_page_views(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: timedelta = LIVE.delay
 ) -> DataFrame:
@@ -92,6 +93,7 @@ def repair_counts(table: KeyedTable, archive: DataFrame) -> None:
         table.upsert(repairs, table.next_batch_id())
 
 
+@scratch_scope()
 def hourly_counts_repair(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: timedelta = LIVE.delay
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sources.lines import WEB_LOG
 from clickweir.sources.streams import Source
-from clickweir.storage import materialize, new_folder
+from clickweir.storage import materialize, new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
@@ -68,6 +68,7 @@ def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_hot_urls, spark, WEB_LOG.table, data_dir)
 
 
+@scratch_scope()
 def hot_urls_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +83,7 @@ def hot_urls_backfill(
     return replace_days(hot_urls(requests, window, top), output, window_day(), days)
 
 
+@scratch_scope()
 def hot_urls_leaderboard_text(
     spark: SparkSession,
     data_dir: str,

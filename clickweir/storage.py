@@ -66,7 +66,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free what ``materialize`` wrote inside the block, whose results must be stored by then."""
+    """Free what ``materialize`` wrote in a block or function, which must store its results."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

@@ -68,6 +68,13 @@ def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark):
     assert not storage.exists(spark, file)
 
 
+def test_a_backfill_leaves_nothing_in_scratch_space(spark, odd_dir, tmp_path, hot):
+    workspace = storage.new_folder(spark, "unused").rpartition("/")[0]
+    before = storage.names_in(spark, workspace)
+    assert commands()["hot-items-backfill"](spark, odd_dir, str(tmp_path)).count() > 0
+    assert storage.names_in(spark, workspace) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
