@@ -89,6 +89,12 @@ def scheme(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[0].getUri().getScheme()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full and with its scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
