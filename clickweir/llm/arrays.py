@@ -76,11 +76,6 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def piece_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The sum of each of the consecutive pieces of ``values``, some of which may be empty."""
-    return np.diff(offsets(values)[offsets(lengths)])
-
-
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges from each start and of each length, one after another."""
     bounds = offsets(lengths)

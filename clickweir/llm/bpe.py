@@ -6,20 +6,21 @@
    encodes it.
 3. The ids are joined back to their blocks and put together by position.
 
-Words and ids travel as one compressed packet per block and bucket, at about four bytes a word.
-Decoding explodes the ids, joins the token-byte table and concatenates by position.
+Words and ids travel as one compressed packet per block and bucket, at about five bytes a word.
+Decoding joins the ids to the broadcast token-byte table, a whole batch of them at a time.
 """
 
 from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,7 +30,6 @@ from clickweir.llm.arrays import (
     byte_lengths,
     list_array,
     offsets,
-    piece_sums,
     raw_bytes,
     runs,
     slots,
@@ -45,80 +45,79 @@ TEXT_BYTES_PER_BUCKET = 64 * 2**20
 # The token-byte table is broadcast, so a vocabulary may not be larger than this.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+_IDS = pa.list_(pa.int32())
 _PACKET = pa.schema(
     {"block": pa.int64(), "bucket": pa.int32(), "lengths": pa.binary(), "content": pa.binary()}
 )
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per row: ``doc_id``, its token ``ids``, and ``id_bytes``, the same as little-endian uint32.
+    """Per row: ``doc_id`` and its token ``ids``.
 
     There are no special tokens. A null or empty text has no ids, repeated rows and null ids pass
     through, and an empty table gives no rows.
     """
-    buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
-    blocks = materialize(_exploded(docs, tokenizer.splitter(), buckets))
-    encoding = docs.sparkSession.sparkContext.broadcast(tokenizer.word_encoding())
-    words = blocks.where("bucket is not null").select(_PACKET.names)
-    encoded = map_batches(
-        words.repartitionById(buckets, "bucket"),
-        lambda packets: _encode_bucket(packets, encoding.value),
-        _PACKET,
-    )
-    layouts = blocks.where("bucket is null").drop("bucket", "content")
-    schema = pa.schema(
-        [arrow_field(docs, "doc_id"), ("ids", pa.list_(pa.int32())), ("id_bytes", pa.binary())]
-    )
-    return (
-        layouts.groupBy("block")
-        .cogroup(encoded.groupBy("block"))
-        .applyInArrow(lambda layout, ids: _assembled(layout, ids, schema), from_arrow_schema(schema))
-    )
+    return _encoded(docs, tokenizer, {"ids": _IDS}, lambda ids: {"ids": ids})
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:
-    """The rows with the bytes that the array ``ids`` stands for, as ``decoded``, in its place.
+    """The rows with the bytes that the array ``ids`` stands for as ``decoded``.
 
     A null or empty array gives no bytes, and one with a null or unknown id gives null. An earlier
     column ``decoded`` is replaced. Nothing is shuffled.
     """
-    if sum(map(len, tokenizer.ranks)) > MAX_VOCABULARY_BYTES:
-        raise ValueError("the vocabulary is too large to be broadcast")
-    table = {"id": pa.array(tokenizer.ranks.values(), pa.int32()), "piece": list(tokenizer.ranks)}
-    token_bytes = F.broadcast(rows.sparkSession.createDataFrame(pa.table(table)))
-    tokens = F.coalesce(F.col(ids), F.array())
-    others = F.struct("*").withField("decoded", F.size(tokens)).dropFields(ids)
-    # Only a row's first token carries its other columns and, in ``decoded``, its number of tokens.
-    paired = F.arrays_zip(tokens.alias("id"), F.array(others).alias("head"))
-    pieces = (
-        rows.select(F.posexplode_outer(paired).alias("position", "token"))
-        .select("position", "token.id", "token.head")
-        .join(token_bytes, "id", "left")
-        .select("position", "piece", "head")
-    )
-    schema = pa.schema([arrow_field(pieces, "head"), ("bytes", pa.binary())])
-    joined = map_batches(pieces, lambda batches: _concatenated(batches, schema), schema)
-    return joined.select(F.col("head").withField("decoded", F.col("bytes")).alias("row")).select(
-        "row.*"
-    )
+    token_bytes = _token_bytes(rows.sparkSession, tokenizer)
+
+    @F.arrow_udf("binary")
+    def decoded(tokens: pa.Array) -> pa.Array:
+        return _decoded(tokens, token_bytes.value)
+
+    return rows.withColumn("decoded", decoded(F.coalesce(F.col(ids), F.array())))
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, keep_ids: bool = True) -> DataFrame:
     """Encode and decode: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``ids``.
 
-    The last digest is that of the text, which shows that the ids lose nothing.
+    Ids are digested as little-endian 32-bit numbers. The last digest is that of the text, which
+    shows that they lose nothing. They are decoded in the task that has put them together.
     """
-    kept = ["ids"] if keep_ids else []
-    encoded = encode(docs, tokenizer).selectExpr(
-        "doc_id",
-        "bigint(size(ids)) as n_tokens",
-        "sha2(id_bytes, 256) as ids_sha256",
-        "ids as tokens",
-        *kept,
-    )
-    return decode(encoded, tokenizer, "tokens").selectExpr(
-        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) as decoded_sha256", *kept
+    token_bytes = _token_bytes(docs.sparkSession, tokenizer)
+
+    def digested(ids: pa.ListArray) -> dict:
+        texts = _decoded(ids, token_bytes.value)
+        return {
+            "n_tokens": ids.value_lengths(),
+            "ids_sha256": [sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],
+            "decoded_sha256": [sha256(text.as_py()).hexdigest() for text in texts],
+            "ids": ids,
+        }
+
+    columns = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    return _encoded(docs, tokenizer, columns | ({"ids": _IDS} if keep_ids else {}), digested)
+
+
+def _encoded(
+    docs: DataFrame, tokenizer: Tokenizer, columns: dict, finish: Callable[[pa.ListArray], dict]
+) -> DataFrame:
+    """``doc_id`` and the ``columns`` that ``finish`` makes of each block's ids."""
+    buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
+    encoding = docs.sparkSession.sparkContext.broadcast(tokenizer.word_encoding())
+    schema = pa.schema([arrow_field(docs, "doc_id"), *columns.items()])
+
+    def assemble(layout: pa.Table, packets: pa.Table) -> pa.Table:
+        doc_ids = layout["doc_ids"].combine_chunks().flatten()
+        return pa.table(batch_of(schema, doc_id=doc_ids, **finish(_assembled(layout, packets))))
+
+    blocks = materialize(_exploded(docs, tokenizer.splitter(), buckets))
+    words = blocks.where("bucket is not null").select(_PACKET.names)
+    encoded = map_batches(
+        words.repartitionById(buckets, "bucket"),
+        lambda packets: _encode_bucket(packets, encoding.value),
+        _PACKET,
     )
+    layouts = blocks.where("bucket is null").drop("bucket", "content")
+    by_block = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
+    return by_block.applyInArrow(assemble, from_arrow_schema(schema))
 
 
 def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int) -> DataFrame:
@@ -187,8 +186,8 @@ def _encode_bucket(
         )
 
 
-def _assembled(layout: pa.Table, packets: pa.Table, schema: pa.Schema) -> pa.Table:
-    """A block's documents with their ids."""
+def _assembled(layout: pa.Table, packets: pa.Table) -> pa.ListArray:
+    """The ids of each of a block's documents."""
 
     def column(table: pa.Table, name: str) -> np.ndarray:
         return np.concatenate([np.empty(0, np.int32), *map(_unpacked, table[name])])
@@ -196,36 +195,23 @@ def _assembled(layout: pa.Table, packets: pa.Table, schema: pa.Schema) -> pa.Tab
     packets = packets.sort_by("bucket")
     word_ids = list_array(column(packets, "content"), column(packets, "lengths"))
     in_order = word_ids.take(_by_count(column(layout, "counts"))).take(column(layout, "positions"))
-    sizes = np.diff(in_order.offsets.to_numpy()[offsets(column(layout, "lengths"))])
-    ids = in_order.flatten().to_numpy().astype("<i4", copy=False)
-    doc_ids = pc.list_flatten(layout["doc_ids"])
-    return pa.table([doc_ids, list_array(ids, sizes), binary_array(ids, 4 * sizes)], schema=schema)
-
-
-def _concatenated(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One row for each run of pieces that starts at position 0, also across batches."""
-
-    def finished(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(parts)
-        positions, pieces = rows["position"].to_numpy(), rows["piece"].combine_chunks()
-        if ((np.diff(positions, prepend=-1) != 1) & (positions != 0)).any():
-            raise RuntimeError("the token-byte join changed the order of the tokens")
-        starts = np.flatnonzero(positions == 0)
-        sizes = np.diff(starts, append=len(positions))
-        heads = rows["head"].filter(positions == 0).combine_chunks()
-        known = piece_sums(pieces.is_valid().to_numpy(zero_copy_only=False), sizes)
-        joined = binary_array(raw_bytes(pieces), piece_sums(byte_lengths(pieces), sizes))
-        is_whole = pc.equal(heads.field("decoded"), known)
-        return batch_of(schema, head=heads, bytes=pc.if_else(is_whole, joined, None))
-
-    held = []
-    for batch in batches:
-        if batch.num_rows and (cut := batch.num_rows - 1 - batch["position"][-1].as_py()) >= 0:
-            yield finished([*held, batch[:cut]])
-            held, batch = [], batch[cut:]
-        held.append(batch)
-    if held:
-        yield finished(held)
+    bounds = in_order.offsets.take(offsets(column(layout, "lengths")))
+    return pa.ListArray.from_arrays(bounds, in_order.values)
+
+
+def _token_bytes(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
+    """The table of each token's ``id`` and bytes, its ``piece``."""
+    table = pa.table({"id": list(tokenizer.ranks.values()), "piece": list(tokenizer.ranks)})
+    if table.nbytes > MAX_VOCABULARY_BYTES:
+        raise ValueError("the vocabulary is too large to be broadcast")
+    return spark.sparkContext.broadcast(table)
+
+
+def _decoded(ids: pa.ListArray, token_bytes: pa.Table) -> pa.Array:
+    """Hash-join all the ids to the token-byte table, and concatenate each row's pieces."""
+    known = token_bytes["id"].cast(ids.type.value_type)
+    pieces = token_bytes["piece"].chunk(0).take(pc.index_in(ids.flatten(), known))
+    return pc.binary_join(list_array(pieces, ids.value_lengths().to_numpy()), b"")
 
 
 def _by_count(counts: np.ndarray) -> np.ndarray:
