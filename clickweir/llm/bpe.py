@@ -36,15 +36,18 @@ from clickweir.llm.arrays import (
     text_blocks,
     word_hashes,
 )
+from clickweir.llm.columns import document_key
 from clickweir.llm.texts import arrow_field, bucket_count, map_batches, valid_text
 from clickweir.llm.tokenizer import Tokenizer
-from clickweir.storage import materialize
 
 BLOCK_BYTES = 16 * 2**20
 TEXT_BYTES_PER_BUCKET = 64 * 2**20
 # The token-byte table is broadcast, so a vocabulary may not be larger than this.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+# Each task numbers its blocks from a range of its own, which starts one home further on.
+_MAX_BLOCKS_PER_HOME = 2**12
+
 _IDS = pa.list_(pa.int32())
 _PACKET = pa.schema(
     {"block": pa.int64(), "bucket": pa.int32(), "lengths": pa.binary(), "content": pa.binary()}
@@ -105,28 +108,29 @@ def _encoded(
     schema = pa.schema([arrow_field(docs, "doc_id"), *columns.items()])
 
     def assemble(layout: pa.Table, packets: pa.Table) -> pa.Table:
+        layout = layout.filter(layout["layout_of"].is_valid())
         doc_ids = layout["doc_ids"].combine_chunks().flatten()
         return pa.table(batch_of(schema, doc_id=doc_ids, **finish(_assembled(layout, packets))))
 
-    blocks = materialize(_exploded(docs, tokenizer.splitter(), buckets))
-    words = blocks.where("bucket is not null").select(_PACKET.names)
-    encoded = map_batches(
-        words.repartitionById(buckets, "bucket"),
-        lambda packets: _encode_bucket(packets, encoding.value),
-        _PACKET,
-    )
-    layouts = blocks.where("bucket is null").drop("bucket", "content")
-    by_block = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
+    # Both sides read this one shuffle, which takes each layout straight to its block's home.
+    dealt = _exploded(docs, tokenizer.splitter(), buckets).repartitionById(buckets, "home")
+    encoded = map_batches(dealt, lambda rows: _encode_bucket(rows, encoding.value), _PACKET)
+    returned = encoded.withColumn("home", F.expr(f"int(block % {buckets})"))
+    returned = returned.repartitionById(buckets, "home").groupBy("home", "block")
+    by_block = dealt.groupBy("home", "layout_of").cogroup(returned)
     return by_block.applyInArrow(assemble, from_arrow_schema(schema))
 
 
 def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int) -> DataFrame:
-    """Per block, a packet of distinct words for each ``bucket``, and one row without a bucket.
+    """Per block, a packet of distinct words for each ``bucket``, and the block's layout.
 
-    That row is the block's layout: its ``doc_ids``, their ``lengths`` in words, the ``counts`` of
-    the distinct words in packet order, and for all ``positions`` their word's rank by count.
+    The layout has the ``doc_ids``, their ``lengths`` in words, the ``counts`` of the distinct words
+    in packet order, and for all ``positions`` their word's rank by count. ``home`` is the partition
+    that a row goes to.
     """
     layout = {
+        "home": pa.int32(),
+        "layout_of": pa.int64(),
         "doc_ids": pa.list_(arrow_field(docs, "doc_id").type),
         "counts": pa.binary(),
         "positions": pa.binary(),
@@ -134,7 +138,7 @@ def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int)
     schema = pa.unify_schemas([_PACKET, pa.schema(layout)])
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
+        first = TaskContext.get().partitionId() * (_MAX_BLOCKS_PER_HOME * buckets + 1)
         for number, block in enumerate(text_blocks(batches, BLOCK_BYTES), first):
             by_document = [pa.array(split(text.as_py()), pa.string()) for text in block["text"]]
             words = pa.concat_arrays(by_document).dictionary_encode()
@@ -148,6 +152,7 @@ def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int)
                 schema,
                 block=[number] * len(packets),
                 bucket=homes[order[starts]],
+                home=homes[order[starts]],
                 lengths=[_packed(byte_lengths(packet)) for packet in packets],
                 content=[zstandard.compress(raw_bytes(packet)) for packet in packets],
             )
@@ -155,14 +160,17 @@ def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int)
             ranks = np.argsort(order[_by_count(counts)]).astype(np.uint32)
             yield batch_of(
                 schema,
-                block=[number],
+                layout_of=[number],
+                home=[number % buckets],
                 doc_ids=list_array(block["doc_id"], [block.num_rows]),
                 lengths=[_packed([len(document) for document in by_document])],
                 counts=[_packed(counts)],
                 positions=[_packed(ranks[occurrences])],
             )
 
-    return map_batches(docs.select("doc_id", valid_text()), explode, schema)
+    # A task that is run again must form the same blocks.
+    ordered = docs.select("doc_id", valid_text(), document_key().alias("key"))
+    return map_batches(ordered.sortWithinPartitions("key").drop("key"), explode, schema)
 
 
 def _encode_bucket(
@@ -174,7 +182,8 @@ def _encode_bucket(
     def ids_of(word: bytes) -> bytes:
         return np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
 
-    for batch in batches:
+    for rows in batches:
+        batch = rows.select(_PACKET.names).drop_null()
         lengths, contents = [], []
         for sizes, content in zip(batch["lengths"], batch["content"]):
             words = binary_array(zstandard.decompress(content.as_py()), _unpacked(sizes))
