@@ -92,7 +92,7 @@ class LanguageModel:
         distances = (
             np.exp(-margins) @ (self.reliability * (self.codes > 0)).T
             + np.exp(margins) @ (self.reliability * (self.codes < 0)).T
-        )
+        ).round(12)
         behind = np.sort(distances, axis=1) - distances.min(axis=1, keepdims=True)
         lead = behind[:, 1] if len(self.languages) > 1 else np.full(len(margins), np.inf)
         nearest = np.array(self.languages, object)[distances.argmin(axis=1)]
