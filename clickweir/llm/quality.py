@@ -37,6 +37,7 @@ NEIGHBOURS = 25
 # Words and shapes are each hashed into this many terms.
 TERMS_PER_KIND = 1024
 
+_POWER_STEPS = 8
 # Similarities that differ by less than this are tied.
 _TOLERANCE = 1e-9
 
@@ -76,11 +77,9 @@ class QualityModel:
         # A term weighs the more, the fewer examples its mass is spread over.
         spread = terms.sum(axis=0) ** 2 / np.maximum(np.einsum("ij,ij->j", terms, terms), 1e-12)
         rarity = 1 + np.log((1 + len(terms)) / (1 + spread))
-        covariance = (terms.T @ terms) * np.outer(rarity, rarity)
-        directions = np.linalg.eigh(covariance).eigenvectors[:, ::-1]
-        projection = rarity[:, None] * directions[:, : min(dimensions, len(terms))]
-        vectors = unit_rows((terms @ projection).astype(np.float64))
-        return cls(projection.astype(np.float64), vectors, np.array(verdicts, np.float64))
+        weighted = terms * rarity.astype(np.float32)
+        projection = rarity[:, None] * _leading_directions(weighted, dimensions).astype(np.float64)
+        return cls(projection, unit_rows(terms @ projection), np.array(verdicts, np.float64))
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The texts' latent vectors, of length one; zeros for a text without words."""
@@ -141,6 +140,15 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     return unit_rows(np.sqrt(np.hstack(counts), dtype=np.float32))
 
 
+def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
+    """An orthonormal basis of the leading right singular vectors, by subspace iteration."""
+    shape = matrix.shape[1], min(count, len(matrix))
+    basis = np.random.default_rng(0).standard_normal(shape, np.float32)
+    for _ in range(_POWER_STEPS):
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis)).Q
+    return basis
+
+
 def _shapes(words: pa.DictionaryArray) -> np.ndarray:
     """A hash of what the first and the last byte of each word look like."""
     looks = np.frombuffer(raw_bytes(words.dictionary).tobytes().translate(_LOOKS), np.uint8)
