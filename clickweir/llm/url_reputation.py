@@ -182,12 +182,18 @@ def _discount(n: Column, strength: float) -> Column:
 
 
 def _strength(children: DataFrame, parents: Sequence[str]) -> float:
-    """The prior strength that explains how far children's shares scatter around their parent's."""
-    families = children.groupBy(*parents).agg(
-        F.expr("count(*) - 1 as freedom"),
-        F.expr("sum(bad) / sum(n) * (1 - sum(bad) / sum(n)) as variance"),
-        F.expr("sum(bad * bad / n) - sum(bad) * sum(bad) / sum(n) as scatter"),
-        F.expr("sum(n) - sum(n * n) / sum(n) as reach"),
+    """The prior strength that explains how far children's shares scatter around their parent's.
+
+    Children are weighted as by Kleinman (1973), so that one huge host does not decide it.
+    """
+    weighted = children.withColumns(
+        {"w": children.n * _discount(children.n, DEFAULT_STRENGTH), "p": children.bad / children.n}
+    )
+    families = weighted.groupBy(*parents).agg(
+        F.expr("sum(w / n) - sum(w * w / n) / sum(w) as freedom"),
+        F.expr("sum(w * p) / sum(w) * (1 - sum(w * p) / sum(w)) as variance"),
+        F.expr("sum(w * p * p) - sum(w * p) * sum(w * p) / sum(w) as scatter"),
+        F.expr("sum(w) - sum(w * w) / sum(w) as reach"),
     )
     excess, possible = families.selectExpr(
         "sum(scatter - variance * freedom)", "sum(variance * (reach - freedom))"
