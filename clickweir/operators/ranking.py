@@ -19,12 +19,8 @@ from clickweir.operators.windows import (
 )
 from clickweir.storage import materialize
 
-# Ruling keys out takes several stages. It pays once spans reach so many windows beyond their first,
-# which they do not in a micro-batch that closes a single window.
+# Ruling keys out takes several stages. It pays once spans reach so many windows beyond their first.
 RULE_OUT_FROM = 10_000_000
-# This bounds the broadcast of bars. In a block without a bar all keys are counted, so no result
-# depends on it.
-_MAX_BARS = 500_000
 
 
 def top_n(
@@ -99,13 +95,11 @@ def _contenders(spans: DataFrame, key: str, window: Sliding, n: int, length: int
         top_n(cells, ["cell"], [F.desc("at_least")], n)
         .where(f"rank = {n}")
         .selectExpr("cell as block", "at_least as bar")
-        .orderBy(F.desc("bar"), "block")
-        .limit(_MAX_BARS)
     )
     blocks = F.expr(f"explode(sequence(cell + {touched[0]}, cell + {touched[-1]}))")
     return (
         cells.withColumn("block", blocks)
-        .join(F.broadcast(bars), "block", "left")
+        .join(bars, "block", "left")
         .where(f"at_most * {len(touched)} >= coalesce(bar, 0)")
         .select(key, "block")
         .distinct()

@@ -3,20 +3,27 @@
 A walk that reaches a node succeeds with that node's own chance. It gets there with the chance
 ``visits from the start / visits from the node itself``. The product of the two is what is lost
 without the node, so the chain need not be solved again for every removal.
+
+All those visits are entries of one inverse matrix. It is cut into square tiles, and its states are
+eliminated one tile's worth at a time, with a task per tile (block Gauss-Jordan). That is exact and
+takes the same number of passes however long the chain's loops are.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clickweir.operators.walks import Walk, move_chances
-from clickweir.sinks.tables import small_table
+from clickweir.operators.skew import Salted
+from clickweir.operators.walks import move_chances
 from clickweir.storage import materialize
 
-# A chain within both limits is solved as a matrix of at most 32 MB, and a larger one by joins.
-MAX_MATRIX_NODES = 2000
-MAX_MATRIX_MOVES = 100_000
+# A tile has about this many rows and columns.
+TILE_NODES = 500
+
+# The first two places of every tile are kept free. In tile 0 they are the start and success.
+_START, _SUCCESS = 0, 1
+_TILE_SCHEMA = "i bigint, j bigint, cells array<bigint>, values array<double>"
 
 
 def chances_without_each(moves: DataFrame) -> DataFrame:
@@ -26,50 +33,82 @@ def chances_without_each(moves: DataFrame) -> DataFrame:
     and those to a null target end it.
     """
     moves = materialize(moves)
-    size, nodes = moves.selectExpr("count(*)", "count(distinct node)").first()
-    is_small = size <= MAX_MATRIX_MOVES and nodes <= MAX_MATRIX_NODES
-    solved = _by_matrix(moves) if is_small else _by_joins(moves)
-    remaining = "greatest(round(chance - lost, 14), 0)"
-    return solved.selectExpr("node", "chance", f"{remaining} as chance_without")
-
-
-def _by_matrix(moves: DataFrame) -> DataFrame:
-    rows: list[Row] = moves.collect()
-    nodes = [None, *sorted({move.node for move in rows} - {None})]
-    index = {node: number for number, node in enumerate(nodes)}
-    steps, wins, totals = np.zeros((len(nodes),) * 2), np.zeros(len(nodes)), np.zeros(len(nodes))
-    for move in rows:
-        totals[index[move.node]] += move.cnt
-        if move.target is not None:
-            steps[index[move.node], index[move.target]] = move.cnt
-        elif move.success:
-            wins[index[move.node]] = move.cnt
-    totals = totals.clip(min=1)
-    visits = np.linalg.inv(np.eye(len(nodes)) - steps / totals[:, None])
-    chance = visits @ (wins / totals)
-    lost = visits[0] / visits.diagonal() * chance
-    schema = StructType([moves.schema["node"], *StructType.fromDDL("chance double, lost double")])
-    solved = [(node, float(chance[0]), float(lost[index[node]])) for node in nodes[1:]]
-    return small_table(moves.sparkSession, solved, schema)
-
-
-def _by_joins(moves: DataFrame) -> DataFrame:
-    beginnings = moves.where("node is null")
-    walks = beginnings.agg(F.sum("cnt")).first()[0]
-    starts = beginnings.selectExpr("target as node", f"cnt / {walks} as visits")
-    chances = materialize(move_chances(moves.where("node is not null")))
-    onward = chances.where("target is not null")
-    backward = onward.selectExpr("target as node", "node as target", "chance")
-    wins = chances.where("success").selectExpr("node", "chance as visits")
-    each_node = chances.selectExpr("node as origin", "node", "1D as visits").distinct()
-
-    from_start = Walk(onward, starts).expected_visits()
-    from_itself = Walk(onward, each_node).expected_visits().where("origin = node")
-    succeeds = Walk(backward, wins).expected_visits().selectExpr("node", "visits as succeeds")
-    chance = starts.join(succeeds, "node").selectExpr("nvl(sum(visits * succeeds), 0)").first()[0]
+    nodes = moves.select("node").dropna().distinct()
+    tiles = nodes.count() // TILE_NODES + 1
+    offset = F.row_number().over(Window.partitionBy("tile").orderBy("node")) + _SUCCESS
+    dealt = nodes.withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles)))
+    dealt = materialize(dealt.withColumn("offset", offset))
+    side = (dealt.select(F.max("offset")).first()[0] or _SUCCESS) + 1
+    places = dealt.selectExpr("node", f"tile * {side} + offset as place")
+
+    matrix = _negated_steps(moves, places, side)
+    for pivot in range(tiles):
+        matrix = materialize(_eliminate(matrix, pivot, tiles, side))
+    visits = matrix.selectExpr("i", "j", "posexplode(values) as (cell, visits)").selectExpr(
+        f"i * {side} + cell div {side} as origin", f"j * {side} + cell % {side} as place", "visits"
+    )
+    figures = materialize(
+        visits.where(f"origin in ({_START}, place) or place = {_SUCCESS}")
+        .groupBy(F.expr(f"if(place = {_SUCCESS}, origin, place) as owner"))
+        .agg(
+            F.expr(f"sum(visits) filter (where place = {_SUCCESS}) as succeeds"),
+            F.expr(f"sum(visits) filter (where origin = {_START}) as from_start"),
+            F.expr("sum(visits) filter (where origin = place) as from_itself"),
+        )
+    )
+    chance = figures.where(f"owner = {_START}").select(F.sum("succeeds")).first()[0] or 0.0
+    lost = "nvl(from_start / from_itself * succeeds, 0)"
     return (
-        from_itself.selectExpr("node", "visits as own_visits")
-        .join(from_start.join(succeeds, "node"), "node", "left")
+        places.join(figures, F.expr("place = owner"))
         .withColumn("chance", F.lit(chance))
-        .selectExpr("node", "chance", "nvl(visits / own_visits * succeeds, 0) as lost")
+        .selectExpr("node", "chance", f"greatest(round(chance - {lost}, 14), 0) as chance_without")
+    )
+
+
+def _negated_steps(moves: DataFrame, places: DataFrame, side: int) -> DataFrame:
+    """Sparse tiles of minus the chance of each step, and a tile for every part of the diagonal."""
+    for name, known in (("origin", "node"), ("place", "target")):
+        moves = Salted(moves, [known]).join(places.toDF(known, name), "left")
+    numbered = moves.selectExpr(
+        f"nvl(origin, {_START}) as node", f"if(success, {_SUCCESS}, place) as target", "cnt"
     )
+    return (
+        move_chances(materialize(numbered))
+        .select("node", "target", "chance")
+        .dropna()
+        .union(places.selectExpr("place", "place", "0D"))
+        .groupBy(F.expr(f"node div {side} as i"), F.expr(f"target div {side} as j"))
+        .agg(F.expr(f"collect_list((node % {side} * {side} + target % {side}, -chance)) as steps"))
+        .selectExpr("i", "j", "steps.col1 as cells", "steps.col2 as values")
+    )
+
+
+def _eliminate(matrix: DataFrame, pivot: int, tiles: int, side: int) -> DataFrame:
+    """One pass of inverting in place. Each tile meets those of the pivot's row and column.
+
+    Tiles with ``cells`` are still the sparse input, to which the identity has yet to be added.
+    Tiles of zeros are left out.
+    """
+
+    def update(key: tuple, parts: pa.Table) -> pa.Table:
+        i, j = (index.as_py() for index in key)
+        held = dict.fromkeys([(i, j), (i, pivot), (pivot, j)], np.zeros((side, side)))
+        for row, column, cells, values in zip(*parts.select(["i", "j", "cells", "values"])):
+            tile = values.values.to_numpy()
+            if cells.is_valid:
+                identity = np.eye(side).ravel() * (row == column)
+                tile = np.bincount(cells.values.to_numpy(), tile, side**2) + identity
+            held[row.as_py(), column.as_py()] = tile.reshape(side, side)
+        tile = np.linalg.inv(held.get((pivot, pivot), np.eye(side)))
+        if j != pivot:
+            tile = tile @ held[pivot, j]
+        if i != pivot:
+            tile = (j != pivot) * held[i, j] - held[i, pivot] @ tile
+        no_cells = pa.nulls(1, pa.list_(pa.int64()))
+        result = pa.table({"i": [i], "j": [j], "cells": no_cells, "values": [tile.ravel()]})
+        return result[: int(tile.any())]
+
+    for index in ("i", "j"):
+        reach = f"if({index} = {pivot}, sequence(0L, {tiles - 1}L), array({index}))"
+        matrix = matrix.withColumn(f"to_{index}", F.explode(F.expr(reach)))
+    return matrix.groupBy("to_i", "to_j").applyInArrow(update, _TILE_SCHEMA)

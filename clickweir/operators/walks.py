@@ -8,6 +8,8 @@ from clickweir.storage import materialize
 
 # Steps are chained into one plan, and only after so many is the result stored and checked.
 _STEPS_PER_CHECK = 8
+# A change below this share of a node's visits cannot be told from the rounding of their sum.
+_ROUNDING = 1e-11
 
 
 def move_chances(moves: DataFrame) -> DataFrame:
@@ -16,76 +18,61 @@ def move_chances(moves: DataFrame) -> DataFrame:
     return Salted(moves, ["node"]).join(totals).selectExpr(*moves.columns, "cnt / total as chance")
 
 
-class Walk:
-    """Walkers who take each move with its ``chance``, and stop with the chance that is left.
-
-    ``starts`` tells how many ``visits`` begin at each ``node``. Further columns of it label walks
-    that are followed separately.
-    """
-
-    def __init__(self, chances: DataFrame, starts: DataFrame):
-        self._moves = Salted(materialize(chances.select("node", "target", "chance")), ["node"])
-        self._labels = [name for name in starts.columns if name not in ("node", "visits")]
-        self._columns = [*self._labels, "node", "visits"]
-        self._starts = starts.select(*self._columns)
-
-    def advance(self, estimate: DataFrame) -> DataFrame:
-        """A better estimate of the expected ``visits``, and its ``change``. Other columns stay."""
-        visits = estimate.select(*self._columns)
-        for _ in range(_STEPS_PER_CHECK - 1):
-            visits = self._summed(self._arrivals(visits))
-        arrivals = self._arrivals(visits).withColumn("change", F.col("visits"))
-        before = estimate.withColumn("change", -F.col("visits")).drop("visits")
-        return materialize(self._summed(arrivals.unionByName(before, allowMissingColumns=True)))
-
-    def expected_visits(self, tolerance: float = 1e-10) -> DataFrame:
-        """``advance`` until no node's visits change by more than ``tolerance``."""
-        estimate = self.advance(self._starts)
-        while not estimate.where(F.abs("change") > tolerance).isEmpty():
-            estimate = self.advance(estimate)
-        return estimate.drop("change")
-
-    def _arrivals(self, visits: DataFrame) -> DataFrame:
-        # Steps share the shuffle of the moves, and a hash join spares sorting them each time.
-        moved = self._moves.join(visits.hint("shuffle_hash"))
-        arrived = moved.selectExpr(*self._labels, "target as node", "visits * chance as visits")
-        return arrived.union(self._starts)
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        keys = [*self._labels, "node"]
-        sums = (F.expr(f"sum({name}) as {name}") for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*sums)
-
-
 def page_rank(
-    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """Every node's ``score`` and the number of moves to it, ``moves_in``. Nodes may repeat.
 
     The score is the node's share of the time of a walker who follows a move with the chance
     ``damping``, and who otherwise, or if there is none, jumps anywhere. It is proportional to the
     visits of walkers who start once at each node and stop instead of jumping. As many must stop as
-    start, and scaling each estimate to that speeds up convergence.
+    start, and scaling each estimate to that speeds up convergence. A node without any move has
+    exactly one visit and takes no part in the iteration.
 
-    The iteration ends when the scores' total error, judged by how fast their changes shrink, is
-    below ``tolerance``.
+    Every single score is within ``tolerance`` of its true value, relatively, however large the
+    graph is. For the error of an estimate is the visits of walkers who start in the numbers by
+    which it changes: if no change is above ``c``, no error is above ``c`` times the true visits.
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and less than 1")
     ends = moves.selectExpr(f"stack(2, node, {1 - damping}D, 0L, target, 1D, cnt)")
-    estimate = materialize(
-        nodes.selectExpr("node", "1D as stops", "0L as cnt")
+    graph = materialize(
+        nodes.selectExpr("node", "double(null) as stops", "0L as cnt")
         .union(ends)
         .groupBy("node")
         .agg(F.min("stops").alias("stops"), F.sum("cnt").alias("moves_in"))
     ).withColumns({"visits": F.lit(1.0), "change": F.lit(1.0)})
-    chances = move_chances(moves).withColumn("chance", F.col("chance") * damping)
-    walk, last_change = Walk(chances, estimate.select("node", "visits")), 1.0
+    estimate, lone = graph.where("stops is not null"), graph.where("stops is null")
+    starts = estimate.select("node", "visits")
+    chances = move_chances(moves).selectExpr("node", "target", f"chance * {damping}D as chance")
+    steps = Salted(materialize(chances), ["node"])
     while True:
-        total, change, scale = estimate.selectExpr(
-            "sum(visits)", "sum(abs(change)) / sum(visits)", "count(*) / sum(visits * stops)"
+        change, scale = estimate.selectExpr(
+            f"max(abs(change) - {_ROUNDING} * visits)", "count(*) / sum(visits * stops)"
         ).first()
-        if total is None or change * (change / last_change) <= tolerance:
-            return estimate.select("node", (F.col("visits") / total).alias("score"), "moves_in")
-        estimate = walk.advance(estimate.withColumn("visits", F.col("visits") * scale))
-        last_change = change
+        if change is None or change <= tolerance / 2:
+            break
+        estimate = _advance(estimate.withColumn("visits", F.col("visits") * scale), starts, steps)
+    solved = estimate.unionByName(lone)
+    total = solved.select(F.sum("visits")).first()[0]
+    return solved.select("node", (F.col("visits") / total).alias("score"), "moves_in")
+
+
+def _advance(estimate: DataFrame, starts: DataFrame, steps: Salted) -> DataFrame:
+    """A better estimate of the expected ``visits``, and its ``change``. Other columns stay."""
+
+    def arrivals(visits: DataFrame) -> DataFrame:
+        # Steps share the shuffle of the moves, and a hash join spares sorting them each time.
+        moved = steps.join(visits.hint("shuffle_hash"))
+        return moved.selectExpr("target as node", "visits * chance as visits").union(starts)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name != "node")
+        return rows.groupBy("node").agg(*sums)
+
+    visits = estimate.select("node", "visits")
+    for _ in range(_STEPS_PER_CHECK - 1):
+        visits = summed(arrivals(visits))
+    after = arrivals(visits).withColumn("change", F.col("visits"))
+    before = estimate.withColumn("change", -F.col("visits")).drop("visits")
+    return materialize(summed(after.unionByName(before, allowMissingColumns=True)))

@@ -11,7 +11,7 @@ from clickweir.operators.timeline import Nearest, Timeline
 from clickweir.operators.walks import page_rank
 from clickweir.plans.clickstream import page_views
 from clickweir.sources.tables import BEHAVIOR_EVENTS
-from clickweir.storage import materialize
+from clickweir.storage import materialize, scratch_scope
 
 LONGEST_STEP = 30 * MINUTE
 
@@ -38,11 +38,13 @@ def items_viewed_next(
     return ranked.select("item_id", "rank", "next_item_id", "cnt")
 
 
+@scratch_scope()
 def browse_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Every viewed item's PageRank ``score`` and the number of steps that lead to it."""
-    items = page_views(events, "user_id", "item_id").selectExpr("item_id as node")
-    moves = materialize(browse_steps(events).toDF("node", "target", "cnt"))
-    return page_rank(items, moves, damping).toDF("item_id", "score", "steps_in")
+    views = materialize(page_views(events, "user_id", "item_id").drop("category_id"))
+    moves = materialize(browse_steps(views).toDF("node", "target", "cnt"))
+    scores = page_rank(views.selectExpr("item_id as node"), moves, damping)
+    return materialize(scores.toDF("item_id", "score", "steps_in"), is_result=True)
 
 
 def item_browse_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

@@ -12,7 +12,7 @@ from clickweir.operators.skew import Salted
 from clickweir.operators.timeline import Nearest, Timeline
 from clickweir.plans.marketing import CLICK, INSTALL
 from clickweir.sources.tables import MARKETING_EVENTS
-from clickweir.storage import materialize
+from clickweir.storage import materialize, scratch_scope
 
 
 def last_click_attribution(events: DataFrame, lookback: timedelta = DAY) -> DataFrame:
@@ -62,14 +62,16 @@ def click_path_moves(events: DataFrame) -> DataFrame:
     return moves.groupBy("node", "target", "success").agg(F.count("*").alias("cnt"))
 
 
+@scratch_scope()
 def removal_effects(events: DataFrame) -> DataFrame:
     """Per channel, the share of the chance of installing that is lost if no path may use it."""
-    return chances_without_each(click_path_moves(events)).selectExpr(
+    effects = chances_without_each(click_path_moves(events)).selectExpr(
         "node as channel",
         "chance as p_install",
         "chance_without as p_without",
         "if(chance = 0, 0, 1 - chance_without / chance) as removal_effect",
     )
+    return materialize(effects, is_result=True)
 
 
 def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from clickweir import settings
 from clickweir.definitions import definition
 from clickweir.operators import components, removal
+from clickweir.operators.walks import page_rank
 from clickweir.plans.items.browsing import item_browse_rank
 from clickweir.plans.marketing.attribution import channel_removal_effects, removal_effects
 from clickweir.sources.tables import MARKETING_EVENTS
@@ -53,6 +54,19 @@ def test_browse_rank_is_the_walkers_stationary_distribution(spark, request, tabl
     assert scores == pytest.approx(np.linalg.matrix_power(chances, 512)[0], rel=1e-7)
 
 
+def test_every_score_is_right_however_many_other_nodes_there_are(spark):
+    moves = [(1, 2, 1), (2, 1, 1), (3, 4, 1), (4, 3, 50), (4, 5, 1), (6, 1, 1)]
+    follow = np.zeros((7, 7))
+    for node, target, count in moves:
+        follow[node, target] = count
+    follow *= 0.85 / follow.sum(axis=1, keepdims=True).clip(min=1)
+    visits = np.linalg.inv(np.eye(7) - follow).sum(axis=0)
+    nodes = spark.range(400_007).toDF("node")
+    scores = page_rank(nodes, frame(spark, "node bigint, target bigint, cnt bigint", moves))
+    found = [score for _, score, _ in rows(scores.where("node < 7"))]
+    assert found == pytest.approx(visits / (400_000 + visits.sum()), rel=1e-6, abs=0)
+
+
 def click_paths(data_dir):
     """Each clicking user's channels between the start, None, and the ending, True or False."""
     known = "FROM marketing_events WHERE user_id IS NOT NULL AND ts IS NOT NULL"
@@ -76,12 +90,12 @@ def chance_of_success(moves: Counter, removed=None) -> float:
 
 
 @pytest.mark.parametrize(
-    ("tables", "max_nodes"), [("medium_dir", 2000), ("odd_dir", 2000), ("small_dir", 0)]
+    ("tables", "tile_nodes"), [("medium_dir", 500), ("odd_dir", 500), ("small_dir", 2)]
 )
 def test_removal_effects_equal_solving_again_without_each_channel(
-    spark, request, monkeypatch, tables, max_nodes
+    spark, request, monkeypatch, tables, tile_nodes
 ):
-    monkeypatch.setattr(removal, "MAX_MATRIX_NODES", max_nodes)
+    monkeypatch.setattr(removal, "TILE_NODES", tile_nodes)
     data_dir = request.getfixturevalue(tables)
     moves = Counter(move for path in click_paths(data_dir) for move in pairwise(path))
     found = rows(channel_removal_effects(spark, data_dir))
@@ -92,6 +106,33 @@ def test_removal_effects_equal_solving_again_without_each_channel(
         assert figures == pytest.approx([whole, without, 1 - without / whole], abs=1e-9)
 
 
+def test_long_loops_and_thousands_of_channels_equal_a_direct_solve(spark):
+    random, size = Random(14), 2100
+    moves = Counter({(0, 0): 1000, (1, 2): 5000, (2, 1): 5000})
+    for node in range(size):
+        ahead = [random.randrange(3), random.randrange(size), random.choice(["won", "lost"])]
+        moves.update([("start", node), *((node, target) for target in ahead)])
+    index = {state: n for n, state in enumerate([*range(size), "start", "won", "lost"])}
+    steps = np.zeros((size + 3, size + 3))
+    for (node, target), count in moves.items():
+        steps[index[node], index[target]] = count
+    steps /= steps.sum(axis=1, keepdims=True).clip(min=1)
+
+    def solved(without):
+        open_steps = steps * (np.arange(size + 3) != without)
+        return np.linalg.solve(np.eye(size + 3) - open_steps, steps[:, index["won"]])[size]
+
+    def channel(state):
+        return None if isinstance(state, str) else state
+
+    table = [(channel(a), channel(b), b == "won", count) for (a, b), count in moves.items()]
+    schema = "node int, target int, success boolean, cnt bigint"
+    found = rows(removal.chances_without_each(frame(spark, schema, table)))
+    assert len(found) == size and found[0][1] == pytest.approx(solved(without=-1), abs=1e-9)
+    for node in (0, 1, size - 1):
+        assert found[node][2] == pytest.approx(solved(without=node), abs=1e-9)
+
+
 def test_without_installs_no_channel_has_an_effect(spark):
     events = frame(spark, MARKETING_EVENTS.schema, [("a", "click", "mail", at(1))])
     assert rows(removal_effects(events)) == [("mail", 0.0, 0.0, 0.0)]
