@@ -46,7 +46,9 @@ def source(text: str) -> Source:
         settings["batch_limit"] = int(settings["batch_limit"])
     if location.startswith("kafka://"):
         servers, topic = location.removeprefix("kafka://").split("/")
-        return KafkaTopic(servers, topic, **settings)
+        own = ("group", "starting_offsets", "batch_limit")
+        named = {name: settings.pop(name) for name in own if name in settings}
+        return KafkaTopic(servers, topic, **named, settings=settings)
     if location.startswith("text:"):
         return TextFolder(location.removeprefix("text:"), **settings)
     return ParquetFolder(location, **settings)

@@ -23,6 +23,13 @@ def with_arrival_watermark(
     return timeline.before(watermark=Highest(shifted("ts", -delay))).rows
 
 
+def with_clock(batch: DataFrame, before: int | None) -> DataFrame:
+    """Add ``clock`` to a stored batch: the latest time so far, from microsecond ``before`` on."""
+    timeline = Timeline.of(batch, [], ["seq"]).before(clock=Highest(F.col("ts")))
+    earlier = F.timestamp_micros(F.lit(before).cast("long"))
+    return timeline.rows.withColumn("clock", F.greatest("clock", "ts", earlier))
+
+
 class ArrivalClock:
     """A feed's watermark, kept as the first arrival of each of its distinct times.
 

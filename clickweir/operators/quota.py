@@ -49,26 +49,17 @@ class DailyQuota:
             .withColumn("status", self._status())
         )
 
-    def admit(self, events: DataFrame, used: DataFrame | None = None) -> DataFrame:
+    def admit(self, events: DataFrame) -> DataFrame:
         """Like ``tag`` with ``day``, but only the events that pass or alert.
 
-        A flood is cut down to the quota in every input task, before the shuffle. ``used`` holds
-        the ``number`` of earlier events, at least the highest of each key and day.
+        A flood is cut down to the quota in every input task, before the shuffle.
         """
-        countable = self.countable(events)
-        leading = top_n(countable, self.account, EVENT_ORDER, self.limit + 1)
-        if used is None:
-            numbered = leading.withColumn("number", F.expr("bigint(rank)"))
-        else:
-            reached = self.reached(used.join(countable, self.account, "semi"))
-            joined = leading.join(reached, self.account, "left")
-            numbered = joined.withColumn("number", F.expr("rank + zeroifnull(number)"))
-        admitted = numbered.where(f"number <= {self.limit + 1}").drop("rank")
-        return admitted.withColumn("status", self._status())
-
-    def reached(self, numbered: DataFrame) -> DataFrame:
-        """The highest ``number`` per key and day."""
-        return numbered.groupBy(*self.account).agg(F.max("number").alias("number"))
+        leading = top_n(self.countable(events), self.account, EVENT_ORDER, self.limit + 1)
+        return self.judge(leading.withColumn("number", F.expr("bigint(rank)")).drop("rank"))
+
+    def judge(self, numbered: DataFrame) -> DataFrame:
+        """Those of the events with a ``number`` that pass or alert, with their ``status``."""
+        return numbered.where(f"number <= {self.limit + 1}").withColumn("status", self._status())
 
     def _status(self) -> Column:
         number = F.col("number")

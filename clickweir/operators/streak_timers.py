@@ -4,8 +4,8 @@ They run inside Spark tasks on sorted Arrow batches and hold no more than the pe
 module imports nothing from the package, so executors need not have it installed.
 """
 
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heappop, heappush
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -14,96 +14,110 @@ import pyarrow as pa
 
 # A condition ``n`` holds if a block's moment number ``n`` set a timer, and ``-n`` if it did not.
 _ALWAYS, _NEVER, _FIRST_NUMBER = 1, -1, 2
+_FIRST_TAG = -(2**63)
 _ROWS_PER_BATCH = 10_000
 
 
 class Moment(NamedTuple):
-    """All of a key's events at one epoch microsecond.
+    """Events of one key between which no timer can fire, taken ``at`` an epoch microsecond.
 
-    It ``opens`` with a failure, ``repeats`` one within the instant, ``resets`` the counter, and
-    ends with so many ``failures`` in a row.
+    It ``opens`` with a failure, ``repeats`` one within itself, ``resets`` the counter, and ends
+    with so many ``failures`` in a row. A timer that it sets is ``due`` at most a delay after
+    ``at``. Alerts name it by its ``tag``.
     """
 
     at: int
+    tag: int
+    due: int
     opens: bool
     repeats: bool
     resets: bool
     failures: int
 
 
+class Firing(NamedTuple):
+    """What a timer found: so many ``failures``, from the moment tagged ``first`` to ``last``."""
+
+    due: int
+    failures: int
+    first: int
+    last: int
+
+
 class Streak:
     """The counter and pending timers of one key."""
 
-    def __init__(self, delay: int):
-        self._delay = delay
+    def __init__(self):
         self._failures = 0
-        self._since = None
-        self._timers_set_at = deque()
+        self._first = self._latest = None
+        self._timers = []
 
     def add(self, moment: Moment, running: bool | None = None) -> bool:
         """Take in a moment and tell whether it set a timer. ``running`` overrules the counter."""
         running = self._failures > 0 if running is None else running
         sets_timer = moment.repeats or (moment.opens and running)
         if sets_timer:
-            self._timers_set_at.append(moment.at)
+            heappush(self._timers, moment.due)
         if moment.resets or not running:
-            self._failures, self._since = 0, moment.at
+            self._failures, self._first = 0, moment.tag
         self._failures += moment.failures
+        self._latest = moment
         return sets_timer
 
-    def fire_until(self, now: float) -> tuple[int, int, int] | None:
-        """Fire the timers due by ``now``. Gives the first one's time, failures and their start."""
-        found = None
-        while self._timers_set_at and self._timers_set_at[0] + self._delay <= now:
-            due = self._timers_set_at.popleft() + self._delay
-            found, self._failures = found or (due, self._failures, self._since), 0
+    def fire_until(self, now: float) -> Firing | None:
+        """Fire the timers due by ``now``. Only the first of them can find any failures."""
+        if not self._timers or self._timers[0] > now:
+            return None
+        found = Firing(self._timers[0], self._failures, self._first, self._latest.tag)
+        while self._timers and self._timers[0] <= now:
+            heappop(self._timers)
+        self._failures = 0
         return found
 
     def as_moments(self) -> Iterator[Moment]:
-        """Moments that bring a new streak into this state.
-
-        Like real ones, all from the streak's start on end with a failure; ``condense`` needs that.
-        """
-        timers, failures = set(self._timers_set_at), {}
+        """Moments that bring a new streak into this state. None of them opens or resets."""
+        for due in sorted(set(self._timers)):
+            yield Moment(self._latest.at, _FIRST_TAG, due, False, True, False, 0)
         if self._failures:
-            failures = {at: 1 for at in timers if at > self._since}
-            failures[self._since] = self._failures - len(failures)
-        for at in timers | failures.keys():
-            yield Moment(at, False, at in timers, False, failures.get(at, 0))
+            at, last = self._latest[:2]
+            if earlier := self._failures - 1:
+                yield Moment(at, min(self._first, last), at, False, False, False, earlier)
+            yield Moment(at, last, at, False, False, False, 1)
 
 
-def replay(rows: Iterable[tuple], max_failures: int, delay: int, now: float) -> Iterator[tuple]:
+def replay(rows: Iterable[tuple], max_failures: int, now: float) -> Iterator[tuple]:
     """Rows of block and moment give alerts and, for the null block, the state left at ``now``.
 
-    Results have the alert's time, failures, a moment's time and whether that set a timer.
+    Each result is a pair of a ``Firing`` and a ``Moment``, of which one is missing.
     """
     for block, moments in groupby(rows, itemgetter(0)):
-        streak = Streak(delay)
+        streak = Streak()
         for row in moments:
             moment = Moment._make(row[1:])
-            if (found := streak.fire_until(moment.at - 1)) and found[1] > max_failures:
-                yield *found, False
+            # An overdue timer must wait until the whole state has been restored.
+            found = (moment.opens or moment.resets) and streak.fire_until(moment.at - 1)
+            if found and found.failures > max_failures:
+                yield found, None
             streak.add(moment)
         if block is None:
-            if (found := streak.fire_until(now)) and found[1] > max_failures:
-                yield *found, False
-            for left in streak.as_moments():
-                yield None, left.failures, left.at, left.repeats
+            if (found := streak.fire_until(now)) and found.failures > max_failures:
+                yield found, None
+            yield from ((None, left) for left in streak.as_moments())
 
 
-def condense(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
+def condense(rows: Iterable[tuple]) -> Iterator[tuple]:
     """Reduce each block to the moments needed to carry any state from its start to its end.
 
     Those are its head, on which earlier timers act, its tail, and the moments where several
     uncertain timers meet. All but the head ``need`` some conditions to find the counter running.
     """
     for block, moments in groupby(rows, itemgetter(0)):
-        timers, failed_last = deque(), False
+        timers, failed_last = [], False
         for number, (_, in_head, in_tail, *values) in enumerate(moments, _FIRST_NUMBER):
             moment = Moment._make(values)
             need = set() if failed_last else {_NEVER}
             while timers and timers[0][0] < moment.at:
-                need.add(-timers.popleft()[1])
+                need.add(-heappop(timers)[1])
             need = [_NEVER] if _NEVER in need else list(need - {_ALWAYS}) or [_ALWAYS]
             if moment.repeats or not moment.opens:
                 sets_timer = _ALWAYS if moment.repeats else _NEVER
@@ -111,13 +125,13 @@ def condense(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
                 sets_timer = number if in_head or len(need) > 1 else need[0]
             if in_head or in_tail or sets_timer == number:
                 yield block, number, None if in_head else need, *moment
-            timers.append((moment.at + delay, sets_timer))
+            heappush(timers, (moment.due, sets_timer))
             failed_last = moment.failures > 0
 
 
-def link_blocks(rows: Iterable[tuple], delay: int) -> Iterator[tuple]:
+def link_blocks(rows: Iterable[tuple]) -> Iterator[tuple]:
     """From condensed blocks, the state in which each begins. The last goes to the null block."""
-    streak = Streak(delay)
+    streak = Streak()
     for block, moments in groupby(rows, itemgetter(0)):
         yield from ((block, *moment) for moment in streak.as_moments())
         holding = {_ALWAYS}

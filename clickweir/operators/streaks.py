@@ -8,7 +8,8 @@ Whether a failure sets a timer depends on earlier timers, which no window functi
 events of one instant are therefore merged into a *moment*, and a key's moments are replayed in
 order. A hot key is split into blocks of time, even if it never stops failing: the blocks are
 condensed side by side, a short pass over what remains finds the state in which each begins, and
-they are then replayed side by side.
+they are then replayed side by side. Only the stretches of history that hold enough failures for an
+alert are replayed at all.
 """
 
 import math
@@ -36,93 +37,137 @@ cloudpickle.register_pickle_by_value(streak_timers)
 DELAYS_PER_BLOCK = 512
 
 _MOMENT = streak_timers.Moment._fields
-_MOMENT_SCHEMA = "at bigint, opens boolean, repeats boolean, resets boolean, failures bigint"
+_MOMENT_SCHEMA = (
+    "at bigint, tag bigint, due bigint, opens boolean, repeats boolean, resets boolean, "
+    "failures bigint"
+)
+_FIRING_SCHEMA = "due bigint, failures bigint, first bigint, last bigint"
+# The moments that restore a state come before the real ones of their instant.
+_MOMENT_ORDER = ("at", "opens or resets", "tag")
 
 
 @dataclass(frozen=True)
 class StreakRule:
-    """Alerts for more than ``max_failures`` failures of one ``key`` in a row."""
+    """Alerts for more than ``max_failures`` failures of one ``key`` in a row.
+
+    If ``by_arrival``, events are taken by ``seq`` alone. They need a ``clock``, the latest time
+    seen so far, and the timers before that fire first.
+    """
 
     key: str
     is_failure: Column
     max_failures: int
     delay: timedelta
+    by_arrival: bool = False
+
+    def alerts(self, events: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+        """A whole history's alerts: the key, ``alert_ts``, ``failures`` and ``first_fail_ts``.
 
-    def alerts(self, events: DataFrame) -> DataFrame:
-        """The key, ``alert_ts``, ``failures`` and ``first_fail_ts`` of a whole history's alerts."""
-        return self._alerts_in(self._replay(events, None, math.inf))
+        By arrival, the last column is ``last_seq`` instead, that of the last failure counted.
+        """
+        return self._alerts_in(self._replay(events, pending, math.inf))
 
     def advance(
         self, events: DataFrame, pending: DataFrame | None, now: int
     ) -> tuple[DataFrame, DataFrame]:
         """Continue from what was ``pending`` through ``events`` up to epoch microsecond ``now``.
 
-        Returns the alerts and what is pending then. Keys without events or timers are passed by.
+        Returns the alerts, and the counters and timers that are left as moments that restore them.
         """
-        if pending is None:
-            replayed = materialize(self._replay(events, None, now))
-            return self._alerts_in(replayed), self._pending_in(replayed)
-        active = events.select(self.key).union(pending.where("repeats").select(self.key)).distinct()
-        replayed = materialize(self._replay(events, pending.join(active, self.key, "semi"), now))
-        idle = pending.join(active, self.key, "anti")
-        return self._alerts_in(replayed), self._pending_in(replayed).unionByName(idle)
+        replayed = materialize(self._replay(events, pending, now - 1 if self.by_arrival else now))
+        left = replayed.where("moment is not null").select(self.key, "moment.*")
+        return self._alerts_in(replayed), left
 
     def _replay(self, events: DataFrame, pending: DataFrame | None, now: float) -> DataFrame:
         failed = F.coalesce(self.is_failure, F.lit(False)).alias("failed")
-        attempts = events.where(known(self.key, "ts")).select(self.key, "ts", "seq", failed)
+        at = F.unix_micros("clock" if self.by_arrival else "ts").alias("at")
+        attempts = events.where(known(self.key, "ts")).select(self.key, "ts", "seq", at, failed)
         is_hot = hot_keys(attempts, [self.key], ["seq"])
+        if self.by_arrival:
+            moments = self._arrivals(attempts)
+        elif is_hot is None:
+            by_key = attempts.repartition(self.key)
+            moments = self._moments(Timeline.unsplit(by_key, [self.key, "at"], ["seq"]))
+        else:
+            moments = self._moments(Timeline.of(materialize(attempts), [self.key, "at"], ["seq"]))
+        if pending is not None:
+            moments = moments.unionByName(pending)
         if is_hot is None:
-            instants = Timeline.unsplit(attempts.repartition(self.key), [self.key, "ts"], ["seq"])
-            blocks = self._moments(instants, pending).selectExpr("*", "bigint(null) as block")
+            blocks = moments.selectExpr("*", "bigint(null) as block")
         else:
-            instants = Timeline.of(attempts, [self.key, "ts"], ["seq"])
-            blocks = self._in_blocks(materialize(self._moments(instants, pending)), is_hot)
-        zeroed = f"lag(resets and failures = 0, 1, true) {self._over_block} as zeroed"
-        effective = blocks.selectExpr("*", zeroed).where("repeats or failures > 0 or not zeroed")
+            blocks = self._in_blocks(materialize(moments), is_hot)
         return self._run(
             partial(streak_timers.replay, max_failures=self.max_failures, now=now),
-            effective.select(self.key, "block", *_MOMENT),
-            "alert_at bigint, failures bigint, at bigint, timer boolean",
+            self._effective(blocks, with_last=now < math.inf),
+            f"alert struct<{_FIRING_SCHEMA}>, moment struct<{_MOMENT_SCHEMA}>",
+        )
+
+    def _effective(self, blocks: DataFrame, with_last: bool) -> DataFrame:
+        """The moments that can bear on an alert or, ``with_last``, on the state that is left.
+
+        History falls into independent pieces wherever the counter is zero and no timer can be left.
+        """
+        earlier = self._over_block("rows between unbounded preceding and 1 preceding")
+        so_far, block = self._over_block("rows unbounded preceding"), f"{self.key}, block"
+        pieces = (
+            blocks.selectExpr(
+                "*",
+                f"lag(resets and failures = 0, 1, true) {self._over_block()} as zeroed",
+                f"(max(if(opens or repeats, due, null)) {earlier} >= at) is true as timed",
+            )
+            .where("repeats or failures > 0 or not zeroed")
+            .selectExpr("*", f"count_if(zeroed and not timed) {so_far} as piece")
         )
+        matters = f"sum(failures) over (partition by {block}, piece) > {self.max_failures}"
+        if with_last:
+            matters += f" or piece = max(piece) over (partition by {block})"
+        kept = pieces.withColumn("matters", F.expr(matters)).where("matters")
+        return kept.select(self.key, "block", *_MOMENT)
 
     def _alerts_in(self, replayed: DataFrame) -> DataFrame:
-        return replayed.where("alert_at is not null").selectExpr(
+        first, last = "timestamp_micros(alert.first) as first_fail_ts", "alert.last as last_seq"
+        return replayed.where("alert is not null").selectExpr(
             self.key,
-            "timestamp_micros(alert_at) as alert_ts",
-            "failures",
-            "timestamp_micros(at) as first_fail_ts",
+            "timestamp_micros(alert.due) as alert_ts",
+            "alert.failures",
+            last if self.by_arrival else first,
         )
 
-    def _pending_in(self, replayed: DataFrame) -> DataFrame:
-        """The counters and timers that a replay left, as moments that restore them."""
-        return replayed.where("alert_at is null").selectExpr(
-            self.key, "at", "false as opens", "timer as repeats", "false as resets", "failures"
-        )
+    def _over_block(self, frame: str = "") -> str:
+        return f"over (partition by {self.key}, block order by {', '.join(_MOMENT_ORDER)} {frame})"
 
-    @property
-    def _over_block(self) -> str:
-        return f"over (partition by {self.key}, block order by at)"
+    def _arrivals(self, attempts: DataFrame) -> DataFrame:
+        """One moment per attempt, since a late one's timer may be due before the very next."""
+        return attempts.selectExpr(
+            self.key,
+            "at",
+            "seq as tag",
+            f"unix_micros(ts) + {micros(self.delay)} as due",
+            "failed as opens",
+            "false as repeats",
+            "not failed as resets",
+            "bigint(failed) as failures",
+        )
 
-    def _moments(self, instants: Timeline, pending: DataFrame | None) -> DataFrame:
-        """One ``streak_timers.Moment`` per key and instant, and the pending ones."""
+    def _moments(self, instants: Timeline) -> DataFrame:
+        """One ``streak_timers.Moment`` per key and instant."""
         ordered = instants.before(previous=Nearest(F.col("failed")), earlier=Total(F.col("failed")))
         last_run = "max(earlier + int(failed)) - nvl(max(if(failed, null, earlier)), 0)"
-        moments = (
-            ordered.rows.groupBy(self.key, "ts")
+        return (
+            ordered.rows.groupBy(self.key, "at")
             .agg(
                 F.expr("bool_or(failed and previous is null) as opens"),
                 F.expr("bool_or(failed and previous is true) as repeats"),
                 F.expr("bool_or(not failed) as resets"),
                 F.expr(f"{last_run} as failures"),
             )
-            .withColumn("at", F.unix_micros("ts"))
+            .withColumns({"tag": F.col("at"), "due": F.col("at") + micros(self.delay)})
             .select(self.key, *_MOMENT)
         )
-        return moments if pending is None else moments.unionByName(pending)
 
     def _in_blocks(self, moments: DataFrame, is_hot: Column) -> DataFrame:
         """Give hot keys' moments a ``block``, and add the moments that restore its first state."""
-        delay, over = micros(self.delay), self._over_block
+        delay, over = micros(self.delay), self._over_block()
         block = floor_div(F.col("at"), DELAYS_PER_BLOCK * max(delay, micros(SECOND)))
         moments = moments.withColumn("block", F.when(is_hot, block))
         hot = moments.where(is_hot).repartition(cores(moments.sparkSession), self.key, "block")
@@ -142,6 +187,5 @@ class StreakRule:
     def _run(self, step: Callable, rows: DataFrame, result: str) -> DataFrame:
         """Apply a step of ``streak_timers`` to rows that are partitioned as it needs them."""
         schema = StructType([rows.schema[self.key], *StructType.fromDDL(result)])
-        with_delay = partial(step, delay=micros(self.delay))
-        run = streak_timers.per_key(with_delay, to_arrow_schema(schema))
-        return rows.sortWithinPartitions(self.key, "block", "at").mapInArrow(run, schema)
+        in_order = rows.sortWithinPartitions(self.key, "block", *map(F.expr, _MOMENT_ORDER))
+        return in_order.mapInArrow(streak_timers.per_key(step, to_arrow_schema(schema)), schema)

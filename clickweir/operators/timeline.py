@@ -101,7 +101,7 @@ class Timeline:
         order: Sequence[str] = EVENT_ORDER,
         merge_ties: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "Timeline":
-        """Order ``rows``, which are read more than once and should be cheap to read.
+        """Order ``rows``, which are read twice: to find hot keys, and to be sorted or stored.
 
         No cut can separate rows that tie in the order. If there may be such, ``merge_ties`` must
         fold them into one without changing the result. It is applied only where ties abound.
@@ -118,7 +118,7 @@ class Timeline:
         if merge_ties and cuts.total() > len(cuts):
             rows = materialize(merge_ties(rows))
         is_hot = key_hash(keys).isin(list(draws))
-        rows = _with_stretch(rows, F.when(is_hot, position(keys, order)), list(cuts))
+        rows = materialize(_with_stretch(rows, F.when(is_hot, position(keys, order)), list(cuts)))
         return cls(rows, tuple(keys), tuple(order), is_hot)
 
     @classmethod

@@ -13,7 +13,7 @@ from clickweir.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_EVENTS
 from clickweir.storage import new_folder
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import BACKLOG, LIVE, StreamOptions
-from clickweir.streaming.ordered import Slice, on_outcomes
+from clickweir.streaming.patterns import on_outcomes
 
 CONVERSION_SCHEMA = "seq bigint, user_id bigint, ad_id bigint, click_ts timestamp, buy_ts timestamp"
 
@@ -45,11 +45,11 @@ def stream_ad_conversions(
     is_buy = F.col("is_buy")
     conversion = Pattern(["user_id"], ~is_buy, is_buy, within, order=("ts", "is_buy", "seq"))
 
-    def publish(outcomes: DataFrame, current: Slice) -> None:
+    def publish(outcomes: DataFrame, batch_id: int) -> None:
         conversions = outcomes.selectExpr(
             "seq", "user_id", "ad_id", "ts as click_ts", "if(matched, next.ts, null) as buy_ts"
         )
-        job.emit("conversions", conversions, current.batch_id)
+        job.emit("conversions", conversions, batch_id)
 
     on_outcomes(job, [clicked, bought], conversion, publish)
     job.run()

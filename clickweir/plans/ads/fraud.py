@@ -20,14 +20,19 @@ FEATURES = {
 
 
 def click_habits(clicks: DataFrame) -> DataFrame:
-    """Per user, the number of clicks ``cnt`` and the features."""
+    """Per user, the number of clicks ``cnt`` and the features.
+
+    Several distinct counts copy their input, so equal clicks are added up first.
+    """
     return (
         clicks.where("user_id is not null")
+        .groupBy("user_id", "ad_id", window_start("ts").alias("hour"), "province", "city")
+        .count()
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("cnt"),
+            F.sum("count").alias("cnt"),
             F.count_distinct("ad_id").alias("ads"),
-            F.count_distinct(window_start("ts")).alias("hours"),
+            F.count_distinct("hour").alias("hours"),
             F.count_distinct("province").alias("provinces"),
             F.count_distinct("city").alias("cities"),
         )

@@ -17,7 +17,7 @@ from clickweir.storage import new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.ordered import Slice, on_admitted
+from clickweir.streaming.quota import QuotaBatch, is_forgotten, on_admitted
 
 DAILY_LIMIT = 100
 WARNING_SCHEMA = "user_id bigint, ad_id bigint, ts timestamp, seq bigint, msg string"
@@ -49,11 +49,16 @@ def stream_ad_blacklist(
     message: str = DAILY_LIMIT_EXCEEDED,
     options: StreamOptions = LIVE,
 ) -> DataFrame:
-    """Append a warning to ``black`` when a user first exceeds an ad's daily limit."""
+    """Append a warning to ``black`` when a user first exceeds an ad's daily limit.
+
+    A late click still counts. Only if its day is over and forgotten does it go to ``late``.
+    """
     job = StreamJob("ad_blacklist", spark, source, output, options)
 
-    def warn(admitted: DataFrame, current: Slice) -> None:
-        job.emit("black", warnings_among(admitted, limit, message), current.batch_id)
+    def warn(batch: QuotaBatch) -> None:
+        job.emit("black", warnings_among(batch.admitted, limit, message), batch.batch_id)
+        if not (late := batch.arrived.where(is_forgotten())).isEmpty():
+            job.emit_late(late, batch.batch_id)
 
     on_admitted(job, job.read(AD_CLICK_EVENTS).drop("province", "city"), click_quota(limit), warn)
     job.run()
@@ -73,8 +78,9 @@ def ad_blacklist_backfill(
     limit: int = DAILY_LIMIT,
 ) -> DataFrame:
     """Recompute the blacklist warnings of some days from the stored clicks."""
-    warnings = blacklist(days.events(AD_CLICK_EVENTS.read(spark, data_dir)), limit)
-    return replace_days(warnings, output or new_folder(spark, "blacklist"), utc_day("ts"), days)
+    clicks = days.events(AD_CLICK_EVENTS.read(spark, data_dir))
+    output = output or new_folder(spark, "blacklist")
+    return replace_days(blacklist(clicks, limit), output, utc_day("ts"), clicks, days)
 
 
 @scratch_scope()

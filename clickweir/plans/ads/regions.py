@@ -1,21 +1,23 @@
 """Where the clicks that pass the quota come from: per sliding hour, and per day down to cities."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import DAY, HOUR, SECOND, window_day
 from clickweir.operators.quota import PASS
-from clickweir.operators.windows import Sliding, count_spans, sum_spans
+from clickweir.operators.windows import SPAN, Sliding, clip_spans, count_spans, sum_spans
 from clickweir.plans.ads.quota import DAILY_LIMIT, click_quota, warnings_among
 from clickweir.plans.wording import DAILY_LIMIT_EXCEEDED
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import AD_CLICK_EVENTS
 from clickweir.storage import new_folder
-from clickweir.streaming.archive import work_off
+from clickweir.streaming.archive import replay, work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.ordered import Slice, on_admitted
+from clickweir.streaming.quota import QuotaBatch, on_admitted
 from clickweir.streaming.sliding import OpenWindows
 
 LAST_HOUR = Sliding(HOUR, 5 * SECOND)
@@ -31,20 +33,29 @@ def stream_ad_clicks_by_province(
     window: Sliding = LAST_HOUR,
     message: str = DAILY_LIMIT_EXCEEDED,
     options: StreamOptions = LIVE,
+    by_arrival: bool = False,
 ) -> DataFrame:
-    """Append closed windows' passed clicks per province to ``count``, and warnings to ``black``."""
-    job = StreamJob("ad_clicks_by_province", spark, source, output, options)
-    open_windows = OpenWindows(job.carried("panes"), ["province"], window, F.sum)
-
-    def publish_counts(spans: DataFrame, batch_id: int) -> None:
-        job.emit("count", sum_spans(spans, ["province"], window).drop("window_start"), batch_id)
-
-    def publish(admitted: DataFrame, current: Slice) -> None:
-        job.emit("black", warnings_among(admitted, limit, message), current.batch_id)
-        passed = count_spans(admitted.where(_PASSED), ["province"], window)
-        open_windows.advance(passed, current.now, current.batch_id, publish_counts)
+    """Append closed windows' passed clicks per province to ``count``, and warnings to ``black``.
 
-    on_admitted(job, job.read(AD_CLICK_EVENTS).drop("city"), click_quota(limit), publish)
+    A late click uses up quota and counts in those of its windows that are open; if none is, it goes
+    to ``late``. With ``by_arrival`` nothing waits for the delay: clicks use their quota in the
+    order in which they arrive, and each one closes the windows that have ended by its time.
+    """
+    job = StreamJob("ad_clicks_by_province", spark, source, output, options)
+    open_windows = OpenWindows(job.carried("panes"), ["province"], window)
+    first_open, (_, last_window) = window.first_ending_after("clock"), window.span()
+
+    def publish(batch: QuotaBatch) -> None:
+        job.emit("black", warnings_among(batch.admitted, limit, message), batch.batch_id)
+        if not (late := batch.arrived.where(last_window < first_open)).isEmpty():
+            job.emit_late(late, batch.batch_id)
+        passed = clip_spans(batch.admitted.where(_PASSED).select("*", *window.span()), first_open)
+        spans = passed.groupBy("province", *SPAN).agg(F.count("*").alias("cnt"))
+        if due := open_windows.advance(spans, batch.now, batch.now, batch.batch_id):
+            job.emit("count", due.counts().drop("window_start"), batch.batch_id)
+
+    clicks = job.read(AD_CLICK_EVENTS)
+    on_admitted(job, clicks, click_quota(limit), publish, window.size, by_arrival)
     job.run()
     return job.result("count", "window_end timestamp, province string, cnt bigint")
 
@@ -54,6 +65,12 @@ def ad_clicks_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_ad_clicks_by_province, spark, AD_CLICK_EVENTS, data_dir)
 
 
+def ad_clicks_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding counts per province if each stored click is handled the moment it arrives."""
+    job = partial(stream_ad_clicks_by_province, by_arrival=True)
+    return replay(job, spark, AD_CLICK_EVENTS, data_dir, LIVE)
+
+
 def clicks_by_province(
     clicks: DataFrame, limit: int = DAILY_LIMIT, window: Sliding = LAST_HOUR
 ) -> DataFrame:
@@ -81,7 +98,8 @@ def ad_clicks_by_province_backfill(
     # A window's first click depends on the quota of its whole day.
     clicks = days.events(AD_CLICK_EVENTS.read(spark, data_dir), before=window.size + DAY)
     output = output or new_folder(spark, "province_clicks")
-    return replace_days(clicks_by_province(clicks, limit, window), output, window_day(), days)
+    counts = clicks_by_province(clicks, limit, window)
+    return replace_days(counts, output, window_day(), clicks, days, window.size)
 
 
 def regional_totals(clicks: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:

@@ -1,5 +1,7 @@
 """The size and the overlap of the categories' audiences, estimated from mergeable sketches."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ def approx_category_reach(
     spark: SparkSession, data_dir: str, output: str | None = None, days: DayRange = ALL_DAYS
 ) -> DataFrame:
     """Store the audience sketches of some days, and answer each category's reach from the store."""
-    audiences = daily_audiences(days.events(BEHAVIOR_EVENTS.read(spark, data_dir)))
+    events = days.events(BEHAVIOR_EVENTS.read(spark, data_dir))
     output = output or new_folder(spark, "audiences")
-    return reach(replace_days(audiences, output, F.col("day"), days))
+    return reach(replace_days(daily_audiences(events), output, F.col("day"), events, days))
 
 
 def audience_overlap(events: DataFrame) -> DataFrame:
@@ -53,10 +55,13 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .groupBy("category_id")
         .agg(set_sketch("user_id").alias("sketch"))
     )
-    pairs = _category_pairs(audiences.select("category_id"))
-    for side in ("a", "b"):
-        sketches = audiences.toDF(f"category_{side}", f"sketch_{side}")
-        pairs = pairs.join(sketches, f"category_{side}")
+    # Each cell of a square grid pairs the categories of its row with those of its column.
+    side = math.isqrt(cores(events.sparkSession)) + 1
+    own, each = f"pmod(hash(category_id), {side})", f"explode(sequence(0, {side - 1}))"
+    rows = audiences.selectExpr("*", own, each).toDF("category_a", "sketch_a", "i", "j")
+    columns = audiences.selectExpr("*", own, each).toDF("category_b", "sketch_b", "j", "i")
+    cells = rows.repartition(side**2, "i", "j").join(columns, ["i", "j"])
+    pairs = cells.where("category_a < category_b")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select("category_a", "category_b", shared.alias("approx_shared"))
 
@@ -64,13 +69,3 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every two categories of the stored clickstream how many users viewed both."""
     return audience_overlap(BEHAVIOR_EVENTS.read(spark, data_dir))
-
-
-def _category_pairs(categories: DataFrame) -> DataFrame:
-    """The result's keys, spread evenly. The list of ids is tiny beside the pairs that it gives."""
-    return (
-        categories.selectExpr("sort_array(collect_list(category_id)) as ids")
-        .selectExpr("ids", "posexplode(ids) as (smaller, category_b)")
-        .selectExpr("explode(slice(ids, 1, smaller)) as category_a", "category_b")
-        .repartition(cores(categories.sparkSession), "category_a", "category_b")
-    )

@@ -8,9 +8,14 @@ from clickweir.functions.nulls import known
 VIEW, CART, BUY = "pv", "cart", "buy"
 
 
+def is_view() -> Column:
+    """Whether an event is a page view."""
+    return F.col("behavior") == VIEW
+
+
 def page_views(events: DataFrame, *required: str) -> DataFrame:
     """The page views that have a time and the ``required`` columns."""
-    return events.where(f"behavior = '{VIEW}'").where(known("ts", *required))
+    return events.where(is_view()).where(known("ts", *required))
 
 
 def behavior_counts(weight: str = "1") -> list[Column]:

@@ -9,9 +9,10 @@ from clickweir.sinks.quarantine import malformed_lines, origin_columns, quaranti
 from clickweir.sinks.tables import insert_missing, read_table
 from clickweir.sources.lines import CLICKSTREAM, LINE_FEEDS, ORDER_FILES, WEB_LOG, LineFeed
 from clickweir.sources.text import text_lines
-from clickweir.storage import new_folder
+from clickweir.storage import new_folder, scratch_scope
 
 
+@scratch_scope()
 def land(feed: LineFeed, lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Add the lines to the tables ``events`` and ``quarantine`` in ``output``; return ``events``.
 
@@ -40,6 +41,13 @@ def ingest_access_log(
     return land(WEB_LOG, lines, output or new_folder(spark, "requests"), strict)
 
 
+def ingest_order_lines(
+    spark: SparkSession, data_dir: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Land the archived order files' lines as typed order events."""
+    return land(ORDER_FILES, ORDER_FILES.table.read(spark, data_dir), output, strict)
+
+
 def ingest_order_folder(
     spark: SparkSession, folder: str, output: str, strict: bool = False
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from clickweir.sinks.keyed import KeyedLayout, KeyedTable
 from clickweir.sinks.quarantine import malformed_lines
 from clickweir.sinks.tables import write_partition
 from clickweir.sources.lines import ORDER_FILES
-from clickweir.sources.text import text_files, text_lines
+from clickweir.sources.text import lines_of, text_files
 from clickweir.storage import materialize, scratch_scope
 
 MANIFEST = KeyedLayout(
@@ -19,15 +19,14 @@ MANIFEST = KeyedLayout(
 )
 
 
+@scratch_scope()
 def load_new_order_files(
     spark: SparkSession, folder: str, output: str, strict: bool = False
 ) -> DataFrame:
-    """Load the folder's text files that the manifest lacks, without opening the others."""
+    """Load the folder's text files that the manifest lacks, without opening older ones."""
     manifest = MANIFEST.open(spark, output)
-    # These are a part of the folder's listing, which Spark holds in this process in any case.
-    new = text_files(spark, folder).join(manifest.read(), "file_name", "anti").collect()
-    lines = text_lines(spark, folder).where(F.col("file_name").isin([name for (name,) in new]))
-    return _load(lines, manifest, output, strict)
+    new = materialize(text_files(spark, folder).join(manifest.read(), "file_name", "anti"))
+    return _load(lines_of(new, folder), manifest, output, strict)
 
 
 def load_archived_order_files(

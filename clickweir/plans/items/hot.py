@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.functions.time import HOUR, MINUTE, window_day
-from clickweir.operators.ranking import Leaderboard, most_frequent, sliding_top_n
+from clickweir.operators.ranking import Leaderboard, most_frequent
 from clickweir.operators.windows import Sliding, window_count
 from clickweir.plans.clickstream import page_views
 from clickweir.plans.wording import ITEM_LEADERBOARD
@@ -17,7 +17,7 @@ from clickweir.storage import materialize, new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.sliding import on_closed_windows
+from clickweir.streaming.sliding import DueWindows, on_closed_windows
 
 LAST_HOUR = Sliding(HOUR, 5 * MINUTE)
 
@@ -39,11 +39,11 @@ def stream_hot_items(
     """Append each closed window's most viewed items to ``ranking``, and its text to ``reports``."""
     job = StreamJob("hot_items", spark, source, output, options)
 
-    def publish(spans: DataFrame, batch_id: int) -> None:
-        ranking = materialize(sliding_top_n(spans, "item_id", window, top))
+    def publish(due: DueWindows) -> None:
+        ranking = materialize(due.top(top))
         reports = leaderboard.render(ranking, "item_id")
-        append_batch(ranking, job.path("ranking"), batch_id)
-        append_batch(reports, job.path("reports"), batch_id)
+        append_batch(ranking, job.path("ranking"), due.batch_id)
+        append_batch(reports, job.path("reports"), due.batch_id)
         if options.console:
             print_reports(reports)
 
@@ -68,8 +68,8 @@ def hot_items_backfill(
 ) -> DataFrame:
     """Recompute the hot items of the windows that end on some days, from the stored clickstream."""
     events = days.events(BEHAVIOR_EVENTS.read(spark, data_dir), before=window.size)
-    output = output or new_folder(spark, "hot_items")
-    return replace_days(hot_items(events, window, top), output, window_day(), days)
+    ranking, output = hot_items(events, window, top), output or new_folder(spark, "hot_items")
+    return replace_days(ranking, output, window_day(), events, days, window.size)
 
 
 def item_window_counts(
@@ -90,6 +90,6 @@ def hot_items_leaderboard_text(
     leaderboard: Leaderboard = ITEM_LEADERBOARD,
 ) -> DataFrame:
     """Store the printed hot item leaderboard of every window in the archived clickstream topic."""
-    ranking = hot_items(CLICKSTREAM.read(spark, data_dir), window, top)
-    reports = leaderboard.render(ranking, "item_id")
-    return replace_days(reports, output or new_folder(spark, "item_reports"), window_day())
+    events, output = CLICKSTREAM.read(spark, data_dir), output or new_folder(spark, "item_reports")
+    reports = leaderboard.render(hot_items(events, window, top), "item_id")
+    return replace_days(reports, output, window_day(), events, reach=window.size)

@@ -17,7 +17,7 @@ from clickweir.storage import new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.ordered import Slice, on_outcomes
+from clickweir.streaming.patterns import on_outcomes
 
 PAIR_LIMIT = 2 * SECOND
 WARNING_SCHEMA = (
@@ -62,11 +62,11 @@ def stream_login_fail_pairs(
     job = StreamJob("login_fail_pairs", spark, source, output, options)
     text = fill(message, first=F.unix_millis("first_ts"), second=F.unix_millis("second_ts"))
 
-    def warn(outcomes: DataFrame, current: Slice) -> None:
+    def warn(outcomes: DataFrame, batch_id: int) -> None:
         pairs = outcomes.where("matched").selectExpr(
             "user_id", "seq as first_seq", "ts as first_ts", "next.ts as second_ts"
         )
-        job.emit("warnings", pairs.withColumn("msg", text), current.batch_id)
+        job.emit("warnings", pairs.withColumn("msg", text), batch_id)
 
     on_outcomes(job, [job.read(LOGIN_EVENTS).drop("ip")], two_failures(within), warn)
     job.run()
@@ -89,4 +89,4 @@ def login_fail_pairs_backfill(
     """Recompute the pairs of failures that begin on some days, with both attempts' addresses."""
     logins = days.events(LOGIN_EVENTS.read(spark, data_dir), after=within)
     output = output or new_folder(spark, "failure_pairs")
-    return replace_days(failure_pairs(logins, within), output, utc_day("first_ts"), days)
+    return replace_days(failure_pairs(logins, within), output, utc_day("first_ts"), logins, days)

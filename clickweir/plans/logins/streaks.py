@@ -1,25 +1,30 @@
 """Alerts for accounts that are still failing to sign in when a timer checks on them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickweir.functions.time import SECOND, utc_day
+from clickweir.functions.time import DAY, SECOND, micros, utc_day
 from clickweir.operators.streaks import StreakRule
 from clickweir.plans.logins import FAILED
 from clickweir.plans.wording import FAILURE_STREAK
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
+from clickweir.sinks.tables import write_partition
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import LOGIN_EVENTS
 from clickweir.storage import new_folder, scratch_scope
-from clickweir.streaming.archive import work_off
+from clickweir.streaming.archive import replay, work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.ordered import Slice, on_streaks
+from clickweir.streaming.streaks import on_streaks, on_streaks_by_arrival
 
 MAX_FAILURES = 2
 TIMER_DELAY = 2 * SECOND
+SCHEMA = "user_id bigint, alert_ts timestamp, msg string"
+LIVE_SCHEMA = "user_id bigint, last_seq bigint, alert_ts timestamp, failures bigint, msg string"
 
 
 def failure_streak(max_failures: int = MAX_FAILURES, timer: timedelta = TIMER_DELAY) -> StreakRule:
@@ -27,6 +32,11 @@ def failure_streak(max_failures: int = MAX_FAILURES, timer: timedelta = TIMER_DE
     return StreakRule("user_id", F.expr(FAILED), max_failures, timer)
 
 
+def streak_alerts(logins: DataFrame) -> DataFrame:
+    """The alerts of a whole history of attempts under the default rule."""
+    return failure_streak().alerts(logins)
+
+
 def stream_login_fail_streaks(
     spark: SparkSession,
     source: Source,
@@ -35,17 +45,24 @@ def stream_login_fail_streaks(
     timer: timedelta = TIMER_DELAY,
     message: str = FAILURE_STREAK,
     options: StreamOptions = LIVE,
+    by_arrival: bool = False,
 ) -> DataFrame:
-    """Append an alert to ``alerts`` for every streak, also if its account sends nothing further."""
+    """Append an alert to ``alerts`` for every streak, also if its account sends nothing further.
+
+    Attempts are put in order of time, and those that come later than the delay are dropped. With
+    ``by_arrival`` each is handled when it comes, none is dropped, and alerts also have the number
+    of ``failures`` and the ``last_seq`` of these.
+    """
     job = StreamJob("login_fail_streaks", spark, source, output, options)
+    follow, schema = (on_streaks_by_arrival, LIVE_SCHEMA) if by_arrival else (on_streaks, SCHEMA)
 
-    def alert(streaks: DataFrame, current: Slice) -> None:
-        alerts = streaks.select("user_id", "alert_ts", F.lit(message).alias("msg"))
-        job.emit("alerts", alerts, current.batch_id)
+    def alert(streaks: DataFrame, batch_id: int) -> None:
+        alerts = streaks.withColumn("msg", F.lit(message)).select(StructType.fromDDL(schema).names)
+        job.emit("alerts", alerts, batch_id)
 
-    on_streaks(job, job.read(LOGIN_EVENTS).drop("ip"), failure_streak(max_failures, timer), alert)
+    follow(job, job.read(LOGIN_EVENTS).drop("ip"), failure_streak(max_failures, timer), alert)
     job.run()
-    return job.result("alerts", "user_id bigint, alert_ts timestamp, msg string")
+    return job.result("alerts", schema)
 
 
 def login_fail_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +70,12 @@ def login_fail_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_off(stream_login_fail_streaks, spark, LOGIN_EVENTS, data_dir)
 
 
+def login_fail_streaks_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts for streaks of failures if each stored attempt is handled as it arrives."""
+    job = partial(stream_login_fail_streaks, by_arrival=True)
+    return replay(job, spark, LOGIN_EVENTS, data_dir, LIVE)
+
+
 @scratch_scope()
 def login_fail_streaks_backfill(
     spark: SparkSession,
@@ -61,9 +84,22 @@ def login_fail_streaks_backfill(
     days: DayRange = ALL_DAYS,
     max_failures: int = MAX_FAILURES,
     timer: timedelta = TIMER_DELAY,
+    resume: bool = False,
 ) -> DataFrame:
-    """Recompute the streak alerts of some days, each with the streak behind it."""
-    # A streak's first failure can be of any age, so all earlier history is read.
-    logins = days.events(LOGIN_EVENTS.read(spark, data_dir), before=None)
-    alerts = failure_streak(max_failures, timer).alerts(logins)
-    return replace_days(alerts, output or new_folder(spark, "streaks"), utc_day("alert_ts"), days)
+    """Recompute the streak alerts of some days, each with the streak behind it.
+
+    A streak's first failure can be of any age, so all earlier history is read. A run with a last
+    day also stores that day's closing counters, from which the next one can ``resume`` instead.
+    """
+    output, rule = output or new_folder(spark, "streaks"), failure_streak(max_failures, timer)
+    closing, pending = f"{output}/_closing", None
+    if resume and days.first:
+        pending = spark.read.parquet(f"{closing}/day={days.first - DAY}")
+    logins = days.events(LOGIN_EVENTS.read(spark, data_dir), timedelta(0) if resume else None)
+    if days.last:
+        midnight = micros(days.last + DAY - date(1970, 1, 1))
+        alerts, left = rule.advance(logins, pending, midnight - 1)
+        write_partition(left, closing, "day", days.last)
+    else:
+        alerts = rule.alerts(logins, pending)
+    return replace_days(alerts, output, utc_day("alert_ts"), logins, days, timer)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.nulls import known
 from clickweir.functions.time import HOUR, SECOND, window_day
 from clickweir.operators.patterns import funnel_counts, funnel_depth
-from clickweir.operators.windows import Sliding, sum_spans, window_count
+from clickweir.operators.windows import Sliding, window_count
 from clickweir.plans.marketing import STEPS, UNINSTALL
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sources.streams import Source
@@ -15,7 +15,7 @@ from clickweir.storage import new_folder
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.sliding import on_closed_windows
+from clickweir.streaming.sliding import DueWindows, on_closed_windows
 
 LAST_HOUR = Sliding(HOUR, 10 * SECOND)
 COUNTS_SCHEMA = (
@@ -45,8 +45,8 @@ def stream_channel_counts(
     """Append each closed window's counts per channel and behavior to ``counts``."""
     job = StreamJob("channel_counts", spark, source, output, options)
 
-    def publish(spans: DataFrame, batch_id: int) -> None:
-        job.emit("counts", sum_spans(spans, _KEYS, window), batch_id)
+    def publish(due: DueWindows) -> None:
+        job.emit("counts", due.counts(), due.batch_id)
 
     on_closed_windows(job, without_uninstalls(job.read(MARKETING_EVENTS)), _KEYS, window, publish)
     job.run()
@@ -67,8 +67,8 @@ def channel_counts_backfill(
 ) -> DataFrame:
     """Recompute the counts per channel and behavior of the windows that end on some days."""
     events = days.events(MARKETING_EVENTS.read(spark, data_dir), before=window.size)
-    output = output or new_folder(spark, "channel_counts")
-    return replace_days(channel_counts(events, window), output, window_day(), days)
+    counts, output = channel_counts(events, window), output or new_folder(spark, "channel_counts")
+    return replace_days(counts, output, window_day(), events, days, window.size)
 
 
 def funnel_per_channel(events: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Whether each created order is paid in time, and how long payments take."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import SECOND, elapsed, utc_day, window_end
@@ -12,12 +13,12 @@ from clickweir.plans.wording import ORDER_PAID, ORDER_TIMED_OUT
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.quarantine import screen
 from clickweir.sources.lines import ORDER_FILES
-from clickweir.sources.streams import Source
-from clickweir.storage import new_folder, scratch_scope
+from clickweir.sources.streams import Source, TextFolder
+from clickweir.storage import materialize, new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.ordered import Slice, on_outcomes
+from clickweir.streaming.patterns import on_outcomes
 
 PAYMENT_LIMIT = 15 * SECOND
 STATUS_SCHEMA = (
@@ -31,8 +32,8 @@ def payment(within: timedelta = PAYMENT_LIMIT) -> Pattern:
     return Pattern(["order_id"], F.expr(CREATED), F.expr(PAID), within)
 
 
-def payment_status(outcomes: DataFrame) -> DataFrame:
-    """The outcomes of ``payment`` as rows of ``STATUS_SCHEMA``."""
+def payment_status(outcomes: DataFrame, *further: Column) -> DataFrame:
+    """The outcomes of ``payment`` as rows of ``STATUS_SCHEMA``, and any further columns."""
     return outcomes.select(
         F.col("seq").alias("create_seq"),
         "order_id",
@@ -41,6 +42,7 @@ def payment_status(outcomes: DataFrame) -> DataFrame:
         F.expr("if(matched, next.ts, null) as pay_ts"),
         F.expr("if(matched, next.tx_id, null) as tx_id"),
         F.when(F.col("matched"), ORDER_PAID).otherwise(ORDER_TIMED_OUT).alias("msg"),
+        *further,
     )
 
 
@@ -51,16 +53,25 @@ def stream_order_payments(
     within: timedelta = PAYMENT_LIMIT,
     options: StreamOptions = LIVE,
 ) -> DataFrame:
-    """Append each created order to ``pay`` when it is paid in time, and else to ``timeout``."""
+    """Append each created order to ``pay`` when it is paid in time, and else to ``timeout``.
+
+    The key is ``create_seq``. Every text file numbers its own lines, so for those it also
+    includes the path ``create_file``.
+    """
     job = StreamJob("order_payments", spark, source, output, options)
+    pattern, schema, origin = payment(within), STATUS_SCHEMA, []
+    if isinstance(source, TextFolder):
+        pattern = replace(pattern, order=[*pattern.order, "file_name"])
+        schema, origin = f"{schema}, create_file string", [F.col("file_name").alias("create_file")]
 
-    def report(outcomes: DataFrame, current: Slice) -> None:
-        job.emit("pay", payment_status(outcomes.where("matched")), current.batch_id)
-        job.emit("timeout", payment_status(outcomes.where("not matched")), current.batch_id)
+    def report(outcomes: DataFrame, batch_id: int) -> None:
+        status = materialize(payment_status(outcomes, *origin))
+        job.emit("pay", status.where("pay_ts is not null"), batch_id)
+        job.emit("timeout", status.where("pay_ts is null"), batch_id)
 
-    on_outcomes(job, [job.read_lines(ORDER_FILES)], payment(within), report)
+    on_outcomes(job, [job.read_lines(ORDER_FILES)], pattern, report)
     job.run()
-    return job.result("pay", STATUS_SCHEMA).union(job.result("timeout", STATUS_SCHEMA))
+    return job.result("pay", schema).union(job.result("timeout", schema))
 
 
 def order_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +86,16 @@ def order_payments_backfill(
     output: str | None = None,
     days: DayRange = ALL_DAYS,
     within: timedelta = PAYMENT_LIMIT,
+    landed: bool = False,
 ) -> DataFrame:
-    """Recompute for the orders created on some days whether each was paid in time or timed out."""
-    events = days.events(ORDER_FILES.read(spark, data_dir).drop("file_name"), after=within)
+    """Recompute for the orders created on some days whether each was paid in time or timed out.
+
+    If ``landed``, the folder is an output of ``ingest_order_lines``, and only those days are read.
+    """
+    events = days.events(ORDER_FILES.read(spark, data_dir, landed).drop("file_name"), after=within)
     status = payment_status(payment(within).outcomes(events))
-    return replace_days(status, output or new_folder(spark, "payments"), utc_day("create_ts"), days)
+    output = output or new_folder(spark, "payments")
+    return replace_days(status, output, utc_day("create_ts"), events, days)
 
 
 def timed_out_orders(events: DataFrame, within: timedelta = PAYMENT_LIMIT) -> DataFrame:
@@ -101,13 +117,21 @@ def order_timeouts_backfill(
     days: DayRange = ALL_DAYS,
     within: timedelta = PAYMENT_LIMIT,
     strict: bool = False,
+    landed: bool = False,
 ) -> DataFrame:
-    """Recompute the table ``timeouts`` for orders created on some days, from the archived files."""
+    """Recompute the table ``timeouts`` for orders created on some days, from the archived files.
+
+    If ``landed``, the folder is an output of ``ingest_order_lines``, and no earlier day is read.
+    """
     output = output or new_folder(spark, "order_timeouts")
-    lines = ORDER_FILES.table.read(spark, data_dir)
-    events = screen(ORDER_FILES, lines, f"{output}/quarantine", strict)
-    timeouts = timed_out_orders(days.events(events, after=None), within)
-    return replace_days(timeouts, f"{output}/timeouts", utc_day("create_ts"), days)
+    if landed:
+        events = ORDER_FILES.read(spark, data_dir, landed)
+    else:
+        lines = ORDER_FILES.table.read(spark, data_dir)
+        events = screen(ORDER_FILES, lines, f"{output}/quarantine", strict)
+    events = days.events(events, after=None)
+    timeouts = timed_out_orders(events, within)
+    return replace_days(timeouts, f"{output}/timeouts", utc_day("create_ts"), events, days)
 
 
 def payment_latency(events: DataFrame, within: timedelta = PAYMENT_LIMIT) -> DataFrame:

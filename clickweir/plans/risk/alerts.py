@@ -1,5 +1,6 @@
 """Running several detectors from one entry point and routing their alerts by label."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,37 +9,20 @@ from pyspark.sql import functions as F
 
 from clickweir.plans.ads.quota import blacklist
 from clickweir.plans.logins.pairs import failure_pairs
-from clickweir.plans.logins.streaks import failure_streak
+from clickweir.plans.logins.streaks import streak_alerts
 from clickweir.plans.orders.payments import timed_out_orders
 from clickweir.sinks.console import print_rows
 from clickweir.sinks.tables import route
 from clickweir.sources.lines import ORDER_FILES
 from clickweir.sources.tables import AD_CLICK_EVENTS, LOGIN_EVENTS
-from clickweir.storage import new_folder, scratch_scope
+from clickweir.storage import materialize, new_folder, scratch_scope
 
-
-def _blacklistings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blacklist(AD_CLICK_EVENTS.read(spark, data_dir)).select("user_id", "ts")
-
-
-def _streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failure_streak().alerts(LOGIN_EVENTS.read(spark, data_dir)).select("user_id", "alert_ts")
-
-
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failure_pairs(LOGIN_EVENTS.read(spark, data_dir)).select("user_id", "second_ts")
-
-
-def _timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_out_orders(ORDER_FILES.read(spark, data_dir)).select("order_id", "deadline")
-
-
-# Each detector gives the subject and the time of its alerts.
+# Each detector's feed, its function, and the columns with the subject and the time of its alerts.
 DETECTORS = {
-    "black": _blacklistings,
-    "login_streak": _streaks,
-    "login_pair": _pairs,
-    "timeout": _timeouts,
+    "black": (AD_CLICK_EVENTS, blacklist, "user_id", "ts"),
+    "login_streak": (LOGIN_EVENTS, streak_alerts, "user_id", "alert_ts"),
+    "login_pair": (LOGIN_EVENTS, failure_pairs, "user_id", "second_ts"),
+    "timeout": (ORDER_FILES, timed_out_orders, "order_id", "deadline"),
 }
 
 
@@ -56,10 +40,14 @@ def labelled_alert_feed(
     """
     if not labels or not set(labels) <= DETECTORS.keys():
         raise ValueError(f"choose detectors among {list(DETECTORS)}, not {list(labels)}")
+    chosen = {label: detector for label, detector in DETECTORS.items() if label in labels}
+    inputs = {}
+    for table, readers in Counter(table for table, *_ in chosen.values()).items():
+        rows = table.read(spark, data_dir)
+        inputs[table] = materialize(rows) if readers > 1 else rows
     found = (
-        detect(spark, data_dir).select(F.lit(label), "*").toDF("label", "subject_id", "alert_ts")
-        for label, detect in DETECTORS.items()
-        if label in labels
+        detect(inputs[table]).select(F.lit(label), *columns).toDF("label", "subject_id", "alert_ts")
+        for label, (table, detect, *columns) in chosen.items()
     )
     output = output or new_folder(spark, "alerts")
     feed = route(reduce(DataFrame.union, found), output, "label", labels)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.bitmap import Bitmap
 from clickweir.functions.time import HOUR, utc_day, window_day
-from clickweir.operators.distinct import count_bits, merge_bitmaps, running_distinct, window_bitmaps
+from clickweir.operators.distinct import merge_bitmaps, running_distinct, window_bitmaps
 from clickweir.plans.clickstream import page_views
 from clickweir.sinks.days import ALL_DAYS, DayRange, replace_days
 from clickweir.sinks.keyed import KeyedLayout
@@ -17,14 +17,15 @@ from clickweir.sources.streams import Source
 from clickweir.sources.tables import BEHAVIOR_EVENTS
 from clickweir.storage import materialize, new_folder
 from clickweir.streaming.archive import work_off
-from clickweir.streaming.job import EVENT_TIME, StreamJob
+from clickweir.streaming.end_mark import without_end_mark
+from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
+from clickweir.streaming.repeats import first_sightings
 
 VISITOR_BITMAP = Bitmap()
 
-VISITOR_COUNTS = KeyedLayout("count", "window_end timestamp, uv bigint", keys=("window_end",))
-BITMAP_WORDS = KeyedLayout(
-    "bitmap", "window_end timestamp, word_no bigint, word bigint", keys=("window_end", "word_no")
+VISITOR_COUNTS = KeyedLayout(
+    "count", "window_end timestamp, uv bigint", keys=("window_end",), combine={"uv": "sum"}
 )
 
 
@@ -38,24 +39,22 @@ def stream_bitmap_visitors(
 ) -> DataFrame:
     """Keep each window's visitor count current in the keyed table ``count``, batch by batch.
 
-    A window's state never exceeds the bitmap's size. Its words are also kept in ``bitmap``.
+    A window's state is its set bits, so it is bounded by the bitmap's size and goes when the window
+    closes. Each batch adds the number of the bits that it is the first to set.
     """
     job = StreamJob("bitmap_visitors", spark, source, output, options)
-    words, counts = BITMAP_WORDS.open(spark, output), VISITOR_COUNTS.open(spark, output)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch, spark)
-        earliest = changed.selectExpr("unix_micros(min(window_end))").first()[0]
-        if earliest is not None:
-            words.upsert(changed, batch_id)
-            touched = words.read().where(f"window_end >= timestamp_micros({earliest})")
-            revised = count_bits(touched, ["window_end"], "uv")
-            counts.upsert(revised, batch_id)
-            job.show("count", revised)
-
-    views = job.watermarked(page_views(job.read_lines(CLICKSTREAM)))
-    bitmaps = window_bitmaps(views, "user_id", bitmap, size, EVENT_TIME)
-    job.for_each_batch("bitmap", bitmaps, revise, mode="update")
+    counts = VISITOR_COUNTS.open(spark, output)
+
+    def add(new_bits: DataFrame, batch_id: int) -> None:
+        added = without_end_mark(new_bits).groupBy("window_end").agg(F.count("*").alias("uv"))
+        added = materialize(added, spark) if options.console else added
+        counts.upsert(added, batch_id)
+        if options.console:
+            job.show("count", counts.read().join(added, "window_end", "semi"))
+
+    views = page_views(job.read_lines(CLICKSTREAM))
+    bits = job.watermarked(views.select("ts", bitmap.bit("user_id").alias("bit")))
+    job.for_each_batch("bitmap", first_sightings(bits, ["bit"], size), add, mode="update")
     job.run()
     return counts.read()
 
@@ -95,10 +94,10 @@ def visitor_bitmap_rollup(
     bitmap: Bitmap = VISITOR_BITMAP,
 ) -> DataFrame:
     """Store the hourly bitmaps of some days, and count daily and weekly visitors from the store."""
-    views = page_views(days.events(BEHAVIOR_EVENTS.read(spark, data_dir)))
-    hourly = window_bitmaps(views, "user_id", bitmap)
-    stored = replace_days(hourly, output or new_folder(spark, "bitmaps"), window_day(), days)
-    return roll_up_bitmaps(stored)
+    events = days.events(BEHAVIOR_EVENTS.read(spark, data_dir))
+    hourly = window_bitmaps(page_views(events), "user_id", bitmap)
+    output = output or new_folder(spark, "bitmaps")
+    return roll_up_bitmaps(replace_days(hourly, output, window_day(), events, days))
 
 
 def bitmap_losses(events: DataFrame, sizes_log2: Sequence[int]) -> DataFrame:

@@ -49,9 +49,10 @@ def hourly_traffic_backfill(
     bitmap: Bitmap = VISITOR_BITMAP,
 ) -> DataFrame:
     """Recompute page views, exact visitors and bitmap visitors per hour for a range of days."""
-    views = page_views(days.events(BEHAVIOR_EVENTS.read(spark, data_dir)))
-    figures = traffic_figures(tumbling_aggregate(views, ["user_id"], {"cnt": F.count("*")}), bitmap)
-    return replace_days(figures, output or new_folder(spark, "traffic"), window_day(), days)
+    events = days.events(BEHAVIOR_EVENTS.read(spark, data_dir))
+    per_user = tumbling_aggregate(page_views(events), ["user_id"], {"cnt": F.count("*")})
+    output = output or new_folder(spark, "traffic")
+    return replace_days(traffic_figures(per_user, bitmap), output, window_day(), events, days)
 
 
 def stream_dashboard(

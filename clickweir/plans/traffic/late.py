@@ -36,8 +36,8 @@ def late_page_views(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: timedelta = LIVE.delay
 ) -> DataFrame:
     """Store the views that hourly jobs with this watermark delay would drop as late."""
-    late = late_views(CLICKSTREAM.read(spark, data_dir), delay)
-    return replace_days(late, output or new_folder(spark, "late_views"), utc_day("ts"))
+    events, output = CLICKSTREAM.read(spark, data_dir), output or new_folder(spark, "late_views")
+    return replace_days(late_views(events, delay), output, utc_day("ts"), events)
 
 
 def views_lost_per_delay(events: DataFrame, delays: Sequence[timedelta]) -> DataFrame:
@@ -63,7 +63,7 @@ def watermark_delay_tradeoff(
     spark: SparkSession, data_dir: str, delays: Sequence[timedelta] = CANDIDATE_DELAYS
 ) -> DataFrame:
     """Show how many archived page views the hourly jobs would drop with each watermark delay."""
-    return views_lost_per_delay(CLICKSTREAM.read(spark, data_dir), delays)
+    return views_lost_per_delay(materialize(CLICKSTREAM.read(spark, data_dir)), delays)
 
 
 def hourly_counts(views: DataFrame) -> DataFrame:
@@ -101,6 +101,7 @@ def hourly_counts_repair(
     table = HOURLY_COUNTS.open(spark, output or new_folder(spark, "repair"))
     archive = CLICKSTREAM.read(spark, data_dir)
     if not table.next_batch_id():
+        archive = materialize(archive)
         views = ArrivalClock(archive, delay).with_lateness(page_views(archive))
         record_live_counts(table, hourly_counts(views.where("not late")))
     repair_counts(table, archive)

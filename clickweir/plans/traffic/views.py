@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import HOUR
 from clickweir.operators.windows import tumbling_aggregate, window_sum
-from clickweir.plans.clickstream import page_views
+from clickweir.plans.clickstream import is_view
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import EVENTS
@@ -24,11 +24,11 @@ def stream_page_views(
     size: timedelta = HOUR,
     options: StreamOptions = LIVE,
 ) -> DataFrame:
-    """Append each window's page views to ``pv`` when the window closes."""
+    """Append each window's page views to ``pv`` when an event of any kind closes the window."""
     job = StreamJob("page_views", spark, source, output, options)
-    views = job.watermarked(page_views(job.read_lines(CLICKSTREAM)))
-    counts = tumbling_aggregate(views, [], {"pv": F.count("*")}, size, EVENT_TIME)
-    job.append_closed_windows("pv", counts.drop("window_start"))
+    events, views = job.watermarked(job.read_lines(CLICKSTREAM)), F.count_if(is_view())
+    counts = tumbling_aggregate(events, [], {"pv": views}, size, EVENT_TIME)
+    job.append_closed_windows("pv", counts.where("pv > 0").drop("window_start"))
     job.run()
     return job.result("pv", "window_end timestamp, pv bigint")
 

@@ -9,7 +9,7 @@ from clickweir.functions.sketches import distinct_sketch
 from clickweir.functions.time import HOUR, MINUTE
 from clickweir.operators.distinct import running_distinct, sliding_distinct, window_distinct
 from clickweir.operators.windows import Sliding, tumbling_aggregate
-from clickweir.plans.clickstream import page_views
+from clickweir.plans.clickstream import is_view, page_views
 from clickweir.sources.lines import CLICKSTREAM
 from clickweir.sources.streams import Source
 from clickweir.sources.tables import BEHAVIOR_EVENTS
@@ -27,10 +27,10 @@ def stream_unique_visitors(
     size: timedelta = HOUR,
     options: StreamOptions = LIVE,
 ) -> DataFrame:
-    """Append each window's exact number of visitors to ``uv`` when the window closes."""
+    """Append each window's exact number of visitors to ``uv`` when any event closes the window."""
     job = StreamJob("unique_visitors", spark, source, output, options)
-    views = job.watermarked(page_views(job.read_lines(CLICKSTREAM)))
-    visitors = window_distinct(views, "user_id", size, EVENT_TIME)
+    events = job.read_lines(CLICKSTREAM).withColumn("viewer", F.when(is_view(), F.col("user_id")))
+    visitors = window_distinct(job.watermarked(events), "viewer", size, EVENT_TIME).where("ids > 0")
     job.append_closed_windows("uv", visitors.withColumnRenamed("ids", "uv"))
     job.run()
     return job.result("uv", "window_end timestamp, uv bigint")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.functions.time import MINUTE, SECOND, window_day
-from clickweir.operators.ranking import Leaderboard, most_frequent, sliding_top_n
+from clickweir.operators.ranking import Leaderboard, most_frequent
 from clickweir.operators.windows import Sliding
 from clickweir.plans.wording import URL_LEADERBOARD
 from clickweir.sinks.console import print_reports
@@ -17,7 +17,7 @@ from clickweir.storage import materialize, new_folder, scratch_scope
 from clickweir.streaming.archive import work_off
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.options import LIVE, StreamOptions
-from clickweir.streaming.sliding import on_closed_windows
+from clickweir.streaming.sliding import DueWindows, on_closed_windows
 
 LAST_TEN_MINUTES = Sliding(10 * MINUTE, 5 * SECOND)
 ALLOWED_LATENESS = 60 * SECOND
@@ -50,11 +50,11 @@ def stream_hot_urls(
     job = StreamJob("hot_urls", spark, source, output, options)
     rankings, texts = URL_RANKING.open(spark, output), URL_REPORTS.open(spark, output)
 
-    def publish(spans: DataFrame, batch_id: int) -> None:
-        ranking = materialize(sliding_top_n(spans, "url", window, top))
+    def publish(due: DueWindows) -> None:
+        ranking = materialize(due.top(top))
         reports = leaderboard.render(ranking, "url")
-        rankings.upsert(ranking, batch_id)
-        texts.upsert(reports, batch_id)
+        rankings.upsert(ranking, due.batch_id)
+        texts.upsert(reports, due.batch_id)
         if options.console:
             print_reports(reports)
 
@@ -76,11 +76,15 @@ def hot_urls_backfill(
     days: DayRange = ALL_DAYS,
     window: Sliding = LAST_TEN_MINUTES,
     top: int = 3,
+    landed: bool = False,
 ) -> DataFrame:
-    """Recompute the hot URLs of the windows that end on some days, from the archived web log."""
-    requests = days.events(WEB_LOG.read(spark, data_dir), before=window.size)
-    output = output or new_folder(spark, "hot_urls")
-    return replace_days(hot_urls(requests, window, top), output, window_day(), days)
+    """Recompute the hot URLs of the windows that end on some days, from the archived web log.
+
+    If ``landed``, the folder is an output of ``ingest_access_log``, and only those days are read.
+    """
+    requests = days.events(WEB_LOG.read(spark, data_dir, landed), before=window.size)
+    ranking, output = hot_urls(requests, window, top), output or new_folder(spark, "hot_urls")
+    return replace_days(ranking, output, window_day(), requests, days, window.size)
 
 
 @scratch_scope()
@@ -93,5 +97,6 @@ def hot_urls_leaderboard_text(
     leaderboard: Leaderboard = URL_LEADERBOARD,
 ) -> DataFrame:
     """Store the printed hot URL leaderboard of every window, counting requests however late."""
-    reports = leaderboard.render(hot_urls(WEB_LOG.read(spark, data_dir), window, top), "url")
-    return replace_days(reports, output or new_folder(spark, "url_reports"), window_day())
+    requests, output = WEB_LOG.read(spark, data_dir), output or new_folder(spark, "url_reports")
+    reports = leaderboard.render(hot_urls(requests, window, top), "url")
+    return replace_days(reports, output, window_day(), requests, reach=window.size)

@@ -6,7 +6,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import DAY
+from clickweir.functions.time import DAY, MICROSECOND, shifted, utc_day
 from clickweir.sinks import tables
 
 
@@ -29,33 +29,52 @@ class DayRange:
     ) -> DataFrame:
         """The events of these days and of a margin on either side; ``None`` takes a whole side.
 
-        The bounds are literals, so they reach the scan.
+        The bounds are literals, so they reach the scan, and prune its ``day`` partitions if any.
         """
+        is_partitioned = "day" in events.columns
         if self.first and before is not None:
-            events = events.where(F.col("ts") >= _midnight(self.first) - before)
+            start = _midnight(self.first) - before
+            events = events.where(F.col("ts") >= start)
+            if is_partitioned:
+                events = events.where(F.col("day") >= start.date())
         if self.last and after is not None:
-            events = events.where(F.col("ts") < _midnight(self.last) + DAY + after)
-        return events
+            end = _midnight(self.last) + DAY + after - MICROSECOND
+            events = events.where(F.col("ts") <= end)
+            if is_partitioned:
+                events = events.where(F.col("day") <= end.date())
+        return events.drop("day")
 
 
 ALL_DAYS = DayRange()
 
 
-def replace_days(rows: DataFrame, path: str, day: Column, days: DayRange = ALL_DAYS) -> DataFrame:
+def replace_days(
+    rows: DataFrame,
+    path: str,
+    day: Column,
+    events: DataFrame,
+    days: DayRange = ALL_DAYS,
+    reach: timedelta = timedelta(0),
+) -> DataFrame:
     """Store the rows whose ``day`` is in the range in place of those days; return the table.
 
-    If the range has a first day, its days without rows are stored as empty. Otherwise they are
-    left as they are, so that results outlive the events that they were computed from.
+    The rows were computed from ``events``, each of which bears on results up to ``reach`` later.
+    A day that they bear on is stored as empty if it has no rows, and so is any such day of a range
+    that has a first day. Other days are left alone, so that results outlive their events.
     """
-    spark, dated, named = rows.sparkSession, rows.withColumn("day", day), []
-    if days.last:
-        dated = dated.where(F.col("day") <= days.last)
+    spark, dated = rows.sparkSession, rows.withColumn("day", day)
     if days.first:
         dated = dated.where(F.col("day") >= days.first)
-        first, last = days.first.isoformat(), (days.last or date.max).isoformat()
-        stored = tables.stored_partitions(spark, path, "day")
-        named = [text for text in stored if first <= text <= last]
-    tables.replace_partitions(dated, path, "day", named)
+    if days.last:
+        dated = dated.where(F.col("day") <= days.last)
+    first, last = (days.first or date.min).isoformat(), (days.last or date.max).isoformat()
+    stored = tables.stored_partitions(spark, path, "day")
+    recomputed = {text for text in stored if first <= text <= last}
+    if recomputed and not days.first:
+        spans = events.select(utc_day("ts"), utc_day(shifted("ts", reach))).toDF("since", "to")
+        reached = spans.distinct().selectExpr("explode(sequence(since, to)) as day")
+        recomputed.intersection_update(tables.partitions_of(reached, "day"))
+    tables.replace_partitions(dated, path, "day", recomputed)
     return tables.read_table(spark, path, rows.schema)
 
 

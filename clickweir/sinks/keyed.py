@@ -1,8 +1,8 @@
 """Parquet tables with one current row per key, which batches of changes revise.
 
 Parquet files cannot be changed in place, and rewriting a table for every batch would cost as much
-as the table is large. A batch therefore only writes its changes, readers merge them in, and every
-so many batches the merged table is written instead.
+as the table is large. A batch therefore only writes its changes, and readers merge them in. A table
+of windows has a folder per day, and a day that no batch changes is never touched again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickweir.sinks.tables import small_table
-from clickweir.storage import Version, VersionedTable
+from clickweir import storage
+from clickweir.functions.time import window_day
+from clickweir.sinks.parts import Contents, PartedTable
+from clickweir.sinks.tables import small_table, stored_partitions
 
 
 @dataclass(frozen=True)
@@ -39,33 +41,50 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: KeyedLayout):
         self._spark = spark
+        self._path = path
         self._layout = layout
         self._columns = StructType.fromDDL(layout.schema).names
-        self._files = VersionedTable(spark, path)
+        self._has_days = "window_end" in layout.keys
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
-        if not (stored := self._files.version()):
+        stored = self._contents()
+        if not (paths := [path for contents in stored for path in contents.paths]):
             return small_table(self._spark, [], self._layout.schema)
-        rows = self._rows_of(stored)
-        return (self._merged(rows) if len(stored.paths) > 1 else rows).select(*self._columns)
+        rows = self._rows_at(*paths)
+        return (self._merged(rows) if len(paths) > len(stored) else rows).select(*self._columns)
 
     def next_batch_id(self) -> int:
         """The number after that of the last batch applied; 0 for a new table."""
-        stored = self._files.version()
-        return stored.batch_id + 1 if stored else 0
+        return max((contents.batch_id + 1 for contents in self._contents()), default=0)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply at most one change per key. A batch that was applied before is skipped."""
         changes = changes.selectExpr(*self._columns, f"{batch_id}L as _batch_id")
-        if (stored := self._files.version()) and stored.is_fragmented:
-            merged = self._merged(self._rows_of(stored).unionByName(changes))
-            self._files.replace(batch_id, merged.sortWithinPartitions(*self._layout.keys))
-        else:
-            self._files.append(batch_id, changes)
-
-    def _rows_of(self, stored: Version) -> DataFrame:
-        return stored.rows(f"{self._layout.schema}, _batch_id bigint")
+        if not self._has_days:
+            PartedTable(self._spark, self._path).append(batch_id, changes, merge=self._compacted)
+            return
+        with storage.scratch_scope():
+            staging = storage.scratch_folder(self._spark)
+            changes.withColumn("day", window_day()).write.partitionBy("day").parquet(staging)
+            for day in stored_partitions(self._spark, staging, "day"):
+                staged = f"{staging}/day={day}"
+                rows = self._rows_at(staged)
+                self._day(day).append(batch_id, rows, merge=self._compacted, staged_at=staged)
+
+    def _day(self, day: str) -> PartedTable:
+        return PartedTable(self._spark, f"{self._path}/day={day}")
+
+    def _contents(self) -> list[Contents]:
+        days = map(self._day, stored_partitions(self._spark, self._path, "day"))
+        tables = [PartedTable(self._spark, self._path), *days]
+        return list(filter(None, (table.contents() for table in tables)))
+
+    def _rows_at(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(f"{self._layout.schema}, _batch_id bigint").parquet(*paths)
+
+    def _compacted(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        return self._merged(rows).sortWithinPartitions(*self._layout.keys)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         keys = self._layout.keys

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickweir.sinks.tables import insert_missing
 from clickweir.sources.lines import LineFeed
+from clickweir.storage import materialize
 
 
 def origin_columns(lines: DataFrame) -> list[str]:
@@ -24,8 +25,12 @@ def quarantine(malformed: DataFrame, path: str) -> None:
 
 
 def screen(feed: LineFeed, lines: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """The events among ``lines``. The rest go to quarantine or, if ``strict``, fail the job."""
-    parsed = feed.parse(lines)
-    if not strict:
-        quarantine(malformed_lines(feed, parsed), path)
-    return feed.accepted(parsed, strict)
+    """The events among ``lines``. The rest go to quarantine or, if ``strict``, fail the job.
+
+    The lines are read and parsed once, however often the events are used.
+    """
+    if strict:
+        return materialize(feed.events(lines, strict=True))
+    parsed = materialize(feed.storable(feed.parse(lines)))
+    quarantine(malformed_lines(feed, parsed), path)
+    return feed.accepted(parsed)

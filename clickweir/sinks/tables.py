@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickweir import storage
+from clickweir.functions.time import utc_day, window_day
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -51,8 +52,7 @@ def replace_partitions(
             rows = storage.materialize(rows)
             for value in set(recomputed).difference(partitions_of(rows, column)):
                 write_partition(rows.limit(0), path, column, value)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(path)
+        _overwrite(rows, path, column)
 
 
 def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> DataFrame:
@@ -67,8 +67,13 @@ def route(rows: DataFrame, path: str, column: str, labels: Sequence[str]) -> Dat
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a micro-batch's rows. A second attempt at the batch takes the place of the first."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+    """Add a micro-batch's rows. A second attempt at the batch takes the place of the first.
+
+    They are partitioned by the ``day`` of their window, or else of their first time column.
+    """
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    day = window_day() if "window_end" in times else utc_day(times[0])
+    _overwrite(rows.withColumns({"day": day, "batch_id": F.lit(batch_id)}), path, "day", "batch_id")
 
 
 def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
@@ -84,3 +89,8 @@ def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: s
             held = read_table(spark, path, rows.schema).where(concerned).select(*identity)
             rows = rows.join(held.distinct(), identity, "anti").select(*rows.columns)
         rows.write.mode("append").partitionBy(partition).parquet(path)
+
+
+def _overwrite(rows: DataFrame, path: str, *partition_by: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)

@@ -68,6 +68,10 @@ class LineFeed:
         typed = split.select("*", F.inline(F.array(layout.checked))).withColumns(layout.unchecked)
         return typed.select(*lines.columns, *self.columns, layout.reason.alias("reason"))
 
+    def storable(self, parsed: DataFrame) -> DataFrame:
+        """Parsed lines without the text of the well-formed ones, which nobody needs again."""
+        return parsed.withColumn("line", F.expr("nvl2(reason, line, null)"))
+
     def accepted(self, parsed: DataFrame, strict: bool = False) -> DataFrame:
         """The events among parsed lines. If ``strict``, a malformed line fails the job."""
         columns = [name for name in parsed.columns if name not in ("line", "reason")]
@@ -87,8 +91,10 @@ class LineFeed:
         """The typed events of the well-formed lines."""
         return self.accepted(self.parse(lines), strict)
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The typed events of the feed's archive table."""
+    def read(self, spark: SparkSession, data_dir: str, landed: bool = False) -> DataFrame:
+        """The typed events of the feed's archive table, or with their ``day`` of a landed table."""
+        if landed:
+            return spark.read.parquet(f"{data_dir}/events")
         return self.events(self.table.read(spark, data_dir))
 
 

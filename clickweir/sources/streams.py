@@ -1,6 +1,7 @@
 """Inputs of streaming jobs: a Kafka topic, a folder of Parquet files or a folder of text files."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,8 @@ class TextFolder:
 class KafkaTopic:
     """A broker topic. Needs the ``spark-sql-kafka`` connector on the class path.
 
-    ``starting_offsets`` only applies while the job has no stored position.
+    ``starting_offsets`` only applies while the job has no stored position. ``settings`` are
+    further options of the connector, such as ``failOnDataLoss`` or ``kafka.security.protocol``.
     """
 
     servers: str
@@ -65,14 +67,17 @@ class KafkaTopic:
     group: str | None = None
     starting_offsets: str = "latest"
     batch_limit: int | None = None
+    # These may hold passwords, so they are never printed.
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
-        """The connector's settings."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic} | _given(
+        """All of the connector's options."""
+        named = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic} | _given(
             startingOffsets=self.starting_offsets,
             maxOffsetsPerTrigger=self.batch_limit,
             **{"kafka.group.id": self.group},
         )
+        return named | _given(**self.settings)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         records = spark.readStream.format("kafka").options(**self.options()).load()

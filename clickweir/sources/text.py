@@ -1,21 +1,37 @@
-"""Plain text files, read line by line. Large files are split among tasks like any others."""
+"""Plain text files, read line by line. Large files are split among tasks like any others.
 
+A line's ``file_name`` is its file's whole path, so that files of one name in two folders differ.
+"""
+
+from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _POSITION_BITS = 20
+_FILE_NAME = "_metadata.file_path as file_name"
 
 
 def text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file that has content, without reading any."""
-    return spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
+    """The ``file_name`` and time ``modified`` of every file with content, without reading any."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.selectExpr(_FILE_NAME, "unix_micros(modificationTime) as modified")
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files as a table of ``file_name`` and ``line``. A filter on the name skips files."""
-    return spark.read.text(path).selectExpr("_metadata.file_name", "value as line")
+    """The files as a table of ``file_name`` and ``line``."""
+    return spark.read.text(path).selectExpr(_FILE_NAME, "value as line")
+
+
+def lines_of(files: DataFrame, folder: str) -> DataFrame:
+    """``text_lines`` of some of a folder's ``text_files``. No file older than these is opened."""
+    oldest = files.select(F.min("modified")).first()[0]
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest or 0))
+    lines = files.sparkSession.read.text(folder).where(is_recent & F.lit(oldest is not None))
+    return lines.selectExpr(_FILE_NAME, "value as line").join(files, "file_name", "semi")
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
@@ -29,18 +45,22 @@ def numbered_lines(text: DataFrame) -> DataFrame:
         f"shiftleft(unix_millis(_metadata.file_modification_time), {_POSITION_BITS})"
         " + _metadata.file_block_start as seq",
         "unix_millis(_metadata.file_modification_time) as received_at",
-        "_metadata.file_name",
+        _FILE_NAME,
         "value as line",
     )
 
-    def count_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lines_read: dict[tuple, int] = {}
+    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_read = Counter()
         for batch in batches:
-            for part, rows in batch.groupby(["file_name", "seq"], sort=False):
-                start = lines_read.get(part, 0)
-                lines_read[part] = start + len(rows)
-                yield rows.assign(seq=rows["seq"] + range(start, lines_read[part]))
+            seq, files = batch["seq"].to_numpy().copy(), batch["file_name"].dictionary_encode()
+            changes = np.diff(seq, prepend=-1) | np.diff(files.indices.to_numpy(), prepend=-1)
+            starts = np.flatnonzero(changes)
+            for start, end in zip(starts, [*starts[1:], len(seq)]):
+                part = files[start].as_py(), seq[start]
+                seq[start:end] += lines_read[part] + np.arange(end - start)
+                lines_read[part] += end - start
+            yield batch.set_column(0, batch.field(0), pa.array(seq))
 
-    return lines.mapInPandas(count_on, lines.schema).selectExpr(
+    return lines.mapInArrow(count_on, lines.schema).selectExpr(
         "seq", "timestamp_millis(received_at) as received_at", "file_name", "line"
     )

@@ -1,4 +1,4 @@
-"""Folders on the cluster's shared file system: scratch space and versioned tables.
+"""Folders on the cluster's shared file system, and scratch space among them.
 
 Intermediate results are written as Parquet below ``spark.checkpoint.dir``. They outlive any
 executor, and the optimizer knows their true size when it chooses how to join them.
@@ -7,23 +7,17 @@ This module holds the library's only deletions. Each concerns a folder with a ra
 same process made.
 """
 
-import math
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# From this many parts on, a versioned table is worth rewriting as one.
-MAX_PARTS = 32
-
 _WORKSPACE = f"clickweir-{uuid.uuid4().hex}"
-_PART_MARK = re.compile(r"_((\d+)_(-?\d+)_(whole|added)_[0-9a-f]+)\.complete")
 
+_claimed: set[str] = set()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -54,12 +48,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{workspace}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, in ``spark`` if given, without their lineage."""
-    spark = spark or rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``new_folder`` that is freed when the current ``scratch_scope`` ends, if there is one."""
     path = new_folder(spark, "scratch")
     if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(_remove_own_folder, spark, path)
+        cleanup.callback(release, spark, claim(path))
+    return path
+
+
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, is_result: bool = False
+) -> DataFrame:
+    """Compute ``rows`` once and read them back, in ``spark`` if given, without their lineage.
+
+    A result outlasts the ``scratch_scope`` in which it is computed.
+    """
+    spark = spark or rows.sparkSession
+    path = new_folder(spark, "result") if is_result else scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -103,13 +108,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
@@ -122,98 +120,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-@dataclass(frozen=True, order=True)
-class _Part:
-    batch_id: int
-    as_of: int
-    is_whole: bool
-    path: str
-
-
-@dataclass(frozen=True)
-class Version:
-    """A table as one batch left it. ``as_of`` is how far event time had come, in microseconds."""
-
-    spark: SparkSession
-    batch_id: int
-    as_of: int
-    paths: list[str]
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder out of scratch space. To another file system it is copied."""
+    (own, location), (other, destination) = _locate(spark, path), _locate(spark, target)
+    other.mkdirs(destination.getParent())
+    if not (own.getUri().equals(other.getUri()) and own.rename(location, destination)):
+        copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(own, location, other, destination, False, spark._jsc.hadoopConfiguration())
 
-    @property
-    def is_fragmented(self) -> bool:
-        """Whether the next batch should replace the table and not add to it."""
-        return len(self.paths) >= MAX_PARTS
 
-    def rows(self, schema: str | None = None) -> DataFrame:
-        """The table's rows."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*self.paths)
+def claim(path: str) -> str:
+    """Note that this process is about to make a file or folder with this random name."""
+    _claimed.add(path)
+    return path
 
 
-class VersionedTable:
-    """A Parquet table that each numbered batch adds to or replaces, in full and at most once.
-
-    A batch that is run again after a failure finds the same earlier version as the first time, so
-    whatever it derives from the table comes out the same.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._written_here: list[_Part] = []
-
-    def version(self, before: float = math.inf) -> Version | None:
-        """The table as the last batch ``before`` the given one left it, if any did."""
-        if not (parts := self._parts(before)):
-            return None
-        paths = [part.path for part in parts]
-        return Version(self._spark, parts[-1].batch_id, parts[-1].as_of, paths)
-
-    def append(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
-        """Add a batch's rows."""
-        self._write(batch_id, rows, as_of, is_whole=False)
-
-    def replace(self, batch_id: int, rows: DataFrame, as_of: int = 0) -> None:
-        """Make a batch's rows the whole table."""
-        self._write(batch_id, rows, as_of, is_whole=True)
-
-    def _parts(self, before: float) -> list[_Part]:
-        """The complete parts of earlier batches, from the last whole one on."""
-        marks = filter(None, map(_PART_MARK.fullmatch, names_in(self._spark, self._folder)))
-        parts = sorted(
-            _Part(int(batch_id), int(as_of), kind == "whole", f"{self._folder}/{name}")
-            for name, batch_id, as_of, kind in (mark.groups() for mark in marks)
-            if int(batch_id) < before
-        )
-        return parts[max((n for n, part in enumerate(parts) if part.is_whole), default=0) :]
-
-    def _write(self, batch_id: int, rows: DataFrame, as_of: int, is_whole: bool) -> None:
-        if (latest := self.version()) and latest.batch_id >= batch_id:
-            return
-        kind = "whole" if is_whole else "added"
-        path = f"{self._folder}/{batch_id}_{as_of}_{kind}_{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        touch(self._spark, _mark_of(path))
-        self._written_here.append(_Part(batch_id, as_of, is_whole, path))
-        if is_whole and (previous := self._parts(before=batch_id)):
-            self._free_older_than(previous[0])
-
-    def _free_older_than(self, kept: _Part) -> None:
-        """Remove superseded parts, as far as this object wrote them."""
-        while self._written_here[0] < kept:
-            path = self._written_here.pop(0).path
-            _remove_own_folder(self._spark, _mark_of(path))
-            _remove_own_folder(self._spark, path)
-
-
-def _mark_of(path: str) -> str:
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/_{name}.complete"
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+def release(spark: SparkSession, path: str) -> None:
+    """Remove a path if this process claimed it. Any other is left alone."""
+    if path in _claimed:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        _claimed.discard(path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -5,14 +5,17 @@ whose time lies so far ahead that it moves any watermark past all real times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweir import storage
 from clickweir.functions.time import micros
 from clickweir.streaming.options import FOREVER
 
 END_FOLDER = "_end"
+# An epoch microsecond after all real times, which the mark reaches whatever the delay.
+AFTER_ALL = micros(2 * FOREVER)
 
-_END_MICROS = micros(3 * FOREVER)
+_END_MICROS = AFTER_ALL + micros(FOREVER)
 
 
 def await_end_mark(spark: SparkSession, output: str) -> DataFrame:
@@ -30,6 +33,21 @@ def send_end_mark(spark: SparkSession, output: str) -> None:
         spark.sql(f"select {_END_MICROS} as at").write.mode("append").parquet(folder)
 
 
+def close_feed(spark: SparkSession, output: str) -> None:
+    """Note that a job which awaited the mark has worked off everything up to it."""
+    if storage.exists(spark, f"{output}/{END_FOLDER}"):
+        storage.touch(spark, f"{output}/{END_FOLDER}/_closed")
+
+
+def unless_closed(stream: DataFrame, output: str) -> DataFrame:
+    """The stream. Once its feed is closed, any row fails its batch, which so stays unconsumed."""
+    if not storage.exists(stream.sparkSession, f"{output}/{END_FOLDER}/_closed"):
+        return stream
+    message = f"input after the end of the feed; all windows in {output} are closed for good: "
+    error = F.raise_error(F.concat(F.lit(message), F.to_json(F.struct(stream.columns[0]))))
+    return stream.where(error.cast("boolean"))
+
+
 def without_end_mark(rows: DataFrame, time: str = "window_end") -> DataFrame:
     """The rows of a micro-batch that stem from real events, judged by a time column."""
-    return rows.where(f"unix_micros({time}) < {_END_MICROS}")
+    return rows.where(f"unix_micros({time}) < {AFTER_ALL}")

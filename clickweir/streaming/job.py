@@ -5,29 +5,38 @@ folders starting with an underscore that hold its position and state. A job that
 with the same folder carries on where it stopped.
 """
 
-import json
+import logging
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweir import settings, storage
-from clickweir.functions.time import MILLISECOND, interval_text, micros
+from clickweir.functions.time import interval_text
 from clickweir.sinks.console import print_rows
+from clickweir.sinks.parts import PartedTable
 from clickweir.sinks.quarantine import malformed_lines
 from clickweir.sinks.tables import append_batch, read_table
 from clickweir.sources.lines import LineFeed
-from clickweir.sources.streams import Source
+from clickweir.sources.streams import ParquetFolder, Source
 from clickweir.sources.tables import Table
 from clickweir.streaming.defaults import query_defaults
-from clickweir.streaming.end_mark import await_end_mark, send_end_mark, without_end_mark
+from clickweir.streaming.end_mark import (
+    await_end_mark,
+    close_feed,
+    send_end_mark,
+    unless_closed,
+    without_end_mark,
+)
 from clickweir.streaming.health import HealthMonitor
 from clickweir.streaming.options import StreamOptions, Until
 
+logger = logging.getLogger(__name__)
+
 EVENT_TIME = "event_time"
 
 _POLL_SECONDS = 1
@@ -35,6 +44,11 @@ _POLL_SECONDS = 1
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def event_time(ts: Column) -> Column:
+    """A time, except that it is never as early as Spark's first watermark, the epoch."""
+    return F.greatest(ts, F.timestamp_millis(F.lit(1)))
+
+
 @dataclass(frozen=True)
 class _Step:
     name: str
@@ -63,51 +77,46 @@ class StreamJob:
         """The job's source, or a further one, as a stream with the table's schema."""
         if source is not None:
             self._sources.append(source)
-        return (source or self._sources[0]).stream(self.spark, table.schema)
+        stream = (source or self._sources[0]).stream(self.spark, table.schema)
+        return unless_closed(stream, self._output)
 
     def read_lines(self, feed: LineFeed, single_consumer: bool = False) -> DataFrame:
         """The typed events of a source of raw lines, with malformed ones set aside.
 
-        The quarantine is a query of its own. With ``single_consumer`` the source is still read
+        The quarantine is a query of its own. A topic or a folder of text is still read and parsed
         only once: its parsed lines land in the job's folder, and both queries read them there.
+        Parquet is cheaper to read twice than to copy, and lands only with ``single_consumer``.
         """
         parsed = feed.parse(self.read(feed.table))
         if self.options.strict:
             return feed.accepted(parsed, strict=True)
-        if single_consumer:
-            parsed = self._land(parsed.withColumn("line", F.expr("nvl2(reason, line, null)")))
+        if single_consumer or not isinstance(self._sources[0], ParquetFolder):
+            parsed = self._land(feed.storable(parsed))
         self.write_files("quarantine", malformed_lines(feed, parsed))
         return feed.accepted(parsed)
 
-    def watermarked(self, events: DataFrame, longer_by: timedelta = timedelta(0)) -> DataFrame:
-        """The events that have a time and the feed's end mark, watermarked on ``event_time``.
+    def with_end_mark(self, events: DataFrame) -> DataFrame:
+        """The events that have a time, and the feed's end mark.
 
-        It equals ``ts``, except that it is never as early as Spark's first watermark, the epoch.
         The end mark is null in all other columns, so filter before this step and not after it.
         """
         # Batches without the mark must also lay their state out so that it can hold nulls.
         nullable = (f"nvl2(ts, {name}, null) as {name}" for name in events.columns)
+        marks = await_end_mark(self.spark, self._output)
+        timed = events.where("ts is not null").selectExpr(*nullable)
+        return timed.unionByName(marks, allowMissingColumns=True)
+
+    def watermarked(self, events: DataFrame, longer_by: timedelta = timedelta(0)) -> DataFrame:
+        """``with_end_mark``, watermarked on the ``event_time`` of ``ts``."""
         return (
-            events.where("ts is not null")
-            .selectExpr(*nullable)
-            .unionByName(await_end_mark(self.spark, self._output), allowMissingColumns=True)
-            .withColumn(EVENT_TIME, F.expr("greatest(ts, timestamp_millis(1))"))
+            self.with_end_mark(events)
+            .withColumn(EVENT_TIME, event_time(F.col("ts")))
             .withWatermark(EVENT_TIME, interval_text(self.options.delay + longer_by))
         )
 
-    def watermark(self, step: str, batch_id: int) -> int:
-        """The watermark with which a step's batch runs, in epoch microseconds; at first 0.
-
-        Spark tells a handler only the batch's number, but logs its watermark before it starts.
-        """
-        if batch_id < 0:
-            return 0
-        entry = storage.read_text(self.spark, f"{self._checkpoint(step)}/offsets/{batch_id}")
-        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * micros(MILLISECOND)
-
-    def carried(self, name: str) -> storage.VersionedTable:
-        """A table that one micro-batch hands on to the next."""
-        return storage.VersionedTable(self.spark, self.path(f"_carried/{name}"))
+    def carried(self, name: str) -> PartedTable:
+        """A table to which each micro-batch adds what later ones need."""
+        return PartedTable(self.spark, self.path(f"_carried/{name}"))
 
     def write_files(self, label: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Append a stream to the labelled output through Spark's exactly-once file sink."""
@@ -138,6 +147,11 @@ class StreamJob:
         append_batch(rows, self.path(label), batch_id)
         self.show(label, rows)
 
+    def emit_late(self, rows: DataFrame, batch_id: int) -> None:
+        """Warn of input that came too late to be used, and append it to the output ``late``."""
+        logger.warning("batch %d has late input; see %s", batch_id, self.path("late"))
+        self.emit("late", rows, batch_id)
+
     def show(self, label: str, rows: DataFrame) -> None:
         """Print rows with their label if the job was asked to."""
         if self.options.console:
@@ -159,6 +173,8 @@ class StreamJob:
                 self._catch_up()
             send_end_mark(self.spark, self._output)
         self._catch_up()
+        if self.options.until is Until.END:
+            close_feed(self.spark, self._output)
 
     def _checkpoint(self, step: str) -> str:
         return self.path(f"_checkpoints/{step}")

@@ -1,69 +1,89 @@
 """Sliding windows on streams, without copying each event into all of its windows.
 
-The stream only counts panes. The panes of open windows are carried from batch to batch, and
-when windows close, the operators of ``operators.windows`` add their panes up. A late event still
-counts in those of its windows that are open.
+Each batch counts its events per pane and appends those counts to a table, from which they expire
+with their last window. When windows close, the operators of ``operators.windows`` add their panes
+up. A late event still counts in those of its windows that are open.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import interval_text, micros
-from clickweir.operators.windows import SPAN, Sliding, clip_spans
-from clickweir.storage import VersionedTable, materialize
-from clickweir.streaming.end_mark import without_end_mark
-from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob
+from clickweir.functions.time import micros
+from clickweir.operators.ranking import sliding_top_n, top_n_per_window
+from clickweir.operators.windows import SPAN, Sliding, clip_spans, count_spans, sum_spans
+from clickweir.sinks.parts import PartedTable
+from clickweir.storage import materialize
+from clickweir.streaming.end_mark import AFTER_ALL, without_end_mark
+from clickweir.streaming.job import StreamJob
 
 
+@dataclass(frozen=True)
+class DueWindows:
+    """The complete ``spans`` of the windows that a batch closes or corrects."""
+
+    batch_id: int
+    spans: DataFrame
+    keys: Sequence[str]
+    window: Sliding
+    are_few: bool
+
+    def counts(self) -> DataFrame:
+        """``window_start``, ``window_end``, the keys and ``cnt``."""
+        return sum_spans(self.spans, self.keys, self.window)
+
+    def top(self, n: int) -> DataFrame:
+        """Each window's leaders. For a few windows, ruling keys out first would not pay."""
+        (key,) = self.keys
+        if self.are_few:
+            return top_n_per_window(self.counts(), key, n)
+        return sliding_top_n(self.spans, key, self.window, n)
+
+
+@dataclass(frozen=True)
 class OpenWindows:
-    """The spans of the windows that are open, or that late events may still correct.
+    """The ``panes`` of the windows that are open, or that late events may still correct."""
 
-    ``combine`` joins a held and a new count of one pane: ``sum`` if batches bring increments,
-    ``max`` if they bring running totals.
-    """
+    panes: PartedTable
+    keys: Sequence[str]
+    window: Sliding
+    lateness: timedelta = timedelta(0)
+
+    def first_correctable(self, now: int) -> int:
+        """The number of the first window that still takes events at this epoch microsecond."""
+        return self.window.last_ended_by(now - micros(self.lateness)) + 1
 
-    def __init__(
-        self,
-        carried: VersionedTable,
-        keys: Sequence[str],
-        window: Sliding,
-        combine: Callable[[str], Column],
-        lateness: timedelta = timedelta(0),
-    ):
-        self._carried = carried
-        self._pane = [*keys, *SPAN]
-        self._window = window
-        self._combine = combine
-        self._lateness = micros(lateness)
-
-    def advance(self, new_spans: DataFrame, now: int, batch_id: int, handler: BatchHandler) -> None:
-        """Add a batch's spans, move on to epoch microsecond ``now``, and pass on what is due.
-
-        Due are the spans of the windows that have just closed, and of the closed ones from the
-        first that the batch corrects. As long as none is, the held spans are not read.
+    def advance(self, spans: DataFrame, latest: int, now: int, batch_id: int) -> DueWindows | None:
+        """Add a batch's spans, whose events go up to ``latest``, and move on to ``now``.
+
+        Due are the windows that have just closed, and the closed ones from the first that the batch
+        corrects. As long as none is, the held panes are not read.
         """
-        spans, first_due = new_spans.select(*self._pane, "cnt"), None
-        if held := self._carried.version(before=batch_id):
-            now = max(now, held.as_of)
-            first_due = self._first_due(new_spans, held.as_of)
-            if first_due > self._window.last_ended_by(now) and not held.is_fragmented:
-                self._carried.append(batch_id, spans, now)
-                return
-            both = held.rows().unionByName(spans)
-            spans = materialize(both.groupBy(*self._pane).agg(self._combine("cnt").alias("cnt")))
-        last_expired = self._window.last_ended_by(now - self._lateness)
-        self._carried.replace(batch_id, spans.where(f"last_window > {last_expired}"), now)
-        handler(clip_spans(spans, first_due, self._window.last_ended_by(now)), batch_id)
-
-    def _first_due(self, new_spans: DataFrame, before: int) -> int:
-        first_open = self._window.last_ended_by(before) + 1
-        first_correctable = self._window.last_ended_by(before - self._lateness) + 1
-        if first_correctable == first_open:
+        spans, held = spans.select(*self.keys, *SPAN, "cnt"), self.panes.contents(before=batch_id)
+        last_due = self.window.last_ended_by(now)
+        expires = min(latest + micros(self.window.size + self.lateness), AFTER_ALL)
+        self.panes.append(batch_id, spans, now, expires, lambda rows, _: self._summed(rows))
+        if not held:
+            due = clip_spans(spans, last=last_due)
+            return DueWindows(batch_id, due, self.keys, self.window, are_few=False)
+        if (first_due := self._first_due(spans, held.as_of)) > last_due:
+            return None
+        due = clip_spans(spans.unionByName(held.rows(spans.schema)), first_due, last_due)
+        if are_few := last_due - first_due < self.window.overlap:
+            due = self._summed(due)
+        return DueWindows(batch_id, due, self.keys, self.window, are_few)
+
+    def _summed(self, spans: DataFrame) -> DataFrame:
+        return spans.groupBy(*self.keys, *SPAN).agg(F.sum("cnt").alias("cnt"))
+
+    def _first_due(self, spans: DataFrame, before: int) -> int:
+        first_open = self.window.last_ended_by(before) + 1
+        if self.first_correctable(before) == first_open:
             return first_open
-        corrections = clip_spans(new_spans, first_correctable, first_open)
+        corrections = clip_spans(spans, self.first_correctable(before), first_open)
         first_corrected = corrections.agg(F.min("first_window")).first()[0]
         return first_open if first_corrected is None else first_corrected
 
@@ -73,27 +93,28 @@ def on_closed_windows(
     events: DataFrame,
     keys: Sequence[str],
     window: Sliding,
-    handler: BatchHandler,
+    handler: Callable[[DueWindows], None],
     lateness: timedelta = timedelta(0),
 ) -> None:
-    """Count events per key, and pass ``handler`` the complete spans of windows as they close.
+    """Count events per key, and pass ``handler`` the windows as they close.
 
     For ``lateness`` after its closing, a window is passed again whenever late events may change it.
+    Events that come too late for all their windows are counted in the output ``late``.
     """
-    pane = F.window(EVENT_TIME, interval_text(window.pane))
-    panes = (
-        job.watermarked(events.select(*keys, "ts"), window.size + lateness)
-        .groupBy(pane, *keys, *window.span())
-        .agg(F.count("*").alias("cnt"), F.max("ts").alias("latest"))
-        .drop("window")
-    )
-    open_windows = OpenWindows(job.carried("panes"), keys, window, F.max, lateness)
+    open_windows = OpenWindows(job.carried("panes"), keys, window, lateness)
 
     def close_windows(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch, job.spark)
-        latest = changed.selectExpr("unix_micros(max(latest))").first()[0]
-        if latest is not None:
-            now = latest - micros(job.options.delay)
-            open_windows.advance(without_end_mark(changed, "latest"), now, batch_id, handler)
-
-    job.for_each_batch("panes", panes, close_windows, mode="update")
+        counted = count_spans(batch, keys, window, cnt=F.count("*"), ts=F.max("ts"))
+        spans, held = materialize(counted, job.spark), open_windows.panes.contents(batch_id)
+        is_late = F.col("last_window") < (held and open_windows.first_correctable(held.as_of))
+        latest, any_late = spans.agg(F.unix_micros(F.max("ts")), F.bool_or(is_late)).first()
+        if latest is None:
+            return
+        if any_late:
+            job.emit_late(spans.where(is_late).drop(*SPAN), batch_id)
+        now = latest - micros(job.options.delay)
+        now = max(now, held.as_of) if held else now
+        if due := open_windows.advance(without_end_mark(spans, "ts"), latest, now, batch_id):
+            handler(due)
+
+    job.for_each_batch("panes", job.with_end_mark(events.select(*keys, "ts")), close_windows)

@@ -169,3 +169,10 @@ def test_a_takeover_at_night_from_elsewhere_outscores_every_usual_sign_in(spark)
     logins = [(seq, 1, *attempt) for seq, attempt in enumerate(usual + attack)]
     scores = [row[-1] for row in rows(anomaly_scores(frame(spark, LOGIN_EVENTS.schema, logins)))]
     assert min(scores[30:]) > max(scores[:30])
+
+
+def test_anomaly_scores_rank_held_out_attacks_above_other_attempts(spark, medium_dir):
+    labels = f"'{medium_dir}/login_attempt_labels.parquet'"
+    verdicts = query(medium_dir, f"SELECT seq, is_attack FROM {labels} WHERE holdout")
+    scores = dict(rows(login_anomaly_scores(spark, medium_dir).select("seq", "score")))
+    assert area_under_roc([(scores[seq], was) for seq, was in verdicts if seq in scores]) > 0.7

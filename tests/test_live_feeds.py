@@ -11,16 +11,15 @@ from pyspark.errors import StreamingQueryException
 from clickweir.definitions import definition
 from clickweir.functions.time import MILLISECOND, SECOND
 from clickweir.operators.windows import Sliding
-from clickweir.plans.ads.quota import stream_ad_blacklist
 from clickweir.plans.ingest.topics import stream_topic_tail
 from clickweir.plans.items.hot import stream_hot_items
 from clickweir.plans.logins.streaks import stream_login_fail_streaks
 from clickweir.plans.monitoring.health import feed_status, stream_health_log
 from clickweir.plans.traffic.bitmaps import stream_bitmap_visitors
 from clickweir.plans.traffic.views import page_views_live_watermark, stream_page_views
+from clickweir.plans.traffic.visitors import stream_unique_visitors
 from clickweir.plans.web.hot import stream_hot_urls
-from clickweir.sources.tables import ACCESS_LINES, AD_CLICK_EVENTS, BEHAVIOR_LINES, LOGIN_EVENTS
-from clickweir.storage import VersionedTable
+from clickweir.sources.tables import ACCESS_LINES, BEHAVIOR_LINES, LOGIN_EVENTS
 from clickweir.streaming.health import HEALTH_SCHEMA, read_health_log
 from clickweir.streaming.options import BACKLOG, LIVE, Until
 from tests.support import Feed, at, behavior_line, frame, log_line, query, rows
@@ -43,6 +42,13 @@ def test_a_late_view_counts_only_while_its_window_is_open(spark, clickstream, tm
     assert "page_views dropped late input" in caplog.text
 
 
+@pytest.mark.parametrize("job", [stream_page_views, stream_unique_visitors])
+def test_an_event_of_any_kind_closes_an_hour(spark, clickstream, tmp_path, job):
+    carts = [behavior_line(second, 2, behavior="cart") for second in (6, 4000, 8000)]
+    clickstream.deliver_lines([behavior_line(5), *carts])
+    assert rows(job(spark, clickstream.source, str(tmp_path), options=CATCH_UP)) == [(at(3600), 1)]
+
+
 def test_a_live_count_drops_late_views_and_no_others(spark, medium_dir):
     live = dict(rows(page_views_live_watermark(spark, medium_dir)))
     for hour, in_time, _, total, _, _ in query(medium_dir, definition("repaired_hourly_counts")):
@@ -74,6 +80,7 @@ def test_late_requests_rerank_a_window_for_sixty_seconds(spark, tmp_path):
     assert first_window_after((101, "/a"), (102, "/b"), (170, "/")) == [("/a", 1), ("/b", 1)]
     assert first_window_after((103, "/b"), (171, "/")) == [("/b", 2), ("/a", 1)]
     assert first_window_after((104, "/a"), (105, "/a")) == [("/b", 2), ("/a", 1)]
+    assert rows(spark.read.parquet(f"{tmp_path}/late").select("url", "cnt")) == [("/a", 2)]
 
 
 def test_the_bitmap_count_is_current_before_its_hour_closes(spark, clickstream, tmp_path):
@@ -93,13 +100,16 @@ def test_a_streak_alerts_although_its_account_sends_nothing_further(spark, tmp_p
         assert rows(found.drop("msg")) == alerts
 
 
-def test_quotas_are_forgotten_when_their_day_is_over(spark, tmp_path):
-    feed = Feed(tmp_path / "feed", AD_CLICK_EVENTS)
-    carried = VersionedTable(spark, f"{tmp_path}/_carried/used_quotas")
-    for user, start in ((1, 1000), (2, 90_000)):
-        feed.deliver((second, user, 5, None, None, at(second)) for second in (start, start + 60))
-        stream_ad_blacklist(spark, feed.source, str(tmp_path), options=CATCH_UP)
-        assert rows(carried.version().rows().select("user_id", "number")) == [(user, 1)]
+@pytest.mark.parametrize("job", [stream_page_views, stream_hot_items])
+def test_input_after_the_end_of_the_feed_is_refused(spark, clickstream, tmp_path, job):
+    clickstream.deliver_lines([behavior_line(5)])
+    job(spark, clickstream.source, str(tmp_path), options=BACKLOG)
+    committed = set(tmp_path.glob("_checkpoints/*/commits/*"))
+    clickstream.deliver_lines([behavior_line(90_000)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="input after the end of the feed"):
+            job(spark, clickstream.source, str(tmp_path), options=BACKLOG)
+    assert set(tmp_path.glob("_checkpoints/*/commits/*")) == committed
 
 
 def test_malformed_lines_go_to_quarantine_or_fail_a_strict_job(spark, clickstream, tmp_path):
@@ -137,7 +147,7 @@ def test_a_job_follows_its_feed_until_it_is_stopped(spark, clickstream, tmp_path
         )
         clickstream.deliver_lines([behavior_line(5), behavior_line(4000)])
         give_up = time.monotonic() + 120
-        while not list(tmp_path.glob("pv/batch_id=*")) and time.monotonic() < give_up:
+        while not list(tmp_path.glob("pv/day=*/batch_id=*")) and time.monotonic() < give_up:
             time.sleep(0.2)
         spark.streams.active[0].stop()
     assert rows(job.result()) == [(at(3600), 1)]

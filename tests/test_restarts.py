@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -88,10 +89,11 @@ def test_a_live_run_with_stops_equals_the_definition(spark, odd_dir, tmp_path, h
 @pytest.mark.parametrize(
     ("command", "batches_before"),
     [
-        ("stream-ad-clicks-by-province", 1),
+        ("stream-ad-clicks-by-province", 0),
         ("stream-deduplicated-events", 0),
         ("stream-hot-items", 0),
         ("stream-item-counts", 0),
+        ("stream-login-fail-streaks", 1),
         ("stream-order-states", 0),
     ],
 )
@@ -124,7 +126,30 @@ def test_a_batch_that_is_run_twice_doubles_nothing(
         assert rows(clean) == sorted({event[1:] for event in sent})
 
 
-@pytest.mark.parametrize("command", ["stream-channel-counts", "stream-login-fail-pairs"])
+@pytest.mark.parametrize(
+    ("command", "name"),
+    [
+        ("stream-ad-clicks-by-province", "live_clicks_by_province"),
+        ("stream-login-fail-streaks", "live_streak_alerts"),
+    ],
+)
+def test_going_by_arrival_bears_a_crash(spark, small_dir, tmp_path, crash_once, command, name):
+    table = JOBS[command][0]
+    feed, arrivals = Feed(tmp_path / "feed", table), rows(table.read(spark, small_dir))
+    job = partial(commands()[command], spark, feed.source, str(tmp_path), by_arrival=True)
+    feed.deliver(arrivals[:150])
+    job(options=LIVE.for_delivery(False))
+    feed.deliver(arrivals[150:450])
+    crash_once(0)
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        job(options=LIVE.for_delivery(False))
+    feed.deliver(arrivals[450:])
+    assert_as_defined(job(options=LIVE.for_delivery(True)), name, small_dir)
+
+
+@pytest.mark.parametrize(
+    "command", ["stream-ad-blacklist", "stream-channel-counts", "stream-login-fail-pairs"]
+)
 def test_a_backlog_may_come_file_by_file_and_newest_first(spark, odd_dir, tmp_path, command):
     table, name = JOBS[command]
     feed = Feed(tmp_path / "feed", table)

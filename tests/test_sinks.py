@@ -14,6 +14,7 @@ from clickweir.plans.clickstream import page_views
 from clickweir.plans.risk.alerts import labelled_alert_feed
 from clickweir.plans.traffic.bitmaps import VISITOR_BITMAP, roll_up_bitmaps
 from clickweir.plans.traffic.late import hourly_counts_repair
+from clickweir.sinks import parts
 from clickweir.sinks.days import DayRange, replace_days
 from clickweir.sinks.keyed import KeyedLayout
 from clickweir.sinks.tables import route
@@ -37,27 +38,43 @@ def test_a_keyed_table_shows_only_the_latest_row_of_a_key(spark, tmp_path):
     assert rows(table.read()) == [(None, 1), ("a", 5), ("b", None)]
 
 
-def test_compaction_keeps_the_sums_and_frees_only_this_writers_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PARTS", 2)
-    sums = KeyedLayout("sums", SCHEMA, ["key"], combine={"value": "sum"})
-    sums.open(spark, str(tmp_path)).upsert(frame(spark, SCHEMA, [("a", 100)]), 0)
-    from_earlier_run, table = files_in(tmp_path), sums.open(spark, str(tmp_path))
-    for batch_id in range(1, 10):
+def test_merging_keeps_the_sums_and_frees_only_this_process_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_PARTS", 2)
+    table = KeyedLayout("sums", SCHEMA, ["key"], {"value": "sum"}).open(spark, str(tmp_path))
+    with monkeypatch.context() as other_process:
+        other_process.setattr(storage, "_claimed", set())
+        table.upsert(frame(spark, SCHEMA, [("a", 100)]), 0)
+    from_earlier_run = files_in(tmp_path)
+    for batch_id in range(1, 11):
         for _ in range(2):
             table.upsert(frame(spark, SCHEMA, [("a", 1)]), batch_id)
-    assert rows(table.read()) == [("a", 109)]
+    assert rows(table.read()) == [("a", 110)]
     assert from_earlier_run < files_in(tmp_path)
-    assert sorted({path.parent.name[0] for path in files_in(tmp_path)}) == list("06789")
+    assert {int(path.parent.name.split("_")[0]) for path in files_in(tmp_path)} == {0, 7, 9, 10}
 
 
-def test_a_version_that_was_cut_short_does_not_count(spark, tmp_path):
-    table = storage.VersionedTable(spark, str(tmp_path))
-    table.replace(0, spark.range(1), as_of=-5)
-    spark.range(2).write.parquet(f"{tmp_path}/1_0_whole_abc")
+def test_batches_on_todays_keys_leave_yesterdays_files_untouched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_PARTS", 2)
+    schema = "window_end timestamp, cnt bigint"
+    table = KeyedLayout("hours", schema, ["window_end"], {"cnt": "sum"}).open(spark, str(tmp_path))
+    table.upsert(frame(spark, schema, [(at(3600), 5), (at(90_000), 5)]), 0)
+    yesterday = files_in(tmp_path / "hours/day=1970-01-01")
+    for batch_id in [*range(1, 8), 7]:
+        table.upsert(frame(spark, schema, [(at(90_000), 1)]), batch_id)
+    assert yesterday and files_in(tmp_path / "hours/day=1970-01-01") == yesterday
+    assert rows(table.read()) == [(at(3600), 5), (at(90_000), 12)]
+
+
+def test_parts_that_were_cut_short_or_have_expired_do_not_count(spark, tmp_path):
+    table = parts.PartedTable(spark, str(tmp_path))
+    table.append(0, spark.range(1), as_of=-5, expires=4)
+    spark.range(2).write.parquet(f"{tmp_path}/1_1_0_0_9_abc")
     table.append(1, spark.range(7, 8), as_of=3)
-    assert (table.version().as_of, rows(table.version().rows())) == (3, [(0,), (7,)])
-    assert table.version(before=1).as_of == -5
-    assert table.version(before=0) is None
+    table.append(2, spark.range(9, 10), as_of=4)
+    assert (table.contents().as_of, rows(table.contents().rows("id bigint"))) == (4, [(7,), (9,)])
+    assert rows(table.contents(before=2).rows("id bigint")) == [(0,), (7,)]
+    assert table.contents(before=1).as_of == -5
+    assert table.contents(before=0) is None
 
 
 def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark):
@@ -97,12 +114,13 @@ def test_a_rerun_replaces_its_days_also_those_that_have_become_empty(spark, tmp_
     def store(days_with_rows, value, days):
         result = [(at(86_400 * day), value) for day in days_with_rows]
         table = frame(spark, "ts timestamp, value string", result)
-        stored = replace_days(table, str(tmp_path), utc_day("ts"), days)
+        stored = replace_days(table, str(tmp_path), utc_day("ts"), table, days)
         return [(ts.day, text) for ts, text in rows(stored)]
 
     store(range(4), "old", DayRange())
     middle = DayRange(date(1970, 1, 2), date(1970, 1, 3))
     assert store([0, 1], "new", middle) == [(1, "old"), (2, "new"), (4, "old")]
+    assert store([3], "newer", DayRange()) == [(1, "old"), (2, "new"), (4, "newer")]
 
 
 def test_routing_again_replaces_the_named_outputs_only(spark, tmp_path):

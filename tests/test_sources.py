@@ -1,11 +1,14 @@
 """Raw lines, text files and broker records become the right rows."""
 
+import os
 from codecs import BOM_UTF8
+from urllib.parse import urlencode
 
 import pytest
 from pyspark.errors import PySparkException
 
 from clickweir import settings
+from clickweir.cli import source as parse_source
 from clickweir.plans.ingest.landing import ingest_behavior_lines, ingest_order_folder, land
 from clickweir.plans.ingest.order_files import (
     load_archived_order_files,
@@ -75,6 +78,27 @@ def test_a_folder_of_text_files_is_landed_once(spark, order_folder, tmp_path):
     assert rows(quarantine.select("reason", "line")) == [("too_few_fields", "9,create")]
 
 
+def test_files_of_one_name_in_two_folders_both_land(spark, tmp_path):
+    for till in "AB":
+        (tmp_path / till).mkdir()
+        # The second line is corrupted on purpose.
+        (tmp_path / till / "orders.txt").write_text("1,create,,100\n1,create\n")
+        events = ingest_order_folder(spark, str(tmp_path / till), f"{tmp_path}/out")
+        manifest = load_new_order_files(spark, str(tmp_path / till), f"{tmp_path}/loads")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert (events.count(), quarantine.count(), manifest.count()) == (2, 2, 2)
+
+
+def test_files_with_one_modification_time_give_distinct_keys(spark, order_folder, tmp_path):
+    (order_folder / "till 3.txt").write_text("10,create,,100\n")
+    for file in order_folder.iterdir():
+        os.utime(file, (1_700_000_000, 1_700_000_000))
+    source = TextFolder(str(order_folder))
+    status = stream_order_payments(spark, source, f"{tmp_path}/out", options=BACKLOG)
+    keys = rows(status.select("create_file", "create_seq"))
+    assert len(set(keys)) == len(keys) == 4
+
+
 def test_streamed_text_files_keep_the_order_of_their_lines(spark, order_folder, tmp_path):
     source = TextFolder(str(order_folder))
     status = stream_order_payments(spark, source, f"{tmp_path}/out", options=BACKLOG)
@@ -132,6 +156,13 @@ def test_a_topic_starts_at_the_latest_offset_under_its_group():
     }
 
 
+def test_further_settings_reach_the_connector_but_are_not_printed():
+    further = {"failOnDataLoss": "false", "kafka.security.protocol": "SASL_SSL"}
+    topic = parse_source(f"kafka://broker.example:9092/clicks?group=reports&{urlencode(further)}")
+    assert topic.options().items() >= (further | {"kafka.group.id": "reports"}).items()
+    assert "SASL_SSL" not in repr(topic)
+
+
 def test_records_of_all_partitions_become_lines_with_their_own_seq(spark):
     records = [("ü".encode(), 0, 1, at(9)), (b"first", 1, 0, at(8)), (None, 1, 1, at(9))]
     messages = decode_records(frame(spark, RECORD_SCHEMA, records), MESSAGE_SCHEMA)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickweir.operators.streak_timers import Moment, condense, link_blocks, replay
+from clickweir.operators.streaks import StreakRule
 from clickweir.plans.logins.streaks import failure_streak
 from tests.support import at, attempts, rows
 
@@ -40,11 +41,12 @@ def one_by_one(history, max_failures, delay):
     return alerts
 
 
-def moments_of(history):
+def moments_of(history, delay):
     for time, pairs in groupby(history, itemgetter(0)):
         failed = [flag for _, flag in pairs]
         last_run = len(list(takewhile(bool, reversed(failed))))
-        yield Moment(time, failed[0], (True, True) in pairwise(failed), not all(failed), last_run)
+        repeats = (True, True) in pairwise(failed)
+        yield Moment(time, time, time + delay, failed[0], repeats, not all(failed), last_run)
 
 
 def with_edges(blocks, delay):
@@ -82,11 +84,11 @@ def test_long_histories_also_if_the_failures_never_stop(spark, request, split):
 def replay_in_blocks(moments, block_length, max_failures, delay, now):
     grouped = groupby(moments, lambda moment: moment.at // block_length)
     blocks = {block: list(members) for block, members in grouped}
-    states = list(link_blocks(condense(with_edges(blocks, delay), delay), delay))
+    states = list(link_blocks(condense(with_edges(blocks, delay))))
     for block in [*blocks, None]:
         restoring = sorted(state[1:] for state in states if state[0] == block)
         own = [(block, *moment) for moment in restoring + blocks.get(block, [])]
-        yield from replay(own, max_failures, delay, now)
+        yield from replay(own, max_failures, now)
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -102,14 +104,70 @@ def test_blocks_and_batches_change_no_alert(steps, delay, block_length, batch_le
     ends = [*range(0, history[-1][0], batch_length), math.inf]
     alerts, pending = [], []
     for since, now in pairwise([-1, *ends]):
-        batch = [moment for moment in moments_of(history) if since < moment.at <= now]
+        batch = [moment for moment in moments_of(history, delay) if since < moment.at <= now]
         results = list(replay_in_blocks(pending + batch, block_length, max_failures, delay, now))
-        alerts += [result[:3] for result in results if result[0] is not None]
-        left = (result[1:] for result in results if result[0] is None)
-        pending = sorted(Moment(time, False, timer, False, count) for count, time, timer in left)
+        alerts += [alert[:3] for alert, _ in results if alert]
+        pending = sorted(left for _, left in results if left)
     assert alerts == one_by_one(history, max_failures, delay)
 
 
 def test_a_block_of_unbroken_failures_condenses_to_its_edges():
-    moments = list(moments_of((time, True) for time in range(0, 1_000_000, 100)))
-    assert len(list(condense(with_edges({0: moments}, 2000), 2000))) < len(moments) / 200
+    moments = list(moments_of(((time, True) for time in range(0, 1_000_000, 100)), 2000))
+    assert len(list(condense(with_edges({0: moments}, 2000)))) < len(moments) / 200
+
+
+def as_they_arrive(arrivals, max_failures, delay):
+    """The time, failures and last failure of the alerts in triples of clock, time and failure."""
+    alerts, timers, run = [], set(), []
+    for seq, (clock, time, failed) in enumerate([*arrivals, (math.inf, None, False)]):
+        for due in sorted(timer for timer in timers if timer < clock):
+            if len(run) > max_failures:
+                alerts.append((due, len(run), run[-1]))
+            timers.remove(due)
+            run = []
+        if failed and run:
+            timers.add(time + delay)
+        run = [*run, seq] if failed else []
+    return alerts
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(
+    steps=st.lists(
+        st.tuples(st.integers(0, 3), st.integers(-12, 12), st.integers(0, 11)),
+        min_size=30,
+        max_size=90,
+    ),
+    delay=st.integers(0, 8),
+    block_length=st.integers(1, 80),
+    batch_size=st.integers(1, 90),
+    max_failures=st.integers(0, 3),
+)
+def test_nor_do_they_for_late_arrivals(steps, delay, block_length, batch_size, max_failures):
+    clocks = accumulate(gap for gap, _, _ in steps)
+    arrivals = [(now, now - max(lag, 0), kind < 11) for now, (_, lag, kind) in zip(clocks, steps)]
+    moments = [
+        Moment(clock, seq, time + delay, failed, False, not failed, int(failed))
+        for seq, (clock, time, failed) in enumerate(arrivals)
+    ]
+    alerts, pending = [], []
+    for start in range(0, len(moments) + batch_size, batch_size):
+        batch = moments[start : start + batch_size]
+        now = batch[-1].at - 1 if batch else math.inf
+        results = list(replay_in_blocks(pending + batch, block_length, max_failures, delay, now))
+        alerts += [(alert.due, alert.failures, alert.last) for alert, _ in results if alert]
+        pending = sorted(left for _, left in results if left)
+    assert alerts == as_they_arrive(arrivals, max_failures, delay)
+
+
+def test_harmless_histories_never_reach_python(spark, monkeypatch):
+    sent, run = [], StreakRule._run
+
+    def recording(rule, step, moments, result):
+        sent.extend(rows(moments.select("user_id", "at")))
+        return run(rule, step, moments, result)
+
+    monkeypatch.setattr(StreakRule, "_run", recording)
+    histories = ["F0 F1 S2", "F0 F1 S2 F9000 F9001", "F0 S1 F9000 F9001 F9002"]
+    assert failure_streak().alerts(attempts(spark, histories)).count() == 1
+    assert sent == [(2, 9_000_000), (2, 9_001_000), (2, 9_002_000)]
