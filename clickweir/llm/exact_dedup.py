@@ -68,7 +68,7 @@ class RepeatFilter:
         mask = reduce(lambda left, right: left.bitwiseOR(right), _bits())
         probed = rows.select("*", _word(self.size)).join(F.broadcast(self.words), "word", "left")
         suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-        return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
+        return tuple(probed.where(kind).select(rows.columns) for kind in (~suspect, suspect))
 
 
 def exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
@@ -104,7 +104,8 @@ def without_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WOR
 
 def _digests(docs: DataFrame) -> DataFrame:
     """Ids and digests, stored so that the ``row`` numbers that break ties cannot change."""
-    return materialize(docs.select("doc_id", _digest(), F.monotonically_increasing_id().alias("row")))
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(docs.select("doc_id", _digest(), row))
 
 
 def _digest() -> Column:

@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of word shingle sets by signature trees.
 
 A tree's nodes hold the OR of their sets' token bitmaps and the range of their sizes. Two trees are
-walked together, and a pair of nodes is dropped as soon as its largest possible overlap is too small.
+walked together, and a pair of nodes is dropped once its largest possible overlap is too small.
 
 The bitmaps of one tree over a whole corpus would be all ones, so there is a forest. Similar sets
 have one of their rarest shingles in common (Chaudhuri, Ganti and Kaushik, 2006), and the sets that
@@ -182,14 +182,10 @@ def _forest(sets: DataFrame) -> DataFrame:
 def _links(sets: DataFrame, threshold: Fraction, connecting: bool) -> DataFrame:
     """``node`` and ``other`` of all links, or when ``connecting``, of enough to connect alike."""
     forest = _forest(sets)
-    neighbours = forest.selectExpr(
-        "tree",
-        "row",
-        "row as label",
-        "false as is_right",
-        "explode(array_distinct(array(pmod(hash(row), parts), pmod(hash(row) + 1L, parts)))) as left",
-    )
-    found = materialize(_walk(neighbours.withColumn("right", F.col("left")), sets, threshold, connecting))
+    own_and_next = "array_distinct(array(pmod(hash(row), parts), pmod(hash(row) + 1L, parts)))"
+    ring = forest.selectExpr("tree", "row", f"explode({own_and_next}) as left")
+    cells = ring.selectExpr("*", "left as right", "false as is_right", "row as label")
+    found = materialize(_walk(cells, sets, threshold, connecting))
     # In a ring of up to three parts, any two are neighbours.
     unfinished = forest.where("parts > 3").drop("parts")
     if unfinished.isEmpty():

@@ -47,7 +47,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the numbers and a digest of its spans of the ``COUNTED_KINDS``, and all spans."""
+    """Per document: counts and a digest of its spans of the ``COUNTED_KINDS``, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -55,8 +55,8 @@ _SHARE = pa.schema({"bundle": pa.int64(), "spread": pa.int64(), "weight": pa.int
 def shingle_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """The documents as ``row``, ``key`` and set ``size``, and the bundles that they share.
 
-    Bundles have ``row``, ``size``, ``bundle``, ``weight`` and ``spread``, their number of documents.
-    ``row`` is unique, whatever the ids are.
+    Bundles have ``row``, ``size``, ``bundle``, ``weight`` and ``spread``, their number of
+    documents. ``row`` is unique, whatever the ids are.
     """
     buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
     # A task that is run again must give its rows the same numbers.
@@ -148,7 +148,7 @@ def _count(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
         yield batch_of(schema, **{name: members[name] for name in ("holder", "row", "size", "key")})
         packets.append(batch.select(_PACKET.names).filter(pc.invert(is_member)))
     table = pa.Table.from_batches(packets, _PACKET)
-    holders, documents, lengths = (pc.list_flatten(column).to_numpy() for column in table.columns[:3])
+    holders, documents, lengths = (pc.list_flatten(each).to_numpy() for each in table.columns[:3])
     shingles = raw_bytes(table["shingles"].combine_chunks()).view(np.uint64)
     order = np.argsort(shingles)
     held_by = np.repeat(np.arange(len(holders), dtype=np.int32), lengths)[order]

@@ -87,7 +87,7 @@ class Traversal:
         self._parents: dict[int, int] = {}
 
     def links(self, left: Node, right: Node) -> list[tuple[int, int]]:
-        """Pairs of labels, smaller first. When connecting, each label with its component's first."""
+        """Pairs of labels, smaller first. When connecting, that is the component's smallest."""
         found = list(self._visit(left, right))
         return [(self._root(label), label) for _, label in found] if self._connecting else found
 

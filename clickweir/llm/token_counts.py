@@ -9,7 +9,7 @@ Sections are an array of ``name``, ``start`` and exclusive ``end``, in code poin
 """
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from enum import StrEnum
 
 import numpy as np
@@ -99,7 +99,7 @@ def count_tokens(
     return map_batches(rows, count, schema)
 
 
-def _consecutive(lengths: Column, name, gap: int) -> Column:
+def _consecutive(lengths: Column, name: Callable[[Column], Column], gap: int) -> Column:
     """Sections of the given lengths, ``gap`` apart. ``name`` is a function of their index."""
 
     def between(bounds: Column) -> Column:
@@ -122,10 +122,11 @@ def _disjoint(sections: Column, text_length: Column) -> Column:
         return _section(section["name"], start.cast("int"), end.cast("int"))
 
     def trimmed(ordered: Column, covered: Column) -> Column:
-        return F.transform(
-            ordered,
-            lambda one, n: _section(one["name"], F.greatest(one["start"], covered[n]), covered[n + 1]),
-        )
+        def rest_of(section: Column, n: Column) -> Column:
+            start = F.greatest(section["start"], covered[n])
+            return _section(section["name"], start, covered[n + 1])
+
+        return F.transform(ordered, rest_of)
 
     given = F.array_compact(F.coalesce(sections, F.array()))
     within = let(text_length, lambda length: F.transform(given, lambda one: clipped(one, length)))

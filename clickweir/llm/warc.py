@@ -52,8 +52,8 @@ def write_archives(
     """Write a record per page into an empty folder, one file per task; return their number.
 
     Pages have ``page_id``, ``url`` and ``html``. The payload is the html in UTF-8, and the id goes
-    into the header ``Page-ID``. Of equal payloads with at least ``min_revisit_bytes``, only the page
-    with the largest id is a response; the others are revisits that refer to it and hold no payload.
+    into the header ``Page-ID``. Of equal payloads with at least ``min_revisit_bytes``, only the
+    page with the largest id is a response; the others are revisits of it that hold no payload.
 
     Null html is empty, and a null URL is ``about:blank``. A null id is the smallest and gets no
     header. Rows that tie for the largest id are all responses. An empty table writes no file.
@@ -120,7 +120,7 @@ def payload_index(records: DataFrame) -> DataFrame:
         )
     )
     responses = index.where(is_response)
-    revisits = index.where(F.col("record_type") == REVISIT).select("page_id", "record_type", "holder")
+    revisits = index.where(index.record_type == REVISIT).select("page_id", "record_type", "holder")
     revisited = (
         responses.join(revisits.select("holder").distinct(), "holder", "semi")
         .selectExpr("holder", "page_id as refers_to", "payload_bytes", "payload_digest")

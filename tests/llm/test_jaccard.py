@@ -99,7 +99,7 @@ def test_no_link_between_different_sets_is_lost(spark, tall_trees):
     firsts = [sets.index(one) for one in sets]
     pairs, membership = similar_pairs(corpus(spark, enumerate(texts)), 3, 0.8)
     assert rows(membership) == list(enumerate(firsts))
-    assert rows(pairs) == [(a, b) for a, b in all_links(sets, 80) if (a, b) == (firsts[a], firsts[b])]
+    assert rows(pairs) == [link for link in all_links(sets, 80) if set(link) <= set(firsts)]
 
 
 def test_one_row_of_each_component_stays(spark):

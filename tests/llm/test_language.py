@@ -40,8 +40,10 @@ def model(spark):
 
 def test_held_out_documents_are_predicted_well_and_teach_nothing(spark, medium_dir, tmp_path):
     docs = corpus_table(spark, medium_dir, "documents")
-    truth, found = dict(rows(docs.select("doc_id", "lang"))), rows(language_predictions(spark, medium_dir))
-    assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, *_ in found if held_out]) > 0.97
+    truth = dict(rows(docs.select("doc_id", "lang")))
+    found = rows(language_predictions(spark, medium_dir))
+    right = [lang == truth[doc_id] for doc_id, held_out, lang, *_ in found if held_out]
+    assert np.mean(right) > 0.97
     assert all(0 <= row[3] <= 1 for row in found)
     assert np.mean([row[-1] for row in found]) < 0.01
 

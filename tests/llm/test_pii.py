@@ -71,16 +71,17 @@ def test_checksums_confirm_and_context_decides(spark):
     kinds = {
         "pay to GB82 WEST 1234 5698 7654 32 now": ["iban"],
         "pay to GB82WEST12345698765433 now": [],
-        "her SSN is 123-45-6789": ["ssn"],
+        "my SSN is 123-45-6789": ["ssn"],
         "it is 123-45-6789": [],
-        "her SSN is 666-45-6789": [],
+        "my SSN is 666-45-6789": [],
         "routing 123456780": ["routing"],
         "routing 123456781": [],
         "call (555) 555-0100": ["localphone"],
         "call about order 555-555-0100": [],
         "call +1 (555) 555-0100": ["phone"],
     }
-    assert [[span.kind for span in row.spans] for row in found_in(spark, kinds)] == [*kinds.values()]
+    found = [[span.kind for span in row.spans] for row in found_in(spark, kinds)]
+    assert found == [*kinds.values()]
     texts = ["version 1.2.3.4", "see 1.2.3.4", "1.2.3.4 is the client"]
     assert [row.spans[0].score for row in found_in(spark, texts)] == [0.5, 0.75, 1.0]
 

@@ -18,7 +18,8 @@ def labels(spark, values):
 
 def test_held_out_labels_are_predicted_well_and_teach_nothing(spark, medium_dir, tmp_path):
     table = corpus_table(spark, medium_dir, "labels")
-    truth, found = dict(rows(table.select("doc_id", "quality"))), rows(quality_scores(spark, medium_dir))
+    truth = dict(rows(table.select("doc_id", "quality")))
+    found = rows(quality_scores(spark, medium_dir))
     judged = np.array([(truth[row[0]], row[3]) for row in found if row[1] and row[0] in truth])
     assert (judged[:, 0] == judged[:, 1]).mean() > 0.95
     assert judged[judged[:, 0] == 0, 1].mean() < 0.25

@@ -64,7 +64,8 @@ def test_lines_add_up_to_their_document(spark, medium_dir):
     assert len(found) == len(texts)
     for row in found:
         text, lines = texts[row["doc_id"]], row["sections"]
-        assert [text[line["start"] : line["end"]].rstrip("\n") for line in lines] == text.split("\n")
+        cut_out = [text[line["start"] : line["end"]].rstrip("\n") for line in lines]
+        assert cut_out == text.split("\n")
         assert sum(line["n_tokens"] for line in lines) == row["n_tokens"] == digests(0, text)[1]
 
 
@@ -92,7 +93,8 @@ def test_attribution_follows_another_librarys_offsets(spark, rule):
 
 
 def test_fields_and_unruly_sections(spark):
-    table = frame(spark, "doc_id int, title string, note string, body string", [(1, "a b", None, "c")])
+    schema = "doc_id int, title string, note string, body string"
+    table = frame(spark, schema, [(1, "a b", None, "c")])
     text, sections = joined_fields(["title", "note", "body"])
     (found,) = count_tokens(table.withColumn("text", text), sections, TOKENIZER).collect()
     assert found[1:] == (5, 0, 2, [("title", 0, 3, 2), ("note", 4, 4, 0), ("body", 5, 6, 1)])

@@ -17,15 +17,17 @@ def pages(spark, values):
 
 def outcomes(spark, tallies):
     """From hosts with their numbers of bad and of all pages."""
-    values = [(f"http://{h}/", n < bad) for h, (bad, count) in tallies.items() for n in range(count)]
-    return with_clashes(frame(spark, "url string, bad boolean", [*values, ("http://a.test/", None)]))
+    values = [(f"http://{h}/", n < bad) for h, (bad, of) in tallies.items() for n in range(of)]
+    values.append(("http://a.test/", None))
+    return with_clashes(frame(spark, "url string, bad boolean", values))
 
 
 def by_rules(page_id, url):
     rest = (url or "").partition("://")[2]
     host, path = re.match("([^/?#]*)([^?#]*)", rest).groups()
     host = host.encode().lower().decode()
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    of_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(str(rule)), default=None)
     return page_id, host, path, rule and str(rule), rule and rule.verdict
 
@@ -46,7 +48,8 @@ def test_odd_urls_without_any_outcome(spark):
         *(None, "", "example.net/en/", "://", "http://NET/", "http://net", "http://internet/"),
         *("HTTP://A.Example.NET/en/x?y#z", "http://example.net/EN/", "http://myexample.net/en/"),
         *("a://example.com?x=/de/", "http://É.org/fr/", "x?u=b://example.com/de/\n://c", "a://."),
-        *("http://u@example.net:80/", "http://[::1]/", "http://" + "a." * 50_000 + "net/" + "b" * 10**5),
+        *("http://u@example.net:80/", "http://[::1]/"),
+        "http://" + "a." * 50_000 + "net/" + "b" * 10**5,
     ]
     values = [*enumerate(urls), (4, urls[4]), (None, urls[7])]
     result = judge_urls(pages(spark, values), outcomes(spark, {}), URL_RULES)
@@ -58,7 +61,8 @@ def test_odd_urls_without_any_outcome(spark):
 def test_hosts_borrow_from_their_domain_and_evidence_overrules_it(spark, either_join):
     tallies = {f"h{n}.good{d}.test": (n % 5, 30) for n in range(8) for d in range(6)}
     tallies |= {f"h{n}.spam.test": (24 + n % 6, 30) for n in range(12)}
-    tallies |= {"rogue.good0.test": (380, 400), "honest.spam.test": (2, 300), "one.good1.test": (1, 1)}
+    tallies |= {"rogue.good0.test": (380, 400), "honest.spam.test": (2, 300)}
+    tallies["one.good1.test"] = 1, 1
     verdicts = {
         "new.spam.test": "block",
         "user@H1.spam.test.:8080": "block",

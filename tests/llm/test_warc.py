@@ -27,7 +27,8 @@ def deceptive_members():
     nested = b"".join(member(random.randbytes(900)) for _ in range(170))
     lures = [b"\x1f\x8b\x08" * 50, gzip.compress(b"other"), member(b"inner") * 3, nested]
     plain = [member(random.randbytes(random.randrange(9000))) for _ in range(60)]
-    return [*plain[:30], *(member(lure, level=0) for lure in lures), *plain[30:], member(lures[2], 0)]
+    stored = [member(lure, level=0) for lure in lures]
+    return [*plain[:30], *stored, *plain[30:], stored[2]]
 
 
 def read_in_ranges(path, step):
@@ -42,7 +43,8 @@ def test_the_query_matches_its_sql(spark, medium_dir):
 
 def test_revisits_and_odd_pages(spark, tmp_path, either_join):
     large, small, huge = "é" * 500, "x" * 999, "<p>WARC/1.1\r\n\r\n" * 200_000
-    originals = [(9, large), (9, large), (4, small), (5, small), (7, huge), *enumerate(ODD_TEXTS, 20)]
+    originals = [(9, large), (9, large), (4, small), (5, small), (7, huge)]
+    originals += enumerate(ODD_TEXTS, 20)
     revisits = [(1, large, 9), (None, large, 9), (6, huge, 7), (6, huge, 7)]
     values = [(n, "http://example.org/é\r\nWARC-Type: x", html) for n, html in originals]
     values += [(n, None, html) for n, html, _ in revisits]
@@ -51,7 +53,8 @@ def test_revisits_and_odd_pages(spark, tmp_path, either_join):
     assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1") for f in folder.iterdir())
 
     records = read_archives(spark, str(folder), split_bytes=200)
-    bodies = records.where("record_type = 'response'").selectExpr("int(headers['page-id'])", "payload")
+    responses = records.where("record_type = 'response'")
+    bodies = responses.selectExpr("int(headers['page-id'])", "payload")
     assert rows(bodies) == ordered((n, (html or "").encode()) for n, html in originals)
     index = payload_index(records).where("record_type = 'revisit'")
     found = rows(index.selectExpr("int(page_id)", "payload_bytes", "int(refers_to)"))
@@ -64,7 +67,8 @@ def test_revisits_and_odd_pages(spark, tmp_path, either_join):
 def test_each_record_has_one_owner_whatever_its_payload(tmp_path, step):
     members, path = deceptive_members(), tmp_path / "a.warc.gz"
     path.write_bytes(b"".join(members))
-    assert [found.content for found in read_in_ranges(path, step)] == [*map(gzip.decompress, members)]
+    wanted = [*map(gzip.decompress, members)]
+    assert [found.content for found in read_in_ranges(path, step)] == wanted
 
 
 @pytest.mark.parametrize("step", [997, 30_000, 10**7])
@@ -78,7 +82,8 @@ def test_damage_is_reported_once_and_reading_resumes(tmp_path, step):
 
 
 def test_a_file_that_is_compressed_as_a_whole_is_called_damaged(spark, tmp_path):
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(gzip.decompress(member(b"a") + member(b"b"))))
+    records = gzip.decompress(member(b"a") + member(b"b"))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(records))
     assert rows(read_archives(spark, str(tmp_path)).select("record_type")) == [("damaged",)]
 
 
