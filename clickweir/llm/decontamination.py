@@ -21,6 +21,7 @@ from clickweir.llm.joins import keyed_documents, look_up
 
 PASSAGE_WORDS = 13
 MIN_HIT_PERCENT = 5
+STRETCH_WORDS = 1024
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -158,11 +159,13 @@ def _extended_hits(docs: DataFrame, items: DataFrame, passage_words: int) -> Dat
     ).select("print.fingerprint", "length", "window")
     prints = F.concat(*(scheme.fingerprints(words) for scheme in dict.fromkeys(schemes.values())))
     reach = max(length + scheme.window - 1 for length, scheme in schemes.items())
+    # Only with the fingerprints in a column of their own does Spark compile the step that follows.
     found = (
-        docs.select(document_key().alias("key"), _words())
-        .select("*", F.inline_outer(prints))
-        .withColumn("n_words", F.size(words).cast("long"))
+        _stretches(docs, overlap=passage_words - 1)
+        .withColumn("prints", prints)
+        .select("key", "n_words", "offset", "words", F.inline_outer("prints"))
         .withColumn("words", F.slice(words, F.col("position") + 1, reach))
+        .withColumn("position", F.col("offset") + F.col("position"))
     )
     hits = look_up(found, wanted.distinct(), ["fingerprint"], spread_by=["key", "position"])
     return hits.withColumn("shift", F.explode(indexes(F.col("window")))).select(
@@ -170,6 +173,19 @@ def _extended_hits(docs: DataFrame, items: DataFrame, passage_words: int) -> Dat
     )
 
 
+def _stretches(docs: DataFrame, overlap: int) -> DataFrame:
+    """Each document's ``words`` in overlapping stretches from an ``offset``, so rows stay small."""
+
+    def stretch(n: Column) -> Column:
+        words = F.slice("words", n * STRETCH_WORDS + 1, STRETCH_WORDS + overlap)
+        return F.struct((n * STRETCH_WORDS).alias("offset"), words.alias("words"))
+
+    numbers = indexes(F.ceil(F.size("words") / STRETCH_WORDS).cast("int"))
+    n_words = F.size("words").cast("long").alias("n_words")
+    worded = docs.select(document_key().alias("key"), _words())
+    return worded.select("key", n_words, F.inline(F.transform(numbers, stretch)))
+
+
 def _passage() -> Column:
     return F.expr("array_join(slice(words, shift + 1, length), ' ') as passage")
 
