@@ -1,17 +1,16 @@
 """Exact deduplication behind a Bloom filter of the hashes that may occur more than once.
 
-The first pass sets four bits of one filter word per row and keeps the bits that two or more rows
-set. In the second pass, a row that misses one of its bits is certainly alone and passes straight
-through. Only the other rows are shuffled and compared by SHA-256, so a false alarm costs time and
-never changes the result. No Python runs in the tasks.
+The first pass adds every row to four counters of one block of a counting filter. Tasks merge their
+blocks by adding them up, and each counter above one becomes a bit. In the second pass, a row that
+misses one of its bits is certainly alone and passes straight through. Only the other rows are
+shuffled and compared by SHA-256, so a false alarm costs time and never changes the result. No
+Python runs in the tasks.
 
 Texts are equal if they are identical, and null equals the empty text. Of equal texts the row with
 the largest ``doc_id`` stays; a null id is the smallest, and exactly one of tied rows stays.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +19,18 @@ from clickweir.llm.columns import whole_text
 from clickweir.llm.joins import look_up
 from clickweir.storage import materialize
 
-# A row sets one bit in each lane of a 64-bit word. At four rows per word, about one in 200 of the
+# A row has one bit in each lane of a 64-bit word. At two rows per word, about one in 200 of the
 # unique rows raises a false alarm.
 LANES = 4
 LANE_BITS = 16
-ROWS_PER_WORD = 4
+ROWS_PER_WORD = 2
+# A lane's counters are the sixteen nibbles of a bigint. With more rows than this in a word they
+# could overflow, so all its bits are set.
+MAX_COUNT = 7
 MAX_FILTER_WORDS = 2**21
 
+_LOWEST_BITS = 0x1111_1111_1111_1111
+
 
 @dataclass(frozen=True)
 class RepeatFilter:
@@ -45,27 +49,22 @@ class RepeatFilter:
         wanted = digests.count() // ROWS_PER_WORD + 1
         size = min(wanted, max_words)
         counted_size = -(-wanted // size) * size
-        lane_mask = 2**LANE_BITS - 1
-        in_every_lane = [
-            F.shiftright("bits", lane * LANE_BITS).bitwiseAND(lane_mask) != 0
-            for lane in range(LANES)
-        ]
+        lanes = (F.expr(f"try_sum(shiftleft(1L, 4 * {_slot(lane)}))") for lane in range(LANES))
+        above_one = f"shiftright(lanes[int(n / {LANE_BITS})], 4 * (n % {LANE_BITS})) & 14 != 0"
+        bits = f"aggregate(sequence(0, 63), 0L, (b, n) -> b | shiftleft(bigint({above_one}), n))"
         words = (
-            digests.select(_word(counted_size), F.explode(F.array(*_bits())).alias("bit"))
-            .groupBy("word", "bit")
-            .count()
-            .where("count > 1")
-            .groupBy("word")
-            .agg(F.bit_or("bit").alias("bits"))
-            .where(reduce(operator.and_, in_every_lane))
+            digests.groupBy(_word(counted_size))
+            .agg(F.expr(f"count(*) > {MAX_COUNT} as is_full"), F.array(*lanes).alias("lanes"))
+            .where(f"is_full or forall(lanes, lane -> lane & ~{_LOWEST_BITS}L != 0)")
             .groupBy((F.col("word") % size).alias("word"))
-            .agg(F.bit_or("bits").alias("bits"))
+            .agg(F.expr(f"bit_or(if(is_full, -1L, {bits})) as bits"))
         )
         return cls(materialize(words), size)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Without a shuffle: the rows whose ``digest`` is certainly unique, and the suspects."""
-        mask = reduce(lambda left, right: left.bitwiseOR(right), _bits())
+        own_bits = (f"shiftleft(1L, {lane * LANE_BITS} + {_slot(lane)})" for lane in range(LANES))
+        mask = F.expr(" | ".join(own_bits))
         probed = rows.select("*", _word(self.size)).join(F.broadcast(self.words), "word", "left")
         suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
         return tuple(probed.where(kind).select(rows.columns) for kind in (~suspect, suspect))
@@ -116,8 +115,5 @@ def _word(size: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(size)).alias("word")
 
 
-def _bits() -> list[Column]:
-    return [
-        F.expr(f"shiftleft(1L, {lane * LANE_BITS} + pmod(hash(digest, {lane}), {LANE_BITS}))")
-        for lane in range(LANES)
-    ]
+def _slot(lane: int) -> str:
+    return f"pmod(hash(digest, {lane}), {LANE_BITS})"
