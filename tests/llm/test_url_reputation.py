@@ -59,8 +59,8 @@ def test_odd_urls_without_any_outcome(spark):
 
 
 def test_hosts_borrow_from_their_domain_and_evidence_overrules_it(spark, either_join):
-    tallies = {f"h{n}.good{d}.test": (n % 5, 30) for n in range(8) for d in range(6)}
-    tallies |= {f"h{n}.spam.test": (24 + n % 6, 30) for n in range(12)}
+    tallies = {f"h{n}.good{d}.test": (n % 5, 30) for n in range(40) for d in range(6)}
+    tallies |= {f"h{n}.spam.test": (24 + n % 6, 30) for n in range(40)}
     tallies |= {"rogue.good0.test": (380, 400), "honest.spam.test": (2, 300)}
     tallies["one.good1.test"] = 1, 1
     verdicts = {
