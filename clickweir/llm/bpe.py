@@ -37,10 +37,10 @@ from clickweir.llm.arrays import (
     word_hashes,
 )
 from clickweir.llm.columns import document_key
-from clickweir.llm.texts import arrow_field, bucket_count, map_batches, valid_text
+from clickweir.llm.texts import arrow_field, bound_batches, bucket_count, map_batches, valid_text
 from clickweir.llm.tokenizer import Tokenizer
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 6 * 2**20
 TEXT_BYTES_PER_BUCKET = 64 * 2**20
 # The token-byte table is broadcast, so a vocabulary may not be larger than this.
 MAX_VOCABULARY_BYTES = 64 * 2**20
@@ -75,6 +75,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame
     def decoded(tokens: pa.Array) -> pa.Array:
         return _decoded(tokens, token_bytes.value)
 
+    bound_batches(rows.sparkSession)
     return rows.withColumn("decoded", decoded(F.coalesce(F.col(ids), F.array())))
 
 

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.llm.arrays import batch_of, gram_hashes, slots, unit_rows
-from clickweir.llm.texts import arrow_field, collect_examples, dense_blocks, map_batches, valid_text
+from clickweir.llm.texts import (
+    arrow_field,
+    bound_batches,
+    collect_examples,
+    dense_blocks,
+    map_batches,
+    valid_text,
+)
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3, 4)
@@ -144,6 +151,7 @@ def without_rejected_language(
         verdicts = [_judge(block, model, letters.value, min_margin)["rejected"] for block in blocks]
         return pa.array(np.concatenate([np.empty(0, bool), *verdicts]))
 
+    bound_batches(docs.sparkSession)
     return docs.where(~is_rejected(valid_text()))
 
 

@@ -37,7 +37,7 @@ from clickweir.llm.columns import document_key
 from clickweir.llm.texts import arrow_field, bucket_count, map_batches, valid_text
 from clickweir.storage import materialize
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
 
 # A packet holds a block's shingles for one bucket, holder by holder.
@@ -149,14 +149,12 @@ def _count(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
         packets.append(batch.select(_PACKET.names).filter(pc.invert(is_member)))
     table = pa.Table.from_batches(packets, _PACKET)
     holders, documents, lengths = (pc.list_flatten(each).to_numpy() for each in table.columns[:3])
-    shingles = raw_bytes(table["shingles"].combine_chunks()).view(np.uint64)
-    order = np.argsort(shingles)
-    held_by = np.repeat(np.arange(len(holders), dtype=np.int32), lengths)[order]
-    starts, repeats = runs(shingles[order])
-    spreads = np.add.reduceat(documents[held_by], starts, dtype=np.int64)
-    shared = spreads > 1
-    spreads, repeats = spreads[shared], repeats[shared]
-    sharers = holders[held_by[ranges(starts[shared], repeats)]]
+    shingles = np.concatenate([np.empty(0, np.uint8), *map(raw_bytes, table["shingles"].chunks)])
+    shingles = shingles.view(np.uint64)
+    places = _shared(shingles, np.repeat(documents > 1, lengths))
+    held_by = np.repeat(np.arange(len(holders), dtype=np.int32), lengths)[places]
+    starts, repeats = runs(shingles[places])
+    sharers, spreads = holders[held_by], np.add.reduceat(documents[held_by], starts, dtype=np.int64)
     bundles = np.add.reduceat(mixed(sharers), offsets(repeats)[:-1]).view(np.int64)
     shares = pa.table(
         {"holder": sharers, "bundle": bundles.repeat(repeats), "spread": spreads.repeat(repeats)}
@@ -164,3 +162,13 @@ def _count(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
     weights = shares.group_by(shares.column_names, use_threads=False).aggregate([([], "count_all")])
     for batch in weights.rename_columns({"count_all": "weight"}).to_batches():
         yield batch_of(schema, **dict(zip(batch.column_names, batch.columns)))
+
+
+def _shared(shingles: np.ndarray, in_company: np.ndarray) -> np.ndarray:
+    """The places of the shingles that several documents have, with equal ones together."""
+    order = np.argsort(shingles)
+    ordered, is_shared = shingles[order], in_company[order]
+    is_repeat = ordered[1:] == ordered[:-1]
+    is_shared[1:] |= is_repeat
+    is_shared[:-1] |= is_repeat
+    return order[is_shared]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
@@ -12,10 +12,13 @@ from clickweir.llm.arrays import ROW_BYTES, list_array, text_blocks
 from clickweir.llm.columns import whole_text
 from clickweir.operators.skew import cores
 
+BATCH_BYTES = 2 * 2**20
 # A block that becomes a dense matrix holds this much text, and 256 documents at most.
 DENSE_BLOCK_BYTES = 2**19
 DENSE_ROW_BYTES = 2**11
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -29,9 +32,24 @@ def arrow_field(rows: DataFrame, name: str) -> pa.Field:
     return pa.field(name, to_arrow_type(rows.schema[name].dataType))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most ``BATCH_BYTES`` at a time, unless it has its own limit.
+
+    Spark's default suits narrow rows. A batch of texts is large, and is held several times over.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: pa.Schema) -> DataFrame:
-    """``mapInArrow`` with an Arrow schema."""
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    """``mapInArrow`` with an Arrow schema and small batches. A task gives its memory back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def dense_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
