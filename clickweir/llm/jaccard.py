@@ -44,6 +44,8 @@ THRESHOLD = 0.75
 # A part of a tree is filled to about this many sets, or this many shared shingles.
 PART_SETS = 256
 PART_SHINGLES = 500_000
+# The first pass only has to connect, for which parts this many times smaller will do.
+RING_SPLIT = 4
 # Above the parts, a node has this many children and a bitmap of this many bits.
 FAN_OUT = 16
 NODE_BITS = 2**17
@@ -157,7 +159,7 @@ def _linkable_sets(bundles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _forest(sets: DataFrame) -> DataFrame:
-    """Each ``tree`` with its ``row`` members, their ``load`` in parts, and its number of ``parts``.
+    """Each ``tree`` with its ``row`` members, their ``load`` in parts, and its first ``parts``.
 
     A bundle's tree is named after the set with the longest prefix that has it. So the many bundles
     of one group of near copies lead to a few trees, and each set is sent to a few only.
@@ -175,7 +177,7 @@ def _forest(sets: DataFrame) -> DataFrame:
     )
     placed = look_up(entries, trees.drop("sets"), ["bundle"], spread_by=["row"])
     members = materialize(placed.select("tree", "row", "load").distinct())
-    sizes = members.groupBy("tree").agg(F.ceil(F.sum("load")).alias("parts"))
+    sizes = members.groupBy("tree").agg(F.ceil(RING_SPLIT * F.sum("load")).alias("parts"))
     return look_up(members, sizes, ["tree"], spread_by=["row"])
 
 
