@@ -45,8 +45,10 @@ TEXT_BYTES_PER_BUCKET = 64 * 2**20
 # The token-byte table is broadcast, so a vocabulary may not be larger than this.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-# Each task numbers its blocks from a range of its own, which starts one home further on.
-_MAX_BLOCKS_PER_HOME = 2**12
+# Each task numbers its blocks from a range of its own, and a block's home is its number modulo the
+# buckets. Steps of the golden ratio spread the tasks' first homes evenly, however many there are.
+_MAX_BLOCKS_PER_HOME = 2**14
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 _IDS = pa.list_(pa.int32())
 _PACKET = pa.schema(
@@ -139,7 +141,8 @@ def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int)
     schema = pa.unify_schemas([_PACKET, pa.schema(layout)])
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() * (_MAX_BLOCKS_PER_HOME * buckets + 1)
+        task = TaskContext.get().partitionId()
+        first = task * _MAX_BLOCKS_PER_HOME * buckets + int(task * _GOLDEN_RATIO % 1 * buckets)
         for number, block in enumerate(text_blocks(batches, BLOCK_BYTES), first):
             by_document = [pa.array(split(text.as_py()), pa.string()) for text in block["text"]]
             words = pa.concat_arrays(by_document).dictionary_encode()
