@@ -17,7 +17,8 @@ def whole_text(name: str = "text") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case and all other characters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def document_key() -> Column:
@@ -40,6 +41,19 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every ``width`` consecutive values, ``combine`` of their halves, which may overlap."""
+    if width == 1:
+        return values
+
+    def from_halves(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        first, second = (F.slice(halves, start + 1, count) for start in (0, width // 2))
+        return F.zip_with(first, second, lambda left, right: combine(left, right))
+
+    return let(sliding(values, width - width // 2, combine), from_halves)
+
+
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Zero, followed by the combination of an array's integers up to and including each one."""
 

@@ -16,14 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.columns import ascii_lower, document_key, indexes, let, whole_text
+from clickweir.llm.columns import ascii_lower, document_key, indexes, let, sliding, whole_text
 from clickweir.llm.joins import keyed_documents, look_up
 
 PASSAGE_WORDS = 13
 MIN_HIT_PERCENT = 5
 STRETCH_WORDS = 1024
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, but tries ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
@@ -58,13 +60,10 @@ class Winnowing:
             )
 
         def winnowed(hashes: Column) -> Column:
-            starts = indexes(F.size(hashes) - self.window + 1)
-            minima = F.transform(starts, lambda n: F.array_min(F.slice(hashes, n + 1, self.window)))
-            return let(minima, lambda bound: chosen(hashes, bound))
+            return let(sliding(hashes, self.window, F.least), lambda minima: chosen(hashes, minima))
 
-        starts = indexes(F.size(words) - self.gram + 1)
-        grams = F.transform(starts, lambda n: F.xxhash64(F.slice(words, n + 1, self.gram)))
-        return let(grams, winnowed)
+        hashed_words = F.transform(words, lambda word: F.xxhash64(word))
+        return let(sliding(hashed_words, self.gram, F.xxhash64), winnowed)
 
 
 def contamination(
