@@ -58,3 +58,11 @@ def test_events_are_not_copied_into_their_sliding_windows(spark, small_dir, plan
     before_shuffle = plan.rpartition("Exchange")[2]
     assert "partial_count" in before_shuffle
     assert "Expand" not in before_shuffle and "Generate" not in before_shuffle
+
+
+@pytest.mark.parametrize(
+    ("table", "job"), [(BEHAVIOR_EVENTS, visits), (LOGIN_EVENTS, failure_pairs)]
+)
+def test_once_hot_keys_are_split_the_source_is_not_read_again(spark, odd_dir, hot, table, job):
+    files = job(table.read(spark, odd_dir)).inputFiles()
+    assert files and not any(table.name in file for file in files)
