@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.llm.arrays import batch_of, gram_hashes, slots, unit_rows
@@ -33,8 +33,6 @@ UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3, 4)
 DIMENSIONS = 4096
 MAX_EXAMPLES = 4000
-# Up to this rank, Spark cuts each task's rows down before it shuffles them by language.
-MAX_EXAMPLES_PER_LANGUAGE = 1000
 MIN_MARGIN = 0.02
 
 _RIDGE = 1.0
@@ -162,7 +160,10 @@ def _judge(
 
 
 def _sample(docs: DataFrame, max_examples: int) -> DataFrame:
-    """Distinct labelled texts, drawn by their hash. Only the drawn texts are shuffled."""
+    """Distinct labelled texts, drawn by their hash. Only the drawn texts are shuffled.
+
+    Each language has ``max_examples`` slots that keep one hash each, and the languages take turns.
+    """
     identity = ["label", "ticket"]
     examples = (
         docs.select(F.col("lang").cast("string").alias("label"), valid_text())
@@ -170,10 +171,11 @@ def _sample(docs: DataFrame, max_examples: int) -> DataFrame:
         .withColumn("ticket", F.xxhash64("text"))
     )
     drawn = (
-        examples.select(identity)
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("ticket")))
-        .where(F.col("rank") <= MAX_EXAMPLES_PER_LANGUAGE)
+        examples.groupBy("label", F.pmod("ticket", F.lit(max_examples)))
+        .agg(F.min("ticket").alias("ticket"))
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_list("ticket")).alias("tickets"))
+        .select("label", F.posexplode("tickets").alias("rank", "ticket"))
         .orderBy("rank", *identity)
         .limit(max_examples)
     )
