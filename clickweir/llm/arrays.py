@@ -33,6 +33,12 @@ def text_blocks(
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's and NumPy's allocators have kept, since a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def batch_of(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """A batch of the given columns, in which the schema's other columns are null."""
     length = len(next(iter(columns.values())))

@@ -31,6 +31,7 @@ from clickweir.llm.arrays import (
     list_array,
     offsets,
     raw_bytes,
+    release_memory,
     runs,
     slots,
     text_blocks,
@@ -38,9 +39,9 @@ from clickweir.llm.arrays import (
 )
 from clickweir.llm.columns import document_key
 from clickweir.llm.texts import arrow_field, bound_batches, bucket_count, map_batches, valid_text
-from clickweir.llm.tokenizer import Tokenizer
+from clickweir.llm.tokenizer import Splitter, Tokenizer
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 TEXT_BYTES_PER_BUCKET = 64 * 2**20
 # The token-byte table is broadcast, so a vocabulary may not be larger than this.
 MAX_VOCABULARY_BYTES = 64 * 2**20
@@ -111,6 +112,7 @@ def _encoded(
     schema = pa.schema([arrow_field(docs, "doc_id"), *columns.items()])
 
     def assemble(layout: pa.Table, packets: pa.Table) -> pa.Table:
+        release_memory()
         layout = layout.filter(layout["layout_of"].is_valid())
         doc_ids = layout["doc_ids"].combine_chunks().flatten()
         return pa.table(batch_of(schema, doc_id=doc_ids, **finish(_assembled(layout, packets))))
@@ -124,7 +126,7 @@ def _encoded(
     return by_block.applyInArrow(assemble, from_arrow_schema(schema))
 
 
-def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int) -> DataFrame:
+def _exploded(docs: DataFrame, split: Splitter, buckets: int) -> DataFrame:
     """Per block, a packet of distinct words for each ``bucket``, and the block's layout.
 
     The layout has the ``doc_ids``, their ``lengths`` in words, the ``counts`` of the distinct words
@@ -144,39 +146,47 @@ def _exploded(docs: DataFrame, split: Callable[[str], list[str]], buckets: int)
         task = TaskContext.get().partitionId()
         first = task * _MAX_BLOCKS_PER_HOME * buckets + int(task * _GOLDEN_RATIO % 1 * buckets)
         for number, block in enumerate(text_blocks(batches, BLOCK_BYTES), first):
-            by_document = [pa.array(split(text.as_py()), pa.string()) for text in block["text"]]
-            words = pa.concat_arrays(by_document).dictionary_encode()
-            distinct, occurrences = words.dictionary, words.indices.to_numpy()
-            homes = slots(word_hashes(distinct.dictionary_encode()), buckets)
-            order = pc.sort_indices(distinct).to_numpy()
-            order = order[np.argsort(homes[order], kind="stable")]
-            starts, sizes = runs(homes[order])
-            packets = list(map(distinct.take(order).slice, starts, sizes))
-            yield batch_of(
-                schema,
-                block=[number] * len(packets),
-                bucket=homes[order[starts]],
-                home=homes[order[starts]],
-                lengths=[_packed(byte_lengths(packet)) for packet in packets],
-                content=[zstandard.compress(raw_bytes(packet)) for packet in packets],
-            )
-            counts = np.bincount(occurrences)[order]
-            ranks = np.argsort(order[_by_count(counts)]).astype(np.uint32)
-            yield batch_of(
-                schema,
-                layout_of=[number],
-                home=[number % buckets],
-                doc_ids=list_array(block["doc_id"], [block.num_rows]),
-                lengths=[_packed([len(document) for document in by_document])],
-                counts=[_packed(counts)],
-                positions=[_packed(ranks[occurrences])],
-            )
+            yield from _block_rows(block, number, split, buckets, schema)
+            release_memory()
 
     # A task that is run again must form the same blocks.
     ordered = docs.select("doc_id", valid_text(), document_key().alias("key"))
     return map_batches(ordered.sortWithinPartitions("key").drop("key"), explode, schema)
 
 
+def _block_rows(
+    block: pa.RecordBatch, number: int, split: Splitter, buckets: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    words = [pa.array(split(text.as_py()), pa.string()) for text in block["text"]]
+    lengths, words = list(map(len, words)), pa.concat_arrays(words)
+    words = words.dictionary_encode()
+    distinct, occurrences = words.dictionary, words.indices.to_numpy()
+    homes = slots(word_hashes(distinct.dictionary_encode()), buckets)
+    order = pc.sort_indices(distinct).to_numpy()
+    order = order[np.argsort(homes[order], kind="stable")]
+    starts, sizes = runs(homes[order])
+    packets = list(map(distinct.take(order).slice, starts, sizes))
+    yield batch_of(
+        schema,
+        block=[number] * len(packets),
+        bucket=homes[order[starts]],
+        home=homes[order[starts]],
+        lengths=[_packed(byte_lengths(packet)) for packet in packets],
+        content=[zstandard.compress(raw_bytes(packet)) for packet in packets],
+    )
+    counts = np.bincount(occurrences)[order]
+    ranks = np.argsort(order[_by_count(counts)]).astype(np.uint32)
+    yield batch_of(
+        schema,
+        layout_of=[number],
+        home=[number % buckets],
+        doc_ids=list_array(block["doc_id"], [block.num_rows]),
+        lengths=[_packed(lengths)],
+        counts=[_packed(counts)],
+        positions=[_packed(ranks[occurrences])],
+    )
+
+
 def _encode_bucket(
     batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from clickweir.llm.arrays import ROW_BYTES, list_array, text_blocks
+from clickweir.llm.arrays import ROW_BYTES, list_array, release_memory, text_blocks
 from clickweir.llm.columns import whole_text
 from clickweir.operators.skew import cores
 
@@ -46,7 +46,7 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: pa.Schema) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(schema))

@@ -16,6 +16,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _NEVER_ASSIGNED = "\uffff"
 
+Splitter = Callable[[str], list[str]]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -42,7 +44,7 @@ class Tokenizer:
         """An encoder that takes its input as a single word."""
         return self._encoding("(?s).+")
 
-    def splitter(self) -> Callable[[str], list[str]]:
+    def splitter(self) -> Splitter:
         """A function that gives a text's words exactly as ``text_encoding`` finds them.
 
         The ``regex`` module may know a later Unicode version than tiktoken does. Characters that
