@@ -1,6 +1,8 @@
 """NumPy and Arrow steps that the operators' tasks share."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,18 @@ def text_blocks(
         yield pa.concat_batches(held)
 
 
+def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows that agree in a column."""
+
+    def pieces() -> Iterator[tuple[object, pa.RecordBatch]]:
+        for batch in batches:
+            names = batch[column].to_numpy(zero_copy_only=False)
+            yield from ((names[at], batch.slice(at, length)) for at, length in zip(*runs(names)))
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in group])
+
+
 def release_memory() -> None:
     """Hand back what Arrow's and NumPy's allocators have kept, since a worker outlives its task."""
     pa.default_memory_pool().release_unused()

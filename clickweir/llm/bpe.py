@@ -1,4 +1,4 @@
-"""Byte-level BPE in which every distinct word of the corpus is encoded exactly once.
+"""Byte-level BPE in which every distinct word of the corpus is encoded once.
 
 1. Each block of documents is exploded into its words and their positions. Equal words are merged
    there and then, so even the commonest word leaves a block only once.
@@ -10,8 +10,9 @@ Words and ids travel as one compressed packet per block and bucket, at about fiv
 Decoding joins the ids to the broadcast token-byte table, a whole batch of them at a time.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -38,11 +39,16 @@ from clickweir.llm.arrays import (
     word_hashes,
 )
 from clickweir.llm.columns import document_key
-from clickweir.llm.texts import arrow_field, bound_batches, bucket_count, map_batches, valid_text
+from clickweir.llm.texts import arrow_field, bound_batches, map_batches, text_bytes, valid_text
 from clickweir.llm.tokenizer import Splitter, Tokenizer
+from clickweir.operators.skew import cores
 
+# Blocks grow by their first size for every so many buckets, so that packets stay worth packing.
 BLOCK_BYTES = 4 * 2**20
-TEXT_BYTES_PER_BUCKET = 64 * 2**20
+BUCKETS_PER_BLOCK_SIZE = 512
+MAX_BLOCK_BYTES = 64 * 2**20
+# A task remembers this many words. Only in a bucket with more would any be encoded again.
+MAX_BUCKET_WORDS = 2**20
 # The token-byte table is broadcast, so a vocabulary may not be larger than this.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
@@ -107,7 +113,8 @@ def _encoded(
     docs: DataFrame, tokenizer: Tokenizer, columns: dict, finish: Callable[[pa.ListArray], dict]
 ) -> DataFrame:
     """``doc_id`` and the ``columns`` that ``finish`` makes of each block's ids."""
-    buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
+    # By Heaps' law, distinct words grow about as the square root of the text.
+    buckets = max(cores(docs.sparkSession), math.isqrt(text_bytes(docs) // 2**20))
     encoding = docs.sparkSession.sparkContext.broadcast(tokenizer.word_encoding())
     schema = pa.schema([arrow_field(docs, "doc_id"), *columns.items()])
 
@@ -141,11 +148,12 @@ def _exploded(docs: DataFrame, split: Splitter, buckets: int) -> DataFrame:
         "positions": pa.binary(),
     }
     schema = pa.unify_schemas([_PACKET, pa.schema(layout)])
+    block_bytes = min(BLOCK_BYTES * (buckets // BUCKETS_PER_BLOCK_SIZE + 1), MAX_BLOCK_BYTES)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         first = task * _MAX_BLOCKS_PER_HOME * buckets + int(task * _GOLDEN_RATIO % 1 * buckets)
-        for number, block in enumerate(text_blocks(batches, BLOCK_BYTES), first):
+        for number, block in enumerate(text_blocks(batches, block_bytes), first):
             yield from _block_rows(block, number, split, buckets, schema)
             release_memory()
 
@@ -192,7 +200,7 @@ def _encode_bucket(
 ) -> Iterator[pa.RecordBatch]:
     """For each packet of words, a packet of their ids."""
 
-    @cache
+    @lru_cache(MAX_BUCKET_WORDS)
     def ids_of(word: bytes) -> bytes:
         return np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
 

@@ -18,11 +18,9 @@ empty set and links with nothing. A similarity exactly at the threshold links. E
 document of its own, also if it is repeated or its id is null. An empty table gives no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.llm.arrays import batch_of, offsets, ranges, runs
+from clickweir.llm.arrays import batch_of, groups, offsets, ranges
 from clickweir.llm.joins import keyed_documents, look_up
 from clickweir.llm.shingles import shingle_sets
 from clickweir.llm.signature_tree import MIXED, Node, Signature, Traversal, bitmap
@@ -131,8 +129,8 @@ def _components(docs: DataFrame, width: int, threshold: float) -> tuple[DataFram
     documents, bundles = shingle_sets(docs, width)
     components = connected_components(_links(_linkable_sets(bundles, fraction), fraction, True))
     members = materialize(components.toDF("row", "component").join(documents.drop("size"), "row"))
-    groups = members.groupBy("component").agg(_keeper(), F.count("*").alias("component_size"))
-    return documents, look_up(members, groups, ["component"], spread_by=["row"])
+    keepers = members.groupBy("component").agg(_keeper(), F.count("*").alias("component_size"))
+    return documents, look_up(members, keepers, ["component"], spread_by=["row"])
 
 
 def _linkable_sets(bundles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -263,17 +261,12 @@ def _walk(cells: DataFrame, sets: DataFrame, threshold: Fraction, connecting: bo
     return _by_group(members, ["tree", "left", "right"], walk_cell, _LINK)
 
 
-def _by_group(rows: DataFrame, keys: list[str], function, schema: pa.Schema) -> DataFrame:
+def _by_group(rows: DataFrame, keys: list[str], function: Callable, schema: pa.Schema) -> DataFrame:
     """The tuples that ``function`` makes of each group. Many tiny groups share one Arrow batch."""
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            names = batch["group"].to_numpy(zero_copy_only=False)
-            yield from ((names[at], batch.slice(at, length)) for at, length in zip(*runs(names)))
-
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in groupby(pieces(batches), itemgetter(0)):
-            if made := function(pa.concat_batches([piece for _, piece in group])):
+        for group in groups(batches, "group"):
+            if made := function(group):
                 yield batch_of(schema, **dict(zip(schema.names, zip(*made))))
 
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys)

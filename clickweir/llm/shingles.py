@@ -22,6 +22,7 @@ from clickweir.llm.arrays import (
     batch_of,
     binary_array,
     gram_hashes,
+    groups,
     list_array,
     mixed,
     offsets,
@@ -34,11 +35,14 @@ from clickweir.llm.arrays import (
     word_hashes,
 )
 from clickweir.llm.columns import document_key
-from clickweir.llm.texts import arrow_field, bucket_count, map_batches, valid_text
+from clickweir.llm.texts import arrow_field, map_batches, text_bytes, valid_text
+from clickweir.operators.skew import cores
 from clickweir.storage import materialize
 
 BLOCK_BYTES = 2 * 2**20
+# A task counts one bucket at a time, and gets several where there would be too many tasks.
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
+MAX_TASKS_PER_CORE = 32
 
 # A packet holds a block's shingles for one bucket, holder by holder.
 _PACKET = pa.schema(
@@ -58,7 +62,8 @@ def shingle_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     Bundles have ``row``, ``size``, ``bundle``, ``weight`` and ``spread``, their number of
     documents. ``row`` is unique, whatever the ids are.
     """
-    buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
+    n_cores = cores(docs.sparkSession)
+    buckets = max(n_cores, text_bytes(docs) // TEXT_BYTES_PER_BUCKET + 1)
     # A task that is run again must give its rows the same numbers.
     ordered = docs.select(document_key().alias("key"), valid_text()).sortWithinPartitions("key")
     numbers = [(name, pa.int64()) for name in ("holder", "row", "size")]
@@ -66,8 +71,13 @@ def shingle_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     dealt = pa.schema([("bucket", pa.int32()), *member, *_PACKET])
     counted = pa.schema([*member, *_SHARE])
     packets = map_batches(ordered, lambda rows: _deal(rows, width, buckets, dealt), dealt)
-    by_bucket = packets.repartitionById(buckets, "bucket")
-    stored = materialize(map_batches(by_bucket, lambda rows: _count(rows, counted), counted))
+    by_bucket = packets.repartitionById(min(buckets, MAX_TASKS_PER_CORE * n_cores), "bucket")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in groups(batches, "bucket"):
+            yield from _count(bucket, counted)
+
+    stored = materialize(map_batches(by_bucket.sortWithinPartitions("bucket"), count, counted))
     shares = (
         stored.where("bundle is not null")
         .groupBy("holder", "bundle", "spread")
@@ -139,18 +149,12 @@ def _postings(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     return distinct, pairs & 0xFFFFFFFF, *runs(pairs >> 32)
 
 
-def _count(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _count(bucket: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """For one bucket, each holder's weight in each bundle. The holders' members pass through."""
-    packets = []
-    for batch in batches:
-        is_member = batch["row"].is_valid()
-        members = batch.filter(is_member)
-        yield batch_of(schema, **{name: members[name] for name in ("holder", "row", "size", "key")})
-        packets.append(batch.select(_PACKET.names).filter(pc.invert(is_member)))
-    table = pa.Table.from_batches(packets, _PACKET)
-    holders, documents, lengths = (pc.list_flatten(each).to_numpy() for each in table.columns[:3])
-    shingles = np.concatenate([np.empty(0, np.uint8), *map(raw_bytes, table["shingles"].chunks)])
-    shingles = shingles.view(np.uint64)
+    members = bucket.filter(bucket["row"].is_valid())
+    yield batch_of(schema, **{name: members[name] for name in ("holder", "row", "size", "key")})
+    holders, documents, lengths = (bucket[name].flatten().to_numpy() for name in _PACKET.names[:3])
+    shingles = raw_bytes(bucket["shingles"]).view(np.uint64)
     places = _shared(shingles, np.repeat(documents > 1, lengths))
     held_by = np.repeat(np.arange(len(holders), dtype=np.int32), lengths)[places]
     starts, repeats = runs(shingles[places])

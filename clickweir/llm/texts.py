@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from clickweir.llm.arrays import ROW_BYTES, list_array, release_memory, text_blocks
 from clickweir.llm.columns import whole_text
-from clickweir.operators.skew import cores
 
 BATCH_BYTES = 2 * 2**20
 # A block that becomes a dense matrix holds this much text, and 256 documents at most.
@@ -57,10 +56,9 @@ def dense_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return text_blocks(batches, DENSE_BLOCK_BYTES, DENSE_ROW_BYTES)
 
 
-def bucket_count(docs: DataFrame, bytes_per_bucket: int) -> int:
-    """How many buckets keep all cores busy and take no more than so much text each."""
-    size = docs.select(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
-    return max(cores(docs.sparkSession), -(-size // bytes_per_bucket))
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, as blocks count it."""
+    return docs.select(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
 
 
 def collect_examples(

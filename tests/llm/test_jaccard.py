@@ -72,6 +72,8 @@ def families():
 @pytest.fixture
 def tall_trees(monkeypatch, tiny_batches):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(shingles, "TEXT_BYTES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(shingles, "MAX_TASKS_PER_CORE", 1)
     for name, value in {"PART_SETS": 8, "FAN_OUT": 3, "NODE_BITS": 1024}.items():
         monkeypatch.setattr(jaccard, name, value)
 
