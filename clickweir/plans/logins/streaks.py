@@ -49,9 +49,9 @@ def stream_login_fail_streaks(
 ) -> DataFrame:
     """Append an alert to ``alerts`` for every streak, also if its account sends nothing further.
 
-    Attempts are put in order of time, and those that come later than the delay are dropped. With
-    ``by_arrival`` each is handled when it comes, none is dropped, and alerts also have the number
-    of ``failures`` and the ``last_seq`` of these.
+    Attempts are put in order of time, and those that come later than the delay go to ``late``. With
+    ``by_arrival`` each is handled when it comes, none is late, and alerts also have the number of
+    ``failures`` and the ``last_seq`` of these.
     """
     job = StreamJob("login_fail_streaks", spark, source, output, options)
     follow, schema = (on_streaks_by_arrival, LIVE_SCHEMA) if by_arrival else (on_streaks, SCHEMA)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import window_end
 from clickweir.operators.patterns import Pattern
-from clickweir.storage import materialize
 from clickweir.streaming.end_mark import without_end_mark
 from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob, event_time
+from clickweir.streaming.late import on_released
 from clickweir.streaming.options import FOREVER
 from clickweir.streaming.periods import Periods
 
@@ -31,22 +31,22 @@ def on_outcomes(
     """Pass ``handler`` each outcome at the end of the period in which it matches, fails or expires.
 
     The feeds have the same columns. Time moves with the slowest of them, and after a restart only
-    once each has sent something. An event that arrives behind the watermark is dropped. Events that
-    are equal in every column are one event.
+    once each has sent something. An event that arrives behind the watermark goes to the output
+    ``late`` instead. Events that are equal in every column are one event.
     """
     columns = feeds[0].columns
     events = reduce(DataFrame.unionByName, (job.watermarked(pattern.relevant(f)) for f in feeds))
-    periods = Periods.of(job.options, pattern.within)
+    periods, timely = Periods.of(job.options, pattern.within), events
     if job.options.delay < FOREVER:
         # A late event must be missing from all of its windows, and not just from the closed ones.
-        events = events.groupBy(EVENT_TIME, *columns).count()
-    held = events.groupBy(periods.window(), *columns).count()
+        timely = events.groupBy(EVENT_TIME, *columns).count()
+    held = timely.groupBy(periods.window(), *columns).count()
     per_period = replace(pattern, keys=["period", *pattern.keys])
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(without_end_mark(batch, "ts"), job.spark)
+        rows = without_end_mark(batch, "ts")
         if not rows.isEmpty():
             decided_in = window_end(event_time(F.least("next.ts", "deadline")), periods.length)
             handler(per_period.outcomes(rows).where(decided_in == F.col("period")), batch_id)
 
-    job.for_each_batch("outcomes", held.selectExpr("window.end as period", *columns), decide)
+    on_released(job, "outcomes", events, held.selectExpr("window.end as period", *columns), decide)

@@ -15,6 +15,7 @@ from clickweir.operators.streaks import StreakRule
 from clickweir.storage import materialize
 from clickweir.streaming.end_mark import AFTER_ALL, without_end_mark
 from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob
+from clickweir.streaming.late import on_released
 from clickweir.streaming.periods import Periods
 
 
@@ -22,26 +23,25 @@ def on_streaks(job: StreamJob, events: DataFrame, rule: StreakRule, handler: Bat
     """Pass ``handler`` the rule's alerts. Any key's events move time on and so fire the timers.
 
     Events wait in Spark's state store until the watermark closes their period, and one that arrives
-    after that is dropped. So that timers fire although no event follows, a failure also leaves an
-    empty row in the periods up to the one in which its timer would be due.
+    after that goes to the output ``late``. So that timers fire although no event follows, a failure
+    also leaves an empty row in the periods up to the one in which its timer would be due.
     """
     periods, columns = Periods.of(job.options, rule.delay), events.columns
     is_own = F.col("window.end") <= shifted(EVENT_TIME, periods.length)
+    timed = job.watermarked(events)
     held = (
-        job.watermarked(events)
-        .select("*", periods.window())
+        timed.select("*", periods.window())
         .where(is_own | rule.is_failure)
         .select("window", *(F.when(is_own, F.col(name)).alias(name) for name in columns))
         .groupBy("window", *columns)
         .count()
     )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch, job.spark)
+    def step(rows: DataFrame, batch_id: int) -> None:
         if (end := _latest(rows, "end")) is not None:
             handler(_advance(job, rule, without_end_mark(rows, "ts"), end - 1, batch_id), batch_id)
 
-    job.for_each_batch("ordered", held.select("window.end", *columns), step)
+    on_released(job, "ordered", timed, held.select("window.end", *columns), step, periods.length)
 
 
 def on_streaks_by_arrival(
