@@ -15,7 +15,7 @@ import typing
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
 from enum import Enum
-from types import UnionType
+from types import ModuleType, UnionType
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,8 @@ from clickweir.settings import session_builder
 from clickweir.sources.streams import KafkaTopic, ParquetFolder, Source, TextFolder
 from clickweir.streaming.options import FOREVER
 
+Commands = dict[str, Callable[..., DataFrame]]
+
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
@@ -58,26 +60,37 @@ _CONVERTERS = {timedelta: duration, date: date.fromisoformat, Source: source}
 _PLACEHOLDERS = {timedelta: "DURATION", date: "YYYY-MM-DD", Source: "SOURCE", int: "N", str: "TEXT"}
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The runnable functions by command name."""
+def commands_of(module: ModuleType) -> Commands:
+    """A module's runnable functions by command name."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        types = function.__annotations__
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and "spark" in types and types.get("return") is DataFrame:
+            found[name.replace("_", "-")] = function
+    return found
+
+
+def commands() -> Commands:
+    """The runnable functions of ``plans`` by command name."""
     found = {}
     for entry in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            types = function.__annotations__
-            is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and "spark" in types and types.get("return") is DataFrame:
-                found[name.replace("_", "-")] = function
+        found |= commands_of(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then store its result or show the first rows."""
-    given = vars(_parser().parse_args(argv))
-    function = commands()[given["command"]]
+    """Run one of the shop's jobs or reports."""
+    run("clickweir", "Event analytics on Spark.", commands(), argv)
+
+
+def run(program: str, description: str, offered: Commands, argv: Sequence[str] | None) -> None:
+    """Run one of the offered commands, then store its result or show the first rows."""
+    given = vars(_parser(program, description, offered).parse_args(argv))
+    function = offered[given["command"]]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickweir").setLevel(logging.INFO)
-    spark = session_builder().appName(f"clickweir {given['command']}").getOrCreate()
+    spark = session_builder().appName(f"{program} {given['command']}").getOrCreate()
     arguments = {parameter.name: _value(parameter, given) for parameter in _parameters(function)}
     result = function(spark, **arguments)
     if given["save"]:
@@ -86,19 +99,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clickweir", description="Event analytics on Spark.")
+def _parser(program: str, description: str, offered: Commands) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    notation = f"DURATION: {duration.__doc__} SOURCE: {source.__doc__}".replace("``", "")
-    for name, function in commands().items():
+    notations = {"DURATION": duration.__doc__, "SOURCE": source.__doc__}
+    for name, function in offered.items():
         text = inspect.getdoc(function).replace("``", "")
-        summary = text.splitlines()[0]
-        command = subparsers.add_parser(name, help=summary, description=text, epilog=notation)
+        command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(function):
             for option, (kind, default) in _options(parameter).items():
                 command.add_argument(f"--{option.replace('_', '-')}", **_settings(kind, default))
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
+        usage = command.format_usage()
+        used = (f"{word}: {notation}" for word, notation in notations.items() if word in usage)
+        command.epilog = " ".join(used).replace("``", "")
     return parser
 
 
