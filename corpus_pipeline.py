@@ -12,7 +12,7 @@ from clickweir.llm.jaccard import without_near_duplicates
 from clickweir.llm.language import LanguageModel, without_rejected_language
 from clickweir.llm.queries import corpus_table
 from clickweir.llm.tokenizer import Tokenizer
-from clickweir.storage import new_folder, scratch_scope
+from clickweir.storage import claim, new_folder, release, scratch_scope
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +50,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored in the shared folder."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``.
+
+    Each one's result is stored in the shared folder and freed once the next is complete, so that
+    folder never holds more than two versions of the corpus.
+    """
+    docs, previous = corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = new_folder(spark, name)
+        path = claim(new_folder(spark, name))
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if previous:
+            release(spark, previous)
+        docs, previous = spark.read.parquet(path), path
     return docs

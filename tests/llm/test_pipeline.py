@@ -3,6 +3,7 @@
 from random import Random
 
 import corpus_pipeline
+from clickweir import storage
 from clickweir.llm.queries import corpus_table
 from clickweir.llm.tokenizer import Tokenizer
 from tests.llm.support import with_clashes
@@ -39,6 +40,11 @@ def test_planted_cases_go_and_clean_documents_stay(spark, small_dir, tmp_path):
     encode = Tokenizer.load().text_encoding().encode_ordinary
     assert rows(result.select("doc_id", "ids")) == [(n, encode(text)) for n, text, _ in clean]
 
+    workspace = storage.new_folder(spark, "unused").rpartition("/")[0]
+    stored = {name.rpartition("-")[0] for name in storage.names_in(spark, workspace)}
+    assert stored.intersection(dict(corpus_pipeline.STAGES)) == {"bpe_encoding"}
+    assert corpus_table(spark, str(tmp_path), "documents").count() == len(clean + planted)
+
 
 def test_empty_tables_pass_through_every_stage_with_their_columns(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, [], [])
