@@ -42,6 +42,12 @@ class UrlRule:
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, text: str) -> "UrlRule":
+        """A rule from text such as ``example.com/ads/``. A host alone covers all of its URLs."""
+        host, slash, path = text.partition("/")
+        return cls(verdict, host.encode().lower().decode(), slash + path)
+
     def __str__(self) -> str:
         return self.host + self.path
 
