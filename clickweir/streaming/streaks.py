@@ -16,6 +16,7 @@ from clickweir.storage import materialize
 from clickweir.streaming.end_mark import AFTER_ALL, without_end_mark
 from clickweir.streaming.job import EVENT_TIME, BatchHandler, StreamJob
 from clickweir.streaming.late import on_released
+from clickweir.streaming.options import FOREVER
 from clickweir.streaming.periods import Periods
 
 
@@ -39,7 +40,9 @@ def on_streaks(job: StreamJob, events: DataFrame, rule: StreakRule, handler: Bat
 
     def step(rows: DataFrame, batch_id: int) -> None:
         if (end := _latest(rows, "end")) is not None:
-            handler(_advance(job, rule, without_end_mark(rows, "ts"), end - 1, batch_id), batch_id)
+            # Only the end of the feed releases a backlog.
+            now = AFTER_ALL if job.options.delay >= FOREVER else end - 1
+            handler(_advance(job, rule, without_end_mark(rows, "ts"), now, batch_id), batch_id)
 
     on_released(job, "ordered", timed, held.select("window.end", *columns), step, periods.length)
 
@@ -70,7 +73,7 @@ def _advance(
     """The alerts of the keys that have events or timers due. Their new state is stored.
 
     A key whose counter is zero and that has no timer gets a row without moments, and is left out
-    when the table is next merged as a whole.
+    when the table is next merged as a whole. At the end of the feed all state expires.
     """
     table, key, pending = job.carried("streaks"), rule.key, None
 
@@ -85,6 +88,9 @@ def _advance(
         active = events.select(key).union(due.select(key)).distinct()
         states = newest(stored.join(materialize(active), key, "semi"))
         pending = materialize(states.select(key, F.inline("moments")))
+    if now >= AFTER_ALL:
+        table.append(batch_id, events.limit(0), now, expires=now)
+        return rule.alerts(events, pending)
     alerts, left = rule.advance(events, pending, now)
     touched = left if pending is None else left.unionByName(pending.select(key), True)
     changes = touched.groupBy(key).agg(

@@ -100,6 +100,17 @@ def test_a_streak_alerts_although_its_account_sends_nothing_further(spark, tmp_p
         assert rows(found.drop("msg")) == alerts
 
 
+@pytest.mark.parametrize("by_arrival", [False, True])
+def test_the_end_of_the_feed_fires_all_timers_and_stores_no_counter(spark, tmp_path, by_arrival):
+    feed = Feed(tmp_path / "feed", LOGIN_EVENTS)
+    feed.deliver((seq, seq // 3, None, "fail", at(10 + seq / 10)) for seq in range(4))
+    found = stream_login_fail_streaks(
+        spark, feed.source, str(tmp_path), options=BACKLOG, by_arrival=by_arrival
+    )
+    assert rows(found.select("user_id", "alert_ts")) == [(0, at(12.1))]
+    assert not list(tmp_path.glob("_carried/**/*.parquet"))
+
+
 @pytest.mark.parametrize("job", [stream_page_views, stream_hot_items])
 def test_input_after_the_end_of_the_feed_is_refused(spark, clickstream, tmp_path, job):
     clickstream.deliver_lines([behavior_line(5)])
