@@ -135,6 +135,11 @@ class Timeline:
         """Add or replace columns other than keys and order, for a later measure to use."""
         return replace(self, _rows=self._rows.withColumns(columns))
 
+    def in_tasks(self, tasks: int) -> "Timeline":
+        """Have the rows sorted in so many tasks, in place of as many as Spark would choose."""
+        partition = self._keys if self._is_hot is None else (*self._keys, _STRETCH)
+        return replace(self, _rows=self._rows.repartition(tasks, *partition))
+
     def before(self, **measures: Measure) -> "Timeline":
         """Add each measure over the key's earlier rows, the row itself left out."""
         return self._scan(measures, F.asc, F.max_by)

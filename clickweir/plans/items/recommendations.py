@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweir.operators.holdout import start_of_last_days
 from clickweir.operators.ranking import top_n
-from clickweir.operators.skew import Salted
+from clickweir.operators.skew import Salted, cores
 from clickweir.operators.timeline import Highest, Timeline, Total
 from clickweir.plans.clickstream import page_views
 from clickweir.sinks.runs import Run
@@ -20,6 +20,10 @@ from clickweir.storage import materialize, new_folder, scratch_scope
 
 AVERAGE_VIEWS = 2
 
+# Candidates outnumber the views and compress well, so tasks sized by bytes would hold too many.
+ROWS_PER_TASK = 1_000_000
+MAX_BROADCAST_PLACES = 500_000
+
 # A category's chart is named by its id. These two lie outside the range of such ids.
 _OVERALL, _UNCATEGORIZED = 2**32, 2**32 + 1
 
@@ -32,8 +36,8 @@ def recommend(events: DataFrame, run: Run, top: int = 10, test_days: int = 7) ->
     """
     views = page_views(events, "user_id", "item_id")
     is_held_out = F.col("ts") >= start_of_last_days(views, test_days)
-    candidates = materialize(_candidates(views.where(~is_held_out), top))
-    scored = candidates.repartition("user_id").groupBy("user_id", "item_id").max("score")
+    candidates = _candidates(views.where(~is_held_out), top)
+    scored = candidates.groupBy("user_id", "item_id").max("score")
     best = top_n(scored, ["user_id"], [F.desc("max(score)"), "item_id"], top)
     lists = run.store("lists", best.select("user_id", "rank", "item_id"))
     offers = {"hit_rate": lists, "popular_hit_rate": candidates.where(f"chart = {_OVERALL}")}
@@ -55,12 +59,14 @@ def item_recommendations(
 
 def hit_rates(offers: dict[str, DataFrame], later_views: DataFrame) -> dict[str, float | None]:
     """Per named set of lists, the share of its returning users who viewed an item on their list."""
-    pairs = later_views.selectExpr("user_id", "item_id", "true as viewed")
+    size = sum(rows.count() for rows in (later_views, *offers.values()))
+    pairs = later_views.select("user_id", "item_id").distinct().withColumn("viewed", F.lit(True))
     for name, lists in offers.items():
         listed = lists.selectExpr("user_id", "item_id", f"true as {name}")
         pairs = pairs.unionByName(listed, allowMissingColumns=True)
     return (
-        pairs.groupBy("user_id", "item_id")
+        pairs.repartition(_tasks(pairs.sparkSession, size), "user_id", "item_id")
+        .groupBy("user_id", "item_id")
         .agg(F.expr("count(viewed) > 0 as viewed"), *(F.max(name).alias(name) for name in offers))
         .groupBy("user_id")
         .agg(
@@ -74,23 +80,44 @@ def hit_rates(offers: dict[str, DataFrame], later_views: DataFrame) -> dict[str,
     )
 
 
+def _tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use all cores, and to give each about ``ROWS_PER_TASK`` rows at most."""
+    return max(cores(spark), rows // ROWS_PER_TASK + 1)
+
+
 def _candidates(views: DataFrame, top: int) -> DataFrame:
     """The first ``top`` unseen items on each of a user's charts, with their ``score``."""
     chart = F.expr(f"nvl(max(category_id), {_UNCATEGORIZED}) as chart")
     seen = materialize(views.groupBy("user_id", "item_id").agg(chart))
-    charts = materialize(_charts(seen))
+    pairs = seen.count()
+    charts = materialize(_charts(seen, pairs))
     taken = Salted(seen.drop("chart"), ["item_id"]).join(charts).select("user_id", "chart", "place")
-    free = materialize(_first_free_places(taken, top))
-    places = free.selectExpr("user_id", "chart", "seen", "explode(places) as place")
+    # Every item takes a place on two charts.
+    free = materialize(_first_free_places(taken, top, _tasks(views.sparkSession, 2 * pairs)))
     score = f"if(chart = {_OVERALL}, 0, seen * share) + {AVERAGE_VIEWS} * overall_share"
-    return (
-        Salted(places, ["chart", "place"], by=["user_id"])
-        .join(charts)
-        .selectExpr("user_id", "item_id", "chart", f"{score} as score")
-    )
+    items = _items_at(free, charts, _tasks(views.sparkSession, top * free.count()))
+    return items.selectExpr("user_id", "item_id", "chart", f"{score} as score")
+
 
+def _items_at(free: DataFrame, charts: DataFrame, tasks: int) -> DataFrame:
+    """The charts' entries at the users' free places, dealt over ``tasks`` by user.
 
-def _charts(seen: DataFrame) -> DataFrame:
+    Most users are offered the same few places. If these can be broadcast, users are dealt out
+    before their places are expanded, and no candidate is shuffled.
+    """
+    keys = ["chart", "place"]
+    each_place = ("user_id", "chart", "seen", "explode(places) as place")
+    places = free.selectExpr(*each_place)
+    offered = materialize(charts.join(places.select(*keys).distinct(), keys, "semi"))
+    if offered.count() <= MAX_BROADCAST_PLACES:
+        by_user = free.repartition(tasks, "user_id")
+        return by_user.selectExpr(*each_place).join(F.broadcast(offered), keys)
+    # A hash join holds just a task's share of the entries; a merge join would sort its candidates.
+    items = Salted(places, keys, by=["user_id"]).join(offered.hint("shuffle_hash"))
+    return items.repartition(tasks, "user_id")
+
+
+def _charts(seen: DataFrame, pairs: int) -> DataFrame:
     """Each item's ``place`` from 0 and ``share`` of viewers, overall and in its usual category."""
     items = materialize(
         seen.groupBy("item_id", "chart")
@@ -103,7 +130,7 @@ def _charts(seen: DataFrame) -> DataFrame:
         "item_id",
         "viewers",
         "-viewers as standing",
-        f"viewers / {seen.count()} as overall_share",
+        f"viewers / {pairs} as overall_share",
     )
     viewers = Total(F.col("viewers"))
     return (
@@ -115,7 +142,7 @@ def _charts(seen: DataFrame) -> DataFrame:
     )
 
 
-def _first_free_places(taken: DataFrame, top: int) -> DataFrame:
+def _first_free_places(taken: DataFrame, top: int, tasks: int) -> DataFrame:
     """Per user and chart, the number of items ``seen`` and the first ``top`` other ``places``."""
     # Only gaps with fewer than ``top`` free places before them are kept, so the lists stay short.
     gap = f"""if(free < place and free - earlier < {top},
@@ -124,6 +151,7 @@ def _first_free_places(taken: DataFrame, top: int) -> DataFrame:
     places = f"slice(sort_array(flatten(collect_list({gap})) || {beyond}), 1, {top})"
     return (
         Timeline.of(taken, ["user_id", "chart"], ["place"])
+        .in_tasks(tasks)
         .before(free=Highest(F.expr("place + 1")), earlier=Total(F.lit(1)))
         .rows.fillna(0, "free")
         .groupBy("user_id", "chart")

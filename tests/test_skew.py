@@ -62,6 +62,13 @@ def test_a_timeline_spreads_a_hot_key_whose_rows_share_one_time(spark, unmerged_
     assert largest_task_share(numbered) < 0.35
 
 
+def test_a_timeline_keeps_a_hot_key_split_over_the_tasks_that_it_is_given(spark):
+    timeline = Timeline.of(events(spark, ROWS), ["key"]).in_tasks(23)
+    numbered = timeline.before(earlier=Total(F.lit(1))).rows
+    assert numbered.rdd.getNumPartitions() == 23
+    assert largest_task_share(numbered) < 0.35
+
+
 def test_a_flood_of_copies_is_merged_before_it_is_sorted(spark):
     copies = events(spark, ROWS).select("key", "ts")
     timeline = Timeline.of(copies, ["key"], ["ts"], merge_ties=DataFrame.distinct)
